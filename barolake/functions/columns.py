@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(**columns: ColumnOrName) -> list[Column]:
     """The given columns, each aliased to its keyword."""
     return [column(value).alias(name) for name, value in columns.items()]

@@ -13,6 +13,9 @@ from barolake.functions.columns import ColumnOrName, column
 ROOT = "raw"
 SUFFIX = ".json"
 
+# The last number of an id, with its sign if it is a time before 1970.
+_SIGNED_END = r"-(-?\d+)\z"
+
 
 def slug(search_name: ColumnOrName) -> Column:
     """A place's location: its search name in lower case, with spaces as underscores."""
@@ -48,8 +51,11 @@ def location_of(path: ColumnOrName, pattern: str | None = None) -> Column:
     """
     if pattern is not None:
         return F.regexp_extract(path, pattern, 1)
+    # A name holds no slash, so one that is appended marks its end.
     name = F.substring_index(path, "/", -1)
-    return _drop_last(name, F.when(column(path).endswith(SUFFIX), len(SUFFIX)).otherwise(0))
+    stem = F.substring_index(F.concat(name, F.lit("/")), f"{SUFFIX}/", 1)
+    # A result that is never null spares joins a null filter that would compute it a second time.
+    return F.coalesce(F.when(F.endswith(path, F.lit(SUFFIX)), stem), name, F.lit(""))
 
 
 def compound_id(*parts: ColumnOrName) -> Column:
@@ -63,15 +69,13 @@ def observation_key(location: ColumnOrName, dt: ColumnOrName) -> Column:
 
 
 def split_record_id(record_id: ColumnOrName) -> tuple[Column, Column]:
-    """The path and the ``dt`` text of a ``<path>-<dt>`` id."""
-    digits = F.substring_index(record_id, "-", -1)
-    before_1970 = F.endswith(record_id, F.concat(F.lit(f"{SUFFIX}--"), digits))
-    dt_length = F.length(digits) + before_1970.cast("int")
-    return _drop_last(record_id, dt_length + 1), F.right(record_id, dt_length)
-
-
-def _drop_last(text: ColumnOrName, characters: Column) -> Column:
-    return F.left(text, F.length(text) - characters)
+    """The file name and the ``dt`` text of a ``<path>-<dt>`` id."""
+    name_and_dt = F.substring_index(record_id, "/", -1)
+    dt = F.when(
+        F.contains(name_and_dt, F.lit(f"{SUFFIX}--")), F.regexp_extract(name_and_dt, _SIGNED_END, 1)
+    ).otherwise(F.substring_index(name_and_dt, "-", -1))
+    name = F.replace(F.concat(name_and_dt, F.lit("/")), F.concat(F.lit("-"), dt, F.lit("/")))
+    return name, dt
 
 
 def _joined(separator: str, *parts: ColumnOrName) -> Column:

@@ -1,5 +1,9 @@
 """Time expressions. Times are zone-less UTC values, so the session's time zone never matters."""
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, TimestampType
@@ -30,7 +34,9 @@ def utc_time(seconds: ColumnOrName) -> Column:
 
 def epoch_seconds(time: ColumnOrName) -> Column:
     """A time, or a date's midnight, as epoch seconds."""
-    return F.timestamp_diff("SECOND", _epoch(), column(time).cast("timestamp_ntz"))
+    # ``timestamp_diff`` would go through the session's zone and its daylight-saving gaps.
+    elapsed = column(time).cast("timestamp_ntz") - _epoch()
+    return elapsed.cast("interval second").cast("bigint")
 
 
 def utc_day(seconds: ColumnOrName) -> Column:
@@ -88,6 +94,13 @@ def shift(time: ColumnOrName, seconds: int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), time)
 
 
+def periods_between(time: ColumnOrName, cuts: Sequence[date]) -> list[Column]:
+    """Filters for the periods before, between and after rising ``cuts``, on times or ISO text."""
+    text = column(time).cast("string")
+    reached = [F.lit(True), *(text >= str(cut) for cut in cuts), F.lit(False)]
+    return [since & ~until for since, until in pairwise(reached)]
+
+
 def parse_iso_time(text: ColumnOrName) -> Column:
     """ISO text, with or without a fraction, as a time; null if it is unreadable."""
     has_whole_date = F.octet_length(text) >= len(DATE_PATTERN)

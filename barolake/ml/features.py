@@ -42,7 +42,7 @@ def stable_layout(rows: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows to learn from, their number, and the stages that turn such rows into ``features``."""
+    """Rows to learn from, their number, and the stages that gave them their ``features``."""
 
     rows: DataFrame
     size: int
@@ -50,13 +50,12 @@ class TrainingSet:
 
     def fit(self, estimator: Estimator, rows: DataFrame | None = None) -> PipelineModel:
         """A model that includes its preparation; ``rows`` are these rows with columns added."""
-        pipeline = Pipeline(stages=[*self.preparation, estimator])
-        return pipeline.fit(self.rows if rows is None else rows)
+        return PipelineModel([*self.preparation, estimator.fit(self.rows if rows is None else rows)])
 
 
 @contextmanager
-def training_set(days: DataFrame) -> Iterator[TrainingSet]:
-    """Lay ``days`` out for training, and learn how to standardise, clip and fill their features."""
+def training_set(days: DataFrame, target: str) -> Iterator[TrainingSet]:
+    """Learn how to standardise, clip and fill the features of ``days``; cache them with ``target``."""
     moments = [f"array(avg({value}), stddev_pop({value}))" for value in _INPUTS.values()]
     size, *statistics = days.selectExpr("count(*)", *moments).first()
 
@@ -70,5 +69,6 @@ def training_set(days: DataFrame) -> Iterator[TrainingSet]:
         VectorAssembler(inputCols=[f"scaled_{name}" for name in _INPUTS], outputCol="features"),
     ]
 
-    with cached(stable_layout(days, size, DAY_KEY)) as rows:
+    prepared = PipelineModel(preparation).transform(stable_layout(days, size, DAY_KEY))
+    with cached(prepared.select("features", target)) as rows:
         yield TrainingSet(rows, size, preparation)

@@ -7,9 +7,10 @@ label comes from the very next calendar day are learned from or tested on.
 import json
 import math
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barolake.functions.measures import RAIN_CLASSES
@@ -21,7 +22,7 @@ from barolake.operators.flatten import union_by_name
 from barolake.operators.rain_labels import LABEL, has_true_label, label_days
 from barolake.operators.records import greatest_per_key
 from barolake.schemas import WEATHER_MEASURES
-from barolake.session import checkpoint, concurrently
+from barolake.session import checkpoint, concurrently, side_by_side
 from barolake.sources.layers import write_table, write_tables
 from barolake.sources.versioned import VersionedTable
 
@@ -64,17 +65,24 @@ def train_and_test(
     model = RainModel.train(earlier, recipe)
     predictions = _test(model, later)
     if ml_layer:
-        model.save(report.sparkSession, f"{ml_layer}/{MODEL_FOLDER}")
-        confusion = checkpoint(confusion_counts(predictions))
-        scores = {
-            "rain_confusion": confusion,
-            "rain_class_scores": class_scores(confusion),
-            "rain_scores": overall_scores(confusion),
-        }
-        write_tables(scores, ml_layer)
+        side_by_side(
+            report.sparkSession,
+            lambda: model.save(report.sparkSession, f"{ml_layer}/{MODEL_FOLDER}"),
+            lambda: _write_scores(predictions, ml_layer),
+        )
     return predictions
 
 
+def _write_scores(predictions: DataFrame, ml_layer: str) -> None:
+    confusion = checkpoint(confusion_counts(predictions))
+    scores = {
+        "rain_confusion": confusion,
+        "rain_class_scores": class_scores(confusion),
+        "rain_scores": overall_scores(confusion),
+    }
+    write_tables(scores, ml_layer)
+
+
 def backtest(
     report: DataFrame, fold_starts: Sequence[date], ml_layer: str, fold_days: int = 7
 ) -> DataFrame:
@@ -123,30 +131,41 @@ def select_model(
     spark = report.sparkSession
     known, test = split_at(examples_of(report), test_from)
     earliest, validation = split_at(known, validate_from)
-    with training_set(earliest) as training:
-        trials = concurrently(
-            spark, lambda recipe: _test(RainModel.fit(training, recipe), validation), candidates
-        )
-    numbered = (trial.withColumn("candidate", F.lit(number)) for number, trial in enumerate(trials))
-    scores = overall_scores(confusion_counts(union_by_name(numbered), "candidate"), "candidate")
-    ranked = sorted(scores.collect(), key=lambda row: (-round(row.mean_f1, 9), row.candidate))
+    with training_set(earliest, LABEL) as training:
+        models = concurrently(spark, lambda recipe: RainModel.fit(training, recipe), candidates)
+    trials = union_by_name(
+        _test(model, validation).withColumn("candidate", F.lit(number))
+        for number, model in enumerate(models)
+    )
+    scores = overall_scores(confusion_counts(trials, "candidate"), "candidate")
+    # This window sees one row per candidate. Without validation days, the first one wins.
+    ranked = checkpoint(
+        spark.range(len(candidates))
+        .selectExpr("int(id) AS candidate")
+        .join(scores, "candidate", "left")
+        .fillna(0, "rows")
+        .selectExpr("*", "row_number() OVER (ORDER BY round(mean_f1, 9) DESC, candidate) AS place")
+    )
 
-    best = RainModel.train(known, candidates[ranked[0].candidate if ranked else 0])
+    best = RainModel.train(known, candidates[ranked.where("place = 1").first().candidate])
     best.save(spark, f"{ml_layer}/{MODEL_FOLDER}")
     tested = overall_scores(confusion_counts(_test(best, test))).first()
 
-    rows = []
-    for place, score in enumerate(ranked, start=1):
-        recipe = candidates[score.candidate]
-        described = (recipe.family, json.dumps(recipe.settings), recipe.balanced)
-        final = (tested.accuracy, tested.mean_f1) if place == 1 else (None, None)
-        rows.append((place, *described, *score[1:], place == 1, *final))
-    schema = """
-        place int, family string, settings string, balanced boolean, validation_rows bigint,
-        accuracy double, mean_recall double, mean_f1 double, chosen boolean,
-        test_accuracy double, test_mean_f1 double
-    """
-    return spark.createDataFrame(rows, schema)
+    recipes = F.array(*map(_described, candidates))
+    chosen = F.col("place") == 1
+    return ranked.withColumn("recipe", F.get(recipes, "candidate")).select(
+        *("place", "recipe.*", F.col("rows").alias("validation_rows")),
+        *("accuracy", "mean_recall", "mean_f1", chosen.alias("chosen")),
+        *(
+            F.when(chosen, F.lit(tested[score]).cast("double")).alias(f"test_{score}")
+            for score in ("accuracy", "mean_f1")
+        ),
+    )
+
+
+def _described(recipe: Recipe) -> Column:
+    fields = asdict(recipe) | {"settings": json.dumps(recipe.settings)}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def feature_importance(report: DataFrame, test_from: date, recipe: Recipe | None = None) -> DataFrame:

@@ -51,7 +51,7 @@ class RainModel:
     @classmethod
     def train(cls, examples: DataFrame, recipe: Recipe | None = None) -> "RainModel":
         """Learn the label of ``examples`` from their twelve weather features."""
-        with training_set(examples) as training:
+        with training_set(examples, LABEL) as training:
             return cls.fit(training, recipe or Recipe())
 
     @classmethod

@@ -22,7 +22,7 @@ PRIOR_DAYS = 1
 
 def fit_ridge(days: DataFrame) -> Transformer:
     """A model whose ``prediction`` is the ``label`` that the weather suggests; 0 without rows."""
-    with training_set(days) as training:
+    with training_set(days, "label") as training:
         if training.size == 0:
             return SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
         return training.fit(LinearRegression(regParam=RIDGE_PENALTY, solver="normal"))

@@ -5,7 +5,7 @@ child table ``<parent>__<keys>`` with one row per element and a ``parent_id``. E
 projection of the input, with one explode per array level, so nothing is shuffled.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barolake.errors import ColumnClashError
-from barolake.functions.columns import quoted
+from barolake.functions.columns import literal, quoted
 from barolake.functions.keys import compound_id
 from barolake.operators.shapes import SEPARATOR, Shape, discover_shapes
 from barolake.runs import Run
 from barolake.schemas import FEED_RECORDS
 
+Keys = tuple[str, ...]
+
 RECORD_ID = ("path", "dt")
 PARENT_ID = "parent_id"
 SCALAR_ELEMENT = "value"
@@ -29,10 +31,10 @@ AUDIT_COLUMNS = ("staged_id", "staged_at")
 
 @dataclass(frozen=True)
 class _Part:
-    """A scalar, or an array with its element's shape, under ``keys`` in a record or element."""
+    """The SQL ``value`` of a scalar, or of an array with its element's shape, under ``keys``."""
 
-    keys: tuple[str, ...]
-    value: Column
+    keys: Keys
+    value: str
     element: Shape | None = None
 
     @property
@@ -44,7 +46,7 @@ def flatten(
     records: DataFrame, name: str, id_columns: Sequence[str] = RECORD_ID
 ) -> dict[str, DataFrame]:
     """The flat tables of a DataFrame with struct and array columns; leaves keep their types."""
-    packed = records.select(F.struct("*").alias("record"))
+    packed = records.selectExpr("struct(*) AS record")
     return flatten_parsed(packed, name, Shape.of(records.schema), id_columns)
 
 
@@ -69,9 +71,8 @@ def flatten_json(
 
 def flat_columns(records: DataFrame) -> DataFrame:
     """Only the parent table of :func:`flatten`: one column per scalar outside arrays."""
-    packed = records.select(F.struct("*").alias("record"))
-    scalars = _scalars(_parts(F.col("record"), Shape.of(records.schema)), taken=[])
-    return packed.select(*(value.alias(name) for name, value in scalars.items()))
+    packed = records.selectExpr("struct(*) AS record")
+    return _select(packed, _scalars(_parts("record", Shape.of(records.schema)), taken=[]))
 
 
 def parse_records(records: DataFrame, shape: Shape) -> DataFrame:
@@ -82,10 +83,10 @@ def parse_records(records: DataFrame, shape: Shape) -> DataFrame:
     return records.withColumn("record", F.from_json("record", shape.text_type()))
 
 
-def declared_fields(records: DataFrame, schema: str) -> DataFrame:
-    """``path`` and, as text, the fields that ``schema`` declares for the JSON in ``record``."""
+def declared_fields(records: DataFrame, schema: str, keep: str = "path") -> DataFrame:
+    """``keep`` and, as text, the fields that ``schema`` declares for the JSON in ``record``."""
     shape = Shape.of(StructType.fromDDL(schema))
-    return parse_records(records, shape).select("path", "record.*")
+    return parse_records(records, shape).select(keep, "record.*")
 
 
 def flatten_parsed(
@@ -105,66 +106,73 @@ def flatten_parsed(
     Raises :class:`ColumnClashError` if two keys give one column or table name.
     """
 
-    def tables(
-        rows: DataFrame, table: str, shape: Shape, links: dict[str, Column], row_id: Column | None
-    ) -> Iterator[tuple[str, DataFrame]]:
-        parts = list(_parts(F.col("record"), shape))
+    def pieces(
+        rows: DataFrame, keys: Keys, shape: Shape, links: dict[str, str], id_parts: list[str] | None
+    ) -> Iterator[tuple[Keys, DataFrame]]:
+        parts = list(_parts("record", shape))
         columns = links | _scalars(parts, taken=list(links))
-        yield table, rows.select(*(columns[key].alias(key) for key in sorted(columns)))
+        yield keys, _select(rows, columns)
 
         for array in (part for part in parts if part.element and part.keys):
-            if row_id is None:
-                row_id = compound_id(*(columns[key] for key in id_columns))
+            row_id = compound_id(*map(F.expr, id_parts or [columns[key] for key in id_columns]))
             elements = rows.select(
-                row_id.alias(PARENT_ID), F.posexplode(array.value).alias("position", "record")
+                row_id.alias(PARENT_ID), F.expr(f"posexplode({array.value}) AS (position, record)")
             )
-            child_links = {PARENT_ID: F.col(PARENT_ID)}
-            if position_column:
-                child_links[position_column] = F.col("position").cast("string")
-            child = f"{table}{SEPARATOR}{array.name}"
-            element_id = compound_id(PARENT_ID, "position")
-            yield from tables(elements, child, array.element, child_links, element_id)
+            yield from pieces(elements, keys + array.keys, array.element, child_links, element_id)
+
+    carried = {key: quoted(key) for key in parsed.columns if key != "record"}
+    element_id = [PARENT_ID, "position"]
+    child_links = {PARENT_ID: PARENT_ID}
+    if position_column:
+        child_links[position_column] = "string(position)"
 
-    carried = {key: F.col(quoted(key)) for key in parsed.columns if key != "record"}
-    found = list(tables(parsed, name, shape, carried, None))
-    _require_distinct([table for table, _ in found], "table")
-    return dict(found)
+    # Below a key that holds an object here and an array there, a table comes in several pieces.
+    tables = defaultdict(list)
+    for keys, piece in pieces(parsed, (name,), shape, carried, None):
+        tables[keys].append(piece)
+    _require_distinct(map(SEPARATOR.join, tables), "table")
+    return {SEPARATOR.join(keys): union_by_name(found) for keys, found in tables.items()}
 
 
-def _parts(value: Column, shape: Shape, keys: tuple[str, ...] = ()) -> Iterator[_Part]:
+def _parts(value: str, shape: Shape, keys: Keys = ()) -> Iterator[_Part]:
     if shape.mixed:
         for alternative, its_shape in _alternatives(value, shape):
             yield from _parts(alternative, its_shape, keys)
     elif shape.fields is not None:
         _require_distinct(shape.fields, "column")
-        for key, field_shape in sorted(shape.fields.items()):
-            yield from _parts(value[key], field_shape, (*keys, key))
+        for key, field_shape in shape.fields.items():
+            yield from _parts(f"{value}.{quoted(key)}", field_shape, (*keys, key))
     elif keys or shape.scalar:
         yield _Part(keys, value, shape.element)
 
 
-def _alternatives(variant: Column, shape: Shape) -> Iterator[tuple[Column, Shape]]:
-    """Split a mixed value into one column per kind, each null where the value is of another."""
-    text = F.to_json(variant)
-    opener = F.substring(text, 1, 1)
+def _alternatives(variant: str, shape: Shape) -> Iterator[tuple[str, Shape]]:
+    """Split a mixed value into one expression per kind, each null where it is of another."""
+    text = f"to_json({variant})"
     if shape.scalar:
-        yield F.when(~opener.isin("{", "["), variant.cast("string")), Shape(scalar=True)
+        yield f"if(left({text}, 1) IN ('{{', '['), NULL, string({variant}))", Shape(scalar=True)
     for bracket, kind in (("{", Shape(fields=shape.fields)), ("[", Shape(element=shape.element))):
         if kind.fields or kind.element:
-            yield F.from_json(F.when(opener == bracket, text), kind.text_type()), kind
+            schema = literal(kind.text_type().json())
+            yield f"from_json(if(left({text}, 1) = '{bracket}', {text}, NULL), {schema})", kind
 
 
-def _scalars(parts: Iterable[_Part], taken: list[str]) -> dict[str, Column]:
+def _scalars(parts: Iterable[_Part], taken: list[str]) -> dict[str, str]:
     """The scalar parts by column name. Scalar elements share ``value`` with a key of that name."""
     scalars = [part for part in parts if part.element is None]
     _require_distinct(taken + [part.name for part in scalars if part.keys], "column")
-    columns: dict[str, Column] = {}
+    columns: dict[str, str] = {}
     for part in scalars:
         earlier = columns.get(part.name)
-        columns[part.name] = part.value if earlier is None else F.coalesce(earlier, part.value)
+        columns[part.name] = f"coalesce({earlier}, {part.value})" if earlier else part.value
     return columns
 
 
+def _select(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Columns are sorted by name, so their order does not depend on the order of the records."""
+    return rows.selectExpr(*(f"{columns[name]} AS {quoted(name)}" for name in sorted(columns)))
+
+
 def _require_distinct(names: Iterable[str], what: str) -> None:
     """Names that differ only in case clash too, because Spark cannot tell them apart."""
     clashes = [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]

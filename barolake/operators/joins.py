@@ -6,29 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Give each of ``rows`` the columns of ``summary``, an aggregate with one row per key.
+def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to ``other``, typically an aggregate by those keys.
 
     Spark splits a skewed join partition only when both sides come straight from a shuffle, and an
-    aggregate that is already partitioned by the join keys does not. Joining on a hash of the keys
-    as well gives the summary, the smaller side, a shuffle of its own.
+    aggregate that is already partitioned by the join keys does not. A null-safe join partitions by
+    expressions of the keys, which gives the aggregate, the smaller side, a shuffle of its own.
     """
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("key_hash", key_hash)
-        .join(summary.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
-        .drop("key_hash")
-    )
+    renamed = {key: f"other_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items()))
+    return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def left_join_repeats(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join, with a ``matched`` flag, whose keys may repeat heavily on either side.
 
     An outer join can be split on its left side only. The matches therefore come from an inner
-    join, which can be split on both, and the rest from an anti join with the distinct right keys.
+    join, which can be split on both, and the rest from a look-up among the distinct right keys.
+    The two joins share one shuffle of the left side.
     """
-    matches = left.join(right, list(keys)).withColumn("matched", F.lit(True))
-    rest = attach(left, right.select(*keys).distinct(), keys, "left_anti")
+    flagged = right.withColumn("matched", F.lit(True))
+    matches = attach(left, flagged, keys, "inner")
+    rest = attach(left, flagged.select(*keys, "matched").distinct(), keys).where("matched IS NULL")
     return matches.unionByName(rest.withColumn("matched", F.lit(False)), allowMissingColumns=True)

@@ -14,7 +14,7 @@ from barolake.functions.casts import TEXT_CONVERTERS, or_fail
 from barolake.functions.columns import named
 from barolake.functions.keys import location_of, observation_key, split_record_id
 from barolake.functions.measures import celsius
-from barolake.functions.times import parse_iso_time, utc_time
+from barolake.functions.times import CALENDAR_SECONDS, parse_iso_time, utc_time
 from barolake.operators.joins import attach, left_join_repeats
 from barolake.schemas import AIR_POLLUTION, POLLUTANTS, WEATHER, WEATHER_MEASURES
 
@@ -76,11 +76,10 @@ def typed_measure(flat: DataFrame, measure: Measure, strict: bool = False) -> Co
 def observations(flat: DataFrame, feed: str, strict: bool = False) -> DataFrame:
     """Add a feed's typed measures, ``location`` and ``recorded_at`` to its flat table."""
     typed = {name: typed_measure(flat, measure, strict) for name, measure in MEASURES[feed].items()}
-    place_and_time = {
-        "location": location_of("path"),
-        "recorded_at": utc_time(F.col("dt").cast("bigint")),
-    }
-    return flat.withColumns(typed | place_and_time)
+    dt = F.col("dt").cast("bigint")
+    if not strict:
+        dt = F.when(dt.between(*CALENDAR_SECONDS), dt)
+    return flat.withColumns(typed | {"location": location_of("path"), "recorded_at": utc_time(dt)})
 
 
 def _with_lineage(typed: DataFrame, key_name: str, strict: bool) -> DataFrame:
@@ -112,22 +111,31 @@ def parse_conditions(conditions: DataFrame, strict: bool = False) -> DataFrame:
 
     ``weather_id`` is the code of the condition here, not an observation key.
     """
-    path, dt = split_record_id("parent_id")
+    file_name, dt = split_record_id("parent_id")
     return (
-        conditions.withColumns({"path": path, "dt": dt})
+        conditions.withColumns({"file_name": file_name, "dt": dt})
         .select(
             F.col("id").cast("string").alias("weather_id"),
             *named(weather_name="main", weather_description="description"),
             "icon",
             F.col("parent_id").alias("path_and_dt"),
             "staged_id",
-            *named(staged_at=_time("staged_at", strict), location=location_of("path")),
+            *named(staged_at=_time("staged_at", strict), location=location_of("file_name")),
             "dt",
         )
         .withColumn("parent_id", observation_key("location", "dt"))
     )
 
 
+def record_conditions(records: DataFrame) -> DataFrame:
+    """What :func:`collapse_conditions` needs, from nested records without exploding their lists."""
+    return records.select(
+        observation_key(location_of("path"), "dt").alias("parent_id"),
+        F.expr("array_max(weather.main) AS weather_name"),
+        F.expr("array_max(weather.description) AS weather_description"),
+    )
+
+
 def collapse_conditions(conditions: DataFrame) -> DataFrame:
     """Each observation's greatest condition name and, separately, its greatest description."""
     texts = ("weather_name", "weather_description")
@@ -147,5 +155,5 @@ def join_pollution(weather: DataFrame, pollution: DataFrame) -> DataFrame:
 
     Repeats on either side multiply, and pollution without weather gives no row.
     """
-    keys = ["location", "recorded_at"]
+    keys = ["recorded_at", "location"]
     return left_join_repeats(weather, pollution.select(*keys, *MEASURES[AIR_POLLUTION]), keys)

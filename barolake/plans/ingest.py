@@ -17,7 +17,7 @@ from barolake.operators.locations import geocode, has_coordinates, places
 from barolake.operators.pages import check_pages, stamped_batches, unrecovered_calls
 from barolake.operators.request_planning import request_grid
 from barolake.runs import DEFAULT_SOURCE, Run
-from barolake.session import cached, checkpoint
+from barolake.session import cached, checkpoint, side_by_side
 from barolake.sources.layers import write_tables
 from barolake.sources.raw_layer import RawLayer, save_to_all
 from barolake.sources.services import Endpoint, Geocoder, HistoryService, select_endpoints
@@ -155,14 +155,18 @@ class Ingestion:
 
         with cached(check_pages(self.history.pages(requests.where("start_dt <= end_dt")))) as pages:
             report = IngestReport(run, entries.where(~has_coordinates()), unrecovered_calls(pages))
-            self._publish(report)
-            save_to_all(stamped_batches(pages, run, self.source, self.zone), self.destinations)
+            if self.strict:
+                fail_on_any(report.skipped_locations, "A location has no coordinates")
+                fail_on_any(report.failed_calls, "A call to the history service failed")
+            records = stamped_batches(pages, run, self.source, self.zone)
+            side_by_side(
+                records.sparkSession,
+                lambda: save_to_all(records, self.destinations),
+                lambda: self._publish(report),
+            )
         return report
 
     def _publish(self, report: IngestReport) -> None:
-        problems = {"skipped_locations": report.skipped_locations, "failed_calls": report.failed_calls}
         if self.reports:
-            write_tables(problems, self.reports)
-        if self.strict:
-            fail_on_any(report.skipped_locations, "A location has no coordinates")
-            fail_on_any(report.failed_calls, "A call to the history service failed")
+            tables = {name: getattr(report, name) for name in ("skipped_locations", "failed_calls")}
+            write_tables(tables, self.reports)

@@ -1,7 +1,13 @@
 """What :mod:`barolake.queries.analytics` returns, in DuckDB SQL."""
 
 from barolake.queries.modelling_sql import DAILY_GENERAL_REPORT
-from barolake.queries.shared_sql import COUNTRIES, LATEST_POLLUTION, LATEST_WEATHER, places
+from barolake.queries.shared_sql import (
+    COUNTRIES,
+    LATEST_POLLUTION,
+    LATEST_WEATHER,
+    POLLUTION,
+    places,
+)
 from barolake.schemas import POLLUTANTS
 
 _IN_COUNTRY = "coalesce(country, 'unknown') AS country_code, date_trunc('month', recorded_day)::DATE AS month"
@@ -157,3 +163,12 @@ FROM (SELECT id, min(origin) AS origin FROM reach GROUP BY id)
 JOIN wet w USING (id) JOIN wet o ON o.id = origin
 WINDOW members AS (PARTITION BY origin)
 """
+
+# The readings that the estimated percentiles are held against.
+SORTED_READINGS = f"""
+SELECT location, pollutant, list(value ORDER BY value) AS readings
+FROM (UNPIVOT (SELECT location, components.* FROM {POLLUTION})
+      ON COLUMNS(* EXCLUDE location) INTO NAME pollutant VALUE value)
+WHERE value >= 0
+GROUP BY ALL
+"""

@@ -30,16 +30,21 @@ from barolake.sources.services import (
 
 
 def recorded_ingestion(
-    spark: SparkSession, data_dir: str, *stores: RawLayer, geocoding: bool = True, **options
+    spark: SparkSession,
+    data_dir: str,
+    *stores: RawLayer,
+    endpoints: list[Endpoint] | None = None,
+    geocoding: bool = True,
+    reports: str | None = None,
 ) -> Ingestion:
     """An ingestion of the dataset's locations into ``stores``, answered from its recordings."""
     return Ingestion(
         load(spark, data_dir, "locations"),
-        _endpoints(spark, data_dir),
+        endpoints or _endpoints(spark, data_dir),
         RecordedHistory(load(spark, data_dir, "history_pages")),
         stores,
         recorded_geocoder(spark, data_dir) if geocoding else None,
-        **options,
+        reports=reports,
     )
 
 
@@ -84,9 +89,10 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "backfill")
     names = (settings.PRIMARY_STORE, settings.MIRROR_STORE)
     stores = {name: RawLayer(spark, f"{folder}/{name}") for name in names}
-    recorded_ingestion(spark, data_dir, *stores.values()).backfill(
-        settings.LOAD_START, settings.LOAD_END, [AIR_POLLUTION], settings.BACKFILL_RUN.id
+    ingestion = recorded_ingestion(
+        spark, data_dir, *stores.values(), endpoints=[Endpoint(AIR_POLLUTION)]
     )
+    ingestion.backfill(settings.LOAD_START, settings.LOAD_END, run_id=settings.BACKFILL_RUN.id)
     saved = union_by_name(
         store.records().withColumn("destination", F.lit(name)) for name, store in stores.items()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.columns import named
-from barolake.functions.times import utc_day
+from barolake.functions.times import periods_between, utc_day
 from barolake.operators.daily_report import DAY_KEY
 from barolake.operators.flatten import flat_columns, union_by_name
 from barolake.operators.rain_labels import LABEL
@@ -22,7 +22,6 @@ from barolake.session import scratch_folder
 from barolake.sources.dataset import load, load_feeds
 from barolake.sources.layers import read_table, table_names
 from barolake.sources.raw_layer import RawLayer, as_raw_records
-from barolake.streaming.replay import arrival_periods
 
 MODEL_FILES = files(__package__) / "models"
 
@@ -91,14 +90,14 @@ def sql_model_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_models(spark, models)["air_summary"]
 
 
-def observation_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the weather records load by load; return the current one of each observation."""
     records = load(spark, data_dir, "weather_records").select(
         *("path", "dt", "ingestion_id", "ingested_at", "main.temp", "main.humidity"),
         F.col("rain.1h").alias("rain"),
     )
     current = CurrentObservations(spark, scratch_folder(spark, "observations"))
-    for period in arrival_periods(records, "ingested_at", loads):
+    for period in periods_between("ingested_at", settings.RECORD_LOAD_CUTS):
         current.upsert(records.where(period))
     return current.table.read().select("location", "dt", *records.drop("dt").columns)
 

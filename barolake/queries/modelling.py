@@ -31,9 +31,8 @@ def air_pollution_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_rich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather with its conditions collapsed to one name and one description."""
-    return silver.enrich_weather(
-        weather_parsed(spark, data_dir), weather_conditions_parsed(spark, data_dir)
-    )
+    conditions = silver.record_conditions(load(spark, data_dir, "weather_records"))
+    return silver.enrich_weather(weather_parsed(spark, data_dir), conditions)
 
 
 def weather_pollution_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ TODAY = date(2025, 12, 8)
 BACKFILL_RUN = Run("backfill-1", datetime(2025, 12, 8, 2))
 STAGING_RUN = Run("stage-1", datetime(2025, 12, 8, 3))
 
+# The days of arrival at which saved records, and delivered files, are cut into successive loads.
+RECORD_LOAD_CUTS = (date(2025, 11, 18), date(2025, 11, 27))
+FILE_LOAD_CUTS = (date(2025, 12, 5), date(2025, 12, 6))
+
 # Records ingested from this day on are news to the stored daily report.
 REPORT_BUILT_ON = date(2025, 11, 27)
 

@@ -158,8 +158,8 @@ def observation_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_parent_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location and ``dt`` recovered from each weather condition's ``parent_id``."""
-    path, dt = keys.split_record_id("parent_id")
-    parts = named(location=keys.location_of(path), dt=dt)
+    name, dt = keys.split_record_id("parent_id")
+    parts = named(location=keys.location_of(name), dt=dt)
     return _conditions(spark, data_dir).select("parent_id", *parts)
 
 

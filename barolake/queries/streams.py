@@ -1,7 +1,9 @@
 """The streaming jobs, fed with the dataset's tables in order of arrival, with restarts between."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from barolake.functions.times import periods_between
+from barolake.queries.settings import FILE_LOAD_CUTS, RECORD_LOAD_CUTS
 from barolake.session import scratch_folder
 from barolake.sources.dataset import load
 from barolake.streaming.job import StreamJob
@@ -12,16 +14,21 @@ from barolake.streaming.weather import CurrentWeather, DailyWeather, RainEpisode
 
 
 def _final_table(
-    job_type: type[StreamJob], spark: SparkSession, data_dir: str, arrived_at: str = "ingested_at"
+    job_type: type[StreamJob], spark: SparkSession, data_dir: str, loads: list[Column] | None = None
 ) -> DataFrame:
     folder = scratch_folder(spark, "stream")
-    tables = [load(spark, data_dir, name) for name in job_type.inputs]
-    return replay(job_type(spark, f"{folder}/job"), tables, f"{folder}/landing", arrived_at)
+    return replay(
+        job_type(spark, f"{folder}/job"),
+        [load(spark, data_dir, name) for name in job_type.inputs],
+        loads or periods_between("ingested_at", RECORD_LOAD_CUTS),
+        f"{folder}/landing",
+    )
 
 
 def stream_stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the weather files, appended exactly once as the files arrive."""
-    return _final_table(WeatherStaging, spark, data_dir, arrived_at="modified_at")
+    loads = periods_between("modified_at", FILE_LOAD_CUTS)
+    return _final_table(WeatherStaging, spark, data_dir, loads)
 
 
 def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,16 +24,16 @@ WEATHER_MEASURES = (
 
 _LINEAGE = "source string, ingestion_id string, ingested_at string"
 
-WEATHER_RECORD = f"""
+WEATHER_READINGS = """
     dt bigint,
     main struct<temp: double, feels_like: double, temp_min: double, temp_max: double,
                 pressure: int, humidity: int>,
     wind struct<speed: double, deg: int, gust: double>,
     clouds struct<`all`: int>,
-    rain struct<`1h`: double>,
-    weather array<struct<id: int, main: string, description: string, icon: string>>,
-    {_LINEAGE}
+    rain struct<`1h`: double>
 """
+WEATHER_CONDITION = "struct<id: int, main: string, description: string, icon: string>"
+WEATHER_RECORD = f"{WEATHER_READINGS}, weather array<{WEATHER_CONDITION}>, {_LINEAGE}"
 
 POLLUTION_RECORD = f"""
     dt bigint,

@@ -97,3 +97,8 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in jobs]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """:func:`concurrently` for a few different actions."""
+    concurrently(spark, lambda action: action(), actions)

@@ -1,6 +1,8 @@
 """The bronze, silver, gold and ml layers: folders of tables called ``<name>.parquet``."""
 
 import logging
+import re
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,9 +20,15 @@ log = logging.getLogger(__name__)
 SUFFIX = ".parquet"
 
 
+def _path(layer: str, name: str) -> str:
+    """Names can come from keys in the data, so whatever has a meaning in paths is escaped."""
+    escaped = re.sub(r"[/\\:%*?\[\]{}\x00-\x1f]", lambda found: quote(found[0], safe=""), name)
+    return f"{layer}/{escaped}{SUFFIX}"
+
+
 def write_table(table: DataFrame, layer: str, name: str) -> DataFrame:
     """Replace a table in full and return it as read back, so later work does not recompute it."""
-    path = f"{layer}/{name}{SUFFIX}"
+    path = _path(layer, name)
     table.write.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
@@ -36,13 +44,13 @@ def write_tables(tables: dict[str, DataFrame], layer: str) -> dict[str, DataFram
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     """One table of a layer, be it a single file or a folder of files."""
-    return spark.read.parquet(f"{layer}/{name}{SUFFIX}")
+    return spark.read.parquet(_path(layer, name))
 
 
 def table_names(spark: SparkSession, layer: str) -> list[str]:
     """The names of a layer's tables, found by listing its folder."""
     entries = Storage(spark).names(layer)
-    return [entry.removesuffix(SUFFIX) for entry in entries if entry.endswith(SUFFIX)]
+    return [unquote(entry.removesuffix(SUFFIX)) for entry in entries if entry.endswith(SUFFIX)]
 
 
 def import_tables(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from barolake.errors import DataError
 
@@ -21,7 +21,7 @@ class Endpoint:
     """A feed of the history service: its name, its address and its fixed parameters."""
 
     name: str
-    url: str
+    url: str = ""
     params: tuple[tuple[str, str], ...] = ()
 
     @property
@@ -35,14 +35,12 @@ def read_endpoints(feed_endpoints: DataFrame) -> list[Endpoint]:
     rows = feed_endpoints.limit(MAX_ENDPOINTS + 1).collect()
     if len(rows) > MAX_ENDPOINTS:
         raise DataError(f"More than {MAX_ENDPOINTS} endpoints are configured")
-    return [
-        Endpoint(
-            row.endpoint,
-            row.url,
-            tuple(tuple(param) for param in row.extra_params or () if param and None not in param),
-        )
-        for row in rows
-    ]
+    return [Endpoint(row.endpoint, row.url, _complete(row.extra_params or [])) for row in rows]
+
+
+def _complete(params: list[Row | None]) -> tuple[tuple[str, str], ...]:
+    pairs = ((param.name, param.value) for param in params if param is not None)
+    return tuple(pair for pair in pairs if None not in pair)
 
 
 def select_endpoints(endpoints: Sequence[Endpoint], names: Sequence[str] | None) -> list[Endpoint]:

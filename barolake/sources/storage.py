@@ -26,12 +26,12 @@ class Storage:
         files, located = self._locate(path)
         return files.exists(located)
 
-    def names(self, folder: str) -> list[str]:
+    def names(self, folder: str, folders_only: bool = False) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
         files, located = self._locate(folder)
-        if not files.exists(located):
-            return []
-        return sorted(entry.getPath().getName() for entry in files.listStatus(located))
+        entries = files.listStatus(located) if files.exists(located) else []
+        wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in wanted)
 
     def modified_at(self, path: str) -> int:
         """When ``path`` was last changed, in epoch milliseconds."""
@@ -47,14 +47,20 @@ class Storage:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all; fail if it already exists."""
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished draft its name, so that it appears whole; fail if the name is taken."""
         files, located = self._locate(path)
-        draft = self._path(located.getParent(), f".{uuid.uuid4().hex}.tmp")
-        stream = files.create(draft, False)
+        files.mkdirs(located.getParent())
+        if files.exists(located) or not files.rename(self._path(draft), located):
+            raise FileExistsError(path)
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file by way of :meth:`publish`."""
+        draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+        files, located = self._locate(draft)
+        stream = files.create(located, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if files.exists(located) or not files.rename(draft, located):
-            raise FileExistsError(path)
+        self.publish(draft, path)

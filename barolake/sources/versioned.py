@@ -28,6 +28,8 @@ Partition = tuple[str, ...]
 # Tables are partitioned by day, so this is centuries of history; more means corrupt dates.
 MAX_PARTITIONS = 200_000
 
+VERSION_PREFIX = "version="
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -125,7 +127,8 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention policy to remove."""
-        versions = [name for name in self._storage.names(self.path) if name.startswith("version=")]
+        names = self._storage.names(self.path)
+        versions = [name for name in names if name.startswith(VERSION_PREFIX)]
         written = {folder for version in versions for folder in self._folders_of(version)}
         return sorted(f"{self.path}/{name}" for name in written - set(self._manifest()["folders"]))
 
@@ -141,7 +144,7 @@ class VersionedTable:
         arranged = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        version = f"version=v{uuid.uuid4().hex}"
+        version = f"{VERSION_PREFIX}v{uuid.uuid4().hex}"
         self._save(arranged, f"{self.path}/{version}")
         return self._folders_of(version)
 

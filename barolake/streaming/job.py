@@ -16,7 +16,7 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, with the declared schema of ``table``."""
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def lacks_batch(table: VersionedTable, batch_id: int) -> bool:

@@ -55,7 +55,7 @@ class FeedPairs(StreamJob):
 
     inputs = ("weather_records", "pollution_records")
 
-    _KEY = ["location", "dt", "day"]
+    _KEY = ["dt", "location", "day"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -1,39 +1,35 @@
 """Feeding saved history to a streaming job, to seed it or to compare it with the batch models."""
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from barolake.functions.times import epoch_seconds
 from barolake.session import concurrently
+from barolake.sources.storage import Storage
 from barolake.streaming.job import StreamJob, read_stream
 
 
-def arrival_periods(table: DataFrame, arrived_at: str, periods: int) -> list[Column]:
-    """Filters that cut a table into successive loads of similar size; each row passes just one."""
-    arrival = F.coalesce(epoch_seconds(F.col(arrived_at).try_cast("timestamp_ntz")), F.lit(0))
-    shares = [period / periods for period in range(1, periods)]
-    cuts = table.select(F.percentile_approx(arrival, shares, accuracy=100)).first()[0]
-    edges = [float("-inf"), *(cuts or ()), float("inf")]
-    return [(arrival > after) & (arrival <= until) for after, until in pairwise(edges)]
-
-
 def replay(
-    job: StreamJob, tables: Sequence[DataFrame], landing: str, arrived_at: str, loads: int = 3
+    job: StreamJob, tables: Sequence[DataFrame], loads: Sequence[Column], landing: str
 ) -> DataFrame:
-    """Land the job's input ``tables`` in ``loads`` by their time of arrival; return its result.
+    """Deliver the job's input ``tables`` to ``landing`` load by load, and return its result.
 
-    The job is started for each load and stops when it has caught up, so every load after the first
-    is a restart from saved progress.
+    ``loads`` are filters that each row passes exactly one of. The job is started for each load and
+    stops when it has caught up, so every load after the first is a restart from saved progress.
     """
     inputs = dict(zip(job.inputs, tables, strict=True))
-    for period in arrival_periods(tables[0], arrived_at, loads):
 
-        def land(name: str, period: Column = period) -> DataFrame:
-            inputs[name].where(period).write.mode("append").parquet(f"{landing}/{name}")
-            return read_stream(job.spark, f"{landing}/{name}", name)
+    def prepare(load: tuple[str, int]) -> None:
+        name, number = load
+        inputs[name].where(loads[number]).write.parquet(f"{landing}/waiting/{name}/{number}")
+
+    concurrently(job.spark, prepare, product(inputs, range(len(loads))))
 
-        job.start(*concurrently(job.spark, land, inputs)).awaitTermination()
+    storage = Storage(job.spark)
+    for number in range(len(loads)):
+        for name in inputs:
+            storage.publish(f"{landing}/waiting/{name}/{number}", f"{landing}/{name}/{number}")
+        streams = [read_stream(job.spark, f"{landing}/{name}", name) for name in inputs]
+        job.start(*streams).awaitTermination()
     return job.result()

@@ -7,7 +7,7 @@ from barolake.functions.keys import location_of, observation_key
 from barolake.operators.flatten import declared_fields, flat_columns
 from barolake.operators.raw_files import check_files, file_records, of_feeds, rejected_files
 from barolake.operators.silver import MEASURES, observations
-from barolake.schemas import WEATHER, WEATHER_RECORD
+from barolake.schemas import WEATHER, WEATHER_CONDITION, WEATHER_READINGS
 from barolake.session import cached, concurrently
 from barolake.streaming.job import StreamJob, lacks_batch
 
@@ -27,19 +27,21 @@ class WeatherStaging(StreamJob):
         return check_files(of_feeds(files, [WEATHER]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = declared_fields(file_records(batch, numbers_as_text=True), WEATHER_RECORD)
-        with cached(parsed):
-            counted = parsed.withColumn("conditions", F.expr("coalesce(array_size(weather), 0)"))
-            typed = observations(flat_columns(counted), WEATHER)
+        # Conditions are parsed one by one, so that an odd element cannot spoil its whole list.
+        schema = f"{WEATHER_READINGS}, weather array<string>"
+        with cached(declared_fields(file_records(batch, numbers_as_text=True), schema)) as parsed:
+            keyed = parsed.withColumns(
+                {
+                    "weather_id": observation_key(location_of("path"), "dt"),
+                    "conditions": F.expr("coalesce(array_size(weather), 0)"),
+                }
+            )
+            elements = keyed.selectExpr("weather_id AS parent_id", "explode(weather) AS record")
             appends = {
-                self.weather: typed.select(
-                    observation_key("location", "dt").alias("weather_id"),
-                    *("path", "location", "recorded_at", *MEASURES[WEATHER], "conditions"),
-                ),
-                self.conditions: parsed.select(
-                    observation_key(location_of("path"), "dt").alias("parent_id"),
-                    F.inline("weather"),
+                self.weather: observations(flat_columns(keyed), WEATHER).select(
+                    "weather_id", "path", "location", "recorded_at", *MEASURES[WEATHER], "conditions"
                 ),
+                self.conditions: declared_fields(elements, WEATHER_CONDITION, keep="parent_id"),
                 self.quarantine: rejected_files(batch),
             }
             pending = [table for table in appends if lacks_batch(table, batch_id)]
