@@ -93,9 +93,8 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
 
 def _stage(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the bronze tables from a raw store."""
-    job = Staging(
-        args.bronze, args.feeds, Run.start(args.run_id), quarantine=args.quarantine, strict=args.strict
-    )
+    run = Run.start(args.run_id)
+    job = Staging(args.bronze, args.feeds, run, quarantine=args.quarantine, strict=args.strict)
     job.from_folder(spark, args.raw)
 
 

@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import ColumnOrName, column
 
-# Spark's own cast would also take "NaN", "Infinity", "1f" and hexadecimal forms.
-_DECIMAL_NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+# Written in these characters, only decimal numbers survive Spark's cast. It would otherwise also
+# take "NaN", "Infinity", "1f" and hexadecimal forms.
+_NUMBER_CHARACTERS = r"^[-+.0-9eE ]*+\z"
 
 
 def text_to_int(text: ColumnOrName) -> Column:
     """A decimal number rounded half away from zero; null if it is none or exceeds 32 bits."""
     text = column(text)
     rounded = F.round(text.try_cast("double")).try_cast("int")
-    return F.when(text.rlike(_DECIMAL_NUMBER), F.coalesce(text.try_cast("int"), rounded))
+    return F.when(text.rlike(_NUMBER_CHARACTERS), F.coalesce(text.try_cast("int"), rounded))
 
 
 def text_to_float(text: ColumnOrName) -> Column:
     """A decimal number as a 32-bit float; null if it is none or too large."""
     text = column(text)
-    number = text.try_cast("float")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_NUMBER_CHARACTERS), text).try_cast("float")
+    return F.nullif(F.nullif(number, F.expr("float('inf')")), F.expr("float('-inf')"))
 
 
 TEXT_CONVERTERS = {"int": text_to_int, "float": text_to_float}

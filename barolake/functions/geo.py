@@ -30,7 +30,7 @@ def chord_km(arc_km: float) -> float:
 
 
 def position() -> dict[str, Column]:
-    """``x``, ``y`` and ``z`` in kilometres from the centre of the Earth, for ``lat`` and ``lon``."""
+    """``x``, ``y`` and ``z`` of ``lat`` and ``lon``, in kilometres from the Earth's centre."""
     return {
         "x": F.expr(f"{EARTH_RADIUS_KM}D * cos(radians(lat)) * cos(radians(lon))"),
         "y": F.expr(f"{EARTH_RADIUS_KM}D * cos(radians(lat)) * sin(radians(lon))"),

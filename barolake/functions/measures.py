@@ -67,14 +67,15 @@ def rain_class(total: ColumnOrName, peak: ColumnOrName) -> Column:
     return F.when(is_wet(total), by_peak).otherwise(dry)
 
 
-def is_plausible(field: str) -> Column:
-    """Whether a record's field, such as ``main.temp``, is in range; null if the field is null."""
-    return F.col(field).between(*_RANGE_OF_FIELD[field])
+def in_range_sql(field: str) -> str:
+    """SQL for whether a record's field, such as ``main.temp``, is in range; null if it is null."""
+    low, high = _RANGE_OF_FIELD[field]
+    return f"{field} >= {low}" if high == math.inf else f"{field} >= {low} AND {field} <= {high}"
 
 
 def plausible(field: str) -> Column:
     """A record's field, or null where the sensor reported something impossible."""
-    return F.when(is_plausible(field), F.col(field))
+    return F.expr(f"if({in_range_sql(field)}, {field}, NULL)")
 
 
 def wind_sector(degrees: ColumnOrName, speed: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +50,13 @@ class TrainingSet:
 
     def fit(self, estimator: Estimator, rows: DataFrame | None = None) -> PipelineModel:
         """A model that includes its preparation; ``rows`` are these rows with columns added."""
-        return PipelineModel([*self.preparation, estimator.fit(self.rows if rows is None else rows)])
+        fitted = estimator.fit(self.rows if rows is None else rows)
+        return PipelineModel([*self.preparation, fitted])
 
 
 @contextmanager
 def training_set(days: DataFrame, target: str) -> Iterator[TrainingSet]:
-    """Learn how to standardise, clip and fill the features of ``days``; cache them with ``target``."""
+    """Learn how to standardise, clip and fill the features, and cache them with ``target``."""
     moments = [f"array(avg({value}), stddev_pop({value}))" for value in _INPUTS.values()]
     size, *statistics = days.selectExpr("count(*)", *moments).first()
 

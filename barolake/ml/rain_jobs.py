@@ -168,7 +168,9 @@ def _described(recipe: Recipe) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def feature_importance(report: DataFrame, test_from: date, recipe: Recipe | None = None) -> DataFrame:
+def feature_importance(
+    report: DataFrame, test_from: date, recipe: Recipe | None = None
+) -> DataFrame:
     """Rank the features by how much the test days' log loss rises when one of them is shuffled.
 
     Every row takes the shuffled values from the next row of a pseudo-random cycle, and all twelve
@@ -181,15 +183,11 @@ def feature_importance(report: DataFrame, test_from: date, recipe: Recipe | None
     lot = F.xxhash64(*DAY_KEY)
     cycle = Window.partitionBy(F.pmod(lot, F.lit(groups))).orderBy(lot, *DAY_KEY)
     own = F.struct(*WEATHER_MEASURES)
+    swapped = [f"if(feature = '{x}', donor.{x}, {x}) AS {x}" for x in WEATHER_MEASURES]
     variants = (
         later.withColumn("donor", F.coalesce(F.lead(own).over(cycle), F.first(own).over(cycle)))
         .withColumn("feature", F.explode(F.lit([None, *WEATHER_MEASURES])))
-        .selectExpr(
-            *DAY_KEY,
-            LABEL,
-            "feature",
-            *(f"if(feature = '{name}', donor.{name}, {name}) AS {name}" for name in WEATHER_MEASURES),
-        )
+        .selectExpr(*DAY_KEY, LABEL, "feature", *swapped)
     )
 
     chance = " ".join(f"WHEN '{name}' THEN p_{name}" for name in RAIN_CLASSES)

@@ -83,7 +83,8 @@ class RainModel:
         if self.pipeline is None:
             scored = days.withColumn("chances", F.lit([1.0]))
         else:
-            scored = self.pipeline.transform(days).withColumn("chances", vector_to_array("probability"))
+            scored = self.pipeline.transform(days)
+            scored = scored.withColumn("chances", vector_to_array("probability"))
         chances = [
             f"chances[{classes.index(name)}] AS p_{name}" if name in classes else f"0D AS p_{name}"
             for name in RAIN_CLASSES

@@ -44,11 +44,8 @@ def forecast_temperature(report: DataFrame, test_from: date) -> DataFrame:
         .where("datediff(next_day, recorded_day) = 1 AND label IS NOT NULL")
     )
     earlier, later = split_at(days, test_from)
-    return (
-        fit_ridge(earlier)
-        .transform(later)
-        .selectExpr(*DAY_KEY, "avg_temperature AS today", "actual", "today + prediction AS predicted")
-    )
+    scored = fit_ridge(earlier).transform(later).withColumnRenamed("avg_temperature", "today")
+    return scored.selectExpr(*DAY_KEY, "today", "actual", "today + prediction AS predicted")
 
 
 def estimate_fine_dust(report: DataFrame, test_from: date) -> DataFrame:
@@ -70,6 +67,5 @@ def estimate_fine_dust(report: DataFrame, test_from: date) -> DataFrame:
         .agg(F.expr(f"sum(label - prediction) / (count(*) + {PRIOR_DAYS}) AS level"))
     )
     predicted = "greatest(expm1(prediction + coalesce(level, 0)), 0) AS predicted"
-    return model.transform(later).join(levels, "location", "left").selectExpr(
-        *DAY_KEY, "actual", predicted
-    )
+    scored = model.transform(later).join(levels, "location", "left")
+    return scored.selectExpr(*DAY_KEY, "actual", predicted)

@@ -23,7 +23,7 @@ def by_condition(
     pollution: DataFrame,
     pollutants: Sequence[str] = ("pm2_5", "pm10", "no2", "o3"),
 ) -> DataFrame:
-    """Air quality under each weather condition; an observation counts once under each of its own."""
+    """Air quality under each weather condition; an observation counts once per condition."""
     names = F.expr("array_distinct(transform(array_compact(conditions), c -> lower(trim(c))))")
     air = latest_records(pollution, plausible("main.aqi").alias("aqi"), *_readings(pollutants))
     return (

@@ -1,14 +1,24 @@
 """The gold model: daily weather and air quality per location."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.operators.flatten import flat_columns
+from barolake.operators.joins import attach
 from barolake.operators.silver import observations
 from barolake.schemas import AIR_POLLUTION, POLLUTANTS, WEATHER
 
 DAY_KEY = ["location", "recorded_day"]
 
+_SECOND = ["recorded_at", "location"]
+
+_STATISTICS = {
+    "mean": "sum({0} * weight) / sum(if({0} IS NULL, NULL, weight))",
+    "sum": "sum({0} * weight)",
+    "max": "max({0})",
+    "min": "min({0})",
+}
+
 # Each report column, with the statistic and the hourly measure that it comes from.
 _WEATHER = {
     "clouds": ("mean", "clouds"),
@@ -32,17 +42,17 @@ def daily_report(weather: DataFrame, pollution: DataFrame) -> DataFrame:
 
     The measures are those of the left join of weather to pollution on place and second, so a
     repeated pollution record counts that second's rain twice. The pairs are never formed, though.
-    Each feed is reduced to one row per second, and each side is weighted by the other's number of
-    records, which keeps the work linear however often an observation was saved.
+    Each record is weighted instead by the number of its partners, which keeps the work linear
+    however often an observation was saved. A reader of weather columns only never pays for the
+    pollution half.
 
     Nulls are skipped, so a day without rain values has null rain. ``degrees`` is a plain mean.
     """
-    seconds = _per_second(weather, _WEATHER, "weather_records").join(
-        _per_second(pollution, _POLLUTION, "pollution_records"), ["recorded_at", "location"], "left"
-    )
-    return seconds.groupBy("location", F.to_date("recorded_at").alias("recorded_day")).agg(
-        *_per_day(_WEATHER, weight="coalesce(pollution_records, 1)"),
-        *_per_day(_POLLUTION, weight="weather_records"),
+    repeated = _records_per_second(pollution).where("weight > 1")
+    weighted_weather = attach(weather, repeated, _SECOND).fillna(1, "weight")
+    weighted_pollution = attach(pollution, _records_per_second(weather), _SECOND, "inner")
+    return _per_day(weighted_weather, _WEATHER).join(
+        _per_day(weighted_pollution, _POLLUTION), DAY_KEY, "left"
     )
 
 
@@ -54,24 +64,13 @@ def report_of_records(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     )
 
 
-def _per_second(feed: DataFrame, measures: dict[str, tuple[str, str]], count: str) -> DataFrame:
-    partials = [f"count(*) AS {count}"]
-    for name, (statistic, source) in measures.items():
-        if statistic == "mean":
-            partials += [f"sum(double({source})) AS {name}", f"count({source}) AS {name}_values"]
-        else:
-            partials.append(f"{statistic}({source}) AS {name}")
-    return feed.groupBy("recorded_at", "location").agg(*map(F.expr, partials))
-
-
-def _per_day(measures: dict[str, tuple[str, str]], weight: str) -> list[Column]:
-    formulas = {
-        "mean": "try_divide(sum({name} * {weight}), sum(double({name}_values) * {weight}))",
-        "sum": "sum({name} * {weight})",
-        "max": "max({name})",
-        "min": "min({name})",
-    }
-    return [
-        F.expr(f"{formulas[statistic].format(name=name, weight=weight)} AS {name}")
-        for name, (statistic, _) in measures.items()
+def _records_per_second(feed: DataFrame) -> DataFrame:
+    return feed.groupBy(*_SECOND).agg(F.expr("double(count(*)) AS weight"))
+
+
+def _per_day(weighted: DataFrame, measures: dict[str, tuple[str, str]]) -> DataFrame:
+    columns = [
+        F.expr(f"{_STATISTICS[statistic].format(source)} AS {name}")
+        for name, (statistic, source) in measures.items()
     ]
+    return weighted.groupBy("location", F.expr("date(recorded_at) AS recorded_day")).agg(*columns)

@@ -63,8 +63,7 @@ def flatten_json(
     shapes = discover_shapes(records, FEED_RECORDS)
     tables: dict[str, DataFrame] = {}
     for feed in feeds:
-        texts = records.where(F.col("feed") == feed).select("path", "record")
-        parsed = parse_records(texts, shapes[feed])
+        parsed = parse_feed(records, feed, shapes[feed])
         tables |= flatten_parsed(parsed, feed, shapes[feed], id_columns, position_column)
     return tables
 
@@ -75,18 +74,22 @@ def flat_columns(records: DataFrame) -> DataFrame:
     return _select(packed, _scalars(_parts("record", Shape.of(records.schema)), taken=[]))
 
 
-def parse_records(records: DataFrame, shape: Shape) -> DataFrame:
-    """Replace the JSON text in ``record`` by a struct of ``shape`` whose scalars are text.
+def parse_feed(records: DataFrame, feed: str, shape: Shape) -> DataFrame:
+    """A feed's ``path`` and its ``record`` JSON as a struct of ``shape`` whose scalars are text.
 
     Numbers keep their spelling if they were quoted beforehand.
     """
-    return records.withColumn("record", F.from_json("record", shape.text_type()))
+    return records.where(F.col("feed") == feed).select("path", _parsed(shape))
 
 
 def declared_fields(records: DataFrame, schema: str, keep: str = "path") -> DataFrame:
     """``keep`` and, as text, the fields that ``schema`` declares for the JSON in ``record``."""
     shape = Shape.of(StructType.fromDDL(schema))
-    return parse_records(records, shape).select(keep, "record.*")
+    return records.select(keep, _parsed(shape)).select(keep, "record.*")
+
+
+def _parsed(shape: Shape) -> Column:
+    return F.from_json("record", shape.text_type()).alias("record")
 
 
 def flatten_parsed(

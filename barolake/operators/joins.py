@@ -5,27 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barolake.session import checkpoint
 
-def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to ``other``, typically an aggregate by those keys.
+# A key is hot from about this many rows. Hot keys are found in a sample, and only choose the way
+# in which rows are joined, so one that is missed costs time but never changes the result.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
+_SIGHTINGS = 20
+
+
+def attach(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``summary`` that was grouped by those keys.
 
     Spark splits a skewed join partition only when both sides come straight from a shuffle, and an
     aggregate that is already partitioned by the join keys does not. A null-safe join partitions by
-    expressions of the keys, which gives the aggregate, the smaller side, a shuffle of its own.
+    expressions of the keys, which gives the summary, the smaller side, a shuffle of its own.
     """
-    renamed = {key: f"other_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items()))
-    return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    renamed = {key: f"summary_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(summary.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def left_join_repeats(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join_repeats(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """A left join, with a ``matched`` flag, whose keys may repeat heavily on either side.
 
-    An outer join can be split on its left side only. The matches therefore come from an inner
-    join, which can be split on both, and the rest from a look-up among the distinct right keys.
-    The two joins share one shuffle of the left side.
+    Spark can split a left join on its left side only. Keys that are hot on the right are sure to
+    match, so they take an inner join instead, which can be split on both sides.
     """
-    flagged = right.withColumn("matched", F.lit(True))
-    matches = attach(left, flagged, keys, "inner")
-    rest = attach(left, flagged.select(*keys, "matched").distinct(), keys).where("matched IS NULL")
-    return matches.unionByName(rest.withColumn("matched", F.lit(False)), allowMissingColumns=True)
+    keys = list(keys)
+    sample = right.select(*keys).sample(min(1.0, _SIGHTINGS / hot_key_rows), seed=0)
+    sighted = sample.groupBy(*keys).count().where(f"count >= {_SIGHTINGS}")
+    hot = F.broadcast(checkpoint(sighted.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)))
+
+    right = right.withColumn("matched", F.lit(True))
+    if hot.isEmpty():
+        return left.join(right, keys, "left").fillna(False, "matched")
+
+    def part(selection: str, how: str) -> DataFrame:
+        return left.join(hot, keys, selection).join(right.join(hot, keys, selection), keys, how)
+
+    return part("left_anti", "left").fillna(False, "matched").union(part("left_semi", "inner"))

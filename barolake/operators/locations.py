@@ -68,6 +68,8 @@ def slug_collisions(locations: DataFrame) -> DataFrame:
             F.countDistinct("lat", "lon").alias("places"),
         )
         .selectExpr(
-            "*", "countries > 1 OR places > 1 AS collides", "slug NOT RLIKE '[^A-Za-z0-9_]' AS plain"
+            "*",
+            "countries > 1 OR places > 1 AS collides",
+            "slug NOT RLIKE '[^A-Za-z0-9_]' AS plain",
         )
     )

@@ -5,14 +5,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.geo import AXES, cells_around, distance_km, grid_cell, position
+from barolake.functions.geo import AXES, chord_km, distance_km, grid_cell, position
 from barolake.operators.joins import attach
 
 POINT = ["lat", "lon"]
 
-# Distances are ranked in whole metres. A reach of this much leaves over a metre beyond the
-# diagonal of the next finer cell, so rounding cannot bring in a place from outside it.
-_SMALLEST_REACH_KM = 0.01
+# Distances are ranked in whole metres, so a place this much farther away can still win by name.
+_TIE_KM = 0.001
 
 
 def nearest_locations(places: DataFrame, count: int = 3, radius_km: float = 100.0) -> DataFrame:
@@ -20,34 +19,24 @@ def nearest_locations(places: DataFrame, count: int = 3, radius_km: float = 100.
 
     They are ordered by distance in whole metres, then by name.
 
-    Places are indexed in grids whose cells halve from level to level. A point that shares a cell
-    with ``count`` others has its neighbours within that cell's diagonal, so it searches the next
-    coarser grid only. Points in a crowd thus search a small area and lone points a large one, and
-    the comparisons grow with the number of places rather than its square.
+    Places are indexed in grids whose cells halve from level to level. The smallest cell that a
+    point shares with ``count`` others bounds how far away its neighbours can be, and it searches
+    only that far. Points in a crowd thus search a small area and lone points a large one, so the
+    comparisons grow with the number of places rather than with its square.
     """
     # Of the locations on one point, only the first few by name can be anyone's neighbour.
     candidates = _first(places, POINT, ["location"], count + 1).withColumns(position())
 
-    finest = max(1, math.floor(math.log2(radius_km / _SMALLEST_REACH_KM)) + 1)
-    reach = F.expr(f"{radius_km}D / shiftleft(1, level)")
-    index = (
-        candidates.withColumn("level", F.expr(f"explode(sequence(0, {finest}))"))
-        .withColumn("cell", grid_cell(reach))
-        .drop("place")
-    )
-    crowded = index.groupBy("level", "cell").count().where(F.col("count") > count)
-    searches = (
-        attach(index, crowded, ["level", "cell"])
-        .groupBy(*POINT, *AXES)
-        .agg(F.expr("greatest(max(if(count IS NULL, 0, level)) - 1, 0) AS level"))
-        .withColumn("cell", grid_cell(reach))
-        .select(*POINT, "level", F.explode(cells_around("cell", 1)).alias("cell"))
+    halvings = max(0, math.ceil(math.log2(radius_km / _TIE_KM)))
+    edges = F.expr(f"transform(sequence(0, {halvings}), level -> {radius_km}D / pow(2, level))")
+    index = candidates.withColumn("edge", F.explode(edges)).withColumn(
+        "cell", F.xxhash64("edge", grid_cell(F.col("edge")))
     )
     found = (
-        index.selectExpr("level", "cell", "location AS neighbor", "lat AS to_lat", "lon AS to_lon")
-        .join(searches, ["level", "cell"])
+        index.selectExpr("cell", "location AS neighbor", "lat AS to_lat", "lon AS to_lon")
+        .join(_cells_to_search(index, count, radius_km), "cell")
         .withColumn("distance_km", distance_km("lat", "lon", "to_lat", "to_lon"))
-        .where(F.col("distance_km") <= reach)
+        .where("distance_km <= reach")
         .selectExpr(*POINT, "neighbor", "distance_km", "round(distance_km * 1000) AS metres")
     )
 
@@ -59,6 +48,28 @@ def nearest_locations(places: DataFrame, count: int = 3, radius_km: float = 100.
     )
 
 
+def _cells_to_search(index: DataFrame, count: int, radius_km: float) -> DataFrame:
+    """Each point's ``reach``, within which its neighbours lie, and every ``cell`` in reach."""
+    bounds = [f"{side}({axis}) AS {side}_{axis}" for axis in AXES for side in ("min", "max")]
+    crowds = index.groupBy("cell").agg(*map(F.expr, ["count(*) AS members", *bounds]))
+    far_corner = " + ".join(f"pow(greatest({x} - min_{x}, max_{x} - {x}), 2)" for x in AXES)
+    curvature = radius_km / chord_km(radius_km)
+    reach = f"sqrt({far_corner}) * {curvature}D + {2 * _TIE_KM}D"
+
+    searches = (
+        attach(index, crowds.where(f"members > {count}"), ["cell"])
+        .groupBy(*POINT, *AXES)
+        .agg(
+            F.expr(f"least(min({reach}), {radius_km}D) AS reach"),
+            F.expr(f"min(if(members IS NULL, {radius_km}D, edge)) AS edge"),
+        )
+    )
+    for x in AXES:
+        spanned = f"sequence(floor(({x} - reach) / edge), floor(({x} + reach) / edge))"
+        searches = searches.withColumn(x, F.explode(F.expr(spanned)))
+    return searches.select(*POINT, "reach", F.xxhash64("edge", F.struct(*AXES)).alias("cell"))
+
+
 def _first(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
     """The first rows of each group, with their ``place``; Spark trims groups before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

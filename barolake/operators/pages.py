@@ -103,25 +103,23 @@ def follow_cursors(checked: DataFrame, start_dt: int, end_dt: int) -> DataFrame:
         "page_id",
         F.expr(f"if({has_news}, least(array_max(times), {end_dt}) + 1, NULL) AS next_dt"),
     )
-    chain = f"""
+    # One letter per call: "y" if the cursor arrives at its start.
+    walk = f"""
         aggregate(
-            sort_array(collect_list(struct(start_dt, next_dt, page_id, sound))),
-            named_struct(
-                'cursor', bigint({start_dt}),
-                'made', CAST(array() AS array<struct<page_id: bigint, sound: boolean>>)),
+            calls,
+            struct(bigint({start_dt}) AS cursor, '' AS letters),
             (paging, call) -> if(
                 call.start_dt = paging.cursor,
-                named_struct(
-                    'cursor', call.next_dt,
-                    'made', array_append(paging.made, struct(call.page_id, call.sound))),
-                paging),
-            paging -> paging.made)
+                struct(call.next_dt AS cursor, paging.letters || 'y' AS letters),
+                struct(paging.cursor AS cursor, paging.letters || 'n' AS letters)),
+            paging -> split(paging.letters, ''))
     """
+    chain = f"array_compact(zip_with(calls, {walk}, (call, made) -> if(made = 'y', call, NULL)))"
     return (
         greatest_per_key(calls, CALL, ["sound", "page_id"])
         .groupBy(*PLACE)
-        .agg(F.expr(chain).alias("chain"))
-        .select(*PLACE, F.posexplode("chain").alias("earlier_calls", "call"))
+        .agg(F.expr("sort_array(collect_list(struct(start_dt, next_dt, page_id, sound))) AS calls"))
+        .selectExpr(*PLACE, f"posexplode({chain}) AS (earlier_calls, call)")
         .selectExpr(*PLACE, "call.page_id", "earlier_calls + 1 AS page_number", "call.sound")
     )
 
@@ -160,7 +158,8 @@ def stamped_batches(
         ingestion_id=F.lit(run.id),
         ingested_at=F.lit(run.started_at.isoformat()),
     )
-    return greatest_per_key(received, ["dt", "endpoint", "location"], ["page_id", "position"]).select(
+    latest = greatest_per_key(received, ["dt", "endpoint", "location"], ["page_id", "position"])
+    return latest.select(
         F.col("endpoint").alias("feed"),
         batch_path("endpoint", zoned_day("dt", zone), "location").alias("path"),
         "dt",

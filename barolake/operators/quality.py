@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from barolake.functions.casts import TEXT_CONVERTERS
 from barolake.functions.columns import named
-from barolake.functions.measures import PLAUSIBLE_RANGES, celsius, is_plausible, plausible
+from barolake.functions.measures import PLAUSIBLE_RANGES, celsius, in_range_sql, plausible
 from barolake.functions.times import clock_hour, distinct_hours, parse_iso_time, utc_day
 from barolake.operators.daily_report import DAY_KEY
+from barolake.operators.joins import attach
 from barolake.operators.records import (
     OBSERVATION_KEY,
     REVISION_ORDER,
@@ -21,40 +22,31 @@ from barolake.schemas import AIR_POLLUTION, WEATHER
 
 def is_out_of_range(feed: str) -> Column:
     """Whether a record of ``feed`` has a physically impossible reading; nulls pass."""
-    return F.greatest(F.lit(False), *(~is_plausible(field) for field in PLAUSIBLE_RANGES[feed]))
+    return F.expr(f"({' AND '.join(map(in_range_sql, PLAUSIBLE_RANGES[feed]))}) IS FALSE")
 
 
 def range_violations(records: DataFrame, feed: str) -> DataFrame:
     """One row per record and field whose reading is physically impossible."""
-    checks = [
-        F.struct(
-            *named(field=F.lit(field), value=F.col(field).cast("double"), ok=is_plausible(field))
-        )
-        for field in PLAUSIBLE_RANGES[feed]
-    ]
-    return (
-        records.select(F.lit(feed).alias("feed"), "path", "dt", F.inline(F.array(*checks)))
-        .where("NOT ok")
-        .drop("ok")
+    checks = ", ".join(
+        f"'{field}', double({field}), {in_range_sql(field)}" for field in PLAUSIBLE_RANGES[feed]
     )
+    readings = f"stack({len(PLAUSIBLE_RANGES[feed])}, {checks}) AS (field, value, in_range)"
+    checked = records.select(F.lit(feed).alias("feed"), "path", "dt", F.expr(readings))
+    return checked.where("NOT in_range").drop("in_range")
 
 
 def cast_attempts(flat: DataFrame, feed: str) -> DataFrame:
     """One row per record and measure of a flat text table: its ``text`` and converted ``value``."""
-    by_type = {
-        type_name: [measure.column for measure in MEASURES[feed].values() if measure.type == type_name]
-        for type_name in TEXT_CONVERTERS
-    }
-    value = F.coalesce(
-        *(
-            F.when(F.col("column_name").isin(by_type[type_name]), convert("text").cast("double"))
-            for type_name, convert in TEXT_CONVERTERS.items()
+    types = {measure.column: measure.type for measure in MEASURES[feed].values()}
+    conversions = [
+        F.when(
+            F.col("column_name").isin([name for name in types if types[name] == to_type]),
+            convert("text").cast("double"),
         )
-    )
-    columns = [measure.column for measure in MEASURES[feed].values()]
-    return flat.unpivot(["path", "dt"], columns, "column_name", "text").withColumns(
-        {"feed": F.lit(feed), "value": value}
-    )
+        for to_type, convert in TEXT_CONVERTERS.items()
+    ]
+    texts = flat.unpivot(["path", "dt"], list(types), "column_name", "text")
+    return texts.withColumns({"feed": F.lit(feed), "value": F.coalesce(*conversions)})
 
 
 def failed_casts(attempts: DataFrame) -> DataFrame:
@@ -74,24 +66,25 @@ def summarize_casts(attempts: DataFrame) -> DataFrame:
 
 
 def repeated_observations(weather: DataFrame, pollution: DataFrame) -> DataFrame:
-    """Observations saved more than once. Exact copies are one version; revisions are several."""
-    key = ["feed", *OBSERVATION_KEY]
-    versions = (
-        both_feeds(weather, pollution)
-        .groupBy("feed", "dt", *REVISION_ORDER, "ingestion_id")
-        .agg(F.count("*").alias("copies"))
-    )
+    """Observations saved more than once. Exact copies are one version; revisions are several.
+
+    Repeats are rare, so they are found by a plain count before the costly distinct counts begin.
+    """
+    key = ["dt", "location", "feed"]
+    records = both_feeds(weather, pollution)
+    repeated = records.groupBy(*key).count().where("count > 1")
     return (
-        with_location(versions)
-        .groupBy(*key)
+        attach(records, repeated, key, "left_semi")
+        .groupBy(*records.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("feed", *OBSERVATION_KEY)
         .agg(
             F.sum("copies").alias("records"),
-            F.count("*").alias("versions"),
+            F.countDistinct(*REVISION_ORDER).alias("versions"),
             F.countDistinct("path").alias("files"),
             F.countDistinct("ingestion_id").alias("runs"),
             F.max_by("ingestion_id", F.struct(*REVISION_ORDER)).alias("latest_ingestion_id"),
         )
-        .where("records > 1")
     )
 
 

@@ -47,11 +47,11 @@ def link_wet_days(report: DataFrame, places: DataFrame, radius_km: float = 30.0)
         .withColumn("spell", F.concat_ws("@", "area", F.date_sub("recorded_day", day_rank)))
     )
     links = _close_pairs(_adjacent(area_days), wet, radius_km, edge_km)
-    systems = area_days.join(connected_components(links), F.expr("spell = node"), "left").selectExpr(
-        "area", "recorded_day", "coalesce(component, spell) AS system"
-    )
+    systems = area_days.join(connected_components(links), F.expr("spell = node"), "left")
 
-    members = wet.join(systems, ["area", "recorded_day"]).select("system", "location", "recorded_day")
+    members = wet.join(systems, ["area", "recorded_day"]).selectExpr(
+        "coalesce(component, spell) AS system", "location", "recorded_day"
+    )
     summary = members.groupBy("system").agg(
         F.expr("min(struct(recorded_day AS system_day, location AS system_location)) AS origin"),
         F.count("*").alias("system_size"),

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.columns import evaluated_once
-from barolake.functions.json_text import fits, parse_strictly, parsed_value, split_array
+from barolake.functions.columns import evaluated_once, named
+from barolake.functions.json_text import fits, outline, parse_strictly, parsed_value, split_array
 from barolake.functions.keys import ROOT, feed_of, is_batch_path
 
 SOUND = "sound"
@@ -78,3 +78,9 @@ def file_records(checked: DataFrame, numbers_as_text: bool = False) -> DataFrame
     records = F.when(F.isnotnull("times"), split_array("content", numbers_as_text))
     timed = F.arrays_zip(F.col("times").alias("dt"), records.alias("record"))
     return checked.select(feed_of("path").alias("feed"), "path", F.inline(timed))
+
+
+def file_outlines(checked: DataFrame) -> DataFrame:
+    """One row per record of the sound files: ``feed``, ``path`` and the record's ``outline``."""
+    outlines = F.when(F.isnotnull("times"), F.from_json(outline("content"), "array<string>"))
+    return checked.select(*named(feed=feed_of("path"), path="path", outline=F.explode(outlines)))

@@ -72,6 +72,7 @@ def fill_hourly_temperature(weather: DataFrame, max_missing_hours: int = 6) -> D
     """Hourly mean temperature in kelvin, with short outages bridged by a straight line."""
     by_time = Window.partitionBy("location").orderBy("hour")
     steps = f"if(next_hour - hour <= {max_missing_hours + 1}, next_hour - hour, 1)"
+    slope = "(next_temp - temp) / (next_hour - hour)"
     return (
         latest_records(weather, plausible("main.temp").alias("temp"))
         .where("temp IS NOT NULL")
@@ -82,7 +83,7 @@ def fill_hourly_temperature(weather: DataFrame, max_missing_hours: int = 6) -> D
         .select(
             "location",
             hour_start(F.expr("hour + step")).alias("hour_start"),
-            F.expr("temp + if(step = 0, 0, (next_temp - temp) * step / (next_hour - hour)) AS temp"),
+            F.expr(f"if(step = 0, temp, temp + step * {slope}) AS temp"),
             F.expr("if(step = 0, records, 0) AS records"),
             F.expr("step > 0 AS filled"),
         )
@@ -99,8 +100,9 @@ def rolling_pollution(pollution: DataFrame, periods: dict[str, int] = ROLLING_HO
             F.avg(name).over(period).alias(f"{name}_{hours}h"),
             F.count(name).over(period).cast("int").alias(f"{name}_hours"),
         ]
+    readings = (plausible(f"components.{name}").alias(name) for name in periods)
     return (
-        latest_records(pollution, *(plausible(f"components.{name}").alias(name) for name in periods))
+        latest_records(pollution, *readings)
         .groupBy("location", clock_hour("dt").alias("hour"))
         .agg(*(F.avg(name).alias(name) for name in periods))
         .select("location", hour_start("hour").alias("hour_start"), *trailing)
@@ -132,7 +134,7 @@ def as_of_join(left: DataFrame, right: DataFrame, tolerance: int) -> DataFrame:
         .withColumn("is_left", F.isnull("offer"))
         .withColumn("newest", F.last("offer", ignorenulls=True).over(so_far))
         .where("is_left")
-        .select(*left.columns, F.expr(f"if(dt - newest.dt <= {tolerance}, newest, NULL) AS partner"))
+        .selectExpr(*left.columns, f"if(dt - newest.dt <= {tolerance}, newest, NULL) AS partner")
     )
 
 

@@ -59,6 +59,12 @@ class Shape:
         """Whether records disagree on the kind of value, so that no one Spark type holds it."""
         return self.scalar + (self.fields is not None) + (self.element is not None) > 1
 
+    @property
+    def uniform(self) -> bool:
+        """Whether nothing in this shape, at any depth, is mixed."""
+        children = filter(None, [self.element, *(self.fields or {}).values()])
+        return not self.mixed and all(child.uniform for child in children)
+
     def add(self, keys: Sequence[str | None], kind: str) -> None:
         """Record a value of a JSON type under ``keys``, where ``None`` steps into an array."""
         if not keys:
@@ -90,14 +96,14 @@ class Shape:
         return StringType()
 
 
-def leaves(records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count the leaves of the compact JSON objects in ``record``, at any depth.
+def leaves(outlines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count the leaves, at any depth, of records that are given by their ``outline``.
 
     Gives one row per group, ``keys`` (null for a step into an array) and ``kind`` of JSON value,
     with its ``occurrences``. Empty objects and arrays count as leaves of their kind.
     """
     nodes = (
-        records.groupBy(*by, outline("record").alias("node"))
+        outlines.groupBy(*by, F.col("outline").alias("node"))
         .agg(F.count("*").alias("occurrences"))
         .withColumn("keys", F.array().cast("array<string>"))
     )
@@ -116,7 +122,8 @@ def discover_shapes(records: DataFrame, declared: dict[str, str] | None = None)
 
     The fields of a feed's ``declared`` schema are included even if no record has them.
     """
-    found = leaves(records, ["feed"]).limit(MAX_KEY_PATHS + 1).collect()
+    outlines = records.withColumn("outline", outline("record"))
+    found = leaves(outlines, ["feed"]).limit(MAX_KEY_PATHS + 1).collect()
     if len(found) > MAX_KEY_PATHS:
         raise DataError(f"The records have more than {MAX_KEY_PATHS} distinct key paths")
     shapes = defaultdict(lambda: Shape(fields={"dt": Shape(scalar=True)}))
@@ -127,7 +134,7 @@ def discover_shapes(records: DataFrame, declared: dict[str, str] | None = None)
     return shapes
 
 
-def leaf_paths(records: DataFrame) -> DataFrame:
+def leaf_paths(outlines: DataFrame) -> DataFrame:
     """Each feed's leaf paths, with their JSON types and where they occur, to show schema drift.
 
     A path joins its keys with ``__`` and marks each array with ``[]``, as in ``events[]__name``.
@@ -141,7 +148,7 @@ def leaf_paths(records: DataFrame) -> DataFrame:
         for kind in ("number", "string", "boolean", "null")
     ]
     return (
-        leaves(records, ["feed", "path"])
+        leaves(outlines, ["feed", "path"])
         .where("kind NOT IN ('object', 'array')")
         .groupBy("feed", leaf_path.alias("leaf_path"))
         .agg(

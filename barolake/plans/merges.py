@@ -58,8 +58,7 @@ class StoredReport:
         ``feeds`` are all weather and pollution records, and ``news`` those among them that are
         new. Loads are numbered upwards; merging one again changes nothing.
         """
-        touched = both_feeds(*news).select("location", utc_day("dt").alias("recorded_day")).distinct()
-        with cached(touched):
+        with cached(_by_day(both_feeds(*news)).select(*DAY_KEY).distinct()) as touched:
             day_number = F.unix_date("recorded_day")
             first, last = touched.agg(F.min(day_number), F.max(day_number)).first()
             if first is None:
@@ -67,7 +66,8 @@ class StoredReport:
             # The plain range reaches the scans, so older history is not even read.
             in_range = F.col("dt").between(first * DAY, (last + 1) * DAY - 1)
             weather, pollution = (
-                attach(_by_day(feed.where(in_range)), touched, DAY_KEY, "left_semi") for feed in feeds
+                attach(_by_day(feed.where(in_range)), touched, DAY_KEY, "left_semi")
+                for feed in feeds
             )
             with cached(_noting(report_of_records(weather, pollution), load)) as recomputed:
                 self.table.merge(recomputed, _newest_days)

@@ -10,7 +10,9 @@ from barolake.queries.shared_sql import (
 )
 from barolake.schemas import POLLUTANTS
 
-_IN_COUNTRY = "coalesce(country, 'unknown') AS country_code, date_trunc('month', recorded_day)::DATE AS month"
+_IN_COUNTRY = """
+    coalesce(country, 'unknown') AS country_code, date_trunc('month', recorded_day)::DATE AS month
+"""
 
 COUNTRY_MONTHLY_ROLLUP = f"""
 SELECT CASE WHEN country_code IS NULL THEN 'all' WHEN month IS NULL THEN 'country'
@@ -98,7 +100,8 @@ SELECT country_code, month,
         AS place,
     location, hours, poor_hours, mean_index
 FROM (SELECT location, {_IN_COUNTRY}, count(DISTINCT hour_start) AS hours,
-          count(DISTINCT hour_start) FILTER (main.aqi >= 4) AS poor_hours, avg(main.aqi) AS mean_index
+          count(DISTINCT hour_start) FILTER (main.aqi >= 4) AS poor_hours,
+          avg(main.aqi) AS mean_index
       FROM {LATEST_POLLUTION} LEFT JOIN {COUNTRIES} USING (location)
       WHERE main.aqi BETWEEN 1 AND 5 GROUP BY ALL)
 QUALIFY place <= 5
@@ -158,7 +161,8 @@ reach AS (
     SELECT id, id AS origin FROM wet
     UNION SELECT other, origin FROM reach JOIN links USING (id) WHERE origin < other)
 SELECT w.location, w.recorded_day, o.recorded_day AS system_day, o.location AS system_location,
-    count(*) OVER members AS system_size, count(DISTINCT w.location) OVER members AS system_locations
+    count(*) OVER members AS system_size,
+    count(DISTINCT w.location) OVER members AS system_locations
 FROM (SELECT id, min(origin) AS origin FROM reach GROUP BY id)
 JOIN wet w USING (id) JOIN wet o ON o.id = origin
 WINDOW members AS (PARTITION BY origin)

@@ -81,7 +81,8 @@ def daily_cost_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_category_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily costs in chart order: by date, then by the category's position."""
-    return costs.in_chart_order(costs.with_category_position(daily_cost_by_category(spark, data_dir)))
+    daily = daily_cost_by_category(spark, data_dir)
+    return costs.in_chart_order(costs.with_category_position(daily))
 
 
 def strict_category_map(spark: SparkSession, data_dir: str) -> DataFrame:

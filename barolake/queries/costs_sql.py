@@ -73,7 +73,8 @@ ORDER BY usage_date, category_position
 """
 
 STRICT_CATEGORY_MAP = f"""
-SELECT resource_type, category, status = 'unmapped' AS fails_strict, count(*) AS lines, {_SUM} AS cost
+SELECT resource_type, category, status = 'unmapped' AS fails_strict,
+    count(*) AS lines, {_SUM} AS cost
 FROM ({COST_NORMALIZE})
 GROUP BY ALL
 """

@@ -55,7 +55,8 @@ def recorded_geocoder(spark: SparkSession, data_dir: str) -> RecordedGeocoder:
 
 def primary_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of the primary raw store."""
-    return load(spark, data_dir, "lake_listing").where(F.col("destination") == settings.PRIMARY_STORE)
+    listing = load(spark, data_dir, "lake_listing")
+    return listing.where(F.col("destination") == settings.PRIMARY_STORE)
 
 
 def load_seconds() -> tuple[int, int]:
@@ -140,7 +141,8 @@ def stored_location_list(spark: SparkSession, data_dir: str) -> LocationList:
 
 def locations_geocode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode the entries that lack coordinates and write the list back; return every entry."""
-    return refresh_locations(stored_location_list(spark, data_dir), recorded_geocoder(spark, data_dir))
+    stored = stored_location_list(spark, data_dir)
+    return refresh_locations(stored, recorded_geocoder(spark, data_dir))
 
 
 def api_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +156,9 @@ def api_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.audit_responses(pages.check_pages(load(spark, data_dir, "history_pages")))
 
 
-def request_grid(spark: SparkSession, data_dir: str, endpoints: list[str] | None = None) -> DataFrame:
+def request_grid(
+    spark: SparkSession, data_dir: str, endpoints: list[str] | None = None
+) -> DataFrame:
     """The week's first request for each listed place and each of ``endpoints``, by default all."""
     return request_planning.request_grid(
         load(spark, data_dir, "locations").drop("name"),

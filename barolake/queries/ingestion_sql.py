@@ -39,7 +39,8 @@ def _bound(text: str) -> str:
 
 LOCATIONS_GEOCODE_REFRESH = """
 SELECT search_name, if(status = 'geocoded', hit.name, name) AS name, country_code,
-    if(status = 'geocoded', hit.lat, lat) AS lat, if(status = 'geocoded', hit.lon, lon) AS lon, status
+    if(status = 'geocoded', hit.lat, lat) AS lat,
+    if(status = 'geocoded', hit.lon, lon) AS lon, status
 FROM (
     SELECT *, candidates[1] AS hit,
         CASE WHEN lat + lon IS NOT NULL THEN 'kept'

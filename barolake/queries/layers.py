@@ -43,7 +43,7 @@ def transform_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extent(table: DataFrame, layer: str, name: str) -> DataFrame:
-    time = next(column for column in ("recorded_day", "recorded_at", "dt") if column in table.columns)
+    (time,) = {"recorded_day", "recorded_at", "dt"}.intersection(table.columns)
     day = utc_day(F.col(time).cast("bigint")) if time == "dt" else F.to_date(time)
     return (
         table.groupBy("location")
@@ -51,7 +51,8 @@ def _extent(table: DataFrame, layer: str, name: str) -> DataFrame:
         .agg(
             *named(layer=F.lit(layer), table_name=F.lit(name)),
             F.expr("coalesce(sum(rows), 0) AS row_count"),
-            *named(locations=F.count("*"), first_day=F.min("first_day"), last_day=F.max("last_day")),
+            F.count("*").alias("locations"),
+            *named(first_day=F.min("first_day"), last_day=F.max("last_day")),
         )
     )
 

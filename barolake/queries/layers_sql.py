@@ -43,7 +43,8 @@ pollution_now AS (
     SELECT location, dt, components.pm2_5::FLOAT AS pm2_5, main.aqi
     FROM {POLLUTION} ANTI JOIN fetched USING (path)
     UNION ALL
-    SELECT location, dt, {json_number("$.components.pm2_5")}::FLOAT, round({json_number("$.main.aqi")})
+    SELECT location, dt, {json_number("$.components.pm2_5")}::FLOAT,
+        round({json_number("$.main.aqi")})
     FROM fetched WHERE endpoint = 'air_pollution'),
 report AS (
     SELECT location, {DAY} AS recorded_day, avg({celsius("kelvin")}) AS avg_temperature,

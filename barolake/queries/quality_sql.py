@@ -69,7 +69,8 @@ spans AS (
     FROM observed WINDOW hours AS (PARTITION BY location ORDER BY hour_start))
 SELECT * FROM observed
 UNION ALL
-SELECT location, hour_start + to_hours(step), (temp * (span - step) + next_temp * step) / span, 0, true
+SELECT location, hour_start + to_hours(step),
+    (temp * (span - step) + next_temp * step) / span, 0, true
 FROM (SELECT *, unnest(range(1, span)) AS step FROM spans WHERE span <= 7)
 """
 

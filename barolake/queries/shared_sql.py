@@ -10,7 +10,9 @@ TIME = "make_timestamp(dt * 1000000)"
 DAY = f"{TIME}::DATE"
 HOUR = f"date_trunc('hour', {TIME})"
 
-_PLACED = f"{LOCATION} AS location, {TIME} AS recorded_at, {DAY} AS recorded_day, {HOUR} AS hour_start"
+_PLACED = f"""
+    {LOCATION} AS location, {TIME} AS recorded_at, {DAY} AS recorded_day, {HOUR} AS hour_start
+"""
 _CURRENT = "row_number() OVER (PARTITION BY location, dt ORDER BY ingested_at DESC, path DESC) = 1"
 
 WEATHER = f"(SELECT *, {_PLACED} FROM weather_records)"

@@ -32,7 +32,8 @@ cells AS (
 
 
 def _texts(*names: str, under: str = "") -> str:
-    return ", ".join(f"""record ->> '$.{under}{name.replace("__", ".")}' AS "{name}" """ for name in names)
+    paths = {f'"{name}"': under + name.replace("__", ".") for name in names}
+    return ", ".join(f"record ->> '$.{path}' AS {name}" for name, path in paths.items())
 
 
 RAW_FILE_VALIDATION = f"""
@@ -71,7 +72,8 @@ filled AS (
     FROM staged)
 SELECT table_name, column_name, table_rows, count(*) AS filled,
     count(DISTINCT value) AS distinct_values
-FROM filled JOIN (SELECT table_name, count(*) AS table_rows FROM staged GROUP BY 1) USING (table_name)
+FROM filled
+JOIN (SELECT table_name, count(*) AS table_rows FROM staged GROUP BY 1) USING (table_name)
 WHERE feed IN ('weather', 'air_pollution')
 GROUP BY ALL
 """
@@ -140,5 +142,6 @@ SELECT path, if(s.records IS NULL, 'added', 'replaced') AS action,
     coalesce(s.records, 0) AS records_before, d.records AS records_after, d.first_dt, d.last_dt
 FROM delivered d LEFT JOIN stored s USING (path)
 UNION ALL
-SELECT path, 'kept', records, records, first_dt, last_dt FROM stored ANTI JOIN delivered USING (path)
+SELECT path, 'kept', records, records, first_dt, last_dt
+FROM stored ANTI JOIN delivered USING (path)
 """

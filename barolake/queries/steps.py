@@ -51,7 +51,8 @@ def location_slug(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list entry's location, and the path of its weather batch on the first day loaded."""
     location = keys.slug("search_name")
     path = keys.batch_path(F.lit(WEATHER), F.lit(settings.LOAD_START.date()), location)
-    return load(spark, data_dir, "locations").select("search_name", *named(slug=location, path=path))
+    entries = load(spark, data_dir, "locations")
+    return entries.select("search_name", *named(slug=location, path=path))
 
 
 def ingest_lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:

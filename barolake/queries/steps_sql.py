@@ -22,8 +22,8 @@ from barolake.schemas import POLLUTANTS
 
 def _batches(endpoint: str, records: str) -> str:
     return f"""
-        SELECT '{endpoint}' AS endpoint, try_cast(split_part(path, '/', 3) AS DATE) AS day, location,
-            count(*) AS records, min(dt) AS first_dt, max(dt) AS last_dt
+        SELECT '{endpoint}' AS endpoint, try_cast(split_part(path, '/', 3) AS DATE) AS day,
+            location, count(*) AS records, min(dt) AS first_dt, max(dt) AS last_dt
         FROM {records} GROUP BY path, location"""
 
 

@@ -27,7 +27,8 @@ class LocationList:
         """The current list, with its five fields."""
         if self._written.exists and self._written.mark == self._last_edit():
             return self._written.read()
-        return self._spark.read.json(self._file, TABLES["locations"], multiLine=True, mode="FAILFAST")
+        reader = self._spark.read.schema(TABLES["locations"])
+        return reader.json(self._file, multiLine=True, mode="FAILFAST")
 
     def write(self, locations: DataFrame) -> None:
         """Make ``locations`` the current list. If the write fails, the old list stays current."""

@@ -12,6 +12,7 @@ One job writes to a table at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
@@ -52,6 +53,7 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self._storage = Storage(spark)
+        self._known = {"number": 0, "mark": None, "schema": None, "folders": []}
 
     @property
     def exists(self) -> bool:
@@ -75,12 +77,17 @@ class VersionedTable:
             raise DataError(f"Rows for {self.path} span more than {MAX_PARTITIONS} partitions")
         return {tuple(value or _NULL_PARTITION for value in row) for row in found}
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions, as they are now."""
+    def read(
+        self, partitions: Iterable[Partition] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows of the table, or of some partitions, as they are now.
+
+        With a ``schema`` of the caller's own, a table that was never written is simply empty.
+        """
         manifest = self._manifest()
-        if manifest["schema"] is None:
+        if schema is None and manifest["schema"] is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        schema = StructType.fromJson(manifest["schema"])
+        schema = schema or StructType.fromJson(manifest["schema"])
         wanted = None if partitions is None else set(partitions)
         folders = [
             f"{self.path}/{folder}"
@@ -108,9 +115,8 @@ class VersionedTable:
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": kept + self._write_version(rows),
         }
-        self._storage.publish_text(
-            f"{self.path}/_manifests/{published['number']:010d}.json", json.dumps(published)
-        )
+        self._storage.publish_text(self._manifest_path(published["number"]), json.dumps(published))
+        self._known = published
 
     def merge(
         self,
@@ -118,13 +124,20 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         mark: int | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine`` of their old and new rows."""
+        """Rewrite the partitions of ``changes`` as ``combine`` of their old and new rows."""
         if not self.exists:
             self.append(combine(changes), mark)
             return
         touched = self.partitions_of(changes)
         self.replace(combine(self.read(touched).unionByName(changes)), touched, mark)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that repeated appends have scattered over several folders."""
+        pieces = Counter(map(_partition_of, self._manifest()["folders"]))
+        scattered = [partition for partition, folders in pieces.items() if folders > 1]
+        if scattered:
+            self.replace(self.read(scattered), scattered, self.mark)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention policy to remove."""
         names = self._storage.names(self.path)
@@ -133,11 +146,17 @@ class VersionedTable:
         return sorted(f"{self.path}/{name}" for name in written - set(self._manifest()["folders"]))
 
     def _manifest(self) -> dict:
-        folder = f"{self.path}/_manifests"
-        names = [name for name in self._storage.names(folder) if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "mark": None, "schema": None, "folders": []}
-        return json.loads(self._storage.read_text(f"{folder}/{names[-1]}"))
+        """The latest manifest. Their folder is listed only if another writer has added to it."""
+        number = self._known["number"]
+        if number == 0 or self._storage.exists(self._manifest_path(number + 1)):
+            names = self._storage.names(f"{self.path}/_manifests")
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            if numbers:
+                self._known = json.loads(self._storage.read_text(self._manifest_path(max(numbers))))
+        return self._known
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:010d}.json"
 
     def _write_version(self, rows: DataFrame) -> list[str]:
         # Rebalancing gathers a small partition into one file and splits a large one into many.

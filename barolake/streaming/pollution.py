@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import named
 from barolake.functions.keys import location_of
-from barolake.functions.measures import MODERATE_AIR_INDEX, is_plausible
+from barolake.functions.measures import MODERATE_AIR_INDEX, in_range_sql
 from barolake.functions.times import utc_day, utc_time
-from barolake.operators.joins import left_join_repeats
+from barolake.operators.flatten import union_by_name
+from barolake.operators.joins import attach, left_join_repeats
 from barolake.session import cached
 from barolake.streaming.job import StreamJob, lacks_batch
 
@@ -49,8 +50,9 @@ class PollutionDeliveries(StreamJob):
 class FeedPairs(StreamJob):
     """Weather beside the pollution of the same place and second, whichever arrives first.
 
-    Weather without a partner is stored at once as unmatched, and that row gives way to the pair
-    when the partner comes. The table is thus the full left join after every batch.
+    A batch is joined only with what it can pair with, and its pairs are appended. Weather without
+    a partner is stored at once as unmatched, in partitions of its own, and leaves them when the
+    partner comes. The table is thus the full left join after every batch.
     """
 
     inputs = ("weather_records", "pollution_records")
@@ -60,7 +62,7 @@ class FeedPairs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.arrivals = self.stored("arrivals", "day")
-        self.pairs = self.stored("pairs", "day")
+        self.pairs = self.stored("pairs", "waiting_since")
 
     def prepare(self, weather: DataFrame, pollution: DataFrame) -> DataFrame:
         key = named(location=location_of("path"), dt="dt", day=utc_day("dt"))
@@ -72,16 +74,32 @@ class FeedPairs(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.arrivals, batch_id):
-            self.arrivals.append(batch, batch_id)
-        if lacks_batch(self.pairs, batch_id):
-            days = self.pairs.partitions_of(batch)
-            arrived = self.arrivals.read(days)
-            pairs = left_join_repeats(
-                arrived.where("is_weather").select(*self._KEY, "temp", "rain"),
-                arrived.where("NOT is_weather").select(*self._KEY, "aqi", "pm2_5"),
-                self._KEY,
-            )
-            self.pairs.replace(pairs, days, batch_id)
+            self.arrivals.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        if not lacks_batch(self.pairs, batch_id):
+            return
+
+        days = self.arrivals.partitions_of(batch)
+        arrived = self.arrivals.read(days)
+        is_new = F.col("batch_id") == batch_id
+        new_weather, new_pollution = self._sides(arrived.where(is_new))
+        old_weather, _ = self._sides(arrived.where(~is_new))
+        _, all_pollution = self._sides(arrived)
+
+        added = [
+            left_join_repeats(new_weather, all_pollution, self._KEY),
+            old_weather.join(new_pollution, self._KEY).withColumn("matched", F.lit(True)),
+        ]
+        if self.pairs.exists:
+            partnered = new_pollution.select(*self._KEY).distinct()
+            added.append(attach(self.pairs.read(days), partnered, self._KEY, "left_anti"))
+        rows = union_by_name(added).withColumn("waiting_since", F.expr("if(matched, NULL, day)"))
+        self.pairs.replace(rows, days, batch_id)
+
+    def _sides(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            arrived.where("is_weather").select(*self._KEY, "temp", "rain"),
+            arrived.where("NOT is_weather").select(*self._KEY, "aqi", "pm2_5"),
+        )
 
     def result(self) -> DataFrame:
         return self.pairs.read().select("location", "dt", "temp", "rain", "matched", "aqi", "pm2_5")
@@ -105,7 +123,7 @@ class PollutionAlerts(StreamJob):
         self.alerts = self.stored("alerts", "day")
 
     def prepare(self, pollution: DataFrame) -> DataFrame:
-        readings = pollution.where(is_plausible("main.aqi")).select(
+        readings = pollution.where(in_range_sql("main.aqi")).select(
             *named(
                 location=location_of("path"),
                 recorded_at=utc_time("dt"),
@@ -115,8 +133,9 @@ class PollutionAlerts(StreamJob):
                 max_pm2_5="components.pm2_5",
             )
         )
+        period = F.window("recorded_at", self.length, self.slide)
         return (
-            readings.withColumn("window_start", F.window("recorded_at", self.length, self.slide).start)
+            readings.withColumn("window_start", period["start"])
             .withColumn("day", F.to_date("window_start"))
             .drop("recorded_at")
         )
@@ -127,8 +146,8 @@ class PollutionAlerts(StreamJob):
                 self.periods.merge(changes, self._add_up, batch_id)
             if lacks_batch(self.alerts, batch_id):
                 days = self.alerts.partitions_of(changes)
-                raised = self.periods.read(days).where(f"index_sum >= {MODERATE_AIR_INDEX} * records")
-                self.alerts.replace(raised, days, batch_id)
+                is_raised = f"index_sum >= {MODERATE_AIR_INDEX} * records"
+                self.alerts.replace(self.periods.read(days).where(is_raised), days, batch_id)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from barolake.functions.times import DAY, HOUR
 from barolake.schemas import FEEDS, POLLUTANTS
 from tests.samples import arrow_table, at, day_of
 
-# Places on one point, across the date line and beside the pole; entries repeat, clash and lack parts.
+# Places on one point, across the date line and beside the pole; some repeat, clash or lack parts.
 PLACES = [
     ("Port North", "XA", 10.0, 179.95),
     ("Port North", "XA", 10.0, 179.95),
@@ -30,14 +30,15 @@ LOCATIONS = sorted({name.lower().replace(" ", "_") for name, *_ in PLACES[:9]} |
 
 # The days on which summer time ends, a month ends, and the recorded calls overlap saved history.
 RECORD_DAYS = [at(-36), at(-35), at(-34), at(-1), at(0), at(1), at(3)]
-ARRIVALS = ["2025-10-27T02:00:00", "2025-11-20T02:00:00.000001", "2025-12-04T02:00:00.500000", "soon"]
+RECORD_HOURS = [0, 1, 3, 10, 18, 23]
+ARRIVALS = ["2025-10-27T02:00:00", "2025-11-20T02:00:00.000001", "2025-12-04T02:00:00.5", "soon"]
 BOUNDS = [
     *(None, None, None, None, "", "0", "1764547200", "17645472000", "2025-12-03", " 2025-12-03"),
     *("2025-11-31", "2025-12-03 24:00:00", "2025-12-03T10:00:00", "2025-12-06 10:11:12"),
     *("2025-03-09 02:30:00", "2025-12-03\n"),
 ]
 ODD_VALUES = [None, 2.5, -2.5, " 17 ", "1e2", "", "n/a", "12,4", "NaN", True, 3_000_000_000, "1e39"]
-UNSOUND_ARRAYS = ["", '[{"dt": 1', '{"dt": 1}', '[{"dt": "1"}]', '[{"dt": 1}, null]', "[] []", "[7]"]
+UNSOUND = ["", '[{"dt": 1', '{"dt": 1}', '[{"dt": "1"}]', '[{"dt": 1}, null]', "[] []", "[7]"]
 
 
 def write_odd_dataset(folder: Path) -> None:
@@ -80,7 +81,8 @@ def _readings(random: Random, feed: str) -> dict:
         components = {name: reading(0, 90, -9999.0) for name in POLLUTANTS}
         return {"main": some({"aqi": reading(1, 5, 0)}), "components": some(components)}
 
-    kelvin = {name: reading(280, 284, 0.0) for name in ("temp", "feels_like", "temp_min", "temp_max")}
+    temperatures = ("temp", "feels_like", "temp_min", "temp_max")
+    kelvin = {name: reading(280, 284, 0.0) for name in temperatures}
     names = ["Rain", " rain ", "Mist", "Éclair", "", None]
     conditions = [
         some({"id": some(500), "main": random.choice(names), "description": random.choice(names)})
@@ -103,7 +105,7 @@ def _records(random: Random, feed: str) -> Iterator[dict]:
     for location in [*LOCATIONS, *["port_north"] * 4]:
         for _ in range(40):
             busy = location == "port_north" and random.random() < 0.5
-            second = random.randrange(2 * HOUR) if busy else HOUR * random.choice([0, 1, 3, 10, 18, 23])
+            second = random.randrange(2 * HOUR) if busy else HOUR * random.choice(RECORD_HOURS)
             dt = random.choice(RECORD_DAYS) + second
             path = f"raw/{feed}/{day_of(dt + random.choice([0, HOUR]))}/{location}.json"
             deliveries[path, dt, random.choice(ARRIVALS)] = _readings(random, feed)
@@ -131,14 +133,14 @@ def _delivered(random: Random, feed: str, dt: int) -> dict:
         for key in record.get(group) or {}:
             if random.random() < 0.4:
                 record[group][key] = random.choice(ODD_VALUES)
-    drift = [{}, {}, {"snow": {"1h": 0.25}}, {"estimated": True}, {"wind": "calm"}, {"weather": [1, {}]}]
-    return record | random.choice(drift)
+    drift = [{"snow": {"1h": 0.25}}, {"estimated": True}, {"wind": "calm"}, {"weather": [1, {}]}]
+    return record | random.choice([{}, {}, *drift])
 
 
 def _files(random: Random) -> Iterator[tuple]:
     for feed in (*FEEDS, "station_reports"):
         contents = {"2025-12-01/port_north.json": "[]", "2025-12-04/left.json.tmp": '[{"dt": 1}]'}
-        contents |= {f"2025-12-03/bad{n}.json": text for n, text in enumerate(UNSOUND_ARRAYS)}
+        contents |= {f"2025-12-03/bad{n}.json": text for n, text in enumerate(UNSOUND)}
         for location in LOCATIONS:
             records = [_delivered(random, feed, at(3, random.randrange(30))) for _ in range(6)]
             folder = random.choice(["2025-12-03", "2025-12-04", "no day=1"])
@@ -156,13 +158,15 @@ def _pages(random: Random) -> Iterator[tuple]:
         for point in points:
             cursor = at(1)
             while cursor < at(9):
-                times = [cursor + HOUR * random.randrange(-5, 60) for _ in range(random.randrange(9))]
+                hours = [random.randrange(-5, 60) for _ in range(random.randrange(9))]
+                times = [cursor + HOUR * hour for hour in hours]
                 records = [{"dt": dt} | _readings(random, feed) for dt in times + times[:1]]
                 sound = (200, json.dumps({"list": records}))
                 failed = [(None, None), (502, "<html>"), (200, "{}"), (200, None), (None, sound[1])]
-                failed.append((200, f'{{"list": {random.choice(UNSOUND_ARRAYS)}}}'))
-                answers = random.choices([sound, random.choice(failed)], [3, 1], k=random.randint(1, 2))
-                calls += [(feed, *point, cursor, datetime(2025, 12, 8), *answer) for answer in answers]
+                failed.append((200, f'{{"list": {random.choice(UNSOUND)}}}'))
+                answers = [sound, random.choice(failed)]
+                for answer in random.choices(answers, [3, 1], k=random.randint(1, 2)):
+                    calls.append((feed, *point, cursor, datetime(2025, 12, 8), *answer))
                 cursor = max([cursor, *times]) + 1
     return ((page_id, *call) for page_id, call in enumerate(calls))
 
@@ -183,7 +187,7 @@ def _listing(random: Random) -> Iterator[tuple]:
 
 
 def _requests(random: Random) -> Iterator[tuple]:
-    endpoints = [None, None, [], ["weather", "weather"], list(FEEDS), ["Weather"], ["weather", None]]
+    endpoints = [None, None, [], ["weather"] * 2, list(FEEDS), ["Weather"], ["weather", None]]
     destinations = [None, [], ["new"], [None], ["cloud", "new"], *[["cloud", "local"]] * 6]
     times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 12, 3), datetime(2025, 12, 8, 1, 2, 3, 40)]
     for request_id in range(300):

@@ -75,7 +75,9 @@ def write_folder(root: Path, contents: dict[str, str | list]) -> str:
 
 
 def _as_text(content: str | list) -> str:
-    return content if isinstance(content, str) else json.dumps(content, indent=2, ensure_ascii=False)
+    if isinstance(content, str):
+        return content
+    return json.dumps(content, indent=2, ensure_ascii=False)
 
 
 def page(page_id: int, start_dt: int, times: Iterable[int], temp: float = 280.0, **fields) -> dict:

@@ -52,8 +52,9 @@ def test_strict_modes_name_the_unmapped_type(spark, tmp_path, export, categories
         report_costs(spark, export, categories, PERIODS, str(tmp_path / "out"), strict=True)
 
 
-def test_views_are_written_in_chart_order_without_unmapped_lines(spark, tmp_path, export, categories):
+def test_views_are_in_chart_order_without_unmapped_lines(spark, tmp_path, export, categories):
     target = str(tmp_path / "out")
     report_costs(spark, export, categories, PERIODS, target)
-    assert [row.cost for row in read_table(spark, target, "total").collect()] == [4, 2, Decimal("1.005"), 8]
+    as_written = read_table(spark, target, "total").collect()
+    assert [row.cost for row in as_written] == [4, 2, Decimal("1.005"), 8]
     assert rows(read_table(spark, target, "unmapped_lines"), "resource_type") == [("new",)]

@@ -7,7 +7,6 @@ import pytest
 
 from barolake import cli
 from barolake.sources.layers import read_table
-from barolake.sources.raw_layer import RawLayer
 from barolake.sources.versioned import VersionedTable
 from barolake.streaming.weather import DailyWeather
 from tests.fake_service import KEY, FakeService
@@ -66,7 +65,8 @@ def test_from_delivered_files_to_the_report(spark, tmp_path, run):
 def test_costs_and_streams(spark, tmp_path, run):
     write_folder(tmp_path, {"bill.csv": "UsageDate,ResourceType,Cost\n2025-12-03,disk,1.5\n"})
     frame(spark, "resource_categories", [("disk", "storage")]).write.parquet(f"{tmp_path}/kinds")
-    run("costs @bill.csv @kinds @costs --development 2025-12-01 2025-12-02 --running-from 2025-12-03")
+    periods = "--development 2025-12-01 2025-12-02 --running-from 2025-12-03"
+    run(f"costs @bill.csv @kinds @costs {periods}")
     assert rows(read_table(spark, f"{tmp_path}/costs", "total"), "cost") == [(1.5,)]
 
     arrived = frame(spark, "weather_records", [weather("a", at(1))])

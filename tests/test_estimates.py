@@ -20,7 +20,8 @@ def data_dir(request):
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = {row[:4]: row[4:] for row in run_sql(DISTINCT_OBSERVATIONS, data_dir)[1]}
-    estimated = {row[:4]: row[4:] for row in approx_distinct_observations(spark, data_dir).collect()}
+    found = approx_distinct_observations(spark, data_dir).collect()
+    estimated = {row[:4]: row[4:] for row in found}
     assert estimated.keys() == exact.keys()
     for period, counts in exact.items():
         assert estimated[period] == pytest.approx(counts, rel=0.05, abs=2)

@@ -1,7 +1,6 @@
 """Ingestion from a made-up service, and the upkeep of the location list."""
 
 import json
-import os
 from dataclasses import replace
 from datetime import datetime
 
@@ -65,8 +64,8 @@ def test_all_destinations_get_the_same_stamped_records_from_one_fetch(
     both = replace(ingestion, endpoints=ENDPOINTS, destinations=[store, mirror])
     report = both.backfill(datetime(2025, 12, 1), datetime(2025, 12, 1, 23), ["weather"], "run-7")
 
-    window = {"start": at(1), "end": at(1, 23)}
-    assert service.calls() == [{"url": "w", "type": "hour", "lat": 1, "lon": 2, "appid": KEY} | window]
+    asked = {"lat": 1, "lon": 2, "start": at(1), "end": at(1, 23)}
+    assert service.calls() == [{"url": "w", "type": "hour", "appid": KEY} | asked]
     assert rows(store.records()) == rows(mirror.records())
     record = json.loads(store.records().first().record)
     assert (record["source"], record["ingestion_id"]) == ("SkyLedger", "run-7")
@@ -118,11 +117,13 @@ def test_problems_are_reported_without_the_key(spark, tmp_path, ingestion, servi
     assert not store.table.exists
 
     troubled.backfill(datetime(2025, 12, 1), end_of(2))
-    assert rows(read_table(spark, troubled.reports, "skipped_locations"), "search_name") == [("Lost",)]
+    skipped = read_table(spark, troubled.reports, "skipped_locations")
+    assert rows(skipped, "search_name") == [("Lost",)]
     assert rows(read_table(spark, troubled.reports, "failed_calls"), "http_status") == [(502,)] * 3
 
     request = "'a' location, 'weather' endpoint, 'w' url, '' extra_params, 1D lat, 2D lon"
-    pages = troubled.history.pages(spark.sql(f"SELECT {request}, {at(2)}L start_dt, {at(3)}L end_dt"))
+    bounds = f"{at(2)}L start_dt, {at(3)}L end_dt"
+    pages = troubled.history.pages(spark.sql(f"SELECT {request}, {bounds}"))
     assert "no answer" in pages.first().body
     assert KEY not in f"{pages.collect()} {troubled}"
 
@@ -134,7 +135,7 @@ def test_a_stopped_run_resumes_per_location_without_fetching_again(
     stopped.catch_up(december(1), december(5))
     # A made-up leftover of a write that never finished.
     leftover = json.dumps({"path": "raw/weather/2025-12-04/port_north.json", "dt": at(4)})
-    write_folder(tmp_path / "raw", {"version=v0/feed=weather/folder=2025-12-04/part-0.txt": leftover})
+    write_folder(tmp_path / "raw/version=v0/feed=weather/folder=2025-12-04", {"part-0": leftover})
 
     later = FakeService(tmp_path / "later_calls")
     locations = frame(spark, "locations", [PORT, PORT | {"search_name": "New", "lat": 9.0}])
@@ -186,7 +187,7 @@ def test_a_later_hand_edit_wins_and_may_fail_a_strict_refresh(tmp_path, places,
     geocoder = HttpGeocoder(service.connection(), "g")
     refresh_locations(places, geocoder)
     edited = [{"search_name": "Lost", "country_code": "XB"}]
-    os.utime(f"{write_folder(tmp_path / 'places', {'locations.json': edited})}/locations.json", (1, 1))
+    write_folder(tmp_path / "places", {"locations.json": edited})
 
     assert rows(refresh_locations(places, geocoder), "status") == [("unresolved",)]
     with pytest.raises(DataError, match="Lost"):

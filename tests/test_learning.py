@@ -89,7 +89,8 @@ def test_rain_probabilities_are_sharp_and_calibrated(results, examples):
     tested = results["rain_probability"]
     wet_share = (examples[examples.recorded_day < TEST_FROM].rain_prediction != "dry").mean()
     assert tested.probability.between(0, 1).all()
-    assert ((tested.probability - tested.wet) ** 2).mean() <= 0.8 * ((wet_share - tested.wet) ** 2).mean()
+    squared_error = ((tested.probability - tested.wet) ** 2).mean()
+    assert squared_error <= 0.8 * ((wet_share - tested.wet) ** 2).mean()
     assert tested.probability.mean() == pytest.approx(tested.wet.mean(), abs=0.1)
 
 
@@ -129,7 +130,8 @@ def test_the_signs_of_rain_outrank_the_wind_direction(results):
 
 def test_the_temperature_model_beats_no_change(results):
     tested = results["next_day_temperature_model"]
-    assert (tested.predicted - tested.actual).abs().mean() < (tested.today - tested.actual).abs().mean()
+    error = (tested.predicted - tested.actual).abs().mean()
+    assert error < (tested.today - tested.actual).abs().mean()
 
 
 def test_the_fine_dust_model_beats_the_mean_and_fills_gaps(results, days):
@@ -166,7 +168,8 @@ def test_neither_later_rows_nor_the_layout_change_what_is_learned(spark, report,
     assert rows(first.where(~is_much_later)) == rows(second.where(~is_much_later))
 
     confusion = read_table(spark, str(tmp_path), "rain_confusion")
-    assert {row[:2]: row[2] for row in rows(confusion)} == Counter(rows(first, "actual", "predicted"))
+    counts = {row[:2]: row[2] for row in rows(confusion)}
+    assert counts == Counter(rows(first, "actual", "predicted"))
 
 
 def test_the_stored_model_scores_like_the_fresh_one_and_replaces_forecasts(spark, report, tmp_path):
@@ -183,7 +186,8 @@ def test_classes_absent_from_training_have_no_chance(spark, report, tmp_path, cl
     examples = rain_jobs.examples_of(report).where(F.col("rain_prediction").isin(*classes))
     RainModel.train(examples).save(spark, str(tmp_path))
     chances = RainModel.load(spark, str(tmp_path)).predict(report).select(*CHANCES).first()
-    assert tuple(name for name, chance in zip(RAIN_CLASSES, chances) if chance) == (classes or ("dry",))
+    possible = tuple(name for name, chance in zip(RAIN_CLASSES, chances) if chance)
+    assert possible == (classes or ("dry",))
     assert math.isclose(sum(chances), 1)
 
 

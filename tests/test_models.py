@@ -40,7 +40,7 @@ def test_repeats_multiply_and_pollution_without_weather_vanishes(spark):
     days = report(
         spark,
         [weather("a", at(1, 0), mm=1), weather("a", at(1, 1), mm=4), weather("b", at(1))],
-        [pollution("a", at(1, 0), aqi=1), pollution("a", at(1, 0), aqi=2), pollution("a", at(1, 5), 5)],
+        [pollution("a", at(1, hour), aqi) for hour, aqi in ((0, 1), (0, 2), (5, 5))],
     )
     assert rows(days, "location", "rain", "air_quality_index") == [("a", 6, 1.5), ("b", None, None)]
 
@@ -80,7 +80,10 @@ def test_a_failing_model_stops_the_run_and_a_rerun_completes_it(spark, tmp_path)
 
 @pytest.fixture
 def chain(tmp_path):
-    texts = {"first_model.sql": "SELECT 1 AS n;", "second_model.sql": "SELECT n + 1 n FROM first_model"}
+    texts = {
+        "first_model.sql": "SELECT 1 AS n;",
+        "second_model.sql": "SELECT n + 1 AS n FROM first_model",
+    }
     folder = write_folder(tmp_path / "sql", texts)
     return [
         Model.from_sql_file(f"{folder}/{name}", str(tmp_path / "out" / layer))

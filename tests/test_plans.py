@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -89,10 +90,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(strained, plan_of):
 
 def test_a_hot_key_is_split_on_the_right_of_a_left_join(strained, plan_of):
     left = strained.range(-1, 11).toDF("key")
-    joined = left_join_repeats(left, skewed(strained), ["key"])
-    assert len(joined.collect()) == 54_001 + 1 + 10
-    plan = plan_of(joined)
-    assert "skew=true" in plan and "ReusedExchange" in plan
+    joined = left_join_repeats(left, skewed(strained), ["key"], hot_key_rows=10_000)
+    assert Counter(row.matched for row in joined.collect()) == {True: 54_002, False: 10}
+    assert "SortMergeJoin(skew=true) Inner" in plan_of(joined)
 
 
 def test_the_report_weighs_ten_billion_pairs_without_forming_them(spark):

@@ -85,7 +85,8 @@ def test_rain_systems_are_exact_for_crowds_just_in_and_out_of_reach(
     spark, monkeypatch, direct_comparisons
 ):
     monkeypatch.setattr(rain_systems, "DIRECT_COMPARISONS", direct_comparisons)
-    places = scatter([(0, lon, 0.04, 40) for lon in (179.5, 179.83, 180.17, 180.52)] + [(50, 0, 1, 40)])
+    crowds = [(0, lon, 0.04, 40) for lon in (179.5, 179.83, 180.17, 180.52)]
+    places = scatter([*crowds, (50, 0, 1, 40)])
     random = Random(5)
     wet = [(place, day) for place in places for day in (1, 2, 4, 7) if random.random() < 0.6]
     links = [
@@ -94,7 +95,8 @@ def test_rain_systems_are_exact_for_crowds_just_in_and_out_of_reach(
         if abs(one[1] - other[1]) <= 1 and kilometres(one[0], other[0]) <= 30
     ]
     expected = {
-        frozenset((place[0], december(day)) for place, day in group) for group in groups_of(wet, links)
+        frozenset((place[0], december(day)) for place, day in group)
+        for group in groups_of(wet, links)
     }
 
     days = [(place[0], december(day), 1.0) for place, day in wet]

@@ -38,7 +38,10 @@ def test_scalars_keep_their_json_spelling(spark):
 
 def test_a_nested_key_never_takes_a_namesake_from_elsewhere(spark):
     parent = flat_tables(spark, [{"dt": 1, "a": {"x": 1}}, {"dt": 2, "x": 2, "a.x": 3}])["t"]
-    assert rows(parent, "dt", "a__x", "x", "`a.x`") == [("1", "1", None, None), ("2", None, "2", "3")]
+    assert rows(parent, "dt", "a__x", "x", "`a.x`") == [
+        ("1", "1", None, None),
+        ("2", None, "2", "3"),
+    ]
 
 
 def test_every_array_becomes_a_linked_table(spark):
@@ -60,8 +63,8 @@ def test_every_array_becomes_a_linked_table(spark):
 
 
 def test_a_key_may_hold_a_scalar_an_object_and_an_array(spark):
-    values = [1, {"b": [2]}, [{"b": [3]}]]
-    tables = flat_tables(spark, [{"dt": dt, "a": a} for dt, a in enumerate(values)], id_columns=["dt"])
+    records = [{"dt": dt, "a": a} for dt, a in enumerate([1, {"b": [2]}, [{"b": [3]}]])]
+    tables = flat_tables(spark, records, id_columns=["dt"])
     assert rows(tables["t"], "dt", "a") == [("0", "1"), ("1", None), ("2", None)]
     assert rows(tables["t__a__b"]) == [("1", "2"), ("2-0", "3")]
 
@@ -96,9 +99,9 @@ def test_typed_records_flatten_with_their_types(spark):
 
 
 KEYS = st.sampled_from(["a", "1h", "b.c", "d`'\\\"", "value", "é ?"])
-SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 VALUES = st.recursive(
-    SCALARS | st.text('{["\\:, 0é\n'),
+    st.none() | st.booleans() | NUMBERS | st.text('{["\\:, 0é\n'),
     lambda values: st.lists(values, max_size=3) | st.dictionaries(KEYS, values, max_size=3),
     max_leaves=8,
 )
@@ -123,7 +126,9 @@ def walk(value, table: str, place: tuple, own_id: str, keys: tuple = ()) -> Iter
 def test_flattening_places_every_scalar_as_plain_recursion_does(spark, objects):
     records = [{"dt": dt} | fields for dt, fields in enumerate(objects)]
     expected = Counter(
-        cell for record in records for cell in walk(record, "t", (None, None), f"{PATH}-{record['dt']}")
+        cell
+        for record in records
+        for cell in walk(record, "t", (None, None), f"{PATH}-{record['dt']}")
     )
 
     found = []

@@ -29,6 +29,16 @@ def test_a_change_touches_only_its_partitions_and_spares_open_readers(spark, tmp
     assert len(table.superseded_folders()) == 2
 
 
+def test_compaction_gathers_appends_and_is_seen_by_other_handles(spark, tmp_path):
+    writer, reader = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    for number in (1, 2):
+        writer.append(spark.range(number), mark=number)
+        assert len(reader.read().inputFiles()) == number
+    writer.compact()
+    assert len(reader.read().inputFiles()) == 1
+    assert (rows(reader.read()), reader.mark) == ([(0,), (0,), (1,)], 2)
+
+
 def test_the_latest_revision_wins_whole_in_any_order_of_loads(spark, tmp_path):
     old = weather("a", at(1), temp=1.0, mm=1.0, ingested_at="2025-12-02T00:00:00")
     new = weather("a", at(1), temp=2.0, ingested_at="2025-12-02T00:00:00.000001")
@@ -79,7 +89,7 @@ def test_refreshing_a_day_of_sketches_keeps_the_others(spark, tmp_path):
 
 
 def test_a_record_with_several_faults_is_quarantined_once(spark, tmp_path):
-    records = [weather("a", 1, temp=0.0, mm=-1.0), weather("a", 2, temp=340.0), weather("a", 3, None)]
+    records = [weather("a", 1, temp=0, mm=-1), weather("a", 2, temp=340), weather("a", 3, None)]
     faults = split_by_range({"weather": frame(spark, "weather_records", records)}, str(tmp_path))
     assert rows(faults, "field", "value") == [("main.temp", 0), ("rain.1h", -1)]
     assert rows(read_table(spark, str(tmp_path), "weather_quarantined"), "dt") == [(1,)]

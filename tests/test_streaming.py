@@ -51,7 +51,8 @@ def test_a_batch_that_is_offered_again_after_a_stop_counts_once(spark, folder):
         assert written and rows(job.result()) == written, job_type.__name__
 
     weather_jobs = [WeatherStaging, DailyWeather, CurrentWeather, RainEpisodes, RainLabels]
-    concurrently(spark, stop_and_restart, [*weather_jobs, PollutionDeliveries, PollutionAlerts, FeedPairs])
+    pollution_jobs = [PollutionDeliveries, PollutionAlerts, FeedPairs]
+    concurrently(spark, stop_and_restart, weather_jobs + pollution_jobs)
 
 
 def test_a_late_record_joins_two_episodes(spark, folder):
@@ -90,6 +91,8 @@ def test_a_late_partner_replaces_the_unmatched_row(spark, folder):
     assert rows(job.result(), "dt", "matched") == [(at(1), False)]
     deliver(job, [weather("a", at(2))], [pollution("a", at(1), aqi=1)])
     assert rows(job.result(), "dt", "matched", "aqi") == [(at(1), True, 1), (at(2), True, 2)]
+    deliver(job, [weather("a", at(1))], [pollution("a", at(1), aqi=3)])
+    assert [aqi for _, aqi in rows(job.result(), "dt", "aqi")] == [1, 1, 3, 3, 2]
 
 
 def test_bad_files_and_absurd_times_do_not_stop_staging(spark, folder):
