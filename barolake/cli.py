@@ -24,7 +24,7 @@ from barolake.plans.transform import transform
 from barolake.runs import DEFAULT_SOURCE, Run
 from barolake.schemas import FEEDS
 from barolake.session import get_spark
-from barolake.sources.batch_files import read_files
+from barolake.sources.batch_files import export_records, read_files
 from barolake.sources.http import Connection, HttpGeocoder, HttpHistory
 from barolake.sources.layers import import_tables, read_table
 from barolake.sources.location_list import LocationList
@@ -123,6 +123,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     compact_files(files, RawLayer(spark, args.copy), args.quarantine, args.strict)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write a raw store as one JSON array file per feed, day and location."""
+    export_records(RawLayer(spark, args.raw).records(args.feeds), args.folder)
+
+
 def _costs(spark: SparkSession, args: Arguments) -> None:
     """Write the cost views of a CSV billing export; the categories are a Parquet table."""
     periods = Periods(*args.development, args.running_from, args.today)
@@ -186,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
         "models": (_models, "layers --model --preview --strict"),
         "deliver": (_deliver, "delivery raw --feeds --quarantine --strict"),
         "compact": (_compact, "delivery copy --feeds --quarantine --strict"),
+        "export": (_export, "raw folder --feeds"),
         "costs": (_costs, "export categories target --development --running-from --today --strict"),
         "train": (_train, "gold ml --balanced"),
         "forecast": (_forecast, "gold ml"),

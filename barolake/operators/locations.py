@@ -29,7 +29,7 @@ def geocode(locations: DataFrame, geocoder: Geocoder) -> DataFrame:
         .select("search_text", F.get("candidates", 0).alias("hit"))
         .where("hit.lat IS NOT NULL AND hit.lon IS NOT NULL")
     )
-    looked_up = lacking.join(hits, "search_text", "left").selectExpr(
+    looked_up = attach(lacking, hits, ["search_text"]).selectExpr(
         "search_name",
         "country_code",
         *(f"if(hit IS NULL, {name}, hit.{name}) AS {name}" for name in ("name", "lat", "lon")),

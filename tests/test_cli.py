@@ -57,7 +57,10 @@ def test_from_delivered_files_to_the_report(spark, tmp_path, run):
         write_folder(tmp_path / delivery, {"weather/2025-12-01/a.json": [record]})
     run("compact @old @raw")
     run("deliver @new @raw")
-    run("stage @raw @bronze")
+    run("export @raw @exported")
+    exported = json.loads((tmp_path / "exported/weather/2025-12-01/a.json").read_text())
+    assert exported == [{"dt": at(1), "rain": {"1h": 2}}]
+    run("stage @exported @bronze")
     run("transform @bronze @silver @gold @ml")
     assert rows(read_table(spark, f"{tmp_path}/gold", "daily_general_report"), "rain") == [(2,)]
 

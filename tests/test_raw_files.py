@@ -8,15 +8,16 @@ import json
 import pytest
 
 from barolake.errors import DataError
-from barolake.operators.raw_files import check_files, file_statuses
+from barolake.operators.listings import missing_ranges, reconcile
+from barolake.operators.raw_files import check_files, file_records, file_statuses
 from barolake.plans.deliveries import apply_delivery, compact_files, read_feed, screen_files
 from barolake.queries.staging import raw_compaction
 from barolake.queries.staging_sql import COMPACTED_FOLDERS
 from barolake.schemas import POLLUTION_RECORD
-from barolake.sources.batch_files import read_files, write_files
+from barolake.sources.batch_files import export_records, read_files, write_files
 from barolake.sources.layers import read_table
 from barolake.sources.raw_layer import RawLayer, as_raw_records
-from tests.samples import at, files, frame, weather, write_folder
+from tests.samples import at, december, files, frame, weather, write_folder
 from tests.support import assert_matches_sql, rows
 
 CONTENTS_BY_STATUS = {
@@ -109,6 +110,32 @@ def test_a_delivery_replaces_only_its_own_batches(spark, tmp_path):
     assert store.table.read([("weather", "2025-12-02")]).inputFiles() == untouched
 
 
+def test_an_exported_store_reads_back_record_for_record(spark, tmp_path):
+    saved = [weather(name, at(1, hour)) for name in ("a", "él") for hour in (0, 1, 1, 30)]
+    store = RawLayer(spark, str(tmp_path / "raw"))
+    store.replace_all(as_raw_records(frame(spark, "weather_records", saved), "weather"))
+    export_records(store.records(), str(tmp_path / "files"))
+    read = file_records(check_files(read_files(spark, str(tmp_path / "files"), ["weather"])))
+    assert rows(read) == rows(store.records(), *read.columns)
+
+
+def test_stores_can_be_compared_and_their_holes_planned(spark, tmp_path):
+    listings = []
+    for name, days in {"cloud": (1, 4), "local": (1, 2, 4, 4)}.items():
+        saved = frame(spark, "weather_records", [weather("a", at(day)) for day in days])
+        store = RawLayer(spark, str(tmp_path / name))
+        store.replace_all(as_raw_records(saved, "weather"))
+        listings.append(store.listing(name))
+
+    assert rows(reconcile(listings[0].union(listings[1]), "cloud", "local"), "path", "problem") == [
+        ("raw/weather/2025-12-02/a.json", "only_local"),
+        ("raw/weather/2025-12-04/a.json", "size_differs"),
+    ]
+    locations = frame(spark, "locations", [("A",)])
+    holes = missing_ranges(listings[0], locations, ["weather"], december(1), december(5))
+    assert rows(holes, "first_day", "days") == [(december(2), 2), (december(5), 1)]
+
+
 def test_compaction_keeps_every_record_verbatim_and_can_be_repeated(spark, tmp_path):
     records = [
         '{"dt":1,"é":"ü \\" \\\\ 12 \\n","n":[1.50,-0,1e999,0.12345678901234567890123],"z":null}',

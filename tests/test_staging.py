@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barolake.errors import ColumnClashError, DataError
 from barolake.operators.flatten import cells, flatten, flatten_json, union_by_name
 from barolake.operators.raw_files import check_files, file_records
+from barolake.plans.deliveries import compact_files
 from barolake.plans.stage import Staging
 from barolake.plans.validation import validate_casts
 from barolake.runs import Run
@@ -165,6 +166,14 @@ def test_an_ingested_batch_takes_the_place_of_its_file(spark, tmp_path):
     assert [temp for _, temp in rows(staged, "path", "main__temp")] == ["2.0", "1"]
 
 
+@pytest.mark.parametrize("other", ["2.0", '{"b": 2.0}'])
+def test_stored_numbers_keep_their_spelling_in_plain_and_mixed_keys(spark, tmp_path, other):
+    content = f'[{{"dt": 1, "é": "ü", "a": 1.50}}, {{"dt": 2, "a": {other}}}]'
+    compact_files(files(spark, {PATH: content}), RawLayer(spark, str(tmp_path / "raw")))
+    staged = Staging(str(tmp_path / "bronze"), ["t"]).from_folder(spark, str(tmp_path / "raw"))
+    assert rows(staged["t"].where("dt = '1'"), "`é`", "a") == [("ü", "1.50")]
+
+
 def test_strict_staging_fails_before_writing(spark, tmp_path):
     # The file is cut off on purpose.
     raw = write_folder(tmp_path / "raw", {"weather/d/cut.json": '[{"dt": 1'})
