@@ -21,7 +21,7 @@ def distance_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
         + cos(radians({lat})) * cos(radians({other_lat}))
           * pow(sin(radians({other_lon} - {lon}) / 2), 2)
     """
-    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1D)))")
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least(abs({haversine}), 1D)))")
 
 
 def chord_km(arc_km: float) -> float:

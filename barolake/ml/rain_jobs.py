@@ -18,9 +18,9 @@ from barolake.ml.evaluation import class_scores, confusion_counts, overall_score
 from barolake.ml.features import split_at, training_set
 from barolake.ml.rain_model import CHANCES, RainModel, Recipe
 from barolake.operators.daily_report import DAY_KEY
-from barolake.operators.flatten import union_by_name
 from barolake.operators.rain_labels import LABEL, has_true_label, label_days
 from barolake.operators.records import greatest_per_key
+from barolake.operators.tables import union_by_name
 from barolake.schemas import WEATHER_MEASURES
 from barolake.session import checkpoint, concurrently, side_by_side
 from barolake.sources.layers import write_table, write_tables

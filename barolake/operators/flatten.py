@@ -8,9 +8,8 @@ projection of the input, with one explode per array level, so nothing is shuffle
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +17,7 @@ from barolake.errors import ColumnClashError
 from barolake.functions.columns import literal, quoted
 from barolake.functions.keys import compound_id
 from barolake.operators.shapes import SEPARATOR, Shape, discover_shapes
+from barolake.operators.tables import TRUE_NAME, union_by_name
 from barolake.runs import Run
 from barolake.schemas import FEED_RECORDS
 
@@ -79,17 +79,17 @@ def parse_feed(records: DataFrame, feed: str, shape: Shape) -> DataFrame:
 
     Numbers keep their spelling if they were quoted beforehand.
     """
-    return records.where(F.col("feed") == feed).select("path", _parsed(shape))
+    parsed = F.from_json("record", shape.text_type(), {"mode": "FAILFAST"})
+    return records.where(F.col("feed") == feed).select("path", parsed.alias("record"))
 
 
 def declared_fields(records: DataFrame, schema: str, keep: str = "path") -> DataFrame:
-    """``keep`` and, as text, the fields that ``schema`` declares for the JSON in ``record``."""
-    shape = Shape.of(StructType.fromDDL(schema))
-    return records.select(keep, _parsed(shape)).select(keep, "record.*")
+    """``keep`` and, as text, the fields that ``schema`` declares for the JSON in ``record``.
 
-
-def _parsed(shape: Shape) -> Column:
-    return F.from_json("record", shape.text_type()).alias("record")
+    Other keys are ignored, and an object or array that the record lacks is null.
+    """
+    parsed = F.from_json("record", Shape.of(StructType.fromDDL(schema)).text_type())
+    return records.select(keep, parsed.alias("record")).select(keep, "record.*")
 
 
 def flatten_parsed(
@@ -139,25 +139,27 @@ def flatten_parsed(
 
 def _parts(value: str, shape: Shape, keys: Keys = ()) -> Iterator[_Part]:
     if shape.mixed:
-        for alternative, its_shape in _alternatives(value, shape):
-            yield from _parts(alternative, its_shape, keys)
+        yield from _variant_parts(value, shape, keys)
+    elif shape.has_case_twins:
+        for key, field in shape.fields.items():
+            yield from _variant_parts(f"{value}[{literal(key)}]", field, (*keys, key))
     elif shape.fields is not None:
-        _require_distinct(shape.fields, "column")
-        for key, field_shape in shape.fields.items():
-            yield from _parts(f"{value}.{quoted(key)}", field_shape, (*keys, key))
+        for key, field in shape.fields.items():
+            yield from _parts(f"{value}.{quoted(key)}", field, (*keys, key))
     elif keys or shape.scalar:
         yield _Part(keys, value, shape.element)
 
 
-def _alternatives(variant: str, shape: Shape) -> Iterator[tuple[str, Shape]]:
-    """Split a mixed value into one expression per kind, each null where it is of another."""
+def _variant_parts(variant: str, shape: Shape, keys: Keys) -> Iterator[_Part]:
+    """The parts of each kind that a variant may hold, all null where it holds another kind."""
     text = f"to_json({variant})"
     if shape.scalar:
-        yield f"if(left({text}, 1) IN ('{{', '['), NULL, string({variant}))", Shape(scalar=True)
+        yield _Part(keys, f"if(left({text}, 1) IN ('{{', '['), NULL, string({variant}))")
     for bracket, kind in (("{", Shape(fields=shape.fields)), ("[", Shape(element=shape.element))):
         if kind.fields or kind.element:
+            if_that_kind = f"if(left({text}, 1) = '{bracket}', {text}, NULL)"
             schema = literal(kind.text_type().json())
-            yield f"from_json(if(left({text}, 1) = '{bracket}', {text}, NULL), {schema})", kind
+            yield from _parts(f"from_json({if_that_kind}, {schema})", kind, keys)
 
 
 def _scalars(parts: Iterable[_Part], taken: list[str]) -> dict[str, str]:
@@ -172,64 +174,33 @@ def _scalars(parts: Iterable[_Part], taken: list[str]) -> dict[str, str]:
 
 
 def _select(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Columns are sorted by name, so their order does not depend on the order of the records."""
-    return rows.selectExpr(*(f"{columns[name]} AS {quoted(name)}" for name in sorted(columns)))
+    """Columns are sorted by name, so their order does not depend on the order of the records.
+
+    Spark cannot store names that differ only in case. The one nearest to lower case stays, and the
+    others are numbered and carry their true name as metadata.
+    """
+    seen: Counter[str] = Counter()
+    selected = []
+    for name in sorted(columns, reverse=True):
+        seen[name.lower()] += 1
+        if seen[name.lower()] == 1:
+            selected.append(F.expr(f"{columns[name]} AS {quoted(name)}"))
+        else:
+            numbered = f"{name}~{seen[name.lower()]}"
+            selected.append(F.expr(columns[name]).alias(numbered, metadata={TRUE_NAME: name}))
+    return rows.select(*reversed(selected))
 
 
 def _require_distinct(names: Iterable[str], what: str) -> None:
-    """Names that differ only in case clash too, because Spark cannot tell them apart."""
-    clashes = [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]
+    clashes = [name for name, uses in Counter(names).items() if uses > 1]
     if clashes:
         raise ColumnClashError(f"More than one key gives the {what} name {clashes[0]!r}")
 
 
-def as_text(table: DataFrame) -> DataFrame:
-    """A flat table with every column as text, so that a changed type can never break a load."""
-    return table.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, table.columns)))
-
-
 def with_audit_columns(
     table: DataFrame, run: Run, names: tuple[str, str] = AUDIT_COLUMNS
 ) -> DataFrame:
     """Append the run's id and its ISO time under the two ``names``."""
-    _require_distinct([*table.columns, *names], "column")
+    _require_distinct(map(str.lower, [*table.columns, *names]), "column")
     id_name, time_name = names
     return table.withColumns({id_name: F.lit(run.id), time_name: F.lit(run.started_at.isoformat())})
-
-
-def with_optional_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add those of ``names`` that no record had, as text columns of nulls."""
-    present = set(table.columns)
-    absent = {name: F.lit(None).cast("string") for name in names if name not in present}
-    return table.withColumns(absent) if absent else table
-
-
-def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
-    """Append tables, keeping the union of their columns; gaps are null and repeats stay."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def cells(table: DataFrame, values: Sequence[str], *ids: Column | str) -> DataFrame:
-    """One row per non-null cell of the text columns ``values``: ids, column_name and value."""
-    by_name = F.map_from_arrays(F.lit(list(values)), F.array(*map(quoted, values)))
-    entries = F.explode(by_name.cast("map<string, string>")).alias("column_name", "value")
-    return table.select(*ids, entries).where("value IS NOT NULL")
-
-
-def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """For each text column holding a value: its table's rows, filled cells and distinct values."""
-    stacked = union_by_name(
-        table.unpivot([], list(map(quoted, table.columns)), "column_name", "value").withColumn(
-            "table_name", F.lit(name)
-        )
-        for name, table in tables.items()
-    )
-    return (
-        stacked.groupBy("table_name", "column_name")
-        .agg(
-            F.count("*").alias("table_rows"),
-            F.count("value").alias("filled"),
-            F.countDistinct("value").alias("distinct_values"),
-        )
-        .where("filled > 0")
-    )

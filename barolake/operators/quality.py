@@ -49,15 +49,10 @@ def cast_attempts(flat: DataFrame, feed: str) -> DataFrame:
     return texts.withColumns({"feed": F.lit(feed), "value": F.coalesce(*conversions)})
 
 
-def failed_casts(attempts: DataFrame) -> DataFrame:
-    """The texts of :func:`cast_attempts` that would fail a strict model, and where they are."""
-    failed = attempts.where("text IS NOT NULL AND value IS NULL")
-    return failed.select("feed", "path", "dt", "column_name", "text")
-
-
-def summarize_casts(attempts: DataFrame) -> DataFrame:
-    """For each measure: how many values are missing, convert or fail, and the converted sum."""
-    return attempts.groupBy("feed", "column_name").agg(
+def tally_casts(attempts: DataFrame) -> DataFrame:
+    """Add up :func:`cast_attempts` by measure, keeping each ``failure`` apart with its place."""
+    failure = F.expr("if(text IS NOT NULL AND value IS NULL, struct(path, dt, text), NULL)")
+    return attempts.groupBy("feed", "column_name", failure.alias("failure")).agg(
         F.expr("count(*) - count(text) AS missing"),
         F.expr("count(value) AS converted"),
         F.expr("count(text) - count(value) AS failed"),

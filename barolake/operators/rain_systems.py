@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from barolake.functions.geo import AXES, cells_around, chord_km, distance_km, grid_cell, position
 from barolake.functions.measures import is_wet
 from barolake.operators.components import connected_components
-from barolake.operators.flatten import union_by_name
 from barolake.operators.joins import attach
+from barolake.operators.tables import union_by_name
 from barolake.session import checkpoint
 
 # Two sets of points are compared directly up to this many pairs, and are split further beyond it.

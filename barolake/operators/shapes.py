@@ -10,7 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from barolake.errors import DataError
 from barolake.functions.json_text import outline, outline_kind
@@ -60,10 +68,15 @@ class Shape:
         return self.scalar + (self.fields is not None) + (self.element is not None) > 1
 
     @property
-    def uniform(self) -> bool:
-        """Whether nothing in this shape, at any depth, is mixed."""
+    def has_case_twins(self) -> bool:
+        """Whether two keys differ only in case, so that no struct can tell them apart."""
+        return len({key.lower() for key in self.fields or ()}) < len(self.fields or ())
+
+    @property
+    def regular(self) -> bool:
+        """Whether structs, arrays and strings can hold this shape at every depth."""
         children = filter(None, [self.element, *(self.fields or {}).values()])
-        return not self.mixed and all(child.uniform for child in children)
+        return not (self.mixed or self.has_case_twins) and all(child.regular for child in children)
 
     def add(self, keys: Sequence[str | None], kind: str) -> None:
         """Record a value of a JSON type under ``keys``, where ``None`` steps into an array."""
@@ -88,9 +101,11 @@ class Shape:
         """The type that reads this shape from JSON with every scalar as text."""
         if self.mixed:
             return VariantType()
+        if self.has_case_twins:
+            return MapType(StringType(), VariantType())
         if self.fields:
-            fields = self.fields.items()
-            return StructType([StructField(key, shape.text_type()) for key, shape in fields])
+            fields = [StructField(key, shape.text_type()) for key, shape in self.fields.items()]
+            return StructType(fields)
         if self.element:
             return ArrayType(self.element.text_type())
         return StringType()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barolake.errors import fail_on_any
 from barolake.operators.costs import Periods, categorize, in_chart_order, is_unmapped, report_views
-from barolake.operators.flatten import union_by_name
+from barolake.operators.tables import union_by_name
 from barolake.session import cached, checkpoint
 from barolake.sources.billing_export import read_export
 from barolake.sources.layers import write_table, write_tables

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from barolake.errors import NoHistoryError, fail_on_any
 from barolake.functions.times import zoned_midnight
-from barolake.operators.flatten import union_by_name
 from barolake.operators.listings import resume_days, saved_batches
 from barolake.operators.locations import geocode, has_coordinates, places
 from barolake.operators.pages import check_pages, stamped_batches, unrecovered_calls
 from barolake.operators.request_planning import request_grid
+from barolake.operators.tables import union_by_name
 from barolake.runs import DEFAULT_SOURCE, Run
 from barolake.session import cached, checkpoint, side_by_side
 from barolake.sources.layers import write_tables

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.errors import fail_on_any
-from barolake.operators.flatten import declared_fields, flat_columns, union_by_name
-from barolake.operators.quality import (
-    cast_attempts,
-    failed_casts,
-    is_out_of_range,
-    range_violations,
-    summarize_casts,
-)
+from barolake.operators.flatten import declared_fields, flat_columns
+from barolake.operators.quality import cast_attempts, is_out_of_range, range_violations, tally_casts
 from barolake.operators.raw_files import check_files, file_records, of_feeds
+from barolake.operators.tables import union_by_name
 from barolake.schemas import FEED_RECORDS
-from barolake.session import cached, checkpoint
+from barolake.session import checkpoint
 from barolake.sources.layers import write_table, write_tables
 
 FAILED_VALUES = "failed_values"
@@ -52,8 +47,12 @@ def validate_casts(files: DataFrame, quarantine: str, strict: bool = False) -> D
         records = file_records(check_files(of_feeds(files, [feed])), numbers_as_text=True)
         return cast_attempts(flat_columns(declared_fields(records, FEED_RECORDS[feed])), feed)
 
-    with cached(union_by_name(map(attempts_of, FEED_RECORDS))) as attempts:
-        failed = write_table(failed_casts(attempts), quarantine, FAILED_VALUES)
-        if strict:
-            fail_on_any(failed, "A value does not convert to its type")
-        return checkpoint(summarize_casts(attempts))
+    tally = checkpoint(tally_casts(union_by_name(map(attempts_of, FEED_RECORDS))))
+    failures = tally.where("failure IS NOT NULL").selectExpr(
+        "feed", "column_name", "failure.*", "failed AS occurrences"
+    )
+    write_table(failures, quarantine, FAILED_VALUES)
+    if strict:
+        fail_on_any(failures, "A value does not convert to its type")
+    sums = [F.sum(name).alias(name) for name in ("missing", "converted", "failed", "total")]
+    return tally.groupBy("feed", "column_name").agg(*sums)

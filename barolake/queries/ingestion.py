@@ -9,8 +9,8 @@ from barolake.functions.columns import named
 from barolake.functions.json_text import number_at
 from barolake.functions.keys import location_of
 from barolake.operators import listings, pages, request_planning, series
-from barolake.operators.flatten import union_by_name
 from barolake.operators.locations import places, slug_collisions
+from barolake.operators.tables import union_by_name
 from barolake.plans.geocoding import refresh_locations
 from barolake.plans.history import scan_history
 from barolake.plans.ingest import SERIES, Ingestion

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from barolake.functions.columns import named
 from barolake.functions.times import periods_between, utc_day
 from barolake.operators.daily_report import DAY_KEY
-from barolake.operators.flatten import flat_columns, union_by_name
+from barolake.operators.flatten import flat_columns
 from barolake.operators.rain_labels import LABEL
+from barolake.operators.tables import union_by_name
 from barolake.plans.daily_run import run_daily
 from barolake.plans.merges import CurrentObservations, StoredReport
 from barolake.plans.models import Model, run_models
@@ -18,7 +19,7 @@ from barolake.plans.transform import transform
 from barolake.queries import settings
 from barolake.queries.ingestion import primary_listing, recorded_ingestion
 from barolake.schemas import FEEDS, WEATHER
-from barolake.session import scratch_folder
+from barolake.session import scratch_folder, spread
 from barolake.sources.dataset import load, load_feeds
 from barolake.sources.layers import read_table, table_names
 from barolake.sources.raw_layer import RawLayer, as_raw_records
@@ -33,7 +34,8 @@ def transform_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_folder(spark, "lake")
     layers = {name: f"{lake}/{name}" for name in ("silver", "gold", "ml")}
     staging = Staging(f"{lake}/bronze", run=settings.STAGING_RUN)
-    staging.from_tables(dict(zip(FEEDS, load_feeds(spark, data_dir), strict=True)))
+    feeds = [spread(records, "path") for records in load_feeds(spark, data_dir)]
+    staging.from_tables(dict(zip(FEEDS, feeds, strict=True)))
     tables = transform(spark, staging.target, **layers, strict=False)
     return union_by_name(
         _extent(tables[name], layer, name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barolake.functions import keys, times
 from barolake.functions.columns import named
 from barolake.functions.measures import celsius, rain_class
-from barolake.operators import flatten, pages, rain_labels, silver
+from barolake.operators import flatten, pages, rain_labels, silver, tables
 from barolake.operators.daily_report import DAY_KEY
 from barolake.operators.locations import geocode, places
 from barolake.operators.raw_files import check_files, file_records, of_feeds
@@ -82,7 +82,7 @@ def multi_destination_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = {name: RawLayer(spark, scratch_folder(spark, name)) for name in names}
     records = as_raw_records(load(spark, data_dir, "pollution_records"), AIR_POLLUTION)
     save_to_all(records, list(stores.values()))
-    return flatten.union_by_name(
+    return tables.union_by_name(
         store.batches().withColumn("destination", F.lit(name)) for name, store in stores.items()
     )
 
@@ -95,7 +95,7 @@ def parquet_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stringify_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollution records as a flat table of text."""
-    return flatten.as_text(flatten.flat_columns(load(spark, data_dir, "pollution_records")))
+    return tables.as_text(flatten.flat_columns(load(spark, data_dir, "pollution_records")))
 
 
 def compound_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def compound_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_audit_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table of weather conditions, with its audit columns."""
-    conditions = flatten.as_text(_conditions(spark, data_dir))
+    conditions = tables.as_text(_conditions(spark, data_dir))
     return flatten.with_audit_columns(conditions, settings.STAGING_RUN)
 
 

@@ -83,7 +83,7 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a file scan that has fewer splits than there are cores.
 
-    Compressed JSON inflates many times over, so parsing a single split would dominate a job. A
+    A compressed split inflates many times over, so heavy work on a few would dominate a job. A
     scan that is already wide enough is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barolake.errors import DataError
 from barolake.functions.columns import quoted
-from barolake.operators.flatten import union_by_name
+from barolake.operators.tables import union_by_name
 from barolake.session import concurrently, empty
 from barolake.sources.storage import Storage
 

@@ -7,8 +7,8 @@ from barolake.functions.columns import named
 from barolake.functions.keys import location_of
 from barolake.functions.measures import MODERATE_AIR_INDEX, in_range_sql
 from barolake.functions.times import utc_day, utc_time
-from barolake.operators.flatten import union_by_name
 from barolake.operators.joins import attach, left_join_repeats
+from barolake.operators.tables import union_by_name
 from barolake.session import cached
 from barolake.streaming.job import StreamJob, lacks_batch
 

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barolake.errors import ColumnClashError, DataError
-from barolake.operators.flatten import cells, flatten, flatten_json, union_by_name
+from barolake.operators.flatten import flatten, flatten_json
 from barolake.operators.raw_files import check_files, file_records
+from barolake.operators.tables import cells, union_by_name
 from barolake.plans.deliveries import compact_files
 from barolake.plans.stage import Staging
 from barolake.plans.validation import validate_casts
@@ -70,6 +71,23 @@ def test_a_key_may_hold_a_scalar_an_object_and_an_array(spark):
     assert rows(tables["t__a__b"]) == [("1", "2"), ("2-0", "3")]
 
 
+def test_keys_that_differ_only_in_case_stay_apart(spark, tmp_path):
+    records = [{"dt": 1, "air": {"pm10": 1, "PM10": 2}}, {"dt": 2, "Air": {"pm10": 3}}]
+    staged = Staging(str(tmp_path), ["t"]).from_files(files(spark, {PATH: records}))["t"]
+    assert rows(staged, "dt", "air__pm10") == [("1", "1"), ("2", None)]
+    assert rows(cells(read_table(spark, str(tmp_path), "t"), staged.columns[:3])) == [
+        ("Air__pm10", "3"),
+        ("air__PM10", "2"),
+        ("air__pm10", "1"),
+    ]
+
+
+def test_a_child_table_that_no_record_needs_any_more_is_pointed_out(spark, tmp_path, caplog):
+    for fields in ({"tags": [1]}, {}):
+        Staging(str(tmp_path), ["t"]).from_files(files(spark, {PATH: [{"dt": 1} | fields]}))
+    assert caplog.text.count("'t__tags' is left from an earlier run") == 1
+
+
 def test_no_key_can_lead_a_table_out_of_its_layer(spark, tmp_path):
     key = "/../../elsewhere[*]"
     bronze = str(tmp_path / "lake" / "bronze")
@@ -99,7 +117,7 @@ def test_typed_records_flatten_with_their_types(spark):
     assert rows(tables["t__a__ys"]) == [("1", 3), ("1", 4)]
 
 
-KEYS = st.sampled_from(["a", "1h", "b.c", "d`'\\\"", "value", "é ?"])
+KEYS = st.sampled_from(["a", "A", "1h", "b.c", "d`'\\\"", "value", "é ?"])
 NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 VALUES = st.recursive(
     st.none() | st.booleans() | NUMBERS | st.text('{["\\:, 0é\n'),
@@ -187,5 +205,5 @@ def test_failed_values_are_quarantined_with_their_place(spark, tmp_path):
     with pytest.raises(DataError, match="n/a"):
         validate_casts(files(spark, {"raw/weather/d/a.json": [record]}), str(tmp_path), strict=True)
     assert rows(read_table(spark, str(tmp_path), "failed_values")) == [
-        ("weather", "raw/weather/d/a.json", "5", "main__humidity", "n/a")
+        ("weather", "main__humidity", "raw/weather/d/a.json", "5", "n/a", 1)
     ]
