@@ -63,7 +63,7 @@ def _ingestion(spark: SparkSession, args: Arguments, stores: Sequence[str]) -> I
         places.read(),
         chosen,
         HttpHistory(connection),
-        [RawLayer(spark, store) for store in stores],
+        [RawLayer(spark, store, args.compression) for store in stores],
         source=service.get("source", DEFAULT_SOURCE),
         zone=args.zone,
         reports=args.reports,
@@ -114,13 +114,13 @@ def _models(spark: SparkSession, args: Arguments) -> None:
 def _deliver(spark: SparkSession, args: Arguments) -> None:
     """Let a folder of JSON array files replace their batches in a raw store."""
     files = read_files(spark, args.delivery, args.feeds)
-    apply_delivery(files, RawLayer(spark, args.raw), args.quarantine, args.strict)
+    apply_delivery(files, RawLayer(spark, args.raw, args.compression), args.quarantine, args.strict)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Pack a folder of JSON array files into a raw store of few large files."""
     files = read_files(spark, args.delivery, args.feeds)
-    compact_files(files, RawLayer(spark, args.copy), args.quarantine, args.strict)
+    compact_files(files, RawLayer(spark, args.copy, args.compression), args.quarantine, args.strict)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -173,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--per-location": {**flag, "help": "resume each location after its own last day"},
         "--run-id": {"help": "stamped on what is written"},
         "--feeds": {"nargs": "+", "default": FEEDS},
+        "--compression": {"help": "codec for new raw files, such as gzip"},
         "--quarantine": {"help": "folder for the table of rejected files"},
         "--strict": {**flag, "help": "fail on bad data instead of setting it aside"},
         "--preview": {**flag, "help": "show rows and write nothing"},
@@ -183,14 +184,15 @@ def build_parser() -> argparse.ArgumentParser:
         "--every": {"help": "such as '10 minutes'; default: catch up once and stop"},
     }
     fetching = "--service --locations --endpoints --zone --reports --today --run-id --strict"
+    screening = "--feeds --quarantine --strict"
     commands: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
-        "ingest": (_ingest, f"stores {fetching} --start --end --per-location"),
-        "stage": (_stage, "raw bronze --feeds --run-id --quarantine --strict"),
+        "ingest": (_ingest, f"stores {fetching} --start --end --per-location --compression"),
+        "stage": (_stage, f"raw bronze {screening} --run-id"),
         "transform": (_transform, "bronze silver gold ml --preview --strict"),
-        "daily": (_daily, f"lake {fetching}"),
+        "daily": (_daily, f"lake {fetching} --compression"),
         "models": (_models, "layers --model --preview --strict"),
-        "deliver": (_deliver, "delivery raw --feeds --quarantine --strict"),
-        "compact": (_compact, "delivery copy --feeds --quarantine --strict"),
+        "deliver": (_deliver, f"delivery raw {screening} --compression"),
+        "compact": (_compact, f"delivery copy {screening} --compression"),
         "export": (_export, "raw folder --feeds"),
         "costs": (_costs, "export categories target --development --running-from --today --strict"),
         "train": (_train, "gold ml --balanced"),

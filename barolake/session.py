@@ -1,6 +1,7 @@
 """The Spark session and what jobs need from it: shared scratch space, checkpoints, caching."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def get_spark(app_name: str = "barolake", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No result of the library depends on the default settings."""
@@ -65,10 +69,27 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: bool | int | str) -> Iterator[None]:
+    """Change a setting for a brief call that captures it, such as starting a stream."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the actions inside the block; lost blocks are recomputed."""
-    frame.persist()
+    """Cache ``frame`` for the actions inside the block; lost blocks are recomputed.
+
+    By default a cached plan keeps every shuffle partition, so a small batch on a large cluster
+    would become thousands of empty tasks. Adaptive execution is allowed to merge them here.
+    """
+    with setting(frame.sparkSession, _MERGE_CACHED_PARTITIONS, True):
+        frame.persist()
     try:
         yield frame
     finally:

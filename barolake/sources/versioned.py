@@ -47,11 +47,13 @@ class VersionedTable:
         path: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        compression: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.compression = compression
         self._storage = Storage(spark)
         self._known = {"number": 0, "mark": None, "schema": None, "folders": []}
 
@@ -179,7 +181,7 @@ class VersionedTable:
         return folders
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.partitionBy(*self.partition_by).parquet(folder, compression=self.compression)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -189,7 +191,7 @@ class VersionedJsonTable(VersionedTable):
     """A :class:`VersionedTable` of JSON Lines files."""
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(*self.partition_by).json(folder)
+        rows.write.partitionBy(*self.partition_by).json(folder, compression=self.compression)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.option("basePath", self.path).json(folders, schema, mode="FAILFAST")

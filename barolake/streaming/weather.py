@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barolake.functions.columns import named
 from barolake.functions.keys import location_of
@@ -12,7 +13,7 @@ from barolake.functions.times import HOUR, utc_day, utc_time
 from barolake.operators.daily_report import DAY_KEY
 from barolake.operators.rain_labels import LABEL, label_days
 from barolake.operators.records import REVISION_ORDER, greatest_per_key, with_location
-from barolake.session import cached
+from barolake.session import cached, setting
 from barolake.sources.versioned import Partition, VersionedTable
 from barolake.streaming.job import StreamJob, lacks_batch
 
@@ -90,15 +91,21 @@ class CurrentWeather(StreamJob):
     """Each location's newest observation, and the day from which its feed would resume.
 
     The state is one row per location, whatever the history, so Spark's state store holds it and
-    passes on only the locations that changed.
+    passes on only the locations that changed. Its number of partitions is fixed at the first start,
+    by default to one per core, since every partition costs a file in every batch.
     """
 
     inputs = ("weather_records",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.locations = self.stored("locations")
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        with setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return super().start(*streams, every=every)
+
     def prepare(self, weather: DataFrame) -> DataFrame:
         readings = ("main.temp", "main.humidity", "wind.speed", "ingestion_id")
         newest = F.max(F.struct("dt", *REVISION_ORDER, *readings))

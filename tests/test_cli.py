@@ -56,7 +56,8 @@ def test_from_delivered_files_to_the_report(spark, tmp_path, run):
         record = {"dt": at(1), "rain": {"1h": rain}}
         write_folder(tmp_path / delivery, {"weather/2025-12-01/a.json": [record]})
     run("compact @old @raw")
-    run("deliver @new @raw")
+    run("deliver @new @raw --compression gzip")
+    assert list(tmp_path.glob("raw/**/*.gz"))
     run("export @raw @exported")
     exported = json.loads((tmp_path / "exported/weather/2025-12-01/a.json").read_text())
     assert exported == [{"dt": at(1), "rain": {"1h": 2}}]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from barolake.session import checkpoint, concurrently, scratch_folder, shared_folder
+from barolake.session import cached, checkpoint, concurrently, scratch_folder, shared_folder
 
 
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -29,6 +29,14 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_small_cached_result_has_few_partitions_and_leaves_no_trace(spark):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(setting)
+    with cached(spark.range(100).selectExpr("id DIV 100").distinct()) as small:
+        assert small.count() == small.rdd.getNumPartitions() == 1
+    assert spark.conf.get(setting) == before and not small.is_cached
+
+
 def test_the_failure_of_a_concurrent_job_reaches_the_caller(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda divisor: 1 / divisor, [1, 0, 2])
