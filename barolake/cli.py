@@ -24,7 +24,7 @@ from barolake.plans.transform import transform
 from barolake.runs import DEFAULT_SOURCE, Run
 from barolake.schemas import FEEDS
 from barolake.session import get_spark
-from barolake.sources.batch_files import export_records, read_files
+from barolake.sources.batch_files import export_records, list_files, read_files
 from barolake.sources.http import Connection, HttpGeocoder, HttpHistory
 from barolake.sources.layers import import_tables, read_table
 from barolake.sources.location_list import LocationList
@@ -66,18 +66,24 @@ def _ingestion(spark: SparkSession, args: Arguments, stores: Sequence[str]) -> I
         [RawLayer(spark, store, args.compression) for store in stores],
         source=service.get("source", DEFAULT_SOURCE),
         zone=args.zone,
-        reports=args.reports,
+        reports=args.reports or f"{stores[0]}/_reports",
         strict=args.strict,
     )
 
 
+def _quarantine(args: Arguments, output: str) -> str:
+    return args.quarantine or f"{output}/_quarantine"
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Fetch history into raw stores: the days not yet saved, or those from --start."""
-    if args.per_location and not args.start:
-        raise SystemExit("--per-location needs --start, the first day for new locations")
+    if (args.per_location or args.end) and not args.start:
+        raise SystemExit("--per-location and --end need --start")
     ingestion = _ingestion(spark, args, args.stores)
     if args.per_location:
-        ingestion.catch_up(args.start.date(), args.today, args.run_id)
+        feeds = [endpoint.name for endpoint in ingestion.endpoints]
+        array_files = list_files(spark, args.stores[0], feeds, args.stores[0])
+        ingestion.catch_up(args.start.date(), args.today, args.run_id, array_files)
     elif args.start:
         yesterday_end = datetime.combine(args.today, time()) - timedelta(seconds=1)
         ingestion.backfill(args.start, args.end or yesterday_end, run_id=args.run_id)
@@ -93,8 +99,8 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
 
 def _stage(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the bronze tables from a raw store."""
-    run = Run.start(args.run_id)
-    job = Staging(args.bronze, args.feeds, run, quarantine=args.quarantine, strict=args.strict)
+    run, quarantine = Run.start(args.run_id), _quarantine(args, args.bronze)
+    job = Staging(args.bronze, args.feeds, run, quarantine=quarantine, strict=args.strict)
     job.from_folder(spark, args.raw)
 
 
@@ -114,13 +120,15 @@ def _models(spark: SparkSession, args: Arguments) -> None:
 def _deliver(spark: SparkSession, args: Arguments) -> None:
     """Let a folder of JSON array files replace their batches in a raw store."""
     files = read_files(spark, args.delivery, args.feeds)
-    apply_delivery(files, RawLayer(spark, args.raw, args.compression), args.quarantine, args.strict)
+    store = RawLayer(spark, args.raw, args.compression)
+    apply_delivery(files, store, _quarantine(args, args.raw), args.strict)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Pack a folder of JSON array files into a raw store of few large files."""
     files = read_files(spark, args.delivery, args.feeds)
-    compact_files(files, RawLayer(spark, args.copy, args.compression), args.quarantine, args.strict)
+    copy = RawLayer(spark, args.copy, args.compression)
+    compact_files(files, copy, _quarantine(args, args.copy), args.strict)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -166,7 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--locations": {"required": True, "help": "folder that holds locations.json"},
         "--endpoints": {"nargs": "+", "help": "default: all"},
         "--zone": {"default": "UTC", "help": "time zone in which raw days are cut"},
-        "--reports": {"help": "folder for the tables of skipped locations and failed calls"},
+        "--reports": {"help": "folder for what was skipped or failed; default: _reports in raw"},
         "--today": {**day, "default": datetime.now(UTC).date()},
         "--start": {**moment, "help": "default: after the last saved day"},
         "--end": {**moment, "help": "with --start; default: the end of yesterday"},
@@ -174,7 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--run-id": {"help": "stamped on what is written"},
         "--feeds": {"nargs": "+", "default": FEEDS},
         "--compression": {"help": "codec for new raw files, such as gzip"},
-        "--quarantine": {"help": "folder for the table of rejected files"},
+        "--quarantine": {"help": "folder for rejected files; default: _quarantine in the output"},
         "--strict": {**flag, "help": "fail on bad data instead of setting it aside"},
         "--preview": {**flag, "help": "show rows and write nothing"},
         "--model": {"nargs": 2, "action": "append", "required": True, "metavar": ("SQL", "LAYER")},

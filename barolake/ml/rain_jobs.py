@@ -153,13 +153,15 @@ def select_model(
 
     recipes = F.array(*map(_described, candidates))
     chosen = F.col("place") == 1
-    return ranked.withColumn("recipe", F.get(recipes, "candidate")).select(
-        *("place", "recipe.*", F.col("rows").alias("validation_rows")),
-        *("accuracy", "mean_recall", "mean_f1", chosen.alias("chosen")),
-        *(
-            F.when(chosen, F.lit(tested[score]).cast("double")).alias(f"test_{score}")
-            for score in ("accuracy", "mean_f1")
-        ),
+    test_scores = {
+        f"test_{score}": F.when(chosen, F.lit(tested[score]).cast("double"))
+        for score in ("accuracy", "mean_f1")
+    }
+    return (
+        ranked.withColumn("recipe", F.get(recipes, "candidate"))
+        .withColumnRenamed("rows", "validation_rows")
+        .select("place", "recipe.*", "validation_rows", "accuracy", "mean_recall", "mean_f1")
+        .withColumns({"chosen": chosen} | test_scores)
     )
 
 

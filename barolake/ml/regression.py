@@ -61,10 +61,11 @@ def estimate_fine_dust(report: DataFrame, test_from: date) -> DataFrame:
     earlier, later = split_at(days, test_from)
     measured = earlier.where("actual IS NOT NULL").withColumn("label", F.log1p("actual"))
     model = fit_ridge(measured)
+    # Rounding hides the last bits, which depend on the order in which the days were summed.
     levels = (
         model.transform(measured)
         .groupBy("location")
-        .agg(F.expr(f"sum(label - prediction) / (count(*) + {PRIOR_DAYS}) AS level"))
+        .agg(F.expr(f"round(sum(label - prediction) / (count(*) + {PRIOR_DAYS}), 9) AS level"))
     )
     predicted = "greatest(expm1(prediction + coalesce(level, 0)), 0) AS predicted"
     scored = model.transform(later).join(levels, "location", "left")

@@ -128,14 +128,12 @@ def audit_runs(weather: DataFrame, pollution: DataFrame) -> DataFrame:
             F.sum("records").alias("records"),
             F.count("*").alias("files"),
             F.countDistinct("location").alias("locations"),
-            *(F.min(name).alias(name) for name in ("first_day", "started_at")),
-            *(F.max(name).alias(name) for name in ("last_day", "ended_at")),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
             F.sum("late_records").alias("late_records"),
         )
-        .select(
-            *("feed", "ingestion_id", "records", "files", "locations", "first_day", "last_day"),
-            *("started_at", "ended_at", "late_records"),
-        )
     )
 
 

@@ -10,19 +10,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.geo import AXES, cells_around, chord_km, distance_km, grid_cell, position
+from barolake.functions.geo import cells_around, chord_km, grid_cell, position
 from barolake.functions.measures import is_wet
 from barolake.operators.components import connected_components
 from barolake.operators.joins import attach
-from barolake.operators.tables import union_by_name
+from barolake.operators.proximity import close_pairs
 from barolake.session import checkpoint
 
-# Two sets of points are compared directly up to this many pairs, and are split further beyond it.
-DIRECT_COMPARISONS = 4096
-
-# After this many halvings a part is micrometres wide, and splitting it again would gain nothing.
-_MAX_HALVINGS = 32
-
 
 def link_wet_days(report: DataFrame, places: DataFrame, radius_km: float = 30.0) -> DataFrame:
     """Each wet day of the report with its system: where and when that began, and its size.
@@ -30,6 +24,7 @@ def link_wet_days(report: DataFrame, places: DataFrame, radius_km: float = 30.0)
     Two wet days are linked if they are at most a day and ``radius_km`` apart. A location without
     coordinates links only to itself. A system is everything that a chain of links connects.
     """
+    # The diagonal of a cell stays just within the radius.
     edge_km = 0.999 * chord_km(radius_km) / math.sqrt(3)
     wet = checkpoint(
         report.where(is_wet("rain"))
@@ -46,7 +41,8 @@ def link_wet_days(report: DataFrame, places: DataFrame, radius_km: float = 30.0)
         .distinct()
         .withColumn("spell", F.concat_ws("@", "area", F.date_sub("recorded_day", day_rank)))
     )
-    links = _close_pairs(_adjacent(area_days), wet, radius_km, edge_km)
+    points = wet.where("cell IS NOT NULL").withColumnRenamed("recorded_day", "layer")
+    links = close_pairs(_adjacent(area_days), points, radius_km, edge_km)
     systems = area_days.join(connected_components(links), F.expr("spell = node"), "left")
 
     members = wet.join(systems, ["area", "recorded_day"]).selectExpr(
@@ -63,11 +59,10 @@ def link_wet_days(report: DataFrame, places: DataFrame, radius_km: float = 30.0)
 
 
 def _adjacent(area_days: DataFrame) -> DataFrame:
-    """The spells ``a`` and ``b`` of every two wet cells, at most a day apart, that might be linked.
-
-    Each side's ``part`` is its cell together with its day.
-    """
-    located = area_days.where("cell IS NOT NULL")
+    """The spells ``a`` and ``b`` of every two wet cells that are near in space and in days."""
+    located = area_days.where("cell IS NOT NULL").withColumn(
+        "part", F.expr("struct(cell, recorded_day AS layer)")
+    )
     cells = located.select("cell").distinct()
     neighbours = (
         cells.withColumn("other_cell", F.explode(cells_around("cell", 2)))
@@ -76,60 +71,7 @@ def _adjacent(area_days: DataFrame) -> DataFrame:
     )
     return (
         located.join(neighbours, "cell")
-        .withColumn("other_day", F.expr("explode(sequence(recorded_day - 1, recorded_day + 1))"))
-        .selectExpr(
-            "spell AS a",
-            "struct(cell, recorded_day) AS a_part",
-            "struct(other_cell AS cell, other_day AS recorded_day) AS b_part",
-        )
-        .join(located.selectExpr("spell AS b", "struct(cell, recorded_day) AS b_part"), "b_part")
+        .withColumn("layer", F.expr("explode(sequence(recorded_day - 1, recorded_day + 1))"))
+        .selectExpr("spell AS a", "part AS a_part", "struct(other_cell AS cell, layer) AS b_part")
+        .join(located.selectExpr("spell AS b", "part AS b_part"), "b_part")
     )
-
-
-def _close_pairs(pairs: DataFrame, wet: DataFrame, radius_km: float, edge_km: float) -> DataFrame:
-    """``a`` and ``b`` of those ``pairs`` whose parts have two points within ``radius_km``.
-
-    Most pairs are settled by their bounding boxes or by one point from each side. Of the rest, the
-    small ones are compared point by point, and the large ones are halved and tried again.
-    """
-    points = wet.where("cell IS NOT NULL").select("recorded_day", "lat", "lon", *AXES).distinct()
-    close = distance_km("a_at.lat", "a_at.lon", "b_at.lat", "b_at.lon") <= radius_km
-    gap = " + ".join(
-        f"pow(greatest(a_at.low_{x} - b_at.high_{x}, b_at.low_{x} - a_at.high_{x}, 0D), 2)"
-        for x in AXES
-    )
-    box = ", ".join(f"min({x}) AS low_{x}, max({x}) AS high_{x}" for x in AXES)
-    one_point = "min(lat) AS lat, min_by(lon, lat) AS lon"
-
-    found = []
-    for halvings in range(_MAX_HALVINGS + 1):
-        parts = points.withColumns(
-            {
-                name: F.struct(grid_cell(edge_km / 2**level).alias("cell"), "recorded_day")
-                for name, level in (("part", halvings), ("whole", max(halvings - 1, 0)))
-            }
-        )
-        boxes = parts.groupBy("whole", "part").agg(
-            F.expr(f"struct({one_point}, count(*) AS points, {box}) AS at")
-        )
-        for side in ("a", "b"):
-            pairs = pairs.withColumnRenamed(f"{side}_part", "whole").join(
-                boxes.selectExpr("whole", f"part AS {side}_part", f"at AS {side}_at"), "whole"
-            )
-            pairs = pairs.drop("whole")
-        pairs = checkpoint(pairs.where(f"sqrt({gap}) <= {radius_km}D"))
-
-        linked = pairs.where(close).select("a", "b")
-        is_small = F.expr(f"a_at.points * b_at.points <= {DIRECT_COMPARISONS}")
-        is_small |= F.lit(halvings == _MAX_HALVINGS)
-        compared = pairs.where(~close & is_small).drop("a_at", "b_at")
-        for side in ("a", "b"):
-            its_points = parts.selectExpr(f"part AS {side}_part", f"struct(lat, lon) AS {side}_at")
-            compared = compared.join(its_points, f"{side}_part")
-        found += [linked, compared.where(close).select("a", "b")]
-
-        pairs = pairs.where(~close & ~is_small).drop("a_at", "b_at")
-        if pairs.isEmpty():
-            break
-        pairs = pairs.join(linked, ["a", "b"], "left_anti")
-    return union_by_name(found)

@@ -98,7 +98,10 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         store.records().withColumn("destination", F.lit(name)) for name, store in stores.items()
     )
     return saved.select(
-        *("destination", location_of("path").alias("location"), "dt", "path"),
+        "destination",
+        location_of("path").alias("location"),
+        "dt",
+        "path",
         number_at("record", "main", "aqi").alias("aqi"),
         number_at("record", "components", "pm2_5").alias("pm2_5"),
         F.json_tuple("record", "source", "ingestion_id").alias("source", "ingestion_id"),

@@ -95,9 +95,9 @@ def sql_model_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the weather records load by load; return the current one of each observation."""
+    readings = named(temp="main.temp", humidity="main.humidity", rain="rain.1h")
     records = load(spark, data_dir, "weather_records").select(
-        *("path", "dt", "ingestion_id", "ingested_at", "main.temp", "main.humidity"),
-        F.col("rain.1h").alias("rain"),
+        "path", "dt", "ingestion_id", "ingested_at", *readings
     )
     current = CurrentObservations(spark, scratch_folder(spark, "observations"))
     for period in periods_between("ingested_at", settings.RECORD_LOAD_CUTS):

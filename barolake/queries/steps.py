@@ -14,7 +14,7 @@ from barolake.operators.request_planning import request_grid
 from barolake.plans.geocoding import refresh_locations
 from barolake.queries import ingestion, settings
 from barolake.queries.modelling import daily_general_report, weather_conditions_parsed
-from barolake.schemas import AIR_POLLUTION, WEATHER, WEATHER_RECORD
+from barolake.schemas import AIR_POLLUTION, LINEAGE, WEATHER, WEATHER_RECORD
 from barolake.session import scratch_folder
 from barolake.sources.dataset import load
 from barolake.sources.layers import write_table
@@ -63,9 +63,8 @@ def ingest_lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(F.lit, ingestion.load_seconds()),
     )
     fetched = RecordedHistory(load(spark, data_dir, "history_pages")).pages(requests)
-    lineage = ("source", "ingestion_id", "ingested_at")
     return pages.stamped_batches(pages.check_pages(fetched), settings.BACKFILL_RUN).select(
-        "path", "dt", F.json_tuple("record", *lineage).alias(*lineage)
+        "path", "dt", F.json_tuple("record", *LINEAGE).alias(*LINEAGE)
     )
 
 

@@ -22,7 +22,9 @@ WEATHER_MEASURES = (
     "max_rain",
 )
 
-_LINEAGE = "source string, ingestion_id string, ingested_at string"
+# What ingestion stamps on every record.
+LINEAGE = ("source", "ingestion_id", "ingested_at")
+_LINEAGE_FIELDS = ", ".join(f"{name} string" for name in LINEAGE)
 
 WEATHER_READINGS = """
     dt bigint,
@@ -33,14 +35,14 @@ WEATHER_READINGS = """
     rain struct<`1h`: double>
 """
 WEATHER_CONDITION = "struct<id: int, main: string, description: string, icon: string>"
-WEATHER_RECORD = f"{WEATHER_READINGS}, weather array<{WEATHER_CONDITION}>, {_LINEAGE}"
+WEATHER_RECORD = f"{WEATHER_READINGS}, weather array<{WEATHER_CONDITION}>, {_LINEAGE_FIELDS}"
 
 POLLUTION_RECORD = f"""
     dt bigint,
     main struct<aqi: int>,
     components struct<co: double, no: double, no2: double, o3: double, so2: double,
                       pm2_5: double, pm10: double, nh3: double>,
-    {_LINEAGE}
+    {_LINEAGE_FIELDS}
 """
 
 FEED_RECORDS = {WEATHER: WEATHER_RECORD, AIR_POLLUTION: POLLUTION_RECORD}

@@ -92,6 +92,7 @@ class FeedPairs(StreamJob):
         if self.pairs.exists:
             partnered = new_pollution.select(*self._KEY).distinct()
             added.append(attach(self.pairs.read(days), partnered, self._KEY, "left_anti"))
+        # Pairs have no waiting day, so replacing the batch's days drops only unmatched rows.
         rows = union_by_name(added).withColumn("waiting_since", F.expr("if(matched, NULL, day)"))
         self.pairs.replace(rows, days, batch_id)
 
@@ -157,8 +158,7 @@ class PollutionAlerts(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.alerts.read().selectExpr(
-            *("location", "window_start", "records"),
-            "index_sum / records AS mean_index",
-            *("max_index", "max_pm2_5"),
+        alerts = self.alerts.read().withColumn("mean_index", F.expr("index_sum / records"))
+        return alerts.select(
+            "location", "window_start", "records", "mean_index", "max_index", "max_pm2_5"
         )

@@ -11,11 +11,7 @@ from barolake.schemas import WEATHER, WEATHER_CONDITION, WEATHER_READINGS
 from barolake.session import cached, concurrently
 from barolake.streaming.job import StreamJob, lacks_batch
 
-_WEATHER_COLUMNS = (
-    *("weather_id", "path", "location", "recorded_at"),
-    *MEASURES[WEATHER],
-    "conditions",
-)
+_TYPED_COLUMNS = ("weather_id", "path", "location", "recorded_at", *MEASURES[WEATHER], "conditions")
 
 
 class WeatherStaging(StreamJob):
@@ -44,7 +40,7 @@ class WeatherStaging(StreamJob):
             )
             elements = keyed.selectExpr("weather_id AS parent_id", "explode(weather) AS record")
             appends = {
-                self.weather: observations(flat_columns(keyed), WEATHER).select(*_WEATHER_COLUMNS),
+                self.weather: observations(flat_columns(keyed), WEATHER).select(*_TYPED_COLUMNS),
                 self.conditions: declared_fields(elements, WEATHER_CONDITION, keep="parent_id"),
                 self.quarantine: rejected_files(batch),
             }

@@ -14,7 +14,7 @@ from barolake.plans.deliveries import apply_delivery, compact_files, read_feed,
 from barolake.queries.staging import raw_compaction
 from barolake.queries.staging_sql import COMPACTED_FOLDERS
 from barolake.schemas import POLLUTION_RECORD
-from barolake.sources.batch_files import export_records, read_files, write_files
+from barolake.sources.batch_files import export_records, list_files, read_files, write_files
 from barolake.sources.layers import read_table
 from barolake.sources.raw_layer import RawLayer, as_raw_records
 from tests.samples import at, december, files, frame, weather, write_folder
@@ -80,6 +80,9 @@ def test_files_survive_a_round_trip_under_any_name(spark, tmp_path):
     write_files(delivery, str(tmp_path / "a root"))
     read = read_files(spark, str(tmp_path / "a root"), ["air"])
     assert rows(read) == rows(delivery, "path", "content")
+    listed = list_files(spark, str(tmp_path / "a root"), ["air"], "local")
+    sizes = delivery.selectExpr("path", "octet_length(content)")
+    assert rows(listed, "path", "size_bytes") == rows(sizes)
 
 
 def test_a_delivery_replaces_only_its_own_batches(spark, tmp_path):

@@ -7,9 +7,10 @@ from random import Random
 
 import pytest
 
-from barolake.operators import rain_systems
+from barolake.operators import proximity
 from barolake.operators.components import connected_components
 from barolake.operators.nearest import nearest_locations
+from barolake.operators.rain_systems import link_wet_days
 from tests.samples import december, frame
 from tests.support import rows
 
@@ -80,11 +81,11 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert grouped(found.collect()) == groups_of({node for edge in edges for node in edge}, edges)
 
 
-@pytest.mark.parametrize("direct_comparisons", [30, rain_systems.DIRECT_COMPARISONS])
+@pytest.mark.parametrize("direct_comparisons", [30, proximity.DIRECT_COMPARISONS])
 def test_rain_systems_are_exact_for_crowds_just_in_and_out_of_reach(
     spark, monkeypatch, direct_comparisons
 ):
-    monkeypatch.setattr(rain_systems, "DIRECT_COMPARISONS", direct_comparisons)
+    monkeypatch.setattr(proximity, "DIRECT_COMPARISONS", direct_comparisons)
     crowds = [(0, lon, 0.04, 40) for lon in (179.5, 179.83, 180.17, 180.52)]
     places = scatter([*crowds, (50, 0, 1, 40)])
     random = Random(5)
@@ -101,5 +102,5 @@ def test_rain_systems_are_exact_for_crowds_just_in_and_out_of_reach(
 
     days = [(place[0], december(day), 1.0) for place, day in wet]
     report = frame(spark, "location string, recorded_day date, rain double", days)
-    found = rain_systems.link_wet_days(report, frame(spark, PLACES, places)).collect()
+    found = link_wet_days(report, frame(spark, PLACES, places)).collect()
     assert grouped((row[:2], row[2:4]) for row in found) == expected
