@@ -1,6 +1,7 @@
 """What all streaming jobs share: the source, the checkpoint and exactly-once writes."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +33,8 @@ class StreamJob(ABC):
     publishes the number of the batch together with the batch's rows.
     """
 
-    #: The tables whose streams :meth:`start` takes, in order.
-    inputs: tuple[str, ...]
+    #: The tables whose streams :meth:`start` takes, in order, and the columns that it reads.
+    inputs: dict[str, Sequence[str]]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,8 +43,12 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, or by default take in what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        narrowed = [
+            stream.select(*columns)
+            for stream, columns in zip(streams, self.inputs.values(), strict=True)
+        ]
         return (
-            self.prepare(*streams)
+            self.prepare(*narrowed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
@@ -57,7 +62,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Narrow the streams to the rows and columns that the job needs."""
+        """Turn the input streams into the one stream that :meth:`apply` gets in batches."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -20,7 +20,9 @@ class PollutionDeliveries(StreamJob):
     their day, so a batch is compared with the stored keys of its own days only.
     """
 
-    inputs = ("pollution_records",)
+    inputs = {
+        "pollution_records": ["path", "dt", "main", "components", "ingestion_id", "ingested_at"]
+    }
 
     _DELIVERY = ["dt", "path", "ingested_at"]
 
@@ -55,7 +57,10 @@ class FeedPairs(StreamJob):
     partner comes. The table is thus the full left join after every batch.
     """
 
-    inputs = ("weather_records", "pollution_records")
+    inputs = {
+        "weather_records": ["path", "dt", "main", "rain"],
+        "pollution_records": ["path", "dt", "main", "components"],
+    }
 
     _KEY = ["dt", "location", "day"]
 
@@ -112,7 +117,7 @@ class PollutionAlerts(StreamJob):
     Totals are kept for every period, since a late record can raise an alert or cancel one.
     """
 
-    inputs = ("pollution_records",)
+    inputs = {"pollution_records": ["path", "dt", "main", "components"]}
 
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours"

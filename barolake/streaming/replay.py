@@ -22,7 +22,8 @@ def replay(
 
     def prepare(load: tuple[str, int]) -> None:
         name, number = load
-        inputs[name].where(loads[number]).write.parquet(f"{landing}/waiting/{name}/{number}")
+        rows = inputs[name].where(loads[number]).select(*job.inputs[name])
+        rows.write.parquet(f"{landing}/waiting/{name}/{number}")
 
     concurrently(job.spark, prepare, product(inputs, range(len(loads))))
 

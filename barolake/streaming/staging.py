@@ -17,7 +17,7 @@ _TYPED_COLUMNS = ("weather_id", "path", "location", "recorded_at", *MEASURES[WEA
 class WeatherStaging(StreamJob):
     """Appends typed weather and its conditions; unsound files go to a quarantine table."""
 
-    inputs = ("raw_files",)
+    inputs = {"raw_files": ["path", "content"]}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

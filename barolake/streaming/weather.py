@@ -29,7 +29,7 @@ def _with_stored(rows: DataFrame, table: VersionedTable, partitions: set[Partiti
 class DailyWeather(StreamJob):
     """Daily figures per location, stored as sums and counts so that late records simply add."""
 
-    inputs = ("weather_records",)
+    inputs = {"weather_records": ["path", "dt", "main", "rain"]}
 
     _TOTALS = {
         "records": "sum",
@@ -95,7 +95,7 @@ class CurrentWeather(StreamJob):
     by default to one per core, since every partition costs a file in every batch.
     """
 
-    inputs = ("weather_records",)
+    inputs = {"weather_records": ["path", "dt", "main", "wind", "ingestion_id", "ingested_at"]}
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
@@ -143,7 +143,7 @@ class RainEpisodes(StreamJob):
     its oldest record's reach, so earlier days are left alone.
     """
 
-    inputs = ("weather_records",)
+    inputs = {"weather_records": ["path", "dt", "rain"]}
 
     def __init__(self, spark: SparkSession, folder: str, max_pause: int = 2 * HOUR):
         super().__init__(spark, folder)
@@ -202,7 +202,7 @@ class RainLabels(StreamJob):
     change: the days since then, and each location's day before them, however far back that lies.
     """
 
-    inputs = ("weather_records",)
+    inputs = {"weather_records": ["path", "dt", "rain"]}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
