@@ -6,38 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.operators.joins import attach
-from barolake.session import checkpoint
+from barolake.session import set_aside
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that an edge (``a``, ``b``) joins to another.
 
-    In each step every node merges into the first of itself and its neighbours in a pseudo-random
-    order. That removes a constant share of the nodes whatever the shape of the graph, so even a
-    long chain takes only logarithmically many steps, each on a smaller graph than the last
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each step the nodes merge into leaders among their neighbours, which are chosen by lot. That
+    removes a constant share of the nodes whatever the shape of the graph, so even a long chain
+    takes only logarithmically many steps, each on a smaller graph than the last (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     for step in count():
         ends = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = checkpoint(ends.distinct())
+        edges = set_aside(ends.distinct())
         if edges.isEmpty():
             break
-        first = f"if(xxhash64(a, {step}) < xxhash64(b, {step}), a, b)"
-        merge = checkpoint(
-            edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS first")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(first, xxhash64(first, {step})) AS component"))
-        )
-        merges.append(merge)
-        for end in ("a", "b"):
-            moved = attach(edges.withColumnRenamed(end, "node"), merge, ["node"], "inner")
-            edges = moved.drop("node").withColumnRenamed("component", end)
-
-    components = edges.selectExpr("a AS node", "b AS component").limit(0)
+        merges.append(set_aside(_leaders(edges, seed=step)))
+        edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+
+    components = edges.selectExpr("a AS node", "b AS leader").limit(0)
     for merge in reversed(merges):
-        onward = components.selectExpr("node AS component", "component AS final")
-        components = merge.join(onward, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return components
+        components = _follow(merge, "leader", components)
+    return components.withColumnRenamed("leader", "component")
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks the lowest lot among itself and its neighbours, and takes that one's pick."""
+    lower = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
+    picks = (
+        edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(lower, xxhash64(lower, {seed})) AS leader"))
+    )
+    return _follow(picks, "leader", picks)
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its leader, if it has one."""
+    onward = leaders.selectExpr(f"node AS {column}", "leader AS onward")
+    followed = attach(rows, onward, [column])
+    return followed.withColumn(column, F.coalesce("onward", column)).drop("onward")

@@ -14,7 +14,7 @@ from barolake.operators.request_planning import request_grid
 from barolake.plans.geocoding import refresh_locations
 from barolake.queries import ingestion, settings
 from barolake.queries.modelling import daily_general_report, weather_conditions_parsed
-from barolake.schemas import AIR_POLLUTION, LINEAGE, WEATHER, WEATHER_RECORD
+from barolake.schemas import AIR_POLLUTION, LINEAGE, WEATHER, WEATHER_READINGS
 from barolake.session import scratch_folder
 from barolake.sources.dataset import load
 from barolake.sources.layers import write_table
@@ -112,7 +112,7 @@ def stage_audit_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of the delivered weather in their silver types; null where a text fails."""
     files = check_files(of_feeds(load(spark, data_dir, "raw_files"), [WEATHER]))
-    texts = flatten.declared_fields(file_records(files, numbers_as_text=True), WEATHER_RECORD)
+    texts = flatten.declared_fields(file_records(files, numbers_as_text=True), WEATHER_READINGS)
     typed = silver.observations(flatten.flat_columns(texts), WEATHER)
     return typed.select("path", "recorded_at", *silver.MEASURES[WEATHER])
 

@@ -69,6 +69,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def set_aside(frame: DataFrame) -> DataFrame:
+    """Cut lineage with a table in the shared folder, whose true size the planner then knows.
+
+    A checkpoint inherits the estimated size of its plan. In a loop that joins its own result, that
+    estimate is multiplied by itself at every step, until the number alone stalls the planner.
+    """
+    folder = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: bool | int | str) -> Iterator[None]:
     """Change a setting for a brief call that captures it, such as starting a stream."""

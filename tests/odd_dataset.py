@@ -38,6 +38,8 @@ BOUNDS = [
     *("2025-03-09 02:30:00", "2025-12-03\n"),
 ]
 ODD_VALUES = [None, 2.5, -2.5, " 17 ", "1e2", "", "n/a", "12,4", "NaN", True, 3_000_000_000, "1e39"]
+
+# These texts are corrupted on purpose.
 UNSOUND = ["", '[{"dt": 1', '{"dt": 1}', '[{"dt": "1"}]', '[{"dt": 1}, null]', "[] []", "[7]"]
 
 

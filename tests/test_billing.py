@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from barolake.errors import DataError
 from barolake.operators.costs import Periods, categorize, headline_totals
 from barolake.plans.billing import report_costs
-from barolake.sources.billing_export import read_export
+from barolake.sources.billing_export import read_export, write_export
 from barolake.sources.layers import read_table
 from tests.samples import december, frame, write_folder
 from tests.support import rows
@@ -40,6 +40,15 @@ def test_totals_include_both_bounds_but_not_today(spark, export, categories):
     assert rows(totals) == [tuple(map(Decimal, ("15.01", "7.01", "2", "0", "16")))]
 
 
+def test_any_text_survives_a_trip_through_an_export(spark, tmp_path):
+    texts = [None, "", " ", '""', "#", "a\nb", "a\r\nb", "a\rb", "\r", "\n", '\\"', "\té "]
+    texts.append("long, " * 50_000)
+    lines = [(None, text, cost, text, text) for cost, text in enumerate(texts)]
+    write_export(frame(spark, "cost_lines", lines).coalesce(1), str(tmp_path / "export"))
+    read = read_export(spark, str(tmp_path / "export"))
+    assert rows(read, "cost", "resource_type") == list(enumerate(texts))
+
+
 def test_a_missing_header_is_named(spark, tmp_path):
     with pytest.raises(DataError, match="ResourceType"):
         read_export(spark, write_folder(tmp_path, {"bill.csv": "UsageDate,Cost\n2025-12-01,1\n"}))

@@ -154,6 +154,12 @@ def test_every_location_is_nearest_to_its_own_cluster(results):
     assert (distances.argmin(axis=1) == clustered.cluster).all()
 
 
+def test_clusters_do_not_depend_on_the_layout(results, report):
+    first = results["climate_clusters"]
+    again = climate_clusters(report.repartition(5))
+    assert rows(again, "location", "cluster") == sorted(zip(first.location, first.cluster))
+
+
 def test_odd_records_still_give_whole_predictions(spark, odd_data):
     for name, table in run_all(spark, odd_data).items():
         answers = table.filter(["predicted", "probability", "cluster", "place", *CHANCES])

@@ -81,6 +81,11 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert grouped(found.collect()) == groups_of({node for edge in edges for node in edge}, edges)
 
 
+def test_a_chain_that_takes_many_steps_does_not_stall_the_planner(spark):
+    chain = spark.range(100_000).selectExpr("id AS a", "id + 1 AS b")
+    assert rows(connected_components(chain).groupBy("component").count(), "count") == [(100_001,)]
+
+
 @pytest.mark.parametrize("direct_comparisons", [30, proximity.DIRECT_COMPARISONS])
 def test_rain_systems_are_exact_for_crowds_just_in_and_out_of_reach(
     spark, monkeypatch, direct_comparisons
