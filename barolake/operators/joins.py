@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.session import checkpoint
-
 # A key is hot from about this many rows. Hot keys are found in a sample, and only choose the way
 # in which rows are joined, so one that is missed costs time but never changes the result.
 HOT_KEY_ROWS = 100_000
@@ -39,12 +37,14 @@ def left_join_repeats(
     keys = list(keys)
     sample = right.select(*keys).sample(min(1.0, _SIGHTINGS / hot_key_rows), seed=0)
     sighted = sample.groupBy(*keys).count().where(f"count >= {_SIGHTINGS}")
-    hot = F.broadcast(checkpoint(sighted.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)))
+    hot_keys = sighted.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
 
     right = right.withColumn("matched", F.lit(True))
-    if hot.isEmpty():
+    if not hot_keys:
         return left.join(right, keys, "left").fillna(False, "matched")
 
+    hot = F.broadcast(right.sparkSession.createDataFrame(hot_keys, sighted.schema))
+
     def part(selection: str, how: str) -> DataFrame:
         return left.join(hot, keys, selection).join(right.join(hot, keys, selection), keys, how)
 
