@@ -74,6 +74,13 @@ def test_a_feed_is_read_from_day_folders_with_its_spelling(spark, tmp_path):
     assert read_feed(spark, root, "absent", POLLUTION_RECORD).isEmpty()
 
 
+def test_a_file_of_zero_bytes_is_quarantined(spark, tmp_path):
+    root = write_folder(tmp_path / "a root", {"air/d/é +.json": "", "air/d/ü +.json": "[]"})
+    screen_files(read_files(spark, f"file://{root}/", ["air"]), str(tmp_path))
+    quarantined = read_table(spark, str(tmp_path), "rejected_files")
+    assert rows(quarantined) == [("raw/air/d/é +.json", "malformed", "")]
+
+
 def test_files_survive_a_round_trip_under_any_name(spark, tmp_path):
     names = ["_a", ".b", "c:d", "e%20f", "g+h i", "долина", "[j]*{k}"]
     delivery = files(spark, {f"raw/air/2025-12-01/{name}.json": f"{name}\n" for name in names})
