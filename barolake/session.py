@@ -1,17 +1,22 @@
 """The Spark session and what jobs need from it: shared scratch space, checkpoints, caching."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from barolake.sources.storage import Storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -29,6 +34,8 @@ DEFAULT_SETTINGS = {
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.Lock()
+_SHIPPING_LOCK = threading.Lock()
+_SHIPPED_TO: set[str] = set()
 
 
 def get_spark(app_name: str = "barolake", settings: dict[str, str] | None = None) -> SparkSession:
@@ -61,6 +68,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can import it."""
+    context = spark.sparkContext
+    with _SHIPPING_LOCK:
+        if context.applicationId in _SHIPPED_TO:
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, package.name)}.zip"
+        Storage(spark).publish_bytes(path, content.getvalue())
+        context.addPyFile(path)
+        _SHIPPED_TO.add(context.applicationId)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into the shared folder and cut its lineage; this survives executor loss."""
     context = frame.sparkSession.sparkContext

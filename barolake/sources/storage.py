@@ -55,12 +55,16 @@ class Storage:
             raise FileExistsError(path)
 
     def publish_text(self, path: str, text: str) -> None:
+        """Create a small text file by way of :meth:`publish`."""
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a small file by way of :meth:`publish`."""
         draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
         files, located = self._locate(draft)
         stream = files.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)
