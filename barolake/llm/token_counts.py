@@ -26,7 +26,7 @@ from barolake.llm.vocabulary import LATIN_LETTERS, Memo, byte_spelling
 
 # No token reaches from a word into the white space after it. The four separators from U+001C on
 # are white space only to Python.
-_CHUNK = re.compile(r"\s*\S+(?:[\x1c-\x1f]\s*\S*)*|\s+")
+_CHUNK = re.compile(r"\s*+\S++(?:[\x1c-\x1f]\s*+\S*+)*+|\s+")
 _PLAIN_WORD = re.compile(f"( ?[{LATIN_LETTERS}]+)([.,]?)")
 # The length of the longest contraction, such as 'll, before its end is read.
 _UNSETTLED = 2
@@ -133,16 +133,16 @@ class PrefixCounter:
         A prefix that ends early in a piece may be split otherwise than the whole chunk is, such as
         half a contraction or the last blank of a run. Its two last pieces are then split anew.
         """
-        counts, previous = [0], ""
+        counts, previous, before_previous, before = [0], "", 0, 0
         for piece in self._pieces(chunk):
-            settled = counts[-1 - len(previous)]
-            fresh = [counts[-1] + count for count in self._piece_counts(piece)[1:]]
+            own = self._piece_counts(piece)
+            fresh = [before + count for count in own[1:]]
             if piece[0] == "'" or (piece[0].isspace() and previous):
                 for length in range(1, min(len(piece), _UNSETTLED) + 1):
-                    anew = self._pieces(previous + piece[:length])
-                    fresh[length - 1] = settled + sum(self._piece_counts(p)[-1] for p in anew)
+                    anew = map(self._piece_counts, self._pieces(previous + piece[:length]))
+                    fresh[length - 1] = before_previous + sum(table[-1] for table in anew)
             counts += fresh
-            previous = piece
+            previous, before_previous, before = piece, before, before + own[-1]
         return counts
 
     def _pieces(self, text: str) -> list[str]:
