@@ -7,6 +7,7 @@ for nearest-neighbour text classifiers (Yang and Pedersen, 1997). Within it, cos
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,16 @@ from barolake.llm.frames import annotate, flat_map, settle
 from barolake.llm.training import bounded_sample, fit_logistic, sigmoid, usable_labels
 from barolake.llm.words import Words, fold
 
-# The log-likelihood ratio that chance exceeds once in a thousand times.
+# A term must be so many times as common in toxic examples as in clean ones, with a log-likelihood
+# ratio that chance exceeds once in a thousand times.
+MIN_LIFT = 8
 MIN_EVIDENCE = 10.83
 
 SCORES = "score double, evidence array<struct<example_id: long, label: int, similarity: double>>"
 
+# Shares are taken of so many more words than a text has, so a few words prove little.
+_SMOOTHING_WORDS = 20
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -39,10 +45,23 @@ class ToxicityModel:
     calibration: np.ndarray
 
 
+class _Counts(NamedTuple):
+    """How often each text (``rows``) has each term, and how many words each text has in all."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    n_words: np.ndarray
+
+    def tf_idf(self, idf: np.ndarray) -> Vectors:
+        """The texts as unit vectors."""
+        return Vectors.unit(self.rows, self.terms, self.counts * idf[self.terms], len(self.n_words))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    neighbours: int = 15,
+    neighbours: int = 30,
     max_examples: int = 20_000,
     max_terms: int = 1_000,
 ) -> ToxicityModel:
@@ -58,23 +77,25 @@ def fit_toxicity(
     vocabulary = terms["term"].to_numpy()
     idf = _inverse_frequencies(docs, vocabulary)
 
-    counted = annotate(examples, partial(_bags, vocabulary), "terms array<long>, counts array<long>")
+    bags = "terms array<long>, counts array<long>, n_words long"
+    counted = annotate(examples, partial(_bags, vocabulary), bags)
     # Examples with the same terms share blocks, which keeps the bounds of the index tight.
     table = counted.drop("text").orderBy("terms", "doc_id").toArrow()
     ids, verdicts = table["doc_id"].to_numpy(), table["label"].to_numpy()
     rows = pc.list_parent_indices(table["terms"].combine_chunks()).to_numpy()
     term, count = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-    index = BlockMaxIndex(_tf_idf(rows, term, count, idf, total), len(vocabulary))
+    n_words = table["n_words"].to_numpy()
+    index = BlockMaxIndex(_Counts(rows, term, count, n_words).tf_idf(idf), len(vocabulary))
 
     # Each example is scored as if it were new: without its own vote, and without the terms that
     # owe their place in the vocabulary to it.
     fair = (verdicts[rows] == 0) | terms["robust"].to_numpy()[term]
-    unseen = _tf_idf(rows[fair], term[fair], count[fair], idf, total)
-    found, cosines = index.nearest(unseen, neighbours + 1)
+    unseen = _Counts(rows[fair], term[fair], count[fair], n_words)
+    found, cosines = index.nearest(unseen.tf_idf(idf), neighbours + 1)
     others = found != np.arange(total)[:, None]
     cosines *= others & (np.cumsum(others, axis=1) <= neighbours)
     targets = np.where(verdicts == 1, (toxic + 1) / (toxic + 2), 1 / (total - toxic + 2))
-    calibration = fit_logistic(_votes(verdicts[found], cosines), targets, ridge=0.1)
+    calibration = fit_logistic(_votes(unseen, verdicts[found], cosines), targets, ridge=0.1)
     return ToxicityModel(vocabulary, idf, index, ids, verdicts, neighbours, calibration)
 
 
@@ -90,8 +111,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _score(model: ToxicityModel, texts: list[bytes]) -> list:
-    queries = _tf_idf(*_term_counts(model.vocabulary, texts), model.idf, len(texts))
-    found, cosines = model.index.nearest(queries, model.neighbours)
+    counts = _term_counts(model.vocabulary, texts)
+    found, cosines = model.index.nearest(counts.tf_idf(model.idf), model.neighbours)
     voted = cosines > 0
     labels = np.zeros(found.shape, np.int32)
     labels[voted] = model.labels[found[voted]]
@@ -100,13 +121,19 @@ def _score(model: ToxicityModel, texts: list[bytes]) -> list:
         ["example_id", "label", "similarity"],
     )
     evidence = pa.ListArray.from_arrays(offsets_of(voted.sum(axis=1)), voters)
-    return [sigmoid(_votes(labels, cosines) @ model.calibration), evidence]
+    return [sigmoid(_votes(counts, labels, cosines) @ model.calibration), evidence]
 
 
-def _votes(labels: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    """A constant and the votes for each label; a vote weighs one minus its cosine distance."""
-    toxic, clean = (np.sum(cosines * (labels == side), axis=1) for side in (1, 0))
-    return np.column_stack([np.ones(len(labels)), toxic, clean])
+def _votes(counts: _Counts, labels: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """What the calibration sees: the votes for each label, each one minus its cosine distance.
+
+    A cosine does not tell whether it rests on one word in ten or in ten thousand, so the votes
+    are given once more, scaled by the share of the text that is in the vocabulary.
+    """
+    votes = np.log1p([np.sum(cosines * (labels == side), axis=1) for side in (1, 0)])
+    known = np.bincount(counts.rows, counts.counts, len(labels))
+    share = known / (counts.n_words + _SMOOTHING_WORDS)
+    return np.column_stack([np.ones(len(labels)), *votes, *(votes * np.sqrt(100 * share))])
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -127,7 +154,8 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int)
             + _log_likelihood(toxic - with_toxic, toxic + clean - present)
             - _log_likelihood(F.lit(toxic), F.lit(toxic + clean))
         )
-        return F.when(with_toxic * clean > F.col("clean") * toxic, 2 * gain).otherwise(0.0)
+        is_lifted = with_toxic * clean > MIN_LIFT * F.col("clean") * toxic
+        return F.when(is_lifted, 2 * gain).otherwise(0.0)
 
     return (
         flat_map(examples, _label_counts, "term long, toxic long, clean long", "label")
@@ -165,7 +193,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """The smoothed IDF of each term. One more term, which all texts have, counts the corpus."""
 
     def frequencies(texts: list[bytes]) -> list:
-        terms, counts = np.unique(_term_counts(vocabulary, texts)[1], return_counts=True)
+        terms, counts = np.unique(_term_counts(vocabulary, texts).terms, return_counts=True)
         return [np.append(terms, len(vocabulary)), np.append(counts, len(texts))]
 
     found = flat_map(docs, frequencies, "term long, n long").groupBy("term").sum("n").toArrow()
@@ -174,11 +202,10 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return 1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))
 
 
-def _term_counts(vocabulary: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """The text, the place in the vocabulary and the count of each term that a text has."""
+def _term_counts(vocabulary: np.ndarray, texts: list[bytes]) -> _Counts:
     words = Words([fold(text) for text in texts])
     places = pc.index_in(words.hashes.view(np.int64), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return _tally(words.text_of[places >= 0], places[places >= 0])
+    return _Counts(*_tally(words.text_of[places >= 0], places[places >= 0]), words.counts)
 
 
 def _tally(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -187,12 +214,6 @@ def _tally(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _bags(vocabulary: np.ndarray, texts: list[bytes]) -> list:
-    rows, *entries = _term_counts(vocabulary, texts)
+    rows, *entries, n_words = _term_counts(vocabulary, texts)
     offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-    return [pa.ListArray.from_arrays(offsets, values) for values in entries]
-
-
-def _tf_idf(
-    rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray, size: int
-) -> Vectors:
-    return Vectors.unit(rows, terms, counts * idf[terms], size)
+    return [*(pa.ListArray.from_arrays(offsets, values) for values in entries), n_words]
