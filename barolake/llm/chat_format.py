@@ -161,8 +161,8 @@ def _known(roles: Sequence[str | None]) -> tuple[str | None, ...]:
 
 
 def _whole(rows: DataFrame) -> DataFrame:
-    conversations = rows.groupBy("conv_id").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
-    return conversations.withColumns(
+    chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
+    return chats.withColumns(
         {"part": F.lit(0).cast("long"), "first_state": F.lit(START), "last_state": F.lit(END)}
     )
 

@@ -11,6 +11,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barolake.functions.columns import named
 from barolake.llm.arrays import offsets_of, run_offsets
 from barolake.llm.frames import annotate, settle, text_bytes, unused_name
 from barolake.llm.lsh_forest import Forest, Tries
@@ -140,8 +142,8 @@ class JaccardJoin:
         copies = self._rows.groupBy("digest").agg(*_copies())
         linked = copies.join(links, "digest").join(components, "digest")
         first = F.min(F.struct(F.isnull("copy_of"), "copy_of", "digest")).alias("first")
-        named = attach(linked, linked.groupBy("component").agg(first), ["component"])
-        texts = copies.join(named.select("digest", "links", "first"), "digest", "left")
+        grouped = attach(linked, linked.groupBy("component").agg(first), ["component"])
+        texts = copies.join(grouped.select("digest", "links", "first"), "digest", "left")
         return settle(
             texts.selectExpr(
                 "digest",
@@ -164,7 +166,7 @@ class JaccardJoin:
         shared = leaves.groupBy("node").count().where("count > 1")
         ids = attach(leaves, shared, ["node"], "left_semi").select("copy_of").distinct()
         chosen = settle(attach(texts, ids, ["copy_of"], "left_semi"))
-        contents = rows.select("digest", F.col("doc_id").alias("copy_of"), text_bytes().alias("text"))
+        contents = rows.select("digest", *named(copy_of="doc_id", text=text_bytes()))
         return attach(contents, chosen, ["digest", "copy_of"], "inner").dropDuplicates(["digest"])
 
     def _leaves(self, texts: DataFrame, depth: int) -> DataFrame:
@@ -181,9 +183,9 @@ class JaccardJoin:
         """
         search, schema = self._search, StructType.fromDDL(_VERIFIED)
         leaves = self._leaves(texts, depth).select("node", "tree", "digest", "shingles")
-        hubs = leaves.groupBy("node").agg(F.min(F.xxhash64("digest")).alias("hub"), F.count("*"))
+        hubs = leaves.groupBy("node").agg(*named(hub=F.min(F.xxhash64("digest")), n=F.count("*")))
         members = (
-            attach(leaves, hubs.where("`count(1)` > 1"), ["node"], "inner")
+            attach(leaves, hubs.where("n > 1"), ["node"], "inner")
             .groupBy("hub", "digest", "shingles")
             .agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))
         )
@@ -266,7 +268,7 @@ def _similarities(
     owners = owners[is_shared[shingles]]
     common = np.zeros(len(left))
     bounds = run_offsets(columns // _SHINGLES_PER_PRODUCT)
-    for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
+    for start, stop in pairwise(bounds):
         slab = columns[start:stop] - columns[start]
         incidence = np.zeros((len(texts), slab[-1] + 1), np.float32)
         incidence[owners[start:stop], slab] = 1

@@ -78,7 +78,8 @@ def token_pieces(docs: DataFrame) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that occur earlier."""
     cleaned = remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

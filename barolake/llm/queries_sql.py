@@ -78,7 +78,8 @@ moments AS (
 ),
 rates AS (
     SELECT host,
-        (failures + (SELECT mean * weight FROM moments)) / (n + (SELECT weight FROM moments)) AS rate
+        (failures + (SELECT mean * weight FROM moments)) / (n + (SELECT weight FROM moments))
+            AS rate
     FROM hosts
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,

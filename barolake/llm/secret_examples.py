@@ -75,6 +75,7 @@ def _kinds() -> list[tuple[int, str, tuple[str, ...]]]:
     base64 = "left(b64, 22 + n % 60) || left('==', n % 3)"
     uuid = "regexp_replace(left(hex, 32), '(.{8})(.{4})(.{4})(.{4})(.*)', '$1-$2-$3-$4-$5')"
     prefix = "elt(1 + n % 6, 'ghp_', 'sk_live_', 'AIza', 'glpat-', 'sk-', 'hf_')"
+    web_token = "concat('eyJ', left(mixed, 30), '.eyJ', right(mixed, 40), '.', left(hex, 43))"
     fence = "concat('-----', '{}', ' PRIVATE KEY-----')"
     chosen = "elt(1 + n % 2, w0, initcap(w0)) || left(digits, 1 + n % 5) || left('!', n % 3)"
     dummy = (
@@ -86,7 +87,7 @@ def _kinds() -> list[tuple[int, str, tuple[str, ...]]]:
         (1, "'AKIA' || upper(left(mixed, 16))", _ANYWHERE),
         (1, f"{prefix} || left(mixed, 30 + n % 11)", _ANYWHERE),
         (1, "concat_ws('-', 'xoxb', left(digits, 12), left(mixed, 24))", _ANYWHERE),
-        (1, "concat('eyJ', left(mixed, 30), '.eyJ', right(mixed, 40), '.', left(hex, 43))", _ANYWHERE),
+        (1, web_token, _ANYWHERE),
         (1, rf"concat_ws('\n', {fence.format('BEGIN')}, b64, {fence.format('END')})", _ANYWHERE),
         (1, hexadecimal, named),
         (1, f"upper({hexadecimal})", named),

@@ -25,14 +25,13 @@ MASK = "[SECRET]"
 _PADDING = r"""(?:==?(?![\w=$*]|["']\w))?"""
 # In this order: a PEM private key; the password of a URL; a value after = or :; and a JSON web
 # token or any other long run of the characters of hex and Base64.
-CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,16}PRIVATE KEY-----",
-        r"(?<=:)[^\s:/@]{4,}+(?=@)",
-        r"""(?<=[=:] ?["']?)(?![/:])[^\s"'`,;&<>()\[\]=]{6,}+""" + _PADDING,
-        r"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{16,}+)" + _PADDING,
-    ]
+_FORMS = (
+    r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,16}PRIVATE KEY-----",
+    r"(?<=:)[^\s:/@]{4,}+(?=@)",
+    r"""(?<=[=:] ?["']?)(?![/:])[^\s"'`,;&<>()\[\]=]{6,}+""" + _PADDING,
+    r"(?<![+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{16,}+)" + _PADDING,
 )
+CANDIDATE = rf"(?<!\w)(?=\S{{5}})(?:{'|'.join(_FORMS)})"
 
 # How well-known issuers begin their keys.
 ISSUER_PREFIXES = (
