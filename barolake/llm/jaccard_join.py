@@ -7,6 +7,9 @@
 3. Candidates are verified on their shingle sets. Pairs never become rows: a text travels to the
    hubs of its nodes, a hub's texts are cut into blocks of bounded size, and one task compares two
    blocks. It returns each text's number of links and one edge that keeps its group together.
+
+Pages made from one template would crowd a node, so crowds are thinned first, without losing a
+link; see :mod:`barolake.llm.crowds`.
 """
 
 from dataclasses import dataclass
@@ -22,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from barolake.functions.columns import named
 from barolake.llm.arrays import offsets_of, run_offsets
+from barolake.llm.crowds import Crowds
 from barolake.llm.frames import annotate, settle, text_bytes, unused_name
 from barolake.llm.lsh_forest import Forest, Tries
 from barolake.operators.components import connected_components
@@ -88,19 +92,13 @@ class JaccardJoin:
         rows = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
         signed = annotate(rows, search.forest.sign, "shingles long, signature binary")
         self._rows = set_aside(signed.drop("text"))
+        self.depths: list[int] = []
         contenders = settle(self._contenders(rows))
-
-        self.depths, passes, found = [], [], np.zeros(_RANGES)
-        depth = search.forest.height
-        while depth not in self.depths:
-            searched = min(self.depths, default=search.forest.height + 1)
-            passes.append(settle(self._verify(contenders, depth, searched)))
-            self.depths.append(depth)
-            by_range = passes[-1].select(F.posexplode("histogram")).groupBy("pos").sum("col")
-            for place, links in by_range.collect():
-                found[place] += links
-            depth = search.depth_for(found, depth)
-        self._verified = reduce(DataFrame.union, passes)
+        if search.keep_pairs or contenders.where("crowded").isEmpty():
+            self._verified = self._ascend(contenders)
+        else:
+            crowds = Crowds(contenders, search.forest, search.threshold)
+            self._verified = crowds.with_all_members(self._ascend(crowds.thinned()))
 
     def classes(self) -> DataFrame:
         """For each input row: ``doc_id``, ``class_id``, ``n_links`` and ``copy_of``.
@@ -164,11 +162,26 @@ class JaccardJoin:
         safe_depth = self._search.depth_for(np.zeros(_RANGES), self._search.forest.height)
         leaves = self._leaves(texts, safe_depth).select("node", "copy_of")
         shared = leaves.groupBy("node").count().where("count > 1")
-        ids = attach(leaves, shared, ["node"], "left_semi").select("copy_of").distinct()
-        chosen = settle(attach(texts, ids, ["copy_of"], "left_semi"))
+        crowded = (F.max("count") * _LEAST_WEIGHT > self._search.block_shingles).alias("crowded")
+        ids = attach(leaves, shared, ["node"], "inner").groupBy("copy_of").agg(crowded)
+        chosen = settle(attach(texts, ids, ["copy_of"], "inner"))
         contents = rows.select("digest", *named(copy_of="doc_id", text=text_bytes()))
         return attach(contents, chosen, ["digest", "copy_of"], "inner").dropDuplicates(["digest"])
 
+    def _ascend(self, contenders: DataFrame) -> DataFrame:
+        """Verify the matches of ever shorter prefixes, until the target recall is reached."""
+        search, passes, found = self._search, [], np.zeros(_RANGES)
+        depth = search.forest.height
+        while depth not in self.depths:
+            searched = min(self.depths, default=search.forest.height + 1)
+            passes.append(settle(self._verify(contenders, depth, searched)))
+            self.depths.append(depth)
+            by_range = passes[-1].select(F.posexplode("histogram")).groupBy("pos").sum("col")
+            for place, links in by_range.collect():
+                found[place] += links
+            depth = search.depth_for(found, depth)
+        return reduce(DataFrame.union, passes)
+
     def _leaves(self, texts: DataFrame, depth: int) -> DataFrame:
         forest = self._search.forest
         trees = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))
@@ -257,10 +270,7 @@ def _similarities(
     texts: list[bytes], forest: Forest, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
     """The Jaccard similarity of some pairs, from products of the texts' incidence matrix."""
-    owners, hashes = forest.shingles(texts)
-    numbers = np.unique(hashes, return_inverse=True)[1]
-    cells = np.sort(numbers * len(texts) + owners)
-    shingles, owners = np.divmod(cells[run_offsets(cells)[:-1]], len(texts))
+    owners, shingles, _ = forest.shingle_sets(texts)
     sizes = np.bincount(owners, minlength=len(texts))
 
     is_shared = np.bincount(shingles) > 1

@@ -44,6 +44,14 @@ class Forest:
             chosen[short] = True
         return words.text_of[chosen], hashes[chosen]
 
+    def shingle_sets(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text with each of its shingles once, by shingle number, and each number's hash."""
+        owners, hashes = self.shingles(texts)
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+        cells = np.sort(numbers * len(texts) + owners)
+        numbers, owners = np.divmod(cells[run_offsets(cells)[:-1]], len(texts))
+        return owners, numbers, distinct
+
     def sign(self, texts: list[bytes]) -> list:
         """Each text's number of shingles, and its signature: its paths, one after another."""
         owners, hashes = self.shingles(texts)

@@ -30,7 +30,7 @@ WITH {_WORDS}, {_windows(20)},
 repeats AS (
     SELECT id, place FROM windows WHERE whole AND doc_id IS NOT NULL
     QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
-        OR place > min(place) OVER (PARTITION BY passage, id)
+        OR place > min(place) OVER (PARTITION BY passage, doc_id)
 ),
 removed AS (SELECT id, unnest(range(place, place + 20)) AS place FROM repeats),
 kept AS (

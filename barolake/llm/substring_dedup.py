@@ -39,8 +39,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, minimizer_words: int = 6)
     kept words joined by spaces, ``n_words``, ``n_removed`` and ``repeats``: the removed spans, in
     words from 0, each with the place where it first occurs. ``minimizer_words`` changes only cost.
 
-    Null texts count as empty. Rows that share an id are not earlier than each other, but are
-    ordered by the start of a path. A row without an id neither loses words nor makes others do so.
+    Null texts count as empty. Among rows that share an id, the smaller start is earlier, so
+    repeated rows get equal results. A row without an id neither loses words nor costs others any.
     """
     key, marks = unused_name(docs, "row_key"), unused_name(docs, "marks")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))

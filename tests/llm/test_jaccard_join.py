@@ -21,6 +21,14 @@ def all_links(corpus: list[tuple]) -> list[tuple]:
     return [pair for pair in pairs if pair[2] >= 0.8]
 
 
+def expected_classes(corpus: list[tuple], links: list[tuple]) -> list[tuple]:
+    classes = {doc_id: doc_id for doc_id, _ in corpus}
+    while any(classes[a] != classes[b] for a, b, _ in links):
+        for a, b, _ in links:
+            classes[a] = classes[b] = min(classes[a], classes[b])
+    return [(n, least, sum(n in link[:2] for link in links), n) for n, least in classes.items()]
+
+
 def test_digits_agree_as_often_as_shingles_do():
     words = prose(0, 904)
     _, signatures = Forest(trees=63, height=60).sign(
@@ -55,12 +63,22 @@ def test_links_and_classes_of_a_crowd_a_chain_and_loners(spark):
 
     join = JaccardJoin(documents(spark, corpus), Search(block_shingles=16_000, keep_pairs=True))
     assert rows(join.pairs()) == links and join.depths == sorted(join.depths, reverse=True)
-    classes = {doc_id: doc_id for doc_id, _ in corpus}
-    while any(classes[a] != classes[b] for a, b, _ in links):
-        for a, b, _ in links:
-            classes[a] = classes[b] = min(classes[a], classes[b])
-    expected = [(n, least, sum(n in link[:2] for link in links), n) for n, least in classes.items()]
-    assert rows(join.classes()) == expected
+    assert rows(join.classes()) == expected_classes(corpus, links)
+
+
+def test_thinning_crowds_loses_no_link(spark):
+    original = text(1, 150)
+    corpus = [(n, f"{original} {text(1_000 + n, 8 + n % 4 * 12)}") for n in range(160)]
+    corpus += [(200 + n, f"stamp{n} {edited(original, n % 9 * 15, n % 2)}") for n in range(90)]
+    corpus += [(300 + n, f"{text(2, 100)} {text(300 + n, 15)}") for n in range(60)]
+    join = JaccardJoin(documents(spark, corpus), Search(block_shingles=16_000))
+    assert rows(join.classes()) == expected_classes(corpus, all_links(corpus))
+
+
+def test_a_billion_links_within_one_template_are_counted(spark):
+    pages = spark.range(45_000).selectExpr("id AS doc_id", f"'{text(1, 40)} ' || id AS text")
+    classes = JaccardJoin(pages).classes().groupBy("class_id", "n_links").count()
+    assert rows(classes) == [(0, 44_999, 45_000)]
 
 
 def test_copies_and_odd_rows(spark):
