@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.operators.flatten import flat_columns
-from barolake.operators.joins import attach
 from barolake.operators.silver import observations
 from barolake.schemas import AIR_POLLUTION, POLLUTANTS, WEATHER
 
@@ -12,11 +11,13 @@ DAY_KEY = ["location", "recorded_day"]
 
 _SECOND = ["recorded_at", "location"]
 
+# For each statistic, what is kept of one second's records, and how a day is made of its seconds.
+# There, a second counts once for every record that the other feed has in it.
 _STATISTICS = {
-    "mean": "sum({0} * weight) / sum(if({0} IS NULL, NULL, weight))",
-    "sum": "sum({0} * weight)",
-    "max": "max({0})",
-    "min": "min({0})",
+    "mean": (("sum", "count"), "try_divide(sum(sum_{0} * {1}), sum(count_{0} * {1}))"),
+    "sum": (("sum",), "sum(sum_{0} * {1})"),
+    "max": (("max",), "max(max_{0})"),
+    "min": (("min",), "min(min_{0})"),
 }
 
 # Each report column, with the statistic and the hourly measure that it comes from.
@@ -42,18 +43,21 @@ def daily_report(weather: DataFrame, pollution: DataFrame) -> DataFrame:
 
     The measures are those of the left join of weather to pollution on place and second, so a
     repeated pollution record counts that second's rain twice. The pairs are never formed, though.
-    Each record is weighted instead by the number of its partners, which keeps the work linear
-    however often an observation was saved. A reader of weather columns only never pays for the
-    pollution half.
+    Each feed is summed up per second, and the two sums are weighted by each other's number of
+    records, so a hot key collapses before the shuffle. Records without a time match nothing.
 
     Nulls are skipped, so a day without rain values has null rain. ``degrees`` is a plain mean.
     """
-    repeated = _records_per_second(pollution).where("weight > 1")
-    weighted_weather = attach(weather, repeated, _SECOND).fillna(1, "weight")
-    weighted_pollution = attach(pollution, _records_per_second(weather), _SECOND, "inner")
-    return _per_day(weighted_weather, _WEATHER).join(
-        _per_day(weighted_pollution, _POLLUTION), DAY_KEY, "left"
+    seconds = _per_second(weather, _WEATHER, "weather_records").join(
+        _per_second(pollution, _POLLUTION, "pollution_records"), _SECOND, "left"
     )
+    weights = (_WEATHER, "coalesce(pollution_records, 1)"), (_POLLUTION, "weather_records")
+    columns = [
+        F.expr(f"{_STATISTICS[statistic][1].format(source, weight)} AS {name}")
+        for measures, weight in weights
+        for name, (statistic, source) in measures.items()
+    ]
+    return seconds.groupBy("location", F.expr("date(recorded_at) AS recorded_day")).agg(*columns)
 
 
 def report_of_records(weather: DataFrame, pollution: DataFrame) -> DataFrame:
@@ -64,13 +68,10 @@ def report_of_records(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     )
 
 
-def _records_per_second(feed: DataFrame) -> DataFrame:
-    return feed.groupBy(*_SECOND).agg(F.expr("double(count(*)) AS weight"))
-
-
-def _per_day(weighted: DataFrame, measures: dict[str, tuple[str, str]]) -> DataFrame:
-    columns = [
-        F.expr(f"{_STATISTICS[statistic].format(source)} AS {name}")
-        for name, (statistic, source) in measures.items()
+def _per_second(feed: DataFrame, measures: dict[str, tuple[str, str]], records: str) -> DataFrame:
+    totals = [
+        F.expr(f"{total}({source}) AS {total}_{source}")
+        for statistic, source in measures.values()
+        for total in _STATISTICS[statistic][0]
     ]
-    return weighted.groupBy("location", F.expr("date(recorded_at) AS recorded_day")).agg(*columns)
+    return feed.groupBy(*_SECOND).agg(F.expr(f"double(count(*)) AS {records}"), *totals)
