@@ -16,12 +16,17 @@ AXES = ("x", "y", "z")
 
 def distance_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
     """The great-circle distance between the two points that the named columns hold."""
+    return F.expr(distance_sql(lat, lon, other_lat, other_lon))
+
+
+def distance_sql(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
+    """:func:`distance_km` as SQL, for use inside a lambda."""
     haversine = f"""
         pow(sin(radians({other_lat} - {lat}) / 2), 2)
         + cos(radians({lat})) * cos(radians({other_lat}))
           * pow(sin(radians({other_lon} - {lon}) / 2), 2)
     """
-    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least(abs({haversine}), 1D)))")
+    return f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least(abs({haversine}), 1D)))"
 
 
 def chord_km(arc_km: float) -> float:

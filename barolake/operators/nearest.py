@@ -1,17 +1,21 @@
 """Exact nearest neighbours on the sphere, without comparing all places of a crowded area."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.geo import AXES, chord_km, distance_km, grid_cell, position
+from barolake.functions.columns import named
+from barolake.functions.geo import AXES, EARTH_RADIUS_KM, distance_sql, grid_cell, position
 from barolake.operators.joins import attach
+from barolake.operators.tables import union_by_name
+from barolake.session import set_aside
 
 POINT = ["lat", "lon"]
 
-# Distances are ranked in whole metres, so a place this much farther away can still win by name.
-_TIE_KM = 0.001
+# A cell keeps so many places. It hands the others down to cells this many times as narrow.
+PLACES_PER_CELL = 48
+_SPLIT = 4
+
+_NO_NEIGHBOURS = "CAST(array() AS array<struct<metres: double, name: string, km: double>>)"
 
 
 def nearest_locations(places: DataFrame, count: int = 3, radius_km: float = 100.0) -> DataFrame:
@@ -19,58 +23,99 @@ def nearest_locations(places: DataFrame, count: int = 3, radius_km: float = 100.
 
     They are ordered by distance in whole metres, then by name.
 
-    Places are indexed in grids whose cells halve from level to level. The smallest cell that a
-    point shares with ``count`` others bounds how far away its neighbours can be, and it searches
-    only that far. Points in a crowd thus search a small area and lone points a large one, so the
-    comparisons grow with the number of places rather than with its square.
+    A grid cell keeps its first places by name, and only a crowded cell passes the rest down to
+    smaller ones. A point goes down into a cell only if something there could beat the best that it
+    has found, either by distance or, at the same rounded distance, by name. However tight a crowd
+    is, each point thus meets only a few cells at each level.
     """
     # Of the locations on one point, only the first few by name can be anyone's neighbour.
-    candidates = _first(places, POINT, ["location"], count + 1).withColumns(position())
-
-    halvings = max(0, math.ceil(math.log2(radius_km / _TIE_KM)))
-    edges = F.expr(f"transform(sequence(0, {halvings}), level -> {radius_km}D / pow(2, level))")
-    index = candidates.withColumn("edge", F.explode(edges)).withColumn(
-        "cell", F.xxhash64("edge", grid_cell(F.col("edge")))
-    )
-    found = (
-        index.selectExpr("cell", "location AS neighbor", "lat AS to_lat", "lon AS to_lon")
-        .join(_cells_to_search(index, count, radius_km), "cell")
-        .withColumn("distance_km", distance_km("lat", "lon", "to_lat", "to_lon"))
-        .where("distance_km <= reach")
-        .selectExpr(*POINT, "neighbor", "distance_km", "round(distance_km * 1000) AS metres")
+    ranked = _first(places, POINT, count + 1).withColumns(position())
+    top_cell = F.xxhash64(grid_cell(2 * radius_km))
+    members = ranked.withColumns({"parent": top_cell, "cell": top_cell})
+    searches = _first_searches(ranked.where("rank = 1"), radius_km)
+
+    finished = []
+    while True:
+        cells = set_aside(_cells(members))
+        searches = _visit(searches, cells, count + 1, radius_km)
+        crowded = cells.where(f"places > {PLACES_PER_CELL}")
+        if crowded.isEmpty():
+            break
+        searches = set_aside(searches)
+        finished.append(searches.where("size(open) = 0"))
+        members = set_aside(_handed_down(members, crowded))
+
+    found = union_by_name([*finished, searches]).select(*POINT, "best")
+    others = F.expr(f"slice(filter(best, other -> other.name != location), 1, {count})")
+    return (
+        attach(places, found, POINT, "inner")
+        .select("location", F.posexplode(others))
+        .selectExpr("location", "pos + 1 AS place", "col.name AS neighbor", "col.km AS distance_km")
     )
 
-    closeness = ["metres", "neighbor"]
-    around_points = _first(found, POINT, closeness, count + 1).drop("place")
-    others = attach(places, around_points, POINT, "inner").where("location != neighbor")
-    return _first(others, ["location"], closeness, count).select(
-        "location", "place", "neighbor", "distance_km"
-    )
 
+def _first(rows: DataFrame, group: list[str], count: int) -> DataFrame:
+    """The first rows by name of each group; Spark trims the groups before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy("location"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
-def _cells_to_search(index: DataFrame, count: int, radius_km: float) -> DataFrame:
-    """Each point's ``reach``, within which its neighbours lie, and every ``cell`` in reach."""
-    bounds = [f"{side}({axis}) AS {side}_{axis}" for axis in AXES for side in ("min", "max")]
-    crowds = index.groupBy("cell").agg(*map(F.expr, ["count(*) AS members", *bounds]))
-    far_corner = " + ".join(f"pow(greatest({x} - min_{x}, max_{x} - {x}), 2)" for x in AXES)
-    curvature = radius_km / chord_km(radius_km)
-    reach = f"sqrt({far_corner}) * {curvature}D + {2 * _TIE_KM}D"
 
-    searches = (
-        attach(index, crowds.where(f"members > {count}"), ["cell"])
+def _first_searches(points: DataFrame, radius_km: float) -> DataFrame:
+    """Each point with the eight top cells that its radius can reach, and nothing found yet."""
+    low = {x: F.floor(F.col(x) / (2 * radius_km) - 0.5) for x in AXES}
+    corners = (
+        F.xxhash64(F.struct(*(low[x] + (corner >> bit & 1) for bit, x in enumerate(AXES))))
+        for corner in range(8)
+    )
+    best = F.expr(_NO_NEIGHBOURS).alias("best")
+    return points.select(*POINT, *AXES, best, F.array(*corners).alias("open"))
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Each cell's number of places, their bounding box, and those that it keeps."""
+    box = (F.expr(f"{side}({x}) AS {side}_{x}") for x in AXES for side in ("min", "max"))
+    sizes = members.groupBy("cell").agg(*named(parent=F.min("parent"), places=F.count("*")), *box)
+    kept = F.sort_array(F.collect_list(F.struct("location", *POINT))).alias("kept")
+    firsts = _first(members, ["cell"], PLACES_PER_CELL).groupBy("cell").agg(kept)
+    return sizes.join(firsts, "cell")
+
+
+def _handed_down(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The places that crowded cells do not keep, each in its part of that cell's box."""
+    limits = crowded.withColumn("last_kept", F.expr("element_at(kept, -1).location"))
+    rest = members.drop("parent").join(limits.drop("kept"), "cell").where("location > last_kept")
+    share = "try_divide({0} - min_{0}, max_{0} - min_{0})"
+    part = (F.expr(f"least(floor({share.format(x)} * {_SPLIT}), {_SPLIT - 1})") for x in AXES)
+    child = F.xxhash64("cell", *part).alias("cell")
+    return rest.select("location", *POINT, *AXES, F.col("cell").alias("parent"), child)
+
+
+def _visit(searches: DataFrame, cells: DataFrame, wanted: int, radius_km: float) -> DataFrame:
+    """Let each point look into its open cells; those that may hold better places stay open."""
+    gap = " + ".join(f"pow(greatest(min_{x} - {x}, {x} - max_{x}, 0), 2)" for x in AXES)
+    diameter = f"{2 * EARTH_RADIUS_KM}D"
+    least_km = f"greatest({diameter} * asin(least(sqrt({gap}) / {diameter}, 1)) - 1e-9, 0)"
+    distances = f"transform(kept, to -> {distance_sql('lat', 'lon', 'to.lat', 'to.lon')})"
+    met = f"""
+        filter(
+            zip_with(kept, {distances},
+                (to, km) -> (round(km * 1000) metres, to.location name, km)),
+            other -> other.km <= {radius_km}D)
+    """
+    # No place below a cell is nearer than its box, or earlier by name than those that it keeps.
+    floor = "(round(least_km * 1000) AS metres, element_at(kept, {}).location AS name, 0D AS km)"
+    may_win = f"coalesce({{}} < get(best, {wanted - 1}), true)"
+    is_promising = f"least_km <= {radius_km}D AND {may_win.format(floor.format(1))}"
+    below = f"if(promising AND places > {PLACES_PER_CELL}, ({floor.format(-1)} floor, cell), NULL)"
+    best = f"slice(sort_array(first(best) || flatten(collect_list(met))), 1, {wanted})"
+    return (
+        searches.withColumn("parent", F.explode("open"))
+        .join(cells, "parent")
+        .withColumn("least_km", F.expr(least_km))
+        .withColumn("promising", F.expr(is_promising))
+        .withColumn("met", F.expr(f"if(promising, slice(sort_array({met}), 1, {wanted}), NULL)"))
         .groupBy(*POINT, *AXES)
-        .agg(
-            F.expr(f"least(min({reach}), {radius_km}D) AS reach"),
-            F.expr(f"min(if(members IS NULL, {radius_km}D, edge)) AS edge"),
-        )
+        .agg(F.expr(best).alias("best"), F.collect_list(F.expr(below)).alias("below"))
+        .withColumn("open", F.expr(f"filter(below, it -> {may_win.format('it.floor')}).cell"))
+        .drop("below")
     )
-    for x in AXES:
-        spanned = f"sequence(floor(({x} - reach) / edge), floor(({x} + reach) / edge))"
-        searches = searches.withColumn(x, F.explode(F.expr(spanned)))
-    return searches.select(*POINT, "reach", F.xxhash64("edge", F.struct(*AXES)).alias("cell"))
-
-
-def _first(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
-    """The first rows of each group, with their ``place``; Spark trims groups before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -106,6 +106,20 @@ def test_the_report_weighs_ten_billion_pairs_without_forming_them(spark):
     assert rows(report, "rain", "air_quality_index") == [(1e10, 2)]
 
 
+def test_the_report_scans_each_feed_once(strained, small_data, plan_of):
+    plan = plan_of(modelling.daily_general_report(strained, small_data))
+    nodes = Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
+    assert (nodes["Scan"], nodes["Exchange"]) == (2, 3)
+
+
+def test_neighbours_are_found_among_places_within_one_metre(spark):
+    crowd = spark.range(20_000).selectExpr(
+        "format_string('%05d', id) AS location", "id % 141 / 3e7 AS lat", "id DIV 141 / 3e7 AS lon"
+    )
+    found = nearest_locations(crowd).agg(F.count("*"), F.max("distance_km")).first()
+    assert found[0] == 60_000 and found[1] < 0.0005
+
+
 def test_neighbours_are_found_in_a_crowd_too_large_for_all_pairs(spark):
     crowd = spark.range(60_000).selectExpr(
         "string(id) AS location",

@@ -59,6 +59,7 @@ def test_nearest_neighbours_are_exact_at_every_density(spark):
     places = scatter(
         [
             *((40, 10, spread, 40) for spread in (0, 1e-5, 1e-4, 1e-3, 0.02, 0.3, 4)),
+            *((12, 30, spread, 300) for spread in (4e-6, 0.4)),
             (-20, 180, 0.5, 40),
             *((89.9, lon, 0.2, 5) for lon in range(0, 360, 60)),
             (0, -90, 0, 1),
