@@ -5,6 +5,9 @@ value and respells numbers (``1.50`` becomes ``1.5``). These expressions close b
 leaving the JVM.
 """
 
+import secrets
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,28 +31,31 @@ _NEXT_SCALAR = (
 # Unicode sets these two noncharacters aside for internal use, so no feed holds them.
 _NUMBER_START, _NUMBER_END = "\ufdd0", "\ufdd1"
 
+# No text can know this key, so none can close the envelope around it and open another.
+_SEAL = secrets.token_hex(16)
+
 
 def parse_strictly(text: ColumnOrName, schema: str) -> Column:
     """Parse ``text`` as ``schema``, giving an attempt for :func:`fits` and :func:`parsed_value`.
 
-    The text is set inside an envelope whose last field can only be reached if the text is exactly
-    one complete JSON value.
+    The text is set inside an envelope of two sealed entries, which stays intact only if the text is
+    exactly one complete JSON value.
     """
-    envelope = F.concat(F.lit('{"enclosed":['), text, F.lit('],"reached_end":true}'))
-    return F.from_json(
-        envelope, f"enclosed array<{schema}>, reached_end boolean, corrupt string", _STRICT
-    )
+    opening, closing = f'{{"envelope":{{"{_SEAL}":[', f'],"{_SEAL} end":[]}}}}'
+    layout = f"envelope map<string, array<{schema}>>, corrupt string"
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), layout, _STRICT)
 
 
 def fits(attempt: Column) -> Column:
     """Whether the text of an attempt was one valid JSON value of the schema; never null."""
-    whole = attempt["corrupt"].isNull() & attempt["reached_end"]
-    return F.coalesce(whole & (F.size(attempt["enclosed"]) == 1), F.lit(False))
+    sealed = F.map_keys(attempt["envelope"]) == F.lit([_SEAL, f"{_SEAL} end"])
+    whole = attempt["corrupt"].isNull() & sealed & (F.size(attempt["envelope"][_SEAL]) == 1)
+    return F.coalesce(whole, F.lit(False))
 
 
 def parsed_value(attempt: Column) -> Column:
     """The value of an attempt, or null if it did not fit."""
-    return F.when(fits(attempt), F.get(attempt["enclosed"], 0))
+    return F.when(fits(attempt), F.get(attempt["envelope"][_SEAL], 0))
 
 
 def quote_numbers(text: ColumnOrName) -> Column:
@@ -80,6 +86,21 @@ def number_at(text: ColumnOrName, *keys: str) -> Column:
     return value
 
 
+def null_strings(text: ColumnOrName, fields: Mapping[str, Sequence[str]]) -> Column:
+    """Compact JSON with null for each string under the given keys of the given flat objects."""
+    places = (
+        rf'(?<="(?:{"|".join(keys)})":")(?<="{name}":\{{[^{{}}]{{0,1000}})'
+        for name, keys in fields.items()
+    )
+    return F.regexp_replace(text, f'":"(?:{"|".join(places)}){_STRING_TAIL}', '":null')
+
+
+def count_scalars(text: ColumnOrName) -> Column:
+    """The number of values at any depth of valid JSON that are strings, numbers or booleans."""
+    bare = F.regexp_replace(text, f'"{_STRING_TAIL}', "#")
+    return F.regexp_count(bare, F.lit(rf"#(?!\s*:)|{_NUMBER}|true|false"))
+
+
 def add_fields(text: ColumnOrName, fields: Column) -> Column:
     """A compact, non-empty JSON object with the struct ``fields`` added; they win over its own."""
     opened = F.left(text, F.length(text) - 1)
