@@ -26,14 +26,21 @@ def spark() -> SparkSession:
     return session
 
 
+def _dataset(name: str) -> str:
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{folder}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
