@@ -14,6 +14,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barolake.errors import DataError
+from barolake.functions.columns import quoted
 from barolake.session import empty
 from barolake.sources.storage import Storage
 
@@ -29,11 +31,47 @@ Partition = tuple[str, ...]
 # Tables are partitioned by day, so this is centuries of history; more means corrupt dates.
 MAX_PARTITIONS = 200_000
 
+# A partition that appends have scattered over so many folders is gathered into one again.
+MAX_PIECES = 8
+
 VERSION_PREFIX = "version="
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Journal:
+    """Numbered JSON documents in a folder, each of which appears whole; the last one counts."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._storage, self._folder = Storage(spark), folder
+        self._number, self._latest = 0, None
+
+    def latest(self) -> Any:
+        """The last document, or ``None``. The folder is listed only if others have added to it."""
+        if self._number == 0 or self._storage.exists(self._path(self._number + 1)):
+            names = self._storage.names(self._folder)
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            if numbers:
+                text = self._storage.read_text(self._path(max(numbers)))
+                self._number, self._latest = max(numbers), json.loads(text)
+        return self._latest
+
+    def append(self, document: Any) -> None:
+        """Add a document after the one last read; fails if another writer got there first."""
+        self._storage.publish_text(self._path(self._number + 1), json.dumps(document))
+        self._number, self._latest = self._number + 1, document
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+
+class Version(NamedTuple):
+    """Rows that are written but not yet part of their table."""
+
+    schema: StructType
+    folders: list[str]
+
+
 class VersionedTable:
     """Parquet files partitioned by ``partition_by``, and sorted by ``sort_by`` within files.
 
@@ -41,6 +79,8 @@ class VersionedTable:
     A restarted job compares :attr:`mark` to tell whether its last change took effect.
     """
 
+    format = "parquet"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -55,12 +95,21 @@ class VersionedTable:
         self.sort_by = list(sort_by)
         self.compression = compression
         self._storage = Storage(spark)
-        self._known = {"number": 0, "mark": None, "schema": None, "folders": []}
+        self._journal = Journal(spark, f"{self.path}/_manifests")
+
+    @staticmethod
+    def at(spark: SparkSession, path: str) -> "VersionedTable | None":
+        """The table at ``path``, whichever job keeps it; ``None`` if there is none."""
+        manifest = VersionedTable(spark, path)._journal.latest()
+        if manifest is None:
+            return None
+        kind = VersionedJsonTable if manifest.get("format") == "json" else VersionedTable
+        return kind(spark, path, manifest.get("partition_by", ()))
 
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty change, has been published."""
-        return self._manifest()["number"] > 0
+        return self._journal.latest() is not None
 
     @property
     def mark(self) -> int | None:
@@ -71,6 +120,10 @@ class VersionedTable:
         """The partitions that hold rows."""
         return set(map(_partition_of, self._manifest()["folders"]))
 
+    def versions(self) -> list[tuple[Partition, str]]:
+        """Each partition with each change whose rows it holds."""
+        return [(_partition_of(name), _version_of(name)) for name in self._manifest()["folders"]]
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
         values = rows.select(*(F.col(name).cast("string") for name in self.partition_by))
@@ -91,14 +144,15 @@ class VersionedTable:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         schema = schema or StructType.fromJson(manifest["schema"])
         wanted = None if partitions is None else set(partitions)
-        folders = [
-            f"{self.path}/{folder}"
-            for folder in manifest["folders"]
-            if wanted is None or _partition_of(folder) in wanted
-        ]
+        folders = [f for f in manifest["folders"] if wanted is None or _partition_of(f) in wanted]
         if not folders:
-            return empty(self.spark, schema.toDDL())
-        return self._load(folders, schema).select(*schema.names)
+            return empty(self.spark, schema.toDDL()).to(schema)
+        # A version that is wanted whole is named once, which spares Spark a listing job.
+        whole = dict(Counter(map(_version_of, folders)).items() & manifest.get("sizes", {}).items())
+        roots = sorted(whole) + [folder for folder in folders if _version_of(folder) not in whole]
+        return self._load([f"{self.path}/{root}" for root in roots], schema).select(
+            *map(quoted, schema.names)
+        )
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
         """Add rows without reading or rewriting any."""
@@ -108,17 +162,38 @@ class VersionedTable:
         self, rows: DataFrame, partitions: Iterable[Partition] | None, mark: int | None = None
     ) -> None:
         """Drop ``partitions``, or all for ``None``, and add ``rows``, as one change."""
+        self.publish(self.write_version(rows), partitions, mark)
+        self.compact(MAX_PIECES)
+
+    def write_version(self, rows: DataFrame) -> Version:
+        """The first half of :meth:`replace`, which no reader notices."""
+        # Rebalancing gathers a small partition into one file and splits a large one into many.
+        arranged = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        version = f"{VERSION_PREFIX}v{uuid.uuid4().hex}"
+        self._save(arranged, f"{self.path}/{version}")
+        return Version(rows.schema.toNullable(), self._folders_of(version))
+
+    def publish(
+        self, version: Version, partitions: Iterable[Partition] | None, mark: int | None = None
+    ) -> None:
+        """The second half of :meth:`replace`, with which the change takes effect."""
         manifest = self._manifest()
         dropped = self.partitions() if partitions is None else set(partitions)
         kept = [folder for folder in manifest["folders"] if _partition_of(folder) not in dropped]
-        published = {
-            "number": manifest["number"] + 1,
-            "mark": mark,
-            "schema": rows.schema.toNullable().jsonValue(),
-            "folders": kept + self._write_version(rows),
-        }
-        self._storage.publish_text(self._manifest_path(published["number"]), json.dumps(published))
-        self._known = published
+        sizes = manifest.get("sizes", {}) | Counter(map(_version_of, version.folders))
+        in_use = set(map(_version_of, kept + version.folders))
+        self._journal.append(
+            {
+                "format": self.format,
+                "partition_by": self.partition_by,
+                "mark": mark,
+                "schema": version.schema.jsonValue(),
+                "folders": kept + version.folders,
+                "sizes": {name: size for name, size in sizes.items() if name in in_use},
+            }
+        )
 
     def merge(
         self,
@@ -133,10 +208,10 @@ class VersionedTable:
         touched = self.partitions_of(changes)
         self.replace(combine(self.read(touched).unionByName(changes)), touched, mark)
 
-    def compact(self) -> None:
+    def compact(self, min_pieces: int = 2) -> None:
         """Rewrite the partitions that repeated appends have scattered over several folders."""
         pieces = Counter(map(_partition_of, self._manifest()["folders"]))
-        scattered = [partition for partition, folders in pieces.items() if folders > 1]
+        scattered = [partition for partition, folders in pieces.items() if folders >= min_pieces]
         if scattered:
             self.replace(self.read(scattered), scattered, self.mark)
 
@@ -148,26 +223,7 @@ class VersionedTable:
         return sorted(f"{self.path}/{name}" for name in written - set(self._manifest()["folders"]))
 
     def _manifest(self) -> dict:
-        """The latest manifest. Their folder is listed only if another writer has added to it."""
-        number = self._known["number"]
-        if number == 0 or self._storage.exists(self._manifest_path(number + 1)):
-            names = self._storage.names(f"{self.path}/_manifests")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            if numbers:
-                self._known = json.loads(self._storage.read_text(self._manifest_path(max(numbers))))
-        return self._known
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.path}/_manifests/{number:010d}.json"
-
-    def _write_version(self, rows: DataFrame) -> list[str]:
-        # Rebalancing gathers a small partition into one file and splits a large one into many.
-        arranged = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        version = f"{VERSION_PREFIX}v{uuid.uuid4().hex}"
-        self._save(arranged, f"{self.path}/{version}")
-        return self._folders_of(version)
+        return self._journal.latest() or {"mark": None, "schema": None, "folders": []}
 
     def _folders_of(self, version: str) -> list[str]:
         folders = [version]
@@ -190,6 +246,8 @@ class VersionedTable:
 class VersionedJsonTable(VersionedTable):
     """A :class:`VersionedTable` of JSON Lines files."""
 
+    format = "json"
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self.partition_by).json(folder, compression=self.compression)
 
@@ -199,3 +257,7 @@ class VersionedJsonTable(VersionedTable):
 
 def _partition_of(folder: str) -> Partition:
     return tuple(unquote(piece.partition("=")[2]) for piece in folder.split("/")[1:])
+
+
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0]

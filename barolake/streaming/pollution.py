@@ -67,7 +67,7 @@ class FeedPairs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.arrivals = self.stored("arrivals", "day")
-        self.pairs = self.stored("pairs", "waiting_since")
+        self.pairs = self.stored("pairs", "day", "matched")
 
     def prepare(self, weather: DataFrame, pollution: DataFrame) -> DataFrame:
         key = named(location=location_of("path"), dt="dt", day=utc_day("dt"))
@@ -94,12 +94,11 @@ class FeedPairs(StreamJob):
             left_join_repeats(new_weather, all_pollution, self._KEY),
             old_weather.join(new_pollution, self._KEY).withColumn("matched", F.lit(True)),
         ]
+        waiting = [(day, "false") for (day,) in days]
         if self.pairs.exists:
             partnered = new_pollution.select(*self._KEY).distinct()
-            added.append(attach(self.pairs.read(days), partnered, self._KEY, "left_anti"))
-        # Pairs have no waiting day, so replacing the batch's days drops only unmatched rows.
-        rows = union_by_name(added).withColumn("waiting_since", F.expr("if(matched, NULL, day)"))
-        self.pairs.replace(rows, days, batch_id)
+            added.append(attach(self.pairs.read(waiting), partnered, self._KEY, "left_anti"))
+        self.pairs.replace(union_by_name(added), waiting, batch_id)
 
     def _sides(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         return (

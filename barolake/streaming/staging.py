@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barolake.functions.keys import location_of, observation_key
+from barolake.functions.keys import folder_of, location_of, observation_key
+from barolake.functions.times import parse_day
 from barolake.operators.flatten import declared_fields, flat_columns
 from barolake.operators.raw_files import check_files, file_records, of_feeds, rejected_files
 from barolake.operators.silver import MEASURES, observations
@@ -15,15 +16,18 @@ _TYPED_COLUMNS = ("weather_id", "path", "location", "recorded_at", *MEASURES[WEA
 
 
 class WeatherStaging(StreamJob):
-    """Appends typed weather and its conditions; unsound files go to a quarantine table."""
+    """Appends typed weather and its conditions; unsound files go to a quarantine table.
+
+    All three are partitioned by the ``day`` of the file's folder, which is null if it is no date.
+    """
 
     inputs = {"raw_files": ["path", "content"]}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.weather = self.stored("weather")
-        self.conditions = self.stored("conditions")
-        self.quarantine = self.stored("quarantine")
+        self.weather = self.stored("weather", "day")
+        self.conditions = self.stored("conditions", "day")
+        self.quarantine = self.stored("quarantine", "day")
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return check_files(of_feeds(files, [WEATHER]))
@@ -38,11 +42,15 @@ class WeatherStaging(StreamJob):
                     "conditions": F.expr("coalesce(array_size(weather), 0)"),
                 }
             )
-            elements = keyed.selectExpr("weather_id AS parent_id", "explode(weather) AS record")
+            day = parse_day(folder_of("path")).alias("day")
+            link = F.struct(F.col("weather_id").alias("parent_id"), day).alias("link")
+            elements = keyed.select(link, F.explode("weather").alias("record"))
+            conditions = declared_fields(elements, WEATHER_CONDITION, keep="link")
+            typed = observations(flat_columns(keyed), WEATHER)
             appends = {
-                self.weather: observations(flat_columns(keyed), WEATHER).select(*_TYPED_COLUMNS),
-                self.conditions: declared_fields(elements, WEATHER_CONDITION, keep="parent_id"),
-                self.quarantine: rejected_files(batch),
+                self.weather: typed.select(*_TYPED_COLUMNS, day),
+                self.conditions: conditions.selectExpr("link.*", "* EXCEPT (link)"),
+                self.quarantine: rejected_files(batch).select("*", day),
             }
             pending = [table for table in appends if lacks_batch(table, batch_id)]
             concurrently(self.spark, lambda table: table.append(appends[table], batch_id), pending)

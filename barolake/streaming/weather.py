@@ -11,19 +11,41 @@ from barolake.functions.keys import location_of
 from barolake.functions.measures import celsius
 from barolake.functions.times import HOUR, utc_day, utc_time
 from barolake.operators.daily_report import DAY_KEY
+from barolake.operators.joins import attach
 from barolake.operators.rain_labels import LABEL, label_days
 from barolake.operators.records import REVISION_ORDER, greatest_per_key, with_location
 from barolake.session import cached, setting
-from barolake.sources.versioned import Partition, VersionedTable
+from barolake.sources.versioned import VersionedTable
 from barolake.streaming.job import StreamJob, lacks_batch
 
 
-def _partitions_from(table: VersionedTable, day: date | None) -> set[Partition]:
-    return {partition for partition in table.partitions() if day and partition >= (str(day),)}
+def _stored_since(table: VersionedTable, day: date | None, changes: DataFrame) -> DataFrame | None:
+    """The rows in the partitions from ``day`` on, of only those locations that have ``changes``."""
+    partitions = {partition for partition in table.partitions() if day and partition >= (str(day),)}
+    if not partitions:
+        return None
+    locations = changes.select("location").distinct()
+    return table.read(partitions).join(locations, "location", "left_semi")
 
 
-def _with_stored(rows: DataFrame, table: VersionedTable, partitions: set[Partition]) -> DataFrame:
-    return table.read(partitions).select(*rows.columns).union(rows) if partitions else rows
+def _with_stored(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    return changes if stored is None else stored.select(*changes.columns).union(changes)
+
+
+def _revise(
+    table: VersionedTable, key: list[str], old: DataFrame | None, new: DataFrame, batch_id: int
+) -> None:
+    """Put the rows ``new`` in place of ``old``, rewriting only the partitions where they differ."""
+    if old is None:
+        table.append(new, batch_id)
+        return
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    balance = signed.groupBy(*new.columns).agg(F.sum("sign").alias("sign"))
+    with cached(balance.where("sign != 0")) as differences:
+        touched = table.partitions_of(differences)
+        kept = attach(table.read(touched), differences.select(*key), key, "left_anti")
+        added = differences.where("sign > 0").drop("sign")
+        table.replace(kept.unionByName(added), touched, batch_id)
 
 
 class DailyWeather(StreamJob):
@@ -92,15 +114,18 @@ class CurrentWeather(StreamJob):
 
     The state is one row per location, whatever the history, so Spark's state store holds it and
     passes on only the locations that changed. Its number of partitions is fixed at the first start,
-    by default to one per core, since every partition costs a file in every batch.
+    by default to one per core, since every partition costs a file in every batch. The stored table
+    is cut into buckets of locations, and a batch rewrites only those that it has news for.
     """
 
     inputs = {"weather_records": ["path", "dt", "main", "wind", "ingestion_id", "ingested_at"]}
 
+    _BUCKETS = 16
+
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
         self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
-        self.locations = self.stored("locations")
+        self.locations = self.stored("locations", "_bucket")
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         with setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
@@ -127,20 +152,21 @@ class CurrentWeather(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A location's count only grows, so the greater count marks the newer row, also in a replay.
-        with cached(batch):
+        with cached(batch.withColumn("_bucket", F.crc32("location") % self._BUCKETS)) as news:
             self.locations.merge(
-                batch, lambda rows: greatest_per_key(rows, ["location"], ["records"]), batch_id
+                news, lambda rows: greatest_per_key(rows, ["location"], ["records"]), batch_id
             )
 
     def result(self) -> DataFrame:
-        return self.locations.read().selectExpr("* EXCEPT (records)", "records")
+        return self.locations.read().selectExpr("* EXCEPT (records, _bucket)", "records")
 
 
 class RainEpisodes(StreamJob):
     """Each location's runs of rainy records that are at most ``max_pause`` seconds apart.
 
     Episodes are stored under the day on which they end. A batch cannot touch one that ended before
-    its oldest record's reach, so earlier days are left alone.
+    its oldest record's reach, so earlier days are not read. Only the batch's locations are worked
+    out again, and only days whose episodes change are rewritten.
     """
 
     inputs = {"weather_records": ["path", "dt", "rain"]}
@@ -162,11 +188,10 @@ class RainEpisodes(StreamJob):
         slots = batch.withColumn("episode", F.expr(f"floor(first_dt / {self.max_pause})"))
         with cached(self._combine(slots)) as pieces:
             reach = pieces.agg(F.min(utc_day(F.col("first_dt") - self.max_pause))).first()[0]
-            reopened = _partitions_from(self.episodes, reach)
-            episodes = self._join_up(_with_stored(pieces, self.episodes, reopened))
-            self.episodes.replace(
-                episodes.withColumn("last_day", utc_day("last_dt")), reopened, batch_id
-            )
+            stored = _stored_since(self.episodes, reach, pieces)
+            episodes = self._join_up(_with_stored(pieces, stored))
+            episodes = episodes.withColumn("last_day", utc_day("last_dt"))
+            _revise(self.episodes, ["location", "first_dt"], stored, episodes, batch_id)
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         by_start = Window.partitionBy("location").orderBy("first_dt")
@@ -200,6 +225,7 @@ class RainLabels(StreamJob):
     Rows are stored under the day that their label comes from, and each location's last row under
     the end of time. The partitions from a batch's oldest day on thus hold exactly what it can
     change: the days since then, and each location's day before them, however far back that lies.
+    Only the batch's locations are labelled again, and only partitions that change are rewritten.
     """
 
     inputs = {"weather_records": ["path", "dt", "rain"]}
@@ -217,10 +243,12 @@ class RainLabels(StreamJob):
         if not lacks_batch(self.days, batch_id):
             return
         with cached(self._add_up(batch)) as changes:
-            reopened = _partitions_from(self.days, changes.agg(F.min("recorded_day")).first()[0])
-            labelled = label_days(self._add_up(_with_stored(changes, self.days, reopened)))
+            oldest = changes.agg(F.min("recorded_day")).first()[0]
+            stored = _stored_since(self.days, oldest, changes)
+            labelled = label_days(self._add_up(_with_stored(changes, stored)))
             partition = F.coalesce("label_day", F.lit(date.max))
-            self.days.replace(labelled.withColumn("labelled_from", partition), reopened, batch_id)
+            labelled = labelled.withColumn("labelled_from", partition)
+            _revise(self.days, DAY_KEY, stored, labelled, batch_id)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

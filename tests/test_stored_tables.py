@@ -9,7 +9,7 @@ from barolake.plans.merges import CurrentObservations, StoredReport
 from barolake.plans.summaries import SketchStore
 from barolake.plans.validation import split_by_range
 from barolake.sources.layers import read_table
-from barolake.sources.versioned import VersionedTable
+from barolake.sources.versioned import MAX_PIECES, VersionedTable
 from tests.samples import at, frame, pollution, weather
 from tests.support import rows
 
@@ -39,6 +39,14 @@ def test_compaction_gathers_appends_and_is_seen_by_other_handles(spark, tmp_path
     assert (rows(reader.read()), reader.mark) == ([(0,), (0,), (1,)], 2)
 
 
+def test_the_manifest_stays_small_however_often_rows_are_appended(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["day"])
+    for number in range(50):
+        table.append(spark.sql(f"SELECT {number} AS n, 1 AS day"), mark=number)
+        assert len(table.versions()) < MAX_PIECES
+    assert (rows(table.read(), "n"), table.mark) == ([(n,) for n in range(50)], 49)
+
+
 def test_the_latest_revision_wins_whole_in_any_order_of_loads(spark, tmp_path):
     old = weather("a", at(1), temp=1.0, mm=1.0, ingested_at="2025-12-02T00:00:00")
     new = weather("a", at(1), temp=2.0, ingested_at="2025-12-02T00:00:00.000001")

@@ -77,6 +77,15 @@ def test_a_late_day_relabels_its_distant_predecessor(spark, folder):
     ]
 
 
+@pytest.mark.parametrize(("job_type", "name"), [(RainLabels, "days"), (RainEpisodes, "episodes")])
+def test_one_late_record_rewrites_only_the_days_that_it_changes(spark, folder, job_type, name):
+    job = job_type(spark, folder)
+    deliver(job, [weather(place, at(day), mm=1) for place in "ab" for day in range(1, 24)])
+    before = set(getattr(job, name).versions())
+    deliver(job, [weather("a", at(3, 1), mm=9)])
+    assert 1 <= len(before - set(getattr(job, name).versions())) <= 2
+
+
 def test_later_records_cancel_an_alert(spark, folder):
     job = PollutionAlerts(spark, folder)
     deliver(job, [pollution("a", at(1), aqi=3)])
