@@ -15,20 +15,21 @@ from barolake.ml.rain_model import Recipe
 from barolake.operators.costs import Periods
 from barolake.plans.billing import report_costs
 from barolake.plans.daily_run import run_daily
-from barolake.plans.deliveries import apply_delivery, compact_files
+from barolake.plans.deliveries import apply_delivery, compact_files, export_store
 from barolake.plans.geocoding import refresh_locations
 from barolake.plans.ingest import Ingestion
-from barolake.plans.models import Model, run_models
+from barolake.plans.models import Model, run_over_layers
+from barolake.plans.restage import stage_changes
 from barolake.plans.stage import Staging
 from barolake.plans.transform import transform
 from barolake.runs import DEFAULT_SOURCE, Run
 from barolake.schemas import FEEDS
 from barolake.session import get_spark
-from barolake.sources.batch_files import export_records, list_files, read_files
+from barolake.sources.batch_files import list_files, read_files
 from barolake.sources.http import Connection, HttpGeocoder, HttpHistory
-from barolake.sources.layers import import_tables, read_table
+from barolake.sources.layers import read_table
 from barolake.sources.location_list import LocationList
-from barolake.sources.raw_layer import RawLayer
+from barolake.sources.raw_layer import DEFAULT_BUCKETS, RawLayer
 from barolake.sources.services import Endpoint, select_endpoints
 from barolake.streaming import pollution, staging, weather
 from barolake.streaming.job import read_stream
@@ -63,11 +64,12 @@ def _ingestion(spark: SparkSession, args: Arguments, stores: Sequence[str]) -> I
         places.read(),
         chosen,
         HttpHistory(connection),
-        [RawLayer(spark, store, args.compression) for store in stores],
+        [RawLayer(spark, store, args.compression, args.buckets) for store in stores],
         source=service.get("source", DEFAULT_SOURCE),
         zone=args.zone,
         reports=args.reports or f"{stores[0]}/_reports",
         strict=args.strict,
+        must_complete=not args.allow_gaps,
     )
 
 
@@ -80,7 +82,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     if (args.per_location or args.end) and not args.start:
         raise SystemExit("--per-location and --end need --start")
     ingestion = _ingestion(spark, args, args.stores)
-    if args.per_location:
+    if args.retry:
+        ingestion.retry(args.run_id)
+    elif args.per_location:
         feeds = [endpoint.name for endpoint in ingestion.endpoints]
         array_files = list_files(spark, args.stores[0], feeds, args.stores[0])
         ingestion.catch_up(args.start.date(), args.today, args.run_id, array_files)
@@ -98,10 +102,13 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stage(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the bronze tables from a raw store."""
+    """Rebuild the bronze tables from a raw store, or restage only what has changed."""
     run, quarantine = Run.start(args.run_id), _quarantine(args, args.bronze)
     job = Staging(args.bronze, args.feeds, run, quarantine=quarantine, strict=args.strict)
-    job.from_folder(spark, args.raw)
+    if args.changed_only:
+        stage_changes(spark, args.raw, job)
+    else:
+        job.from_folder(spark, args.raw)
 
 
 def _transform(spark: SparkSession, args: Arguments) -> None:
@@ -112,28 +119,27 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
 
 def _models(spark: SparkSession, args: Arguments) -> None:
     """Run your own SQL model files, in order, over the tables of some layers."""
-    for layer in args.layers:
-        import_tables(spark, layer, args.strict)
-    run_models(spark, [Model.from_sql_file(*model) for model in args.model], args.preview)
+    models = [Model.from_sql_file(*model) for model in args.model]
+    run_over_layers(spark, args.layers, models, args.preview, args.strict)
 
 
 def _deliver(spark: SparkSession, args: Arguments) -> None:
     """Let a folder of JSON array files replace their batches in a raw store."""
     files = read_files(spark, args.delivery, args.feeds)
-    store = RawLayer(spark, args.raw, args.compression)
+    store = RawLayer(spark, args.raw, args.compression, args.buckets)
     apply_delivery(files, store, _quarantine(args, args.raw), args.strict)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Pack a folder of JSON array files into a raw store of few large files."""
     files = read_files(spark, args.delivery, args.feeds)
-    copy = RawLayer(spark, args.copy, args.compression)
+    copy = RawLayer(spark, args.copy, args.compression, args.buckets)
     compact_files(files, copy, _quarantine(args, args.copy), args.strict)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a raw store as one JSON array file per feed, day and location."""
-    export_records(RawLayer(spark, args.raw).records(args.feeds), args.folder)
+    export_store(RawLayer(spark, args.raw), args.feeds, args.folder, _quarantine(args, args.folder))
 
 
 def _costs(spark: SparkSession, args: Arguments) -> None:
@@ -179,6 +185,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--start": {**moment, "help": "default: after the last saved day"},
         "--end": {**moment, "help": "with --start; default: the end of yesterday"},
         "--per-location": {**flag, "help": "resume each location after its own last day"},
+        "--retry": {**flag, "help": "fetch only what failed calls left out"},
+        "--allow-gaps": {**flag, "help": "succeed despite failed calls and unknown places"},
+        "--changed-only": {**flag, "help": "restage only day folders that changed"},
+        "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "per day of a new store"},
         "--run-id": {"help": "stamped on what is written"},
         "--feeds": {"nargs": "+", "default": FEEDS},
         "--compression": {"help": "codec for new raw files, such as gzip"},
@@ -192,16 +202,18 @@ def build_parser() -> argparse.ArgumentParser:
         "--every": {"help": "such as '10 minutes'; default: catch up once and stop"},
     }
     fetching = "--service --locations --endpoints --zone --reports --today --run-id --strict"
+    storing = "--compression --buckets"
+    fetching += f" --allow-gaps {storing}"
     screening = "--feeds --quarantine --strict"
     commands: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
-        "ingest": (_ingest, f"stores {fetching} --start --end --per-location --compression"),
-        "stage": (_stage, f"raw bronze {screening} --run-id"),
+        "ingest": (_ingest, f"stores {fetching} --start --end --per-location --retry"),
+        "stage": (_stage, f"raw bronze {screening} --run-id --changed-only"),
         "transform": (_transform, "bronze silver gold ml --preview --strict"),
-        "daily": (_daily, f"lake {fetching} --compression"),
+        "daily": (_daily, f"lake {fetching}"),
         "models": (_models, "layers --model --preview --strict"),
-        "deliver": (_deliver, f"delivery raw {screening} --compression"),
-        "compact": (_compact, f"delivery copy {screening} --compression"),
-        "export": (_export, "raw folder --feeds"),
+        "deliver": (_deliver, f"delivery raw {screening} {storing}"),
+        "compact": (_compact, f"delivery copy {screening} {storing}"),
+        "export": (_export, "raw folder --feeds --quarantine"),
         "costs": (_costs, "export categories target --development --running-from --today --strict"),
         "train": (_train, "gold ml --balanced"),
         "forecast": (_forecast, "gold ml"),

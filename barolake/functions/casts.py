@@ -24,6 +24,11 @@ def text_to_float(text: ColumnOrName) -> Column:
     return F.nullif(F.nullif(number, F.expr("float('inf')")), F.expr("float('-inf')"))
 
 
+def text_to_double(text: ColumnOrName) -> Column:
+    """A decimal number as a 64-bit float; null if it is none."""
+    return F.when(column(text).rlike(_NUMBER_CHARACTERS), column(text)).try_cast("double")
+
+
 TEXT_CONVERTERS = {"int": text_to_int, "float": text_to_float}
 
 

@@ -8,6 +8,7 @@ from barolake.operators.joins import attach
 from barolake.sources.services import Geocoder
 
 UNKNOWN_COUNTRY = "unknown"
+SEARCH = ["search_name", "country_code"]
 
 
 def has_coordinates() -> Column:
@@ -15,28 +16,45 @@ def has_coordinates() -> Column:
     return F.expr("lat IS NOT NULL AND lon IS NOT NULL")
 
 
-def geocode(locations: DataFrame, geocoder: Geocoder) -> DataFrame:
+def search_text() -> Column:
+    """What the geocoder is asked for an entry."""
+    return F.concat("search_name", F.lit(","), "country_code").alias("search_text")
+
+
+def geocode(
+    locations: DataFrame, geocoder: Geocoder, remembered: DataFrame | None = None
+) -> DataFrame:
     """Give entries without coordinates the name and position of the geocoder's first candidate.
 
-    Each search is made once, and entries that have coordinates cause none. ``status`` is ``kept``,
-    ``geocoded`` or, if the first candidate is missing or incomplete, ``unresolved``.
+    Each search is made once, and none for entries that have coordinates or are among the
+    ``remembered`` results of earlier searches. ``status`` is ``kept``, ``remembered``, ``geocoded``
+    or, if the first candidate is missing or incomplete, ``unresolved``.
     """
-    lacking = locations.where(~has_coordinates()).withColumn(
-        "search_text", F.concat("search_name", F.lit(","), "country_code")
-    )
+    settled = locations.where(has_coordinates()).withColumn("status", F.lit("kept"))
+    lacking = locations.where(~has_coordinates())
+    if remembered is not None:
+        recalled = lacking.select(*SEARCH).join(remembered, SEARCH)
+        settled = settled.unionByName(recalled.withColumn("status", F.lit("remembered")))
+        lacking = lacking.join(remembered, SEARCH, "left_anti")
+
+    lacking = lacking.select("*", search_text())
     hits = (
         geocoder.search(lacking.select("search_text").distinct())
         .select("search_text", F.get("candidates", 0).alias("hit"))
         .where("hit.lat IS NOT NULL AND hit.lon IS NOT NULL")
     )
     looked_up = attach(lacking, hits, ["search_text"]).selectExpr(
-        "search_name",
-        "country_code",
+        *SEARCH,
         *(f"if(hit IS NULL, {name}, hit.{name}) AS {name}" for name in ("name", "lat", "lon")),
         "if(hit IS NULL, 'unresolved', 'geocoded') AS status",
     )
-    kept = locations.where(has_coordinates()).withColumn("status", F.lit("kept"))
-    return kept.unionByName(looked_up)
+    return settled.unionByName(looked_up)
+
+
+def unplaced(locations: DataFrame) -> DataFrame:
+    """Each ``location`` none of whose entries has coordinates."""
+    by_slug = locations.groupBy(slug("search_name").alias("location"))
+    return by_slug.agg(F.max(has_coordinates()).alias("placed")).where("NOT placed").drop("placed")
 
 
 def places(locations: DataFrame) -> DataFrame:

@@ -4,18 +4,29 @@ A page is sound if its status is 200 and its body is a JSON object whose ``list`
 objects with an integer ``dt``.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barolake.functions.columns import evaluated_once, named
-from barolake.functions.json_text import add_fields, number_at, parse_strictly, parsed_value
+from barolake.functions.json_text import (
+    add_fields,
+    null_strings,
+    number_at,
+    parse_strictly,
+    parsed_value,
+)
 from barolake.functions.keys import batch_path
 from barolake.functions.times import zoned_day
 from barolake.operators.joins import attach
 from barolake.operators.raw_files import TIMED_RECORDS, times_if_complete
 from barolake.operators.records import greatest_per_key
 from barolake.runs import DEFAULT_SOURCE, Run
-from barolake.schemas import WEATHER
+from barolake.schemas import FEED_READINGS, WEATHER
 
 PLACE = ["endpoint", "lat", "lon"]
 CALL = [*PLACE, "start_dt"]
@@ -67,9 +78,10 @@ def with_recovery(checked: DataFrame) -> DataFrame:
 
 
 def unrecovered_calls(checked: DataFrame) -> DataFrame:
-    """The failed calls that no retry made good."""
+    """The failed calls of some requests that no retry made good."""
     failed = with_recovery(checked).where("NOT sound AND NOT recovered")
-    return failed.select(*CALL, "page_id", "http_status", "outcome")
+    request = "location", "from_dt", "end_dt"
+    return failed.select(*request, *CALL, "page_id", "http_status", "outcome")
 
 
 def audit_responses(checked: DataFrame) -> DataFrame:
@@ -86,43 +98,46 @@ def audit_responses(checked: DataFrame) -> DataFrame:
     )
 
 
-def follow_cursors(checked: DataFrame, start_dt: int, end_dt: int) -> DataFrame:
-    """The calls that paging from ``start_dt`` to ``end_dt`` makes, numbered per endpoint and place.
+def follow_cursors(checked: DataFrame, chain: Sequence[str] = PLACE) -> DataFrame:
+    """The calls that paging from ``from_dt`` to ``end_dt`` makes, numbered in each ``chain``.
 
     A call is answered by its latest sound page, and the next starts one second after that page's
     newest record. Paging ends past ``end_dt``, on a page with nothing new, or on a call without a
     sound page, which is returned with ``sound`` false.
 
-    A cursor only moves forward, so one pass over a place's calls in order of their start finds the
-    chain. The pass sees a few numbers per call and at most one call per second of the range.
+    A cursor only moves forward, so one pass over the calls in order of their start finds a chain,
+    and keeps only the cursor and a count. It sees at most one call per second of the range.
     """
-    has_news = f"exists(times, dt -> dt BETWEEN start_dt AND {end_dt})"
-    calls = checked.where(F.col("start_dt").between(start_dt, end_dt)).select(
-        *CALL,
+    has_news = "exists(times, dt -> dt BETWEEN start_dt AND end_dt)"
+    calls = checked.where("start_dt BETWEEN from_dt AND end_dt").select(
+        *chain,
+        "start_dt",
+        "from_dt",
         is_sound().alias("sound"),
         "page_id",
-        F.expr(f"if({has_news}, least(array_max(times), {end_dt}) + 1, NULL) AS next_dt"),
-    )
-    # One letter per call: "y" if the cursor arrives at its start.
-    walk = f"""
-        aggregate(
-            calls,
-            struct(bigint({start_dt}) AS cursor, '' AS letters),
-            (paging, call) -> if(
-                call.start_dt = paging.cursor,
-                struct(call.next_dt AS cursor, paging.letters || 'y' AS letters),
-                struct(paging.cursor AS cursor, paging.letters || 'n' AS letters)),
-            paging -> split(paging.letters, ''))
-    """
-    chain = f"array_compact(zip_with(calls, {walk}, (call, made) -> if(made = 'y', call, NULL)))"
-    return (
-        greatest_per_key(calls, CALL, ["sound", "page_id"])
-        .groupBy(*PLACE)
-        .agg(F.expr("sort_array(collect_list(struct(start_dt, next_dt, page_id, sound))) AS calls"))
-        .selectExpr(*PLACE, f"posexplode({chain}) AS (earlier_calls, call)")
-        .selectExpr(*PLACE, "call.page_id", "earlier_calls + 1 AS page_number", "call.sound")
+        F.expr(f"if({has_news}, least(array_max(times), end_dt) + 1, NULL) AS next_dt"),
     )
 
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, cursor, made = None, None, 0
+        for batch in batches:
+            numbers = []
+            columns = batch.select(["from_dt", "start_dt", "next_dt", *chain]).to_pydict().values()
+            for from_dt, start_dt, next_dt, *key in zip(*columns, strict=True):
+                if key != current:
+                    current, cursor, made = key, from_dt, 0
+                is_reached = start_dt == cursor
+                if is_reached:
+                    cursor, made = next_dt, made + 1
+                numbers.append(made if is_reached else None)
+            yield batch.append_column("page_number", pa.array(numbers, pa.int32()))
+
+    answers = greatest_per_key(calls, [*chain, "start_dt"], ["sound", "page_id"])
+    schema = StructType([*answers.schema.toNullable()]).add("page_number", "integer")
+    in_order = answers.repartition(*chain).sortWithinPartitions(*chain, "start_dt")
+    reached = in_order.mapInArrow(walk, schema).where("page_number IS NOT NULL")
+    return reached.select(*chain, "page_id", "page_number", "sound")
+
 
 def paged_readings(checked: DataFrame, calls: DataFrame, end_dt: int) -> DataFrame:
     """What the ``calls`` of :func:`follow_cursors` yield: one headline reading per ``dt``.
@@ -147,6 +162,7 @@ def stamped_batches(
     """The requested records, ready for the raw layer: stamped with lineage and given their batch.
 
     A ``dt`` that was received more than once is taken from the latest call, then the last position.
+    Measures that came as strings become null, since staged text no longer tells them from numbers.
     """
     received = (
         page_records(checked)
@@ -162,6 +178,17 @@ def stamped_batches(
     return latest.select(
         F.col("endpoint").alias("feed"),
         batch_path("endpoint", zoned_day("dt", zone), "location").alias("path"),
+        "location",
         "dt",
-        add_fields("record", F.struct(*lineage)).alias("record"),
+        add_fields(null_strings("record", _measures()), F.struct(*lineage)).alias("record"),
     )
+
+
+def _measures() -> dict[str, list[str]]:
+    """The keys of the feeds' measures, by the object that holds them."""
+    keys = defaultdict(list)
+    for schema in FEED_READINGS.values():
+        for field in StructType.fromDDL(schema):
+            if isinstance(field.dataType, StructType):
+                keys[field.name] += field.dataType.names
+    return keys

@@ -75,11 +75,25 @@ def file_records(checked: DataFrame, numbers_as_text: bool = False) -> DataFrame
 
     With ``numbers_as_text``, numbers are quoted so that later parsing keeps their spelling.
     """
-    records = F.when(F.isnotnull("times"), split_array("content", numbers_as_text))
-    timed = F.arrays_zip(F.col("times").alias("dt"), records.alias("record"))
+    timed = _timed_records(numbers_as_text)
     return checked.select(feed_of("path").alias("feed"), "path", F.inline(timed))
 
 
+def file_entries(checked: DataFrame, numbers_as_text: bool = False) -> DataFrame:
+    """:func:`file_records` with each file's ``status``, and one row for a file without records.
+
+    Unsound files keep their ``content``, so one pass serves both loading and quarantine.
+    """
+    content = F.when(F.isnull("times"), F.col("content")).alias("content")
+    timed = F.inline_outer(_timed_records(numbers_as_text))
+    return checked.select(feed_of("path").alias("feed"), "path", "status", content, timed)
+
+
+def _timed_records(numbers_as_text: bool) -> Column:
+    records = F.when(F.isnotnull("times"), split_array("content", numbers_as_text))
+    return F.arrays_zip(F.col("times").alias("dt"), records.alias("record"))
+
+
 def file_outlines(checked: DataFrame) -> DataFrame:
     """One row per record of the sound files: ``feed``, ``path`` and the record's ``outline``."""
     outlines = F.when(F.isnotnull("times"), F.from_json(outline("content"), "array<string>"))

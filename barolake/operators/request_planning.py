@@ -25,6 +25,8 @@ from barolake.sources.services import Endpoint
 
 BOUNDS = ["start_date", "end_date"]
 
+_PAIRS = "array<array<string>>"
+
 
 def request_grid(
     locations: DataFrame, endpoints: Sequence[Endpoint], start_dt: Column, end_dt: Column
@@ -32,20 +34,24 @@ def request_grid(
     """The first request of every endpoint for every location that has coordinates.
 
     Endpoints are settings, so they are exploded from a literal, with no join or shuffle. The
+    fixed parameters come as pairs in ``params``, and as text to read in ``extra_params``. The
     service key is never a column.
     """
     described = [
-        F.struct(F.lit(endpoint.name), F.lit(endpoint.url), F.lit(endpoint.query_string))
+        F.struct(
+            *map(F.lit, (endpoint.name, endpoint.url, endpoint.query_string)),
+            F.lit([[str(part) for part in pair] for pair in endpoint.params]).cast(_PAIRS),
+        )
         for endpoint in endpoints
     ]
     typed = F.array(*described).cast(
-        "array<struct<endpoint: string, url: string, extra_params: string>>"
+        f"array<struct<endpoint: string, url: string, extra_params: string, params: {_PAIRS}>>"
     )
     bounds = named(start_dt=start_dt.cast("bigint"), end_dt=end_dt.cast("bigint"))
     return (
         locations.where(has_coordinates())
         .select("*", F.inline(typed))
-        .select(*locations.columns, "endpoint", "url", *bounds, "extra_params")
+        .select(*locations.columns, "endpoint", "url", *bounds, "extra_params", "params")
     )
 
 

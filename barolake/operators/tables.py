@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.columns import quoted
+from barolake.functions.casts import text_to_double
+from barolake.functions.columns import named, quoted
 
 # The metadata key under which a column that had to be renamed keeps its name.
 TRUE_NAME = "true_name"
@@ -51,6 +52,13 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def total_columns(table: DataFrame, *by: Column) -> DataFrame:
+    """For each group and text column holding a value there: rows, filled cells and their sum."""
+    stacked = _all_cells(table, table.columns, *by)
+    totals = named(rows=F.count("*"), filled=F.count("value"), total=F.sum(text_to_double("value")))
+    return stacked.groupBy(*stacked.drop("value").columns).agg(*totals).where("filled > 0")
+
+
 def _all_cells(table: DataFrame, values: Sequence[str], *ids: Column | str) -> DataFrame:
     names = [table.schema[name].metadata.get(TRUE_NAME, name) for name in values]
     by_name = F.map_from_arrays(F.lit(names), F.array(*map(quoted, values)))

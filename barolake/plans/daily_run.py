@@ -6,7 +6,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barolake.plans.ingest import Ingestion
+from barolake.plans.ingest import Ingestion, IngestReport
 from barolake.plans.stage import Staging
 from barolake.plans.transform import transform
 from barolake.runs import Run
@@ -27,7 +27,8 @@ def run_daily(
 
     The layers are folders of ``lake``, built from the ingestion's first destination; the stages
     share data only through them. A stage that fails stops the run. Each finished stage leaves a
-    note under ``runs``, so calling again with the same ``run_id`` picks up at the failed one.
+    note under ``runs``, so calling again with the same ``run_id`` picks up at the failed one. An
+    ingestion with failed calls is not finished, even if it lets the later stages go ahead.
     """
     run = Run.start(run_id, ingestion.source)
     bronze, silver, gold, ml = (f"{lake}/{name}" for name in ("bronze", "silver", "gold", "ml"))
@@ -38,12 +39,15 @@ def run_daily(
         "transform": lambda: transform(spark, bronze, silver, gold, ml, strict=ingestion.strict),
     }
 
-    storage = Storage(spark)
+    storage, complete = Storage(spark), True
     for name, stage in stages.items():
         note = f"{lake}/runs/{quote(run.id, safe='')}/{name}.done"
         if storage.exists(note):
             log.info("Run %s has already finished the %s stage", run.id, name)
             continue
-        stage()
-        storage.publish_text(note, run.started_at.isoformat())
+        outcome = stage()
+        if isinstance(outcome, IngestReport):
+            complete = outcome.failed_calls.isEmpty()
+        if complete:
+            storage.publish_text(note, run.started_at.isoformat())
     return run

@@ -12,13 +12,14 @@ from barolake.sources.services import Geocoder
 def refresh_locations(places: LocationList, geocoder: Geocoder, strict: bool = False) -> DataFrame:
     """Geocode the entries that lack coordinates, and write the list back if any was found.
 
-    Returns every entry with its status. With ``strict``, an unresolved entry fails the job before
-    anything is written.
+    A search that an earlier refresh resolved is never made again. Returns every entry with its
+    status. With ``strict``, an unresolved entry fails the job before anything is written.
     """
-    refreshed = checkpoint(geocode(places.read(), geocoder))
+    refreshed = checkpoint(geocode(places.read(), geocoder, places.remembered()))
     if strict:
         unresolved = refreshed.where("status = 'unresolved'")
         fail_on_any(unresolved.select("search_name", "country_code"), "No coordinates were found")
-    if not refreshed.where("status = 'geocoded'").isEmpty():
-        places.write(refreshed)
-    return refreshed
+    statuses = {row.status for row in refreshed.select("status").distinct().collect()}
+    if "geocoded" in statuses:
+        places.remember(refreshed.where("status = 'geocoded'"))
+    return places.write(refreshed) if statuses & {"geocoded", "remembered"} else refreshed

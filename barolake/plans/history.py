@@ -1,6 +1,7 @@
 """The job that reads a range of history out of recorded calls to the service."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barolake.errors import fail_on_any
 from barolake.operators.pages import check_pages, follow_cursors, paged_readings
@@ -18,8 +19,10 @@ def scan_history(
     Chains that end on a failed call leave their range incomplete. They are written to the table
     ``broken_chains`` in ``reports``; with ``strict`` the job then fails.
     """
-    checked = check_pages(pages)
-    calls = checkpoint(follow_cursors(checked, start_dt, end_dt))
+    bounds = {"from_dt": F.lit(start_dt), "end_dt": F.lit(end_dt)}
+    in_range = pages.where(F.col("start_dt").between(start_dt, end_dt))
+    checked = checkpoint(check_pages(in_range).withColumns(bounds))
+    calls = checkpoint(follow_cursors(checked))
     broken = calls.where("NOT sound").drop("sound")
     if reports:
         write_table(broken, reports, BROKEN_CHAINS)

@@ -9,11 +9,12 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.errors import NoHistoryError, fail_on_any
-from barolake.functions.times import zoned_midnight
+from barolake.errors import DataError, NoHistoryError, fail_on_any
+from barolake.functions.times import zoned_day, zoned_midnight
 from barolake.operators.listings import resume_days, saved_batches
-from barolake.operators.locations import geocode, has_coordinates, places
+from barolake.operators.locations import geocode, has_coordinates, places, unplaced
 from barolake.operators.pages import check_pages, stamped_batches, unrecovered_calls
+from barolake.operators.progress import SERIES, furthest_behind
 from barolake.operators.request_planning import request_grid
 from barolake.operators.tables import union_by_name
 from barolake.runs import DEFAULT_SOURCE, Run
@@ -24,26 +25,37 @@ from barolake.sources.services import Endpoint, Geocoder, HistoryService, select
 
 log = logging.getLogger(__name__)
 
-SERIES = ["endpoint", "location"]
-
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a run could not load."""
+    """What a run could not load: entries without coordinates, whole such locations, and calls."""
 
     run: Run
     skipped_locations: DataFrame
+    unresolved_locations: DataFrame
     failed_calls: DataFrame
 
 
+class IncompleteRunError(DataError):
+    """A run has saved what arrived, but that is not all. ``report`` says what is missing."""
+
+    def __init__(self, report: IngestReport):
+        calls, locations = report.failed_calls.count(), report.unresolved_locations.count()
+        super().__init__(f"{calls} calls failed and {locations} locations have no coordinates")
+        self.report = report
+
+
 @dataclass(frozen=True)
 class Ingestion:
     """Fetches ``endpoints`` for ``locations`` and saves stamped day batches to ``destinations``.
 
     A saved batch replaces the one of the same endpoint, day and location, so any run can be
-    repeated. Days are cut in ``zone``. Locations that stay without coordinates and calls that no
-    retry mends are reported, and written under ``reports`` if that is set; with ``strict`` they
-    fail the run before anything is saved.
+    repeated. Days are cut in ``zone``. The cursor of a call that no retry mends is saved with the
+    batches, and later runs fetch from there.
+
+    Such calls, and locations that stay without coordinates, are reported, and written under
+    ``reports`` if that is set. With ``must_complete`` the run then raises
+    :class:`IncompleteRunError`; with ``strict`` it fails before anything is saved.
     """
 
     locations: DataFrame
@@ -55,6 +67,7 @@ class Ingestion:
     zone: str = "UTC"
     reports: str | None = None
     strict: bool = False
+    must_complete: bool = False
 
     def __post_init__(self) -> None:
         if not self.destinations:
@@ -65,14 +78,16 @@ class Ingestion:
     ) -> IngestReport | None:
         """Load the days after the last one that every endpoint has reached, through yesterday.
 
-        Progress is read from the destinations' day folders, or from ``listing``, an inventory of
-        them. Returns ``None``, having fetched nothing, if there is no such day.
+        That day is read from the destinations' day folders, or from ``listing``, an inventory of
+        them. What failed earlier is loaded too. Returns ``None`` if there is nothing to fetch.
         """
         first_day = self._resume_day(listing)
-        if first_day >= today:
+        if first_day >= today and self.progress().where("failed_dt IS NOT NULL").isEmpty():
             log.info("The raw layer is up to date")
             return None
-        return self._load(self.endpoints, first_day, self._end_before(today), run_id)
+        start_dt = F.least(self._midnight(first_day), "failed_dt")
+        end_dt = self._midnight(today) - 1
+        return self._load(self.endpoints, start_dt, end_dt, run_id, new_from=first_day)
 
     def backfill(
         self,
@@ -85,7 +100,8 @@ class Ingestion:
         if start >= end:
             raise ValueError(f"The start {start} is not before the end {end}")
         end_dt = F.lit(int(end.replace(tzinfo=ZoneInfo(self.zone)).timestamp()))
-        return self._load(select_endpoints(self.endpoints, endpoints), start.date(), end_dt, run_id)
+        chosen = select_endpoints(self.endpoints, endpoints)
+        return self._load(chosen, self._midnight(start.date()), end_dt, run_id)
 
     def catch_up(
         self,
@@ -94,32 +110,28 @@ class Ingestion:
         run_id: str | None = None,
         listing: DataFrame | None = None,
     ) -> IngestReport:
-        """Resume every endpoint and location after its own last saved day, through yesterday.
+        """Resume every endpoint and location where it failed or ended, through yesterday.
 
         Those with no saved day start on ``first_day``. This mends a stopped run and loads newly
-        listed places, at the price of scanning the stored records for :meth:`progress`.
+        listed places.
         """
-        end_dt = self._end_before(today)
-        return self._load(self.endpoints, first_day, end_dt, run_id, self.progress(listing))
+        next_day = zoned_midnight(F.coalesce("resume_day", F.lit(first_day)), self.zone)
+        start_dt, end_dt = F.least(next_day, "failed_dt"), self._midnight(today) - 1
+        return self._load(self.endpoints, start_dt, end_dt, run_id, listing)
+
+    def retry(self, run_id: str | None = None) -> IngestReport:
+        """Continue each failed chain of calls from its cursor, and fetch nothing else."""
+        return self._load(self.endpoints, F.col("failed_dt"), F.col("failed_until"), run_id)
 
     def progress(self, listing: DataFrame | None = None) -> DataFrame:
-        """The ``resume_day`` of each endpoint and location that every destination has saved.
+        """Each series' ``resume_day`` and ``failed_dt``, by the destination furthest behind.
 
         ``listing`` is an inventory of batch files saved earlier, which count for all destinations.
         """
-        inventory = [] if listing is None else [saved_batches(listing)]
-        saved = union_by_name(
-            batches.select(*SERIES, "day", F.lit(number).alias("destination"))
-            for number, destination in enumerate(self.destinations)
-            for batches in (destination.batches(), *inventory)
-        )
-        last_days = [
-            F.max(F.when(F.col("destination") == number, F.col("day")))
-            for number in range(len(self.destinations))
-        ]
-        # Sorting puts a null first, so a destination with nothing saved holds the others back.
-        furthest_behind = F.sort_array(F.array(*last_days))[0]
-        return saved.groupBy(*SERIES).agg(F.date_add(furthest_behind, 1).alias("resume_day"))
+        listed = [] if listing is None else [saved_batches(listing)]
+        listed = [batches.withColumnRenamed("day", "last_day") for batches in listed]
+        stored = (store.progress() for store in self.destinations)
+        return furthest_behind([union_by_name([progress, *listed]) for progress in stored])
 
     def _resume_day(self, listing: DataFrame | None) -> date:
         if listing is not None:
@@ -131,41 +143,63 @@ class Ingestion:
             raise NoHistoryError("Nothing is saved to resume from; start with a backfill")
         return first_day
 
-    def _end_before(self, today: date) -> Column:
-        return zoned_midnight(F.lit(today), self.zone) - 1
+    def _midnight(self, day: date) -> Column:
+        return zoned_midnight(F.lit(day), self.zone)
 
     def _load(
         self,
         endpoints: Sequence[Endpoint],
-        first_day: date,
+        start_dt: Column,
         end_dt: Column,
         run_id: str | None,
-        progress: DataFrame | None = None,
+        listing: DataFrame | None = None,
+        new_from: date = date.max,
     ) -> IngestReport:
+        """Fetch and save. The bounds may refer to the columns of :meth:`progress`."""
         run = Run.start(run_id, self.source)
         entries = self.locations
         if self.geocoder is not None:
             entries = checkpoint(geocode(entries, self.geocoder))
+        requests = (
+            request_grid(places(entries), endpoints, F.lit(None), F.lit(None))
+            .join(self.progress(listing), SERIES, "left")
+            .withColumns({"start_dt": start_dt.cast("bigint"), "end_dt": end_dt.cast("bigint")})
+            .where("start_dt <= end_dt")
+        )
 
-        start_dt = zoned_midnight(F.lit(first_day), self.zone)
-        requests = request_grid(places(entries), endpoints, start_dt, end_dt)
-        if progress is not None:
-            resumed = F.coalesce(zoned_midnight("resume_day", self.zone), "start_dt")
-            requests = requests.join(progress, SERIES, "left").withColumn("start_dt", resumed)
-
-        with cached(check_pages(self.history.pages(requests.where("start_dt <= end_dt")))) as pages:
-            report = IngestReport(run, entries.where(~has_coordinates()), unrecovered_calls(pages))
+        with cached(check_pages(self.history.pages(requests))) as pages:
+            failed = checkpoint(unrecovered_calls(pages).where("start_dt <= end_dt"))
+            report = IngestReport(run, entries.where(~has_coordinates()), unplaced(entries), failed)
             if self.strict:
                 fail_on_any(report.skipped_locations, "A location has no coordinates")
-                fail_on_any(report.failed_calls, "A call to the history service failed")
-            records = stamped_batches(pages, run, self.source, self.zone)
-            side_by_side(
-                records.sparkSession,
-                lambda: save_to_all(records, self.destinations),
-                lambda: self._publish(report),
-            )
+                fail_on_any(failed, "A call to the history service failed")
+            broke_at = F.min(F.greatest("start_dt", "from_dt")).alias("broke_at")
+            breaks = failed.groupBy(*SERIES).agg(broke_at)
+            fetches = requests.select(*SERIES, "start_dt", "end_dt").join(breaks, SERIES, "left")
+            with cached(fetches):
+                records = stamped_batches(pages, run, self.source, self.zone)
+                records = self._mark_partial(records, fetches, new_from)
+                side_by_side(
+                    records.sparkSession,
+                    lambda: save_to_all(records, self.destinations, fetches),
+                    lambda: self._publish(report),
+                )
+        if self.must_complete and not (failed.isEmpty() and report.unresolved_locations.isEmpty()):
+            raise IncompleteRunError(report)
         return report
 
+    def _mark_partial(self, records: DataFrame, fetches: DataFrame, new_from: date) -> DataFrame:
+        """Mark the days that were not fetched whole, so that they never replace more with less.
+
+        Days from ``new_from`` on do not count as saved yet, and are replaced in any case.
+        """
+        day = zoned_day("dt", self.zone)
+        begun_late = day <= zoned_day(F.col("start_dt") - 1, self.zone)
+        cut_short = day >= zoned_day(F.least("broke_at", F.col("end_dt") + 1), self.zone)
+        partial = (begun_late | cut_short) & (day < F.lit(new_from))
+        fetched = records.join(fetches.withColumnRenamed("endpoint", "feed"), ["feed", "location"])
+        return fetched.select("feed", "path", "dt", "record", partial.alias("partial"))
+
     def _publish(self, report: IngestReport) -> None:
         if self.reports:
             tables = {name: getattr(report, name) for name in ("skipped_locations", "failed_calls")}

@@ -1,25 +1,32 @@
 """Models: named queries that are run in order, each seeing the results of those before it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barolake.errors import DataError
 from barolake.functions.columns import quoted
-from barolake.sources.layers import write_table
+from barolake.session import concurrently, fresh_session
+from barolake.sources.layers import import_tables, write_table
 
 PREVIEW_ROWS = 20
 
 
 @dataclass(frozen=True)
 class Model:
-    """The table ``name`` of the layer ``destination``, built from the session's views."""
+    """The table ``name`` of the layer ``destination``.
+
+    With ``inputs``, ``build`` is given the tables of those names. Without, it is given the session,
+    and may read any of its views.
+    """
 
     name: str
-    build: Callable[[SparkSession], DataFrame]
+    build: Callable[..., DataFrame]
     destination: str
+    inputs: Sequence[str] | None = None
 
     @classmethod
     def from_sql_file(cls, path: str | Traversable, destination: str) -> "Model":
@@ -28,33 +35,61 @@ class Model:
         text = file.read_text(encoding="utf-8")
         return cls(Path(file.name).stem, lambda spark: spark.sql(text), destination)
 
-    @classmethod
-    def from_function(
-        cls, name: str, function: Callable[..., DataFrame], inputs: Sequence[str], destination: str
-    ) -> "Model":
-        """A function of the views that ``inputs`` names."""
-        return cls(name, lambda spark: function(*map(spark.table, inputs)), destination)
-
 
 def run_models(
-    spark: SparkSession, models: Sequence[Model], preview: bool = False
+    spark: SparkSession,
+    models: Sequence[Model],
+    preview: bool = False,
+    tables: Mapping[str, DataFrame | None] | None = None,
 ) -> dict[str, DataFrame]:
     """Replace each model's table in turn, and register it as a view for the later ones.
 
-    A view reads the written table, so no model is computed twice. With ``preview`` the first rows
-    are shown and nothing is written. The first error stops the run.
+    Named inputs come from ``tables`` or from earlier models, and neighbours that do not need each
+    other run at once. A view reads the written table, so no model is computed twice. With
+    ``preview`` the first rows are shown and nothing is written. The first error stops the run.
     """
     # A view left by an earlier run would hide that a model is listed before its input.
     for model in models:
         spark.catalog.dropTempView(model.name)
+    known = {name: table for name, table in (tables or {}).items() if table is not None}
+
+    def run(model: Model) -> DataFrame:
+        inputs = [spark] if model.inputs is None else [known[name] for name in model.inputs]
+        result = model.build(*inputs)
+        return result if preview else write_table(result, model.destination, model.name)
+
+    for wave in _waves(models):
+        absent = {name for model in wave for name in model.inputs or ()} - known.keys()
+        if absent:
+            raise DataError(f"Models need tables that are absent or unreadable: {sorted(absent)}")
+        for model, result in zip(wave, concurrently(spark, run, wave), strict=True):
+            if preview:
+                result.show(PREVIEW_ROWS)
+            result.createOrReplaceTempView(quoted(model.name))
+            known[model.name] = result
+    return {model.name: known[model.name] for model in models}
+
+
+def run_over_layers(
+    spark: SparkSession,
+    layers: Sequence[str],
+    models: Sequence[Model],
+    preview: bool = False,
+    strict: bool = False,
+) -> dict[str, DataFrame]:
+    """Run models that see the current rows of every table in ``layers``, and no other view."""
+    session = fresh_session(spark)
+    tables = {}
+    for layer in layers:
+        tables |= import_tables(session, layer, strict)
+    return run_models(session, models, preview, tables)
+
 
-    results = {}
+def _waves(models: Sequence[Model]) -> list[list[Model]]:
+    """Runs of consecutive models, none of which can read another."""
+    waves: list[list[Model]] = []
     for model in models:
-        result = model.build(spark)
-        if preview:
-            result.show(PREVIEW_ROWS)
-        else:
-            result = write_table(result, model.destination, model.name)
-        result.createOrReplaceTempView(quoted(model.name))
-        results[model.name] = result
-    return results
+        if not waves or model.inputs is None or any(m.name in model.inputs for m in waves[-1]):
+            waves.append([])
+        waves[-1].append(model)
+    return waves

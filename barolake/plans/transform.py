@@ -1,5 +1,6 @@
 """Transformation: from the bronze layer to the silver, gold and ml layers."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,8 +14,14 @@ from barolake.operators.silver import (
     parse_pollution,
     parse_weather,
 )
+from barolake.operators.tables import union_by_name
 from barolake.plans.models import Model, run_models
-from barolake.sources.layers import import_tables
+from barolake.schemas import FEEDS
+from barolake.sources.layers import import_tables, table_names, write_table
+
+log = logging.getLogger(__name__)
+
+UNDATED_RECORDS = "undated_records"
 
 
 def standard_models(silver: str, gold: str, ml: str, strict: bool = True) -> list[Model]:
@@ -24,18 +31,15 @@ def standard_models(silver: str, gold: str, ml: str, strict: bool = True) -> lis
         "weather__weather": parse_conditions,
         "air_pollution": parse_pollution,
     }
+    weather, conditions, pollution = (f"{table}_parsed" for table in parsers)
     return [
         *(
-            Model.from_function(f"{table}_parsed", partial(parse, strict=strict), [table], silver)
+            Model(f"{table}_parsed", partial(parse, strict=strict), silver, [table])
             for table, parse in parsers.items()
         ),
-        Model.from_function(
-            "weather_rich", enrich_weather, ["weather_parsed", "weather__weather_parsed"], silver
-        ),
-        Model.from_function(
-            "daily_general_report", daily_report, ["weather_rich", "air_pollution_parsed"], gold
-        ),
-        Model.from_function("rain_prediction", training_table, ["daily_general_report"], ml),
+        Model("weather_rich", enrich_weather, silver, [weather, conditions]),
+        Model("daily_general_report", daily_report, gold, [weather, pollution]),
+        Model("rain_prediction", training_table, ml, ["daily_general_report"]),
     ]
 
 
@@ -53,7 +57,25 @@ def transform(
     """Load the readable tables of ``bronze``, then run the standard models and ``extra_models``.
 
     Every table is rebuilt in full, so a stopped run is mended by running again. Staged text that
-    does not convert fails a ``strict`` run, and otherwise becomes null.
+    does not convert fails a ``strict`` run, and otherwise becomes null. Records whose ``dt`` is no
+    time of the calendar are then listed in the table ``undated_records`` of ``silver/_reports``.
     """
-    import_tables(spark, bronze)
-    return run_models(spark, [*standard_models(silver, gold, ml, strict), *extra_models], preview)
+    models = [*standard_models(silver, gold, ml, strict), *extra_models]
+    tables = run_models(spark, models, preview, import_tables(spark, bronze))
+    if not (strict or preview):
+        _report_undated(tables, f"{silver}/_reports")
+    return tables
+
+
+def _report_undated(tables: dict[str, DataFrame], reports: str) -> None:
+    undated = union_by_name(
+        tables[f"{feed}_parsed"]
+        .where("recorded_at IS NULL")
+        .selectExpr("file_path", f"{feed}_id AS observation")
+        for feed in FEEDS
+    )
+    found = not undated.isEmpty()
+    if found:
+        log.warning("Some records have a dt outside the calendar; see %s", reports)
+    if found or UNDATED_RECORDS in table_names(undated.sparkSession, reports):
+        write_table(undated, reports, UNDATED_RECORDS)

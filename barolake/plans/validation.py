@@ -8,14 +8,12 @@ from barolake.operators.flatten import declared_fields, flat_columns
 from barolake.operators.quality import cast_attempts, is_out_of_range, range_violations, tally_casts
 from barolake.operators.raw_files import check_files, file_records, of_feeds
 from barolake.operators.tables import union_by_name
-from barolake.schemas import AIR_POLLUTION, POLLUTION_RECORD, WEATHER, WEATHER_READINGS
+from barolake.schemas import FEED_READINGS
 from barolake.session import checkpoint
 from barolake.sources.layers import write_table, write_tables
 
 FAILED_VALUES = "failed_values"
 
-_READINGS = {WEATHER: WEATHER_READINGS, AIR_POLLUTION: POLLUTION_RECORD}
-
 
 def split_by_range(feeds: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each feed's records to ``<feed>_clean`` or ``<feed>_quarantined`` in ``folder``.
@@ -47,9 +45,9 @@ def validate_casts(files: DataFrame, quarantine: str, strict: bool = False) -> D
 
     def attempts_of(feed: str) -> DataFrame:
         records = file_records(check_files(of_feeds(files, [feed])), numbers_as_text=True)
-        return cast_attempts(flat_columns(declared_fields(records, _READINGS[feed])), feed)
+        return cast_attempts(flat_columns(declared_fields(records, FEED_READINGS[feed])), feed)
 
-    tally = checkpoint(tally_casts(union_by_name(map(attempts_of, _READINGS))))
+    tally = checkpoint(tally_casts(union_by_name(map(attempts_of, FEED_READINGS))))
     failures = tally.where("failure IS NOT NULL").selectExpr(
         "feed", "column_name", "failure.*", "failed AS occurrences"
     )

@@ -1,19 +1,22 @@
 """Ingestion and its planning. The recorded calls and searches stand in for the live services."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.columns import named
 from barolake.functions.json_text import number_at
-from barolake.functions.keys import location_of
+from barolake.functions.keys import location_of, slug
 from barolake.operators import listings, pages, request_planning, series
 from barolake.operators.locations import places, slug_collisions
+from barolake.operators.progress import SERIES
 from barolake.operators.tables import union_by_name
 from barolake.plans.geocoding import refresh_locations
 from barolake.plans.history import scan_history
-from barolake.plans.ingest import SERIES, Ingestion
+from barolake.plans.ingest import IncompleteRunError, Ingestion, IngestReport
 from barolake.queries import settings
 from barolake.schemas import AIR_POLLUTION, WEATHER
 from barolake.session import scratch_folder
@@ -24,6 +27,7 @@ from barolake.sources.services import (
     Endpoint,
     RecordedGeocoder,
     RecordedHistory,
+    ReplayedHistory,
     read_endpoints,
     select_endpoints,
 )
@@ -76,6 +80,11 @@ def _endpoint_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [endpoint.name for endpoint in _endpoints(spark, data_dir)]
 
 
+def _each_endpoint(ingestion: Ingestion) -> Column:
+    names = [endpoint.name for endpoint in ingestion.endpoints]
+    return F.explode(F.lit(names).cast("array<string>"))
+
+
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume after the primary store's last saved day; return the batches that were saved."""
     folder = scratch_folder(spark, "ingest")
@@ -115,10 +124,9 @@ def ingest_restart_per_location(spark: SparkSession, data_dir: str) -> DataFrame
     listing = primary_listing(spark, data_dir)
     first_day = settings.LOAD_START.date()
 
-    names = F.lit([endpoint.name for endpoint in ingestion.endpoints]).cast("array<string>")
     resumed = (
         places(ingestion.locations)
-        .withColumn("endpoint", F.explode(names))
+        .withColumn("endpoint", _each_endpoint(ingestion))
         .join(ingestion.progress(listing), SERIES, "left")
         .select(*SERIES, F.coalesce("resume_day", F.lit(first_day)).alias("resumed_from"))
     )
@@ -135,6 +143,40 @@ def ingest_restart_per_location(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def ingest_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the week while first attempts fail, then retry; return each series after each run."""
+    store = RawLayer(spark, scratch_folder(spark, "outage"))
+    recorded = load(spark, data_dir, "history_pages")
+    ingestion = replace(recorded_ingestion(spark, data_dir, store), must_complete=True)
+    locations = ingestion.locations.select(slug("search_name").alias("location")).distinct()
+
+    def after(number: int, run: Callable[[], IngestReport]) -> DataFrame:
+        try:
+            report, failed = run(), False
+        except IncompleteRunError as error:
+            report, failed = error.report, True
+        unresolved = report.unresolved_locations.withColumn("status", F.lit("unresolved"))
+        stored = store.batches().groupBy(*SERIES).agg(F.sum("records").alias("records"))
+        return (
+            locations.join(unresolved, "location", "left")
+            .withColumn("endpoint", _each_endpoint(ingestion))
+            .join(store.progress(), SERIES, "left")
+            .join(stored, SERIES, "left")
+            .selectExpr(
+                f"{number} AS run_number",
+                *SERIES,
+                "coalesce(status, nvl2(failed_dt, 'failed', 'complete')) AS status",
+                "failed_dt",
+                "coalesce(records, 0) AS records",
+                f"{failed} AS run_failed",
+            )
+        )
+
+    troubled = replace(ingestion, history=ReplayedHistory(recorded, retries=False))
+    first = after(1, lambda: troubled.backfill(settings.LOAD_START, settings.LOAD_END))
+    return first.union(after(2, replace(ingestion, history=ReplayedHistory(recorded)).retry))
+
+
 def stored_location_list(spark: SparkSession, data_dir: str) -> LocationList:
     """The dataset's locations as a JSON list of their own."""
     stored = LocationList(spark, scratch_folder(spark, "locations"))
@@ -167,7 +209,7 @@ def request_grid(
         load(spark, data_dir, "locations").drop("name"),
         select_endpoints(_endpoints(spark, data_dir), endpoints),
         *map(F.lit, load_seconds()),
-    )
+    ).drop("params")
 
 
 def last_saved_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,41 @@ WHERE dt BETWEEN start_dt AND {WEEK_END}
 QUALIFY row_number() OVER (PARTITION BY page_id, dt ORDER BY position DESC) = 1
 """
 
+INGEST_OUTAGE_RECOVERY = f"""
+WITH RECURSIVE
+calls AS (
+    SELECT endpoint, lat, lon, start_dt, arg_min(sound, page_id) AS at_once,
+        max(page_id) FILTER (sound) AS page_id
+    FROM {CHECKED_PAGES} WHERE start_dt <= {WEEK_END} GROUP BY ALL),
+yields AS (
+    SELECT page_id, count(DISTINCT dt) FILTER (dt BETWEEN start_dt AND {WEEK_END}) AS records,
+        max(dt) + 1 AS next_dt
+    FROM {PAGE_RECORDS} GROUP BY ALL),
+answers AS (
+    SELECT *, if(run_number = 1, NOT at_once, page_id IS NULL) AS fails
+    FROM (SELECT *, unnest([1, 2]) AS run_number FROM calls LEFT JOIN yields USING (page_id))),
+reached AS (
+    SELECT * FROM answers WHERE start_dt = {WEEK_START}
+    UNION ALL
+    SELECT a.* FROM reached r JOIN answers a
+        ON (a.run_number, a.endpoint, a.lat, a.lon, a.start_dt)
+            = (r.run_number, r.endpoint, r.lat, r.lon, r.next_dt)
+    WHERE NOT r.fails AND r.records > 0),
+series AS (
+    SELECT *, unnest([1, 2]) AS run_number
+    FROM (SELECT *, {_EVERY_ENDPOINT} FROM (SELECT DISTINCT {SLUG} AS location FROM locations))
+    LEFT JOIN {places(f"({LOCATIONS_GEOCODE_REFRESH})")} USING (location)),
+outcomes AS (
+    SELECT run_number, endpoint, location, lat, max(start_dt) FILTER (fails) AS failed_dt,
+        coalesce(sum(records) FILTER (NOT fails), 0)::BIGINT AS records
+    FROM series LEFT JOIN reached USING (run_number, endpoint, lat, lon) GROUP BY ALL)
+SELECT run_number, endpoint, location,
+    CASE WHEN lat IS NULL THEN 'unresolved' WHEN failed_dt IS NULL THEN 'complete'
+         ELSE 'failed' END AS status,
+    failed_dt, records, bool_or(status != 'complete') OVER (PARTITION BY run_number) AS run_failed
+FROM outcomes
+"""
+
 API_RESPONSE_AUDIT = f"""
 SELECT endpoint, outcome, count(*) AS calls, count(DISTINCT (lat, lon)) AS places,
     sum(if(sound, len(records), 0))::BIGINT AS records,

@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import named
 from barolake.functions.times import periods_between, utc_day
-from barolake.operators.daily_report import DAY_KEY
+from barolake.ml.rain_jobs import publish_forecasts, train_forecaster
+from barolake.operators.daily_report import DAY_KEY, report_of_records
 from barolake.operators.flatten import flat_columns
-from barolake.operators.rain_labels import LABEL
+from barolake.operators.rain_labels import LABEL, training_table
 from barolake.operators.tables import union_by_name
 from barolake.plans.daily_run import run_daily
 from barolake.plans.merges import CurrentObservations, StoredReport
-from barolake.plans.models import Model, run_models
+from barolake.plans.models import Model, run_models, run_over_layers
+from barolake.plans.restatements import find_restatements
 from barolake.plans.stage import Staging
 from barolake.plans.transform import transform
 from barolake.queries import settings
 from barolake.queries.ingestion import primary_listing, recorded_ingestion
+from barolake.queries.staging import saved_store
 from barolake.schemas import FEEDS, WEATHER
-from barolake.session import scratch_folder, spread
+from barolake.session import scratch_folder, side_by_side, spread
 from barolake.sources.dataset import load, load_feeds
-from barolake.sources.layers import read_table, table_names
-from barolake.sources.raw_layer import RawLayer, as_raw_records
+from barolake.sources.layers import read_table, table_names, write_table
+from barolake.streaming.pollution import PollutionDeliveries
+from barolake.streaming.replay import replay
 
 MODEL_FILES = files(__package__) / "models"
 
@@ -62,10 +66,7 @@ def _extent(table: DataFrame, layer: str, name: str) -> DataFrame:
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run on a lake that holds the saved records; return the labelled report."""
     lake = scratch_folder(spark, "lake")
-    raw = RawLayer(spark, f"{lake}/raw")
-    raw.replace_all(union_by_name(map(as_raw_records, load_feeds(spark, data_dir), FEEDS)))
-
-    ingestion = recorded_ingestion(spark, data_dir, raw)
+    ingestion = recorded_ingestion(spark, data_dir, saved_store(spark, data_dir, f"{lake}/raw"))
     run_daily(spark, ingestion, lake, settings.TODAY, listing=primary_listing(spark, data_dir))
 
     report = read_table(spark, f"{lake}/gold", "daily_general_report")
@@ -93,13 +94,56 @@ def sql_model_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_models(spark, models)["air_summary"]
 
 
+def sql_over_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a rebuild, a merge, a stream and scoring each keep a table; query all four by name."""
+    lake = scratch_folder(spark, "lake")
+    layers = [f"{lake}/{name}" for name in ("silver", "gold", "ml", "stream")]
+    silver, gold, ml, stream = layers
+
+    def report_and_forecast() -> None:
+        report = _publish_report(spark, data_dir, gold)
+        train_forecaster(report, ml)
+        for _ in range(2):
+            publish_forecasts(report, ml)
+
+    pollution = [load(spark, data_dir, "pollution_records")]
+    loads = periods_between("ingested_at", settings.RECORD_LOAD_CUTS)
+    side_by_side(
+        spark,
+        report_and_forecast,
+        lambda: _upsert_weather(spark, data_dir, f"{silver}/observations"),
+        lambda: replay(PollutionDeliveries(spark, stream), pollution, loads, f"{lake}/landing"),
+    )
+    model = Model.from_sql_file(MODEL_FILES / "location_overview.sql", gold)
+    run_over_layers(spark, layers, [model])
+    return read_table(spark, gold, model.name)
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report and labels of the saved records; return what the delivery would change."""
+    lake = scratch_folder(spark, "lake")
+    gold, ml = f"{lake}/gold", f"{lake}/ml"
+    write_table(training_table(_publish_report(spark, data_dir, gold)), ml, "rain_prediction")
+    saved = dict(zip(FEEDS, load_feeds(spark, data_dir), strict=True))
+    return find_restatements(saved, load(spark, data_dir, "raw_files"), gold, ml, target=gold)
+
+
+def _publish_report(spark: SparkSession, data_dir: str, gold: str) -> DataFrame:
+    report = report_of_records(*load_feeds(spark, data_dir))
+    return write_table(report, gold, "daily_general_report")
+
+
 def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the weather records load by load; return the current one of each observation."""
+    return _upsert_weather(spark, data_dir, scratch_folder(spark, "observations"))
+
+
+def _upsert_weather(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     readings = named(temp="main.temp", humidity="main.humidity", rain="rain.1h")
     records = load(spark, data_dir, "weather_records").select(
         "path", "dt", "ingestion_id", "ingested_at", *readings
     )
-    current = CurrentObservations(spark, scratch_folder(spark, "observations"))
+    current = CurrentObservations(spark, path)
     for period in periods_between("ingested_at", settings.RECORD_LOAD_CUTS):
         current.upsert(records.where(period))
     return current.table.read().select("location", "dt", *records.drop("dt").columns)

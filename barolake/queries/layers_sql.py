@@ -1,7 +1,7 @@
 """What :mod:`barolake.queries.layers` returns, in DuckDB SQL."""
 
 from barolake.queries.ingestion_sql import INCREMENTAL_RECORDS
-from barolake.queries.modelling_sql import DAILY_GENERAL_REPORT
+from barolake.queries.modelling_sql import DAILY_GENERAL_REPORT, LABELLED_REPORT
 from barolake.queries.shared_sql import (
     BOTH_FEEDS,
     DAY,
@@ -9,9 +9,12 @@ from barolake.queries.shared_sql import (
     POLLUTION,
     WEATHER,
     celsius,
+    converted,
     json_number,
     rain_class,
 )
+from barolake.queries.staging_sql import UPDATED_RECORDS
+from barolake.schemas import POLLUTANTS, WEATHER_MEASURES
 
 _WEATHER_DAYS = f"(SELECT DISTINCT location, recorded_day FROM {WEATHER})"
 _TABLE_ROWS = {
@@ -83,3 +86,59 @@ FROM ({DAILY_GENERAL_REPORT}) JOIN (
     FROM {BOTH_FEEDS} GROUP BY ALL
 ) USING (location, recorded_day)
 """
+
+SQL_OVER_STORED_TABLES = f"""
+SELECT location, coalesce(days, 0) AS report_days, coalesce(w.records, 0) AS observations,
+    coalesce(p.records, 0) AS deliveries, (days IS NOT NULL)::BIGINT AS forecasts, mean_temp,
+    mean_index, last_day + 1 AS forecast_day
+FROM (
+    SELECT location, count(DISTINCT recorded_day) AS days, count(*) AS records,
+        avg(main.temp) AS mean_temp, max(recorded_day) AS last_day
+    FROM {LATEST_WEATHER} GROUP BY ALL) w
+FULL JOIN (
+    SELECT location, count(*) AS records, avg(main.aqi) AS mean_index
+    FROM (SELECT DISTINCT ON (path, dt, ingested_at) * FROM {POLLUTION}) GROUP BY ALL) p
+USING (location)
+"""
+
+
+def _typed(name: str, **kinds: str) -> str:
+    """An object of ``record`` as a struct. ``kinds`` lists its keys by their type."""
+    fields = (
+        f"'{key}': " + converted(f"(record ->> '$.{name}.{key}')", kind)
+        for kind, keys in kinds.items()
+        for key in keys.split()
+    )
+    return f"{{{', '.join(fields)}}} AS {name}"
+
+
+_UNSTAMPED = "path, dt, '' AS source, '' AS ingestion_id, '' AS ingested_at"
+_DIFFERENCES = " + ".join(
+    f"""coalesce(abs(a."{name}"::DOUBLE - b."{name}") > 0.0001,
+        (a."{name}" IS NULL) != (b."{name}" IS NULL))::INT"""
+    for name in (*WEATHER_MEASURES, *POLLUTANTS, "air_quality_index")
+)
+
+REPORT_RESTATEMENTS = f"""
+WITH updated AS MATERIALIZED {UPDATED_RECORDS},
+afterwards AS (
+    WITH weather_records AS (
+        SELECT {_UNSTAMPED}, {_typed("clouds", INT="all")}, {_typed("rain", FLOAT="1h")},
+            {_typed("main", FLOAT="temp feels_like temp_min temp_max", INT="pressure humidity")},
+            {_typed("wind", FLOAT="speed gust", INT="deg")}
+        FROM updated WHERE feed = 'weather'),
+    pollution_records AS (
+        SELECT {_UNSTAMPED}, {_typed("main", INT="aqi")},
+            {_typed("components", FLOAT=" ".join(POLLUTANTS))}
+        FROM updated WHERE feed = 'air_pollution')
+    {LABELLED_REPORT})
+SELECT location, recorded_day,
+    CASE WHEN a.location IS NULL THEN 'added' WHEN b.location IS NULL THEN 'removed'
+         WHEN {_DIFFERENCES} > 0 THEN 'restated'
+         WHEN a.rain_prediction IS DISTINCT FROM b.rain_prediction THEN 'relabelled'
+    END AS change_kind,
+    {_DIFFERENCES} AS changed_measures, a.rain AS old_rain, b.rain AS new_rain,
+    a.rain_prediction AS old_label, b.rain_prediction AS new_label
+FROM ({LABELLED_REPORT}) a FULL JOIN afterwards b USING (location, recorded_day)
+WHERE change_kind IS NOT NULL
+"""

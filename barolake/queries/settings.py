@@ -24,6 +24,9 @@ STAGING_RUN = Run("stage-1", datetime(2025, 12, 8, 3))
 RECORD_LOAD_CUTS = (date(2025, 11, 18), date(2025, 11, 27))
 FILE_LOAD_CUTS = (date(2025, 12, 5), date(2025, 12, 6))
 
+# Files modified before this day arrive ahead of the second staging, the rest ahead of the third.
+RESTAGING_CUT = date(2025, 12, 6)
+
 # Records ingested from this day on are news to the stored daily report.
 REPORT_BUILT_ON = date(2025, 11, 27)
 

@@ -8,12 +8,14 @@ from barolake.schemas import POLLUTANTS
 
 _IS_LEAF = "json_type(node) NOT IN ('OBJECT', 'ARRAY')"
 
-# Every value inside every record, with its leaf path and its place in the flat tables.
-_NODES = f"""
+
+def _nodes(records: str) -> str:
+    """Every value inside every record, with its leaf path and its place in the flat tables."""
+    return f"""
 WITH RECURSIVE nodes AS (
     SELECT feed, folder, path, dt, record AS node, '' AS leaf_path, feed AS table_name,
         NULL::VARCHAR AS parent_id, NULL::INT AS position, []::VARCHAR[] AS keys, true AS placed
-    FROM {FILE_RECORDS}
+    FROM {records}
     UNION ALL
     SELECT feed, folder, n.path, dt, coalesce(child.value, 'null'::JSON),
         leaf_path || if(is_array, '[]', '__' || child.key),
@@ -31,6 +33,26 @@ cells AS (
 """
 
 
+_NODES = _nodes(FILE_RECORDS)
+
+_SAVED_RECORDS = """(
+    SELECT 'weather' AS feed, path, dt, json_merge_patch(to_json(r), '{"path": null}') AS record
+    FROM weather_records r
+    UNION ALL
+    SELECT 'air_pollution', path, dt, json_merge_patch(to_json(r), '{"path": null}')
+    FROM pollution_records r
+)"""
+
+# The records of both feeds once every sound file has replaced its batch.
+UPDATED_RECORDS = f"""(
+    SELECT feed, split_part(path, '/', 3) AS folder, path, dt, record FROM {_SAVED_RECORDS}
+    ANTI JOIN (SELECT path FROM {CHECKED_FILES} WHERE status = 'sound') USING (path)
+    UNION ALL
+    SELECT feed, folder, path, dt, record FROM {FILE_RECORDS}
+    WHERE feed IN ('weather', 'air_pollution')
+)"""
+
+
 def _texts(*names: str, under: str = "") -> str:
     paths = {f'"{name}"': under + name.replace("__", ".") for name in names}
     return ", ".join(f"record ->> '$.{path}' AS {name}" for name, path in paths.items())
@@ -78,6 +100,36 @@ WHERE feed IN ('weather', 'air_pollution')
 GROUP BY ALL
 """
 
+STAGE_INCREMENTAL = rf"""{_nodes(UPDATED_RECORDS)},
+staged AS (SELECT * FROM nodes WHERE placed AND len(keys) = 0),
+filled AS (
+    SELECT feed, table_name, folder, column_name, value FROM cells
+    UNION ALL
+    SELECT feed, table_name, folder,
+        unnest([if(parent_id IS NULL, 'path', 'parent_id'), 'staged_id', 'staged_at']), 'text'
+    FROM staged),
+runs AS (
+    SELECT split_part(path, '/', 2) AS feed, split_part(path, '/', 3) AS folder,
+        max(if(modified_at < '2025-12-06', 'stage-2', 'stage-3')) AS run
+    FROM {CHECKED_FILES} JOIN raw_files USING (path) WHERE status = 'sound' GROUP BY ALL)
+SELECT table_name, folder, column_name, folder_rows, count(*) AS filled,
+    sum(try_cast(if(regexp_full_match(value, '[-+.0-9eE ]+'), value, NULL) AS DOUBLE)) AS total,
+    coalesce(run, 'stage-1') AS staged_id
+FROM filled LEFT JOIN runs USING (feed, folder)
+JOIN (SELECT table_name, folder, count(*) AS folder_rows FROM staged GROUP BY ALL)
+    USING (table_name, folder)
+GROUP BY ALL
+"""
+
+RAW_ARRAY_EXPORT = rf"""
+SELECT path, count(*) OVER (PARTITION BY path) AS file_records, dt,
+    {_texts("ingestion_id", "ingested_at")},
+    (record ->> if(feed = 'weather', '$.main.temp', '$.components.pm2_5'))::DOUBLE AS reading,
+    (SELECT count(*) FROM json_tree(record) WHERE type NOT IN ('OBJECT', 'ARRAY', 'NULL'))::INT
+        AS leaves
+FROM {_SAVED_RECORDS} WHERE regexp_full_match(path, 'raw/' || feed || '/[^/]+/[^/]+\.json')
+"""
+
 FLATTEN_STRUCTS = f"""{_NODES}
 SELECT path, dt, column_name, value FROM cells WHERE feed = 'station_reports' AND parent_id IS NULL
 """

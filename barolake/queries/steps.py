@@ -58,7 +58,7 @@ def location_slug(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch and the lineage that each record fetched for the week would be saved with."""
     requests = request_grid(
-        places(load(spark, data_dir, "locations")),
+        places(geocode_enrich(spark, data_dir)),
         read_endpoints(load(spark, data_dir, "feed_endpoints")),
         *map(F.lit, ingestion.load_seconds()),
     )

@@ -45,7 +45,7 @@ FROM locations
 INGEST_LINEAGE_STAMP = f"""
 SELECT path, dt, 'SkyLedger' AS source, 'backfill-1' AS ingestion_id,
     '2025-12-08T02:00:00' AS ingested_at
-FROM {fetched("locations")} WHERE dt >= {WEEK_START}
+FROM {fetched(f"({LOCATIONS_GEOCODE_REFRESH})")} WHERE dt >= {WEEK_START}
 """
 
 RAW_PARTITIONED_SINK = _batches("weather", WEATHER)

@@ -46,6 +46,8 @@ POLLUTION_RECORD = f"""
 """
 
 FEED_RECORDS = {WEATHER: WEATHER_RECORD, AIR_POLLUTION: POLLUTION_RECORD}
+# The records without the weather's list of conditions, where an odd element could spoil a parse.
+FEED_READINGS = {WEATHER: WEATHER_READINGS, AIR_POLLUTION: POLLUTION_RECORD}
 
 GEOCODE_CANDIDATES = "array<struct<name: string, lat: double, lon: double>>"
 

@@ -44,6 +44,14 @@ def get_spark(app_name: str = "barolake", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session with the current settings of ``spark``, but none of its temporary views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 

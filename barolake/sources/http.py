@@ -1,7 +1,7 @@
 """The history service and the geocoder over HTTP, called from the executors.
 
 The service key travels inside the task's closure. It is never a column, so it cannot reach a plan,
-a log or a table. The package must be importable on the executors.
+a log or a table.
 """
 
 import json
@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import count
 from typing import Any
-from urllib.parse import parse_qsl
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barolake.schemas import GEOCODE_CANDIDATES
-from barolake.session import checkpoint
+from barolake.session import checkpoint, ship_package
 from barolake.sources.services import PAGE_SCHEMA
 
 # A call's HTTP status and body; both are None if no answer came.
@@ -85,12 +84,13 @@ class HttpHistory:
                     for page in self._page_through(request):
                         yield pa.RecordBatch.from_pylist([page], schema)
 
+        ship_package(requests.sparkSession)
         tasks = requests.repartition(self.connection.concurrency, "endpoint", "location")
         return checkpoint(tasks.mapInArrow(fetch, PAGE_SCHEMA))
 
     def _page_through(self, request: dict[str, Any]) -> Iterator[dict[str, Any]]:
         cursor, end = request["start_dt"], request["end_dt"]
-        params = dict(parse_qsl(request["extra_params"]), lat=request["lat"], lon=request["lon"])
+        params = dict(request["params"], lat=request["lat"], lon=request["lon"])
         page_ids = count(1)
         while cursor <= end:
             call = {**request, "from_dt": request["start_dt"], "start_dt": cursor}
@@ -130,6 +130,7 @@ class HttpGeocoder:
                 bodies = map(self._answer, batch["search_text"].to_pylist())
                 yield batch.append_column("body", pa.array(bodies, pa.string()))
 
+        ship_package(searches.sparkSession)
         tasks = searches.repartition(self.connection.concurrency, "search_text")
         answers = checkpoint(tasks.mapInArrow(fetch, "search_text string, body string"))
         return answers.select(

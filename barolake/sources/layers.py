@@ -1,7 +1,12 @@
-"""The bronze, silver, gold and ml layers: folders of tables called ``<name>.parquet``."""
+"""The bronze, silver, gold and ml layers: folders of tables.
+
+A table that is rebuilt in full is plain Parquet called ``<name>.parquet``. One that is kept by
+merges, streams or scoring is a :class:`~barolake.sources.versioned.VersionedTable`.
+"""
 
 import logging
 import re
+import uuid
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +19,7 @@ from barolake.functions.columns import quoted
 from barolake.operators.tables import union_by_name
 from barolake.session import concurrently, empty
 from barolake.sources.storage import Storage
+from barolake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +33,17 @@ def _path(layer: str, name: str) -> str:
 
 
 def write_table(table: DataFrame, layer: str, name: str) -> DataFrame:
-    """Replace a table in full and return it as read back, so later work does not recompute it."""
-    path = _path(layer, name)
-    table.write.mode("overwrite").parquet(path)
+    """Replace a table in full and return it as read back, so later work does not recompute it.
+
+    The new table is written beside the old one, which stays readable if that fails. Afterwards
+    the old one lies in the layer's folder ``_replaced``, for a retention policy to remove.
+    """
+    path, storage, attempt = _path(layer, name), Storage(table.sparkSession), uuid.uuid4().hex
+    draft = f"{layer}/_draft-{attempt}"
+    table.write.parquet(draft)
+    if storage.exists(path):
+        storage.publish(path, _path(f"{layer}/_replaced/{attempt}", name))
+    storage.publish(draft, path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -42,15 +56,29 @@ def write_tables(tables: dict[str, DataFrame], layer: str) -> dict[str, DataFram
     return dict(zip(tables, written, strict=True))
 
 
+def versioned_table(
+    spark: SparkSession, layer: str, name: str, *partition_by: str
+) -> VersionedTable:
+    """A table of a layer that is to be changed partition by partition."""
+    return VersionedTable(spark, _path(layer, name), partition_by)
+
+
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """One table of a layer, be it a single file or a folder of files."""
-    return spark.read.parquet(_path(layer, name))
+    """The current rows of a table, without partition columns whose names begin with ``_``."""
+    path = _path(layer, name)
+    if not Storage(spark).exists(path):
+        path = path.removesuffix(SUFFIX)
+    table = VersionedTable.at(spark, path)
+    if table is None:
+        return spark.read.parquet(_path(layer, name))
+    return table.read().drop(*(column for column in table.partition_by if column[0] == "_"))
 
 
 def table_names(spark: SparkSession, layer: str) -> list[str]:
     """The names of a layer's tables, found by listing its folder."""
     entries = Storage(spark).names(layer)
-    return [unquote(entry.removesuffix(SUFFIX)) for entry in entries if entry.endswith(SUFFIX)]
+    tables = (e for e in entries if e.endswith(SUFFIX) or VersionedTable.at(spark, f"{layer}/{e}"))
+    return list(dict.fromkeys(unquote(entry.removesuffix(SUFFIX)) for entry in tables))
 
 
 def import_tables(

@@ -1,7 +1,6 @@
 """The list of places: a hand-kept ``locations.json``, and the geocoded copies made from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from barolake.schemas import TABLES
 from barolake.sources.storage import Storage
@@ -9,12 +8,15 @@ from barolake.sources.versioned import VersionedJsonTable
 
 HAND_KEPT_FILE = "locations.json"
 
+_FIELDS = "search_name", "name", "country_code", "lat", "lon"
+
 
 class LocationList:
     """The list kept in ``folder``.
 
     The hand-kept file, one JSON array, is never written to. A list that is written back stands
-    beside it and takes its place until the file is edited again.
+    beside it and takes its place until the file is edited again. What was geocoded is kept apart,
+    and outlives any edit.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -22,18 +24,27 @@ class LocationList:
         self._storage = Storage(spark)
         self._file = f"{folder}/{HAND_KEPT_FILE}"
         self._written = VersionedJsonTable(spark, f"{folder}/written")
+        self._geocoded = VersionedJsonTable(spark, f"{folder}/geocoded")
 
     def read(self) -> DataFrame:
         """The current list, with its five fields."""
         if self._written.exists and self._written.mark == self._last_edit():
-            return self._written.read()
+            return self._written.read().select(*_FIELDS)
         reader = self._spark.read.schema(TABLES["locations"])
         return reader.json(self._file, multiLine=True, mode="FAILFAST")
 
-    def write(self, locations: DataFrame) -> None:
-        """Make ``locations`` the current list. If the write fails, the old list stays current."""
-        fields = StructType.fromDDL(TABLES["locations"]).names
-        self._written.replace(locations.select(*fields), partitions=None, mark=self._last_edit())
+    def write(self, locations: DataFrame) -> DataFrame:
+        """Make ``locations`` the current list and read it back; on failure the old one stays."""
+        self._written.replace(locations, partitions=None, mark=self._last_edit())
+        return self._written.read()
+
+    def remembered(self) -> DataFrame | None:
+        """The result of each search that was ever resolved, if there is any."""
+        return self._geocoded.read() if self._geocoded.exists else None
+
+    def remember(self, geocoded: DataFrame) -> None:
+        """Keep the results of newly resolved searches."""
+        self._geocoded.append(geocoded.select(*_FIELDS).distinct())
 
     def _last_edit(self) -> int | None:
         return self._storage.modified_at(self._file) if self._storage.exists(self._file) else None

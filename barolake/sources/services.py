@@ -9,8 +9,12 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from barolake.errors import DataError
+from barolake.operators.joins import attach
+from barolake.operators.pages import check_pages, follow_cursors, is_sound
+from barolake.session import checkpoint
 
 # Endpoints are settings that go into query plans as literals, so their number is checked.
 MAX_ENDPOINTS = 100
@@ -57,7 +61,7 @@ class HistoryService(Protocol):
     def pages(self, requests: DataFrame) -> DataFrame:
         """Answer requests page by page.
 
-        A request has ``location``, ``endpoint``, ``url``, ``extra_params``, ``lat``, ``lon``,
+        A request has ``location``, ``endpoint``, ``url``, ``params``, ``lat``, ``lon``,
         ``start_dt`` and ``end_dt``. The result has a row for every call, failed ones too, with the
         columns :data:`PAGE_SCHEMA`; later calls of a request have greater page ids.
         """
@@ -91,6 +95,29 @@ class RecordedHistory:
         return calls.join(asked, place)
 
 
+@dataclass(frozen=True)
+class ReplayedHistory:
+    """Answers a request with those recorded calls that its cursor reaches, as the service did.
+
+    Without ``retries``, a call whose first recorded attempt failed ends its chain.
+    """
+
+    recorded: DataFrame
+    retries: bool = True
+
+    def pages(self, requests: DataFrame) -> DataFrame:
+        """See :meth:`HistoryService.pages`."""
+        chain = ["endpoint", "location"]
+        offered = checkpoint(check_pages(RecordedHistory(self.recorded).pages(requests)))
+        usable = offered
+        if not self.retries:
+            at_once = F.min_by(is_sound(), "page_id").alias("at_once")
+            firsts = offered.groupBy(*chain, "start_dt").agg(at_once)
+            usable = attach(offered, firsts, [*chain, "start_dt"]).where("at_once OR times IS NULL")
+        reached = offered.join(follow_cursors(usable, chain), [*chain, "page_id"], "left_semi")
+        return reached.withColumn("from_dt", F.col("start_dt")).drop("times", "outcome")
+
+
 @dataclass(frozen=True)
 class RecordedGeocoder:
     """Answers a search with its stored response."""

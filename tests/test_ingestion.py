@@ -10,14 +10,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barolake.errors import DataError, NoHistoryError
+from barolake.operators.pages import follow_cursors
 from barolake.plans.geocoding import refresh_locations
 from barolake.plans.history import scan_history
-from barolake.plans.ingest import Ingestion
+from barolake.plans.ingest import IncompleteRunError, Ingestion
 from barolake.sources.http import Connection, HttpGeocoder, HttpHistory
 from barolake.sources.layers import read_table
 from barolake.sources.location_list import LocationList
 from barolake.sources.raw_layer import RawLayer
-from barolake.sources.services import Endpoint
+from barolake.sources.services import Endpoint, RecordedHistory
 from tests.fake_service import KEY, FakeService
 from tests.samples import at, december, frame, page, write_folder
 from tests.support import rows
@@ -121,8 +122,8 @@ def test_problems_are_reported_without_the_key(spark, tmp_path, ingestion, servi
     assert rows(skipped, "search_name") == [("Lost",)]
     assert rows(read_table(spark, troubled.reports, "failed_calls"), "http_status") == [(502,)] * 3
 
-    request = "'a' location, 'weather' endpoint, 'w' url, '' extra_params, 1D lat, 2D lon"
-    bounds = f"{at(2)}L start_dt, {at(3)}L end_dt"
+    request = "'a' location, 'weather' endpoint, 'w' url, array(array('a', 'b')) params"
+    bounds = f"1D lat, 2D lon, {at(2)}L start_dt, {at(3)}L end_dt"
     pages = troubled.history.pages(spark.sql(f"SELECT {request}, {bounds}"))
     assert "no answer" in pages.first().body
     assert KEY not in f"{pages.collect()} {troubled}"
@@ -144,7 +145,61 @@ def test_a_stopped_run_resumes_per_location_without_fetching_again(
     assert rows(store.batches(), "location", "day", "records") == [
         (location, december(day), 24) for location in ("new", "port_north") for day in (1, 2, 3, 4)
     ]
-    assert min(call["start"] for call in later.calls() if call["lat"] == 1) == at(3)
+    assert min(call["start"] for call in later.calls() if call["lat"] == 1) == at(2, 23) + 1
+
+
+@pytest.mark.parametrize("restart", ["catch_up", "incremental", "retry"])
+def test_a_day_cut_short_by_an_outage_is_completed(tmp_path, ingestion, service, store, restart):
+    troubled = answered_by(ingestion, replace(service, page_size=10, outage_from=at(2, 5)))
+    with pytest.raises(IncompleteRunError, match="3 calls failed"):
+        replace(troubled, must_complete=True).catch_up(december(1), december(4))
+    assert rows(store.batches(), "day", "records") == [(december(1), 24), (december(2), 6)]
+    assert all("/_progress/" in file for file in ingestion.progress().inputFiles())
+
+    later = FakeService(tmp_path / "later_calls")
+    healthy = replace(answered_by(ingestion, later), must_complete=True)
+    days = {"catch_up": [december(1), december(4)], "incremental": [december(4)], "retry": []}
+    getattr(healthy, restart)(*days[restart])
+    assert rows(store.records(), "dt") == [(at(1, hour),) for hour in range(72)]
+    assert min(call["start"] for call in later.calls()) == at(2, 5) + 1
+    assert rows(ingestion.progress(), "resume_day", "failed_dt") == [(december(4), None)]
+
+
+def test_a_backfill_never_replaces_a_day_with_part_of_it(ingestion, service, store):
+    ingestion.backfill(datetime(2025, 12, 1), end_of(3))
+    troubled = answered_by(ingestion, replace(service, page_size=10, outage_from=at(2, 5)))
+    troubled.backfill(datetime(2025, 12, 1), end_of(3))
+    ingestion.backfill(datetime(2025, 12, 2), datetime(2025, 12, 2, 12))
+    assert rows(store.records(), "dt") == [(at(1, hour),) for hour in range(72)]
+    assert rows(store.progress(), "failed_dt", "failed_until") == [(at(2, 12) + 1, at(4) - 1)]
+
+
+def test_parameters_reach_the_service_as_they_are(ingestion, service):
+    odd = {"a": "1+1 & 2=%20", "b": ""}
+    endpoint = Endpoint("weather", "w", tuple(odd.items()))
+    replace(ingestion, endpoints=[endpoint]).backfill(datetime(2025, 12, 1), end_of(1))
+    assert service.calls()[0].items() >= odd.items()
+
+
+def test_a_fetched_measure_that_is_a_string_is_saved_as_null(spark, ingestion, store):
+    given = {"dt": at(1), "rain": {"1h": "9"}, "main": {"temp": 1.5}, "site": {"temp": "mild"}}
+    body = json.dumps({"list": [given]})
+    recorded = frame(spark, "history_pages", [page(1, at(1), [], body=body)])
+    replace(ingestion, history=RecordedHistory(recorded)).backfill(datetime(2025, 12, 1), end_of(1))
+    saved = json.loads(store.records().first().record)
+    assert saved.items() >= (given | {"rain": {"1h": None}}).items()
+
+
+def test_a_chain_of_very_many_calls_is_followed_in_one_pass(spark):
+    calls = spark.range(400_000).selectExpr(
+        *("'weather' endpoint", "1D lat", "2D lon", "0L from_dt", "500000L end_dt"),
+        *("id page_id", "id start_dt", "array(id + 1) times"),
+    )
+    chain = follow_cursors(calls)
+    assert chain.agg(F.count("*"), F.expr("every(page_id = 2 * page_number - 2)")).first() == (
+        200_000,
+        True,
+    )
 
 
 def test_paging_follows_the_cursor_and_reports_a_broken_chain(spark, tmp_path):
@@ -194,6 +249,17 @@ def test_a_later_hand_edit_wins_and_may_fail_a_strict_refresh(tmp_path, places,
         refresh_locations(places, geocoder, strict=True)
 
 
+def test_geocoded_coordinates_outlive_an_edit(tmp_path, places, service):
+    geocoder = HttpGeocoder(service.connection(), "g")
+    refresh_locations(places, geocoder)
+    found = {"search_name": "Found", "country_code": "XB"}
+    write_folder(tmp_path / "places", {"locations.json": [found, found | {"lat": 0, "lon": 1}]})
+
+    refreshed = refresh_locations(places, geocoder)
+    assert rows(refreshed, "status", "lon") == [("kept", 1), ("remembered", 6.5)]
+    assert rows(places.read(), "lon") == [(1,), (6.5,)] and len(service.calls()) == 1
+
+
 def test_a_failed_write_leaves_the_old_list(places):
     before = rows(places.read())
     with pytest.raises((PySparkException, Py4JJavaError)):

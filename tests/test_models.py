@@ -11,14 +11,15 @@ from barolake.errors import DataError
 from barolake.operators.daily_report import report_of_records
 from barolake.operators.rain_labels import training_table
 from barolake.plans.daily_run import run_daily
-from barolake.plans.ingest import Ingestion
-from barolake.plans.models import Model, run_models
+from barolake.plans.ingest import IncompleteRunError, Ingestion
+from barolake.plans.models import Model, run_models, run_over_layers
 from barolake.plans.stage import Staging
 from barolake.plans.transform import transform
 from barolake.sources.http import HttpHistory
 from barolake.sources.layers import describe_tables, import_tables, read_table, write_table
 from barolake.sources.raw_layer import RawLayer
 from barolake.sources.services import Endpoint
+from barolake.sources.versioned import VersionedTable
 from tests.fake_service import FakeService
 from tests.samples import at, december, frame, pollution, weather, write_folder
 from tests.support import rows
@@ -78,6 +79,43 @@ def test_a_failing_model_stops_the_run_and_a_rerun_completes_it(spark, tmp_path)
     assert rows(read_table(spark, layers[3], "rain_prediction"), "rain_prediction") == [("dry",)]
 
 
+def test_a_failed_rebuild_keeps_the_old_tables_and_never_reads_old_views(spark, tmp_path):
+    bronze, *layers = (str(tmp_path / name) for name in ("bronze", "silver", "gold", "ml"))
+    stage_one_hour(spark, bronze, humidity="7")
+    transform(spark, bronze, *layers)
+    with pytest.raises(DataError, match="absent"):
+        transform(spark, f"{tmp_path}/nowhere", *layers)
+    stage_one_hour(spark, bronze, humidity="abc")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        transform(spark, bronze, *layers)
+    assert rows(read_table(spark, layers[0], "weather_parsed"), "humidity") == [(7,)]
+
+
+def test_times_outside_the_calendar_are_reported_and_match_nothing(spark, tmp_path):
+    layers = [str(tmp_path / name) for name in ("bronze", "silver", "gold", "ml")]
+    in_milliseconds = {"dt": at(1) * 1_000}
+    feeds = {
+        "weather": frame(spark, "weather_records", [weather("a", at(1), mm=1) | in_milliseconds]),
+        "air_pollution": frame(spark, "pollution_records", [pollution("a", 0) | {"dt": 2**50}] * 2),
+    }
+    Staging(layers[0]).from_tables(feeds)
+    days = transform(spark, *layers, strict=False)["daily_general_report"]
+    assert rows(days, "recorded_day", "rain", "air_quality_index") == [(None, 1, None)]
+    assert read_table(spark, f"{layers[1]}/_reports", "undated_records").count() == 3
+
+
+def test_models_see_the_current_rows_of_changing_tables_and_nothing_else(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/layer/kept")
+    folder = write_folder(tmp_path, {"size.sql": "SELECT count(*) AS n FROM kept"})
+    model = Model.from_sql_file(f"{folder}/size.sql", f"{tmp_path}/out")
+    for size in (5, 2):
+        table.replace(spark.range(size), partitions=None)
+        assert rows(run_over_layers(spark, [f"{tmp_path}/layer"], [model])["size"]) == [(size,)]
+    spark.range(1).createOrReplaceTempView("kept")
+    with pytest.raises(AnalysisException, match="kept"):
+        run_over_layers(spark, [f"{tmp_path}/out"], [model])
+
+
 @pytest.fixture
 def chain(tmp_path):
     texts = {
@@ -144,3 +182,13 @@ def test_the_daily_run_restarts_at_its_failed_stage(spark, tmp_path):
         (6, "dry"),
         (6, "light"),
     ]
+
+
+def test_a_daily_run_whose_calls_fail_is_not_marked_as_done(spark, tmp_path):
+    raw = write_folder(tmp_path / "raw", {"weather/2025-12-01/a.json": []})
+    history = HttpHistory(FakeService(tmp_path / "calls", outage_from=0).connection())
+    places = frame(spark, "locations", [("A", "A", "XA", 1.0, 2.0)])
+    ingestion = Ingestion(places, [Endpoint("weather")], history, [RawLayer(spark, raw)])
+    with pytest.raises(IncompleteRunError):
+        run_daily(spark, replace(ingestion, must_complete=True), str(tmp_path), december(3))
+    assert not (tmp_path / "runs").exists() and not (tmp_path / "bronze").exists()

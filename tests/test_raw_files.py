@@ -10,11 +10,18 @@ import pytest
 from barolake.errors import DataError
 from barolake.operators.listings import missing_ranges, reconcile
 from barolake.operators.raw_files import check_files, file_records, file_statuses
-from barolake.plans.deliveries import apply_delivery, compact_files, read_feed, screen_files
+from barolake.plans.deliveries import (
+    apply_delivery,
+    compact_files,
+    export_store,
+    read_feed,
+    screen_files,
+)
+from barolake.plans.stage import Staging
 from barolake.queries.staging import raw_compaction
 from barolake.queries.staging_sql import COMPACTED_FOLDERS
 from barolake.schemas import POLLUTION_RECORD
-from barolake.sources.batch_files import export_records, list_files, read_files, write_files
+from barolake.sources.batch_files import list_files, read_files, write_files
 from barolake.sources.layers import read_table
 from barolake.sources.raw_layer import RawLayer, as_raw_records
 from tests.samples import at, december, files, frame, weather, write_folder
@@ -26,6 +33,7 @@ CONTENTS_BY_STATUS = {
         *("", " ", '[{"dt": 1}', '[{"dt": 1}] x', '[{"dt": 1}]]', "[],[]", '[{"dt": 1},]'),
         *("[{'dt': 1}]", '[{"dt": 01}]', '[{"dt": 1, "a": NaN}]', '[{"dt": 1, "a": "\t"}]'),
         *('[{"dt": 1, "a": "\\x"}]', '[{"dt": "1"}, {', '[{"dt": 1}]]}', "{", "tru"),
+        *('[{"dt":1}]],"x":[[1]', '[]]},"x":{"y":[', '1]},"envelope":{"y":[[]', "[]]}}"),
     ],
     "not_array": ['{"dt": 1}', "null", "7", '"[]"'],
     "bad_record": ["[{}]", "[null]", "[1]", '[[{"dt": 1}]]', '[{"dt": 1.0}]', '[{"dt": "1"}]'],
@@ -92,11 +100,52 @@ def test_files_survive_a_round_trip_under_any_name(spark, tmp_path):
     assert rows(listed, "path", "size_bytes") == rows(sizes)
 
 
+def test_real_files_are_staged_and_exported_under_their_real_names(spark, tmp_path):
+    names = [f"t/_d/{name}.json" for name in ("_a", ".a", "a%20b", "logroño", "ж" * 43)]
+    source = write_folder(tmp_path / "in", dict.fromkeys(names, [{"dt": 1}]) | {"t/d/e.json": []})
+    staged = Staging(f"{tmp_path}/bronze", ["t"], strict=True).from_folder(spark, source)
+    assert rows(staged["t"], "path") == sorted((f"raw/{name}",) for name in names)
+
+    store = RawLayer(spark, f"{tmp_path}/raw")
+    apply_delivery(read_files(spark, source, ["t"]), store)
+    export_store(store, ["t"], f"{tmp_path}/out", str(tmp_path))
+    given, exported = (
+        {file.relative_to(root): json.loads(file.read_text()) for file in root.glob("*/*/*")}
+        for root in (tmp_path / "in", tmp_path / "out")
+    )
+    assert exported == given
+
+
+def test_what_cannot_be_a_file_is_reported(spark, tmp_path):
+    paths = [None, "raw/weather/a.json", "raw/other/d/a.json", "raw/weather/../a.json"]
+    paths.append(f"raw/weather/d/{'ж' * 126}.json")
+    saved = frame(spark, "weather_records", [weather("a", 1, path=path) for path in paths])
+    store = RawLayer(spark, f"{tmp_path}/raw")
+    store.replace_all(as_raw_records(saved, "weather"))
+    refused = export_store(store, ["weather"], f"{tmp_path}/out", str(tmp_path))
+    assert rows(refused, "path") == rows(saved, "path") and not (tmp_path / "out").exists()
+
+    write_files(files(spark, {"raw/top.txt": "x"}), str(tmp_path))
+    assert (tmp_path / "top.txt").read_text() == "x"
+    with pytest.raises(Exception, match="No file can be named raw/../up"):
+        write_files(files(spark, {"raw/../up": "x"}), f"{tmp_path}/out")
+
+
+def test_reloading_a_batch_leaves_the_other_buckets_of_its_day(spark, tmp_path):
+    saved = frame(spark, "weather_records", [weather(f"p{n}", at(1)) for n in range(60)])
+    RawLayer(spark, str(tmp_path), buckets=6).replace_all(as_raw_records(saved, "weather"))
+    store = RawLayer(spark, str(tmp_path))
+    before = set(store.records().inputFiles())
+    apply_delivery(files(spark, {"raw/weather/2025-12-01/p7.json": [{"dt": 5}]}), store)
+    assert (len(before), len(before & set(store.records().inputFiles()))) == (6, 5)
+    assert store.records().count() == 60
+
+
 def test_a_delivery_replaces_only_its_own_batches(spark, tmp_path):
     saved = [weather(name, at(day)) for name in ("a", "b", "c") for day in (1, 2)]
     store = RawLayer(spark, str(tmp_path))
     store.replace_all(as_raw_records(frame(spark, "weather_records", saved), "weather"))
-    untouched = store.table.read([("weather", "2025-12-02")]).inputFiles()
+    untouched = store.lines([("weather", "2025-12-02")]).inputFiles()
     delivery = files(
         spark,
         {
@@ -117,14 +166,14 @@ def test_a_delivery_replaces_only_its_own_batches(spark, tmp_path):
     once = rows(store.records())
     apply_delivery(delivery, store)
     assert rows(store.records()) == once
-    assert store.table.read([("weather", "2025-12-02")]).inputFiles() == untouched
+    assert store.lines([("weather", "2025-12-02")]).inputFiles() == untouched
 
 
 def test_an_exported_store_reads_back_record_for_record(spark, tmp_path):
     saved = [weather(name, at(1, hour)) for name in ("a", "él") for hour in (0, 1, 1, 30)]
     store = RawLayer(spark, str(tmp_path / "raw"))
     store.replace_all(as_raw_records(frame(spark, "weather_records", saved), "weather"))
-    export_records(store.records(), str(tmp_path / "files"))
+    export_store(store, ["weather"], str(tmp_path / "files"), str(tmp_path))
     read = file_records(check_files(read_files(spark, str(tmp_path / "files"), ["weather"])))
     assert rows(read) == rows(store.records(), *read.columns)
 

@@ -14,7 +14,8 @@ from barolake.errors import ColumnClashError, DataError
 from barolake.operators.flatten import flatten, flatten_json
 from barolake.operators.raw_files import check_files, file_records
 from barolake.operators.tables import cells, union_by_name
-from barolake.plans.deliveries import compact_files
+from barolake.plans.deliveries import apply_delivery, compact_files
+from barolake.plans.restage import stage_changes
 from barolake.plans.stage import Staging
 from barolake.plans.validation import validate_casts
 from barolake.runs import Run
@@ -82,10 +83,44 @@ def test_keys_that_differ_only_in_case_stay_apart(spark, tmp_path):
     ]
 
 
-def test_a_child_table_that_no_record_needs_any_more_is_pointed_out(spark, tmp_path, caplog):
+def test_a_child_table_that_no_record_needs_any_more_is_emptied(spark, tmp_path):
     for fields in ({"tags": [1]}, {}):
         Staging(str(tmp_path), ["t"]).from_files(files(spark, {PATH: [{"dt": 1} | fields]}))
-    assert caplog.text.count("'t__tags' is left from an earlier run") == 1
+    assert read_table(spark, str(tmp_path), "t__tags").isEmpty()
+
+
+def test_an_empty_delivery_replaces_an_array_file(spark, tmp_path):
+    raw = write_folder(tmp_path / "raw", {"t/d/f.json": [{"dt": 1}], "t/d/g.json": [{"dt": 2}]})
+    apply_delivery(files(spark, {PATH: []}), RawLayer(spark, raw))
+    assert rows(Staging(f"{tmp_path}/bronze", ["t"]).from_folder(spark, raw)["t"], "dt") == [("2",)]
+
+
+def test_only_changed_folders_are_restaged(spark, tmp_path):
+    def stage(run_id: str, contents: dict) -> set:
+        job = Staging(f"{tmp_path}/bronze", ["t"], Run.start(run_id))
+        return {name for _, name in stage_changes(spark, write_folder(tmp_path, contents), job)}
+
+    def table(name: str):
+        return read_table(spark, f"{tmp_path}/bronze", name)
+
+    first = {"t/a/f.json": [{"dt": 1, "x": 1}], "t/b/f.json": [{"dt": 2, "tags": [7]}]}
+    assert stage("1", first) == {"a", "b"}
+    (untouched,) = (file for file in table("t").inputFiles() if "=a/" in file)
+    assert stage("idle", {}) == set()
+
+    assert stage("2", {"t/b/f.json": [{"dt": 3, "new": 4, "more": [5]}]}) == {"b"}
+    assert rows(table("t"), "dt", "x", "new", "staged_id") == [
+        ("1", "1", None, "1"),
+        ("3", None, "4", "2"),
+    ]
+    assert table("t").columns == ["dt", "new", "path", "x", "staged_id", "staged_at"]
+    assert table("t__tags").isEmpty() and rows(table("t__more"), "value") == [("5",)]
+    assert untouched in table("t").inputFiles()
+
+    assert stage("3", {"t/c/f.json": [{"dt": 4, "X": 9}]}) == {"a", "b", "c"}
+    Staging(f"{tmp_path}/bronze", ["t"]).from_folder(spark, str(tmp_path))
+    assert stage("4", {}) == {"a", "b", "c"}
+    assert rows(table("t"), "x", "`X~2`") == [(None, None), (None, "9"), ("1", None)]
 
 
 def test_no_key_can_lead_a_table_out_of_its_layer(spark, tmp_path):
