@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on the given data, on odd rows and on no rows."""
 
 import re
+from hashlib import sha1
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +30,12 @@ def variant(spark, data_dir: str, folder, **changes) -> str:
 @pytest.fixture(scope="module")
 def odd_corpus(spark, small_data, tmp_path_factory):
     def spoil(docs):
-        return with_clashes(docs.unionByName(documents(spark, ODD_ROWS), allowMissingColumns=True))
+        good = docs.join(queries.load(spark, small_data, "labels").where("quality = 1"), "doc_id")
+        words = good.where("n_chars > 2000").orderBy("doc_id").first().text.split(" ")
+        # The token is made up for the test.
+        careless = (950, f'{" ".join(words[::-1])} token = "{sha1(b"made up").hexdigest()}"')
+        added = documents(spark, [*ODD_ROWS, careless])
+        return with_clashes(docs.unionByName(added, allowMissingColumns=True))
 
     return variant(spark, small_data, tmp_path_factory.mktemp("odd"), documents=spoil)
 
