@@ -4,4 +4,4 @@ Hourly history is ingested into a raw JSON layer, staged into flat bronze tables
 typed silver tables, a daily gold report and a labelled training table.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
