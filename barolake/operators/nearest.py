@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barolake.functions.columns import named
-from barolake.functions.geo import AXES, EARTH_RADIUS_KM, distance_sql, grid_cell, position
+from barolake.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, grid_cell, position
 from barolake.operators.joins import attach
 from barolake.operators.tables import union_by_name
 from barolake.session import set_aside
@@ -95,27 +95,29 @@ def _visit(searches: DataFrame, cells: DataFrame, wanted: int, radius_km: float)
     gap = " + ".join(f"pow(greatest(min_{x} - {x}, {x} - max_{x}, 0), 2)" for x in AXES)
     diameter = f"{2 * EARTH_RADIUS_KM}D"
     least_km = f"greatest({diameter} * asin(least(sqrt({gap}) / {diameter}, 1)) - 1e-9, 0)"
-    distances = f"transform(kept, to -> {distance_sql('lat', 'lon', 'to.lat', 'to.lon')})"
-    met = f"""
-        filter(
-            zip_with(kept, {distances},
-                (to, km) -> (round(km * 1000) metres, to.location name, km)),
-            other -> other.km <= {radius_km}D)
-    """
-    # No place below a cell is nearer than its box, or earlier by name than those that it keeps.
-    floor = "(round(least_km * 1000) AS metres, element_at(kept, {}).location AS name, 0D AS km)"
-    may_win = f"coalesce({{}} < get(best, {wanted - 1}), true)"
-    is_promising = f"least_km <= {radius_km}D AND {may_win.format(floor.format(1))}"
-    below = f"if(promising AND places > {PLACES_PER_CELL}, ({floor.format(-1)} floor, cell), NULL)"
-    best = f"slice(sort_array(first(best) || flatten(collect_list(met))), 1, {wanted})"
+
+    def standing(km: str, name: str) -> str:
+        return f"(round({km} * 1000) AS metres, {name} AS name, {km} AS km)"
+
+    def may_win(other: str) -> str:
+        return f"{other}.km <= {radius_km}D AND coalesce({other} < get(best, {wanted - 1}), true)"
+
+    # No place in or below a cell is nearer than its box, or earlier by name than those above it.
+    is_promising = may_win(standing("least_km", "kept[0].location"))
+    is_last = f"pos = {PLACES_PER_CELL - 1} AND places > {PLACES_PER_CELL}"
+    below = f"if({is_last}, ({standing('least_km', 'to.location')} AS bound, cell), NULL)"
+    best = f"slice(sort_array(first(best) || collect_list(met)), 1, {wanted})"
     return (
         searches.withColumn("parent", F.explode("open"))
         .join(cells, "parent")
         .withColumn("least_km", F.expr(least_km))
-        .withColumn("promising", F.expr(is_promising))
-        .withColumn("met", F.expr(f"if(promising, slice(sort_array({met}), 1, {wanted}), NULL)"))
+        .selectExpr("*", f"posexplode_outer(if({is_promising}, kept, NULL)) AS (pos, to)")
+        .withColumn("km", distance_km("lat", "lon", "to.lat", "to.lon"))
+        .withColumn("met", F.expr(standing("km", "to.location")))
+        .withColumns({"met": F.expr(f"if({may_win('met')}, met, NULL)"), "below": F.expr(below)})
+        .where("met IS NOT NULL OR below IS NOT NULL OR coalesce(pos, 0) = 0")
         .groupBy(*POINT, *AXES)
-        .agg(F.expr(best).alias("best"), F.collect_list(F.expr(below)).alias("below"))
-        .withColumn("open", F.expr(f"filter(below, it -> {may_win.format('it.floor')}).cell"))
+        .agg(F.expr(best).alias("best"), F.collect_list("below").alias("below"))
+        .withColumn("open", F.expr(f"filter(below, it -> {may_win('it.bound')}).cell"))
         .drop("below")
     )
