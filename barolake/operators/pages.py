@@ -67,19 +67,19 @@ def page_records(checked: DataFrame) -> DataFrame:
     )
 
 
-def with_recovery(checked: DataFrame) -> DataFrame:
+def with_recovery(checked: DataFrame, call: Sequence[str] = CALL) -> DataFrame:
     """The calls without their bodies; ``recovered`` if a failed one was later repeated soundly."""
     calls = checked.withColumns({"records": F.array_size("times"), "sound": is_sound()}).drop(
         "body", "times"
     )
-    answered = calls.groupBy(*CALL).agg(F.expr("max(if(sound, page_id, NULL)) AS last_sound"))
+    answered = calls.groupBy(*call).agg(F.expr("max(if(sound, page_id, NULL)) AS last_sound"))
     recovered = F.expr("NOT sound AND coalesce(last_sound > page_id, false)")
-    return attach(calls, answered, CALL).withColumn("recovered", recovered).drop("last_sound")
+    return attach(calls, answered, call).withColumn("recovered", recovered).drop("last_sound")
 
 
 def unrecovered_calls(checked: DataFrame) -> DataFrame:
     """The failed calls of some requests that no retry made good."""
-    failed = with_recovery(checked).where("NOT sound AND NOT recovered")
+    failed = with_recovery(checked, ["location", *CALL]).where("NOT sound AND NOT recovered")
     request = "location", "from_dt", "end_dt"
     return failed.select(*request, *CALL, "page_id", "http_status", "outcome")
 
