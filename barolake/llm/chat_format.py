@@ -17,8 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barolake.llm.frames import prepare_tasks
 from barolake.operators.joins import attach
-from barolake.session import set_aside, ship_package
+from barolake.session import set_aside
 
 # The automaton: a state is the role that spoke last, and these are the roles that may follow.
 START, SYSTEM, USER, ASSISTANT = STATES = "start", "system", "user", "assistant"
@@ -105,7 +106,7 @@ def format_chats(
     count once, rows of one turn number are ordered by role and text, and those without a number
     come last. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    ship_package(turns.sparkSession)
+    prepare_tasks(turns.sparkSession)
     entry = F.struct(
         F.isnull("turn").alias("unnumbered"),
         "turn",

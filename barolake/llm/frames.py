@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,18 @@ Kernel = Callable[..., Sequence]
 CHUNK_BYTES = 1 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let tasks import the package, and send them small batches unless the session says otherwise.
+
+    A batch is held several times over outside the heap, on both sides. At Spark's default of 64 MB,
+    which long texts always reach, that is hundreds of megabytes for each core.
+    """
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 3 * CHUNK_BYTES)
 
 
 def text_bytes() -> Column:
@@ -29,7 +41,7 @@ def text_bytes() -> Column:
 
 def annotate(docs: DataFrame, kernel: Kernel, schema: str, *inputs: str) -> DataFrame:
     """Add the columns of ``schema``, of which ``kernel`` returns one row for each text."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -47,7 +59,7 @@ def annotate(docs: DataFrame, kernel: Kernel, schema: str, *inputs: str) -> Data
 
 def flat_map(docs: DataFrame, kernel: Kernel, schema: str, *inputs: str) -> DataFrame:
     """The rows, any number for each text, that ``kernel`` returns."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
     rows = docs.select(text_bytes().alias("text"), *inputs)
     return rows.mapInArrow(lambda batches: _run(kernel, layout, batches), schema)

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.llm.frames import flat_map, unused_name
+from barolake.llm.frames import flat_map, prepare_tasks, unused_name
 from barolake.llm.token_ids import ID_BYTES, Encoder, pack_ids
-from barolake.session import set_aside, ship_package
+from barolake.session import set_aside
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -47,15 +48,16 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 8_192, seed: int =
     row, so no id and no number of copies can swell a group, and a repeated task draws the same.
     Pieces of equal length go in their stored order. All other columns travel with their piece.
     """
-    ship_package(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     number, group = unused_name(pieces, "number"), unused_name(pieces, "group")
     pieces = pieces.drop("sequence_id", "offset")
     stored = set_aside(pieces.withColumn(number, F.monotonically_increasing_id()))
     groups = max(1, math.ceil(stored.count() / group_size))
 
     def place(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), (number, "ascending")])
-        bins, offsets = np.array(first_fit(table["length"].to_pylist(), capacity)).T
+        order = pc.sort_indices(table, [("length", "descending"), (number, "ascending")])
+        places = first_fit(table["length"].take(order).to_pylist(), capacity)
+        bins, offsets = np.array(places)[np.argsort(order)].T
         table = table.append_column("sequence_id", pa.array(bins * groups + key[0].as_py()))
         return table.append_column("offset", pa.array(offsets)).drop_columns([number, group])
 

@@ -66,13 +66,15 @@ def fit_ranking(
     pairs = np.column_stack([side.to_numpy() for side in pairs.toArrow().columns])
     named = docs.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(pairs)}))
     rivals = docs.select("doc_id", "text").join(F.broadcast(named), "doc_id")
-    described = annotate(rivals, lambda texts: [list(text_features(texts))], "row array<double>")
-    table = described.groupBy("doc_id").agg(F.max("row").alias("row")).toArrow().sort_by("doc_id")
+    described = annotate(rivals, _feature_lists, "row array<float>")
+    table = described.groupBy("doc_id").agg(F.max("row").alias("row")).toArrow()
 
     ids, width = table["doc_id"].to_numpy(), text_features([b""]).shape[1]
-    features = pc.list_flatten(table["row"]).to_numpy().reshape(-1, width)
-    winners, losers = np.searchsorted(ids, pairs[np.isin(pairs, ids).all(axis=1)]).T
-    return fit_logistic(features[winners] - features[losers], np.ones(len(winners)), ridge)
+    features, by_id = pc.list_flatten(table["row"]).to_numpy().reshape(-1, width), np.argsort(ids)
+    rows = by_id[np.searchsorted(ids, pairs[np.isin(pairs, ids).all(axis=1)], sorter=by_id)]
+    leads = (features[winner] - features[loser] for winner, loser in rows)
+    differences = np.fromiter(leads, (np.float32, width), len(rows))
+    return fit_logistic(differences, np.ones(len(rows)), ridge)
 
 
 def rank(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -122,6 +124,10 @@ def quality_score(strength: Column, cut: float, score_at_cut: float) -> Column:
     return 1 / (1 + F.exp(-lead))
 
 
+def _feature_lists(texts: list[bytes]) -> list:
+    return [list(text_features(texts).astype(np.float32))]
+
+
 def text_features(texts: list[bytes]) -> np.ndarray:
     """For each text, its shares of kinds of characters, of word lengths and of repetition."""
     words = Words(texts)

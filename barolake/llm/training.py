@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 _LOTS = 1 << 40
 _NEWTON_STEPS = 100
+_ROWS_AT_A_TIME = 2_048
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
@@ -37,17 +38,22 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
     """The weights that minimise the logistic loss plus a ridge penalty, by damped Newton steps."""
+    # Working on a few rows at a time needs no second copy of the features.
+    cuts = range(_ROWS_AT_A_TIME, len(targets), _ROWS_AT_A_TIME)
+    blocks = list(zip(np.split(features, cuts), np.split(targets, cuts), strict=True))
 
     def loss(weights: np.ndarray) -> float:
-        logits = features @ weights
+        logits = np.concatenate([rows @ weights for rows, _ in blocks])
         return np.sum(np.logaddexp(0, logits) - targets * logits) + ridge / 2 * weights @ weights
 
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(features @ weights)
-        gradient = features.T @ (chances - targets) + ridge * weights
-        curvature = (features.T * (chances * (1 - chances))) @ features
-        step = np.linalg.solve(curvature + ridge * np.eye(len(weights)), gradient)
+        gradient, curvature = ridge * weights, ridge * np.eye(len(weights))
+        for rows, wanted in blocks:
+            chances = sigmoid(rows @ weights)
+            gradient += rows.T @ (chances - wanted)
+            curvature += (rows.T * (chances * (1 - chances))) @ rows
+        step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-9:
             break
         while loss(weights - step) > loss(weights):

@@ -1,8 +1,9 @@
 """Tokenizer files, and a bounded memory of the words that a task has already encoded."""
 
 import os
-from collections.abc import Callable
+import weakref
 from pathlib import Path
+from types import MethodType
 
 # Byte-level vocabularies spell the printable bytes of Latin-1 as themselves, and the other bytes
 # as the characters from U+0100 on.
@@ -30,13 +31,15 @@ def byte_spelling(text: str) -> str:
 
 
 class Memo(dict):
-    """The results of a function for up to ``capacity`` short keys; a hit runs no Python code.
+    """The results of a method for up to ``capacity`` short keys; a hit runs no Python code.
 
     When it is full, the newest quarter goes, because the commonest words were met first.
     """
 
-    def __init__(self, compute: Callable, capacity: int):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, method: MethodType, capacity: int):
+        # The owner is held weakly, so that both are freed as soon as a worker's job is over.
+        self._compute = MethodType(method.__func__, weakref.proxy(method.__self__))
+        self._capacity = capacity
 
     def __missing__(self, key):
         value = self._compute(key)

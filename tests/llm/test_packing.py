@@ -49,7 +49,12 @@ def test_ids_are_those_of_the_library(name):
 
 
 def test_the_memory_of_words_is_bounded():
-    memo = Memo(str.upper, capacity=8)
+    class Speaker:
+        def shout(self, word: str) -> str:
+            return word.upper()
+
+    speaker = Speaker()
+    memo = Memo(speaker.shout, capacity=8)
     assert [memo[f"w{n}"] for n in range(100)] == [f"W{n}" for n in range(100)]
     assert memo["x" * 1_000] and len(memo) <= 8 and "w0" in memo and "x" * 1_000 not in memo
 
