@@ -2,7 +2,11 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the dataset folder
 that holds ``documents``, ``labels`` and ``benchmark``. All but the last return documents with the
-columns that they were given. Null texts count as empty, and no documents give no rows.
+columns that they were given, whatever these are called.
+
+In every stage a null text counts as empty, a text of any length is read whole, nulls in other
+columns are passed on, and no documents give no rows. Repeated rows get equal verdicts, except that
+the second stage keeps only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +19,19 @@ from barolake.llm.jaccard_join import JaccardJoin
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that rank below the quantile at which the labels turn from bad to good."""
+    """Drop the documents that rank below the quantile at which the labels turn from bad to good.
+
+    Documents that tie stay or go together. If none is labelled bad, all stay.
+    """
     ranked = queries.with_strength(_boxed(docs), sf_dir)
     return ranked.where(F.col("strength") >= queries.quality_cut(ranked, sf_dir)).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id loses to any other, and all empty texts are one group.
+    """
     return JaccardJoin(docs).one_per_class()
 
 
