@@ -35,6 +35,10 @@ class IngestReport:
     unresolved_locations: DataFrame
     failed_calls: DataFrame
 
+    def is_complete(self) -> bool:
+        """Whether every location was asked for and every call was answered."""
+        return self.failed_calls.isEmpty() and self.unresolved_locations.isEmpty()
+
 
 class IncompleteRunError(DataError):
     """A run has saved what arrived, but that is not all. ``report`` says what is missing."""
@@ -168,7 +172,7 @@ class Ingestion:
         )
 
         with cached(check_pages(self.history.pages(requests))) as pages:
-            failed = checkpoint(unrecovered_calls(pages).where("start_dt <= end_dt"))
+            failed = unrecovered_calls(pages).where("start_dt <= end_dt")
             report = IngestReport(run, entries.where(~has_coordinates()), unplaced(entries), failed)
             if self.strict:
                 fail_on_any(report.skipped_locations, "A location has no coordinates")
@@ -184,8 +188,8 @@ class Ingestion:
                     lambda: save_to_all(records, self.destinations, fetches),
                     lambda: self._publish(report),
                 )
-        if self.must_complete and not (failed.isEmpty() and report.unresolved_locations.isEmpty()):
-            raise IncompleteRunError(report)
+            if self.must_complete and not report.is_complete():
+                raise IncompleteRunError(report)
         return report
 
     def _mark_partial(self, records: DataFrame, fetches: DataFrame, new_from: date) -> DataFrame:

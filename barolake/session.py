@@ -28,6 +28,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Jobs repeat many small plans, whose generated classes overflow the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
