@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barolake.functions.columns import named
-from barolake.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, grid_cell, position
+from barolake.functions.geo import AXES, EARTH_RADIUS_KM, distance_sql, grid_cell, position
 from barolake.operators.joins import attach
 from barolake.operators.tables import union_by_name
 from barolake.session import set_aside
@@ -32,20 +32,22 @@ def nearest_locations(places: DataFrame, count: int = 3, radius_km: float = 100.
     ranked = _first(places, POINT, count + 1).withColumns(position())
     top_cell = F.xxhash64(grid_cell(2 * radius_km))
     members = ranked.withColumns({"parent": top_cell, "cell": top_cell})
-    searches = _first_searches(ranked.where("rank = 1"), radius_km)
-
-    finished = []
-    while True:
-        cells = set_aside(_cells(members))
-        searches = _visit(searches, cells, count + 1, radius_km)
-        crowded = cells.where(f"places > {PLACES_PER_CELL}")
-        if crowded.isEmpty():
-            break
-        searches = set_aside(searches)
-        finished.append(searches.where("size(open) = 0"))
+    levels = [set_aside(_cells(members))]
+    while not (crowded := levels[-1].where(f"places > {PLACES_PER_CELL}")).isEmpty():
         members = set_aside(_handed_down(members, crowded))
+        levels.append(set_aside(_cells(members)))
+
+    if len(levels) > 1:
+        points = _with_first_guess(ranked, count + 1, radius_km)
+    else:
+        points = ranked.withColumn("best", F.expr(_NO_NEIGHBOURS))
+    searches, finished = _first_searches(points.where("rank = 1"), radius_km), []
+    for cells in levels[:-1]:
+        searches = set_aside(_visit(searches, cells, count + 1, radius_km))
+        finished.append(searches.where("size(open) = 0"))
+    finished.append(_visit(searches, levels[-1], count + 1, radius_km))
 
-    found = union_by_name([*finished, searches]).select(*POINT, "best")
+    found = union_by_name(finished).select(*POINT, "best")
     others = F.expr(f"slice(filter(best, other -> other.name != location), 1, {count})")
     return (
         attach(places, found, POINT, "inner")
@@ -60,15 +62,33 @@ def _first(rows: DataFrame, group: list[str], count: int) -> DataFrame:
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def _standing(km: str, name: str) -> str:
+    """A neighbour as a struct that sorts the better one first."""
+    return f"(round({km} * 1000) AS metres, {name} AS name, {km} AS km)"
+
+
+def _with_first_guess(places: DataFrame, wanted: int, radius_km: float) -> DataFrame:
+    """Add the ``best`` of each place's neighbours along a Z-order curve, to rule out most cells."""
+    grid = (f"bigint(pmod({degrees}, 360) / 361 * pow(2, 31))" for degrees in POINT)
+    curve = " + 2 * ".join(f"bigint(conv(bin({steps}), 4, 10))" for steps in grid)
+    in_order = places.withColumn("curve", F.expr(curve)).repartitionByRange("curve", "location")
+    stored = set_aside(in_order.withColumn("stretch", F.spark_partition_id()))
+    along = Window.partitionBy("stretch").orderBy("curve").rowsBetween(-2 * wanted, 2 * wanted)
+    met = _standing(distance_sql("lat", "lon", "to.lat", "to.lon"), "to.location")
+    in_reach = f"filter(transform(beside, to -> {met}), other -> other.km <= {radius_km}D)"
+    return stored.withColumn(
+        "beside", F.collect_list(F.struct("location", *POINT)).over(along)
+    ).withColumn("best", F.expr(f"slice(sort_array({in_reach}), 1, {wanted})"))
+
+
 def _first_searches(points: DataFrame, radius_km: float) -> DataFrame:
-    """Each point with the eight top cells that its radius can reach, and nothing found yet."""
+    """Each point with the eight top cells that its radius can reach."""
     low = {x: F.floor(F.col(x) / (2 * radius_km) - 0.5) for x in AXES}
     corners = (
         F.xxhash64(F.struct(*(low[x] + (corner >> bit & 1) for bit, x in enumerate(AXES))))
         for corner in range(8)
     )
-    best = F.expr(_NO_NEIGHBOURS).alias("best")
-    return points.select(*POINT, *AXES, best, F.array(*corners).alias("open"))
+    return points.select(*POINT, *AXES, "best", F.array(*corners).alias("open"))
 
 
 def _cells(members: DataFrame) -> DataFrame:
@@ -96,24 +116,21 @@ def _visit(searches: DataFrame, cells: DataFrame, wanted: int, radius_km: float)
     diameter = f"{2 * EARTH_RADIUS_KM}D"
     least_km = f"greatest({diameter} * asin(least(sqrt({gap}) / {diameter}, 1)) - 1e-9, 0)"
 
-    def standing(km: str, name: str) -> str:
-        return f"(round({km} * 1000) AS metres, {name} AS name, {km} AS km)"
-
     def may_win(other: str) -> str:
         return f"{other}.km <= {radius_km}D AND coalesce({other} < get(best, {wanted - 1}), true)"
 
     # No place in or below a cell is nearer than its box, or earlier by name than those above it.
-    is_promising = may_win(standing("least_km", "kept[0].location"))
+    is_promising = may_win(_standing("least_km", "kept[0].location"))
     is_last = f"pos = {PLACES_PER_CELL - 1} AND places > {PLACES_PER_CELL}"
-    below = f"if({is_last}, ({standing('least_km', 'to.location')} AS bound, cell), NULL)"
-    best = f"slice(sort_array(first(best) || collect_list(met)), 1, {wanted})"
+    below = f"if({is_last}, ({_standing('least_km', 'to.location')} AS bound, cell), NULL)"
+    best = f"slice(sort_array(array_union(first(best), collect_list(met))), 1, {wanted})"
     return (
         searches.withColumn("parent", F.explode("open"))
         .join(cells, "parent")
         .withColumn("least_km", F.expr(least_km))
         .selectExpr("*", f"posexplode_outer(if({is_promising}, kept, NULL)) AS (pos, to)")
-        .withColumn("km", distance_km("lat", "lon", "to.lat", "to.lon"))
-        .withColumn("met", F.expr(standing("km", "to.location")))
+        .withColumn("km", F.expr(distance_sql("lat", "lon", "to.lat", "to.lon")))
+        .withColumn("met", F.expr(_standing("km", "to.location")))
         .withColumns({"met": F.expr(f"if({may_win('met')}, met, NULL)"), "below": F.expr(below)})
         .where("met IS NOT NULL OR below IS NOT NULL OR coalesce(pos, 0) = 0")
         .groupBy(*POINT, *AXES)
