@@ -1,11 +1,13 @@
 """How the operators hand texts to their tasks, and keep what the tasks return."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -84,6 +86,25 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Store ``frame`` in the shared folder, and have Spark free the shuffles that led to it."""
+    """Store ``frame`` in the shared folder, and free the shuffles and memory that led to it."""
     with setting(frame.sparkSession, _RELEASE_SHUFFLES, True):
-        return set_aside(frame)
+        stored = set_aside(frame)
+    _trim_native_memory(frame.sparkSession)
+    return stored
+
+
+def _trim_native_memory(spark: SparkSession) -> None:
+    """Have the session's JVM hand freed memory back to the system, where it can (JDK 17.0.9 on).
+
+    Planning hundreds of stages keeps the JIT compiler busy, and the C library holds on to the
+    compiler's scratch space: some 400 MB outside the heap, which count against a container's limit.
+    """
+    jvm = spark._jvm
+    server = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    methods = jvm.Class.forName("javax.management.MBeanServerConnection").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    with suppress(Py4JJavaError):
+        invoke.invoke(server, arguments)

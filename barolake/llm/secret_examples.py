@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barolake.functions.columns import evaluated_once
+
 # What stands around a value, which goes in place of the #.
 _PASSWORDS = "password=#", 'password = "#"', "DB_PASSWORD=#", "passwd: #", '"password": "#",'
 _TOKENS = (
@@ -39,13 +41,14 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], each: int =
     """
     lexicon = F.split(F.lit(" ".join([*dictionary, *_FALLBACK_WORDS])), " ")
     kinds = _kinds()
-    material = spark.range(each * len(kinds), numPartitions=1).withColumns(
+    numbers = spark.range(each * len(kinds), numPartitions=1)
+    material = numbers.withColumn("lexicon", evaluated_once(lexicon)).withColumns(
         {
             "kind": (F.col("id") % len(kinds)).cast("int"),
             "n": F.pmod(F.hash("id"), F.lit(1_000)),
             "hex": F.expr("sha2(string(id), 512)"),
             "b64": F.expr(r"translate(base64(unhex(sha2(string(-id), 512))), '\r\n=', '')"),
-            **{f"w{slot}": _one_of(lexicon, f"word {slot}") for slot in range(6)},
+            **{f"w{slot}": _one_of(F.col("lexicon"), f"word {slot}") for slot in range(6)},
         }
     )
     material = material.selectExpr(

@@ -15,9 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.llm.frames import unused_name
+from barolake.llm.frames import settle, unused_name
 from barolake.llm.training import bounded_sample
-from barolake.session import set_aside
 
 MASK = "[SECRET]"
 
@@ -80,13 +79,13 @@ def fit_secret_forest(
     is 1 for a credential and 0 for a false alarm. Those without a value or a label are ignored.
     """
     texts = [f"coalesce({name}, '') AS {name}" for name in ("value", "before", "after", "path")]
-    usable = findings.where("value != '' AND label IN (0, 1)").selectExpr(*texts, "label")
+    usable = settle(findings.selectExpr(*texts, "label")).where("value != '' AND label IN (0, 1)")
     described = (
         bounded_sample(usable, max_findings)
         .selectExpr(f"{_context('value', 'before', 'after', 'path')} AS c", "label")
         .selectExpr(f"inline(array({_feature_struct(dictionary)}))", "label")
     )
-    examples, names = set_aside(described), list(_features(dictionary))
+    examples, names = settle(described), list(_features(dictionary))
     if examples.isEmpty():
         raise ValueError("A forest needs at least one labelled finding")
     learner = RandomForestClassifier(
