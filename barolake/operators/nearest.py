@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.columns import named
+from barolake.functions.columns import evaluated_once, named
 from barolake.functions.geo import AXES, EARTH_RADIUS_KM, distance_sql, grid_cell, position
 from barolake.operators.joins import attach
 from barolake.operators.tables import union_by_name
@@ -15,7 +15,7 @@ POINT = ["lat", "lon"]
 PLACES_PER_CELL = 48
 _SPLIT = 4
 
-_NO_NEIGHBOURS = "CAST(array() AS array<struct<metres: double, name: string, km: double>>)"
+_NO_NEIGHBOURS = "CAST(array() AS array<struct<metres: long, name: string, km: double>>)"
 
 
 def nearest_locations(places: DataFrame, count: int = 3, radius_km: float = 100.0) -> DataFrame:
@@ -62,9 +62,13 @@ def _first(rows: DataFrame, group: list[str], count: int) -> DataFrame:
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def _metres(km: str) -> str:
+    return f"floor({km} * 1000 + 0.5D)"
+
+
 def _standing(km: str, name: str) -> str:
     """A neighbour as a struct that sorts the better one first."""
-    return f"(round({km} * 1000) AS metres, {name} AS name, {km} AS km)"
+    return f"({_metres(km)} AS metres, {name} AS name, {km} AS km)"
 
 
 def _with_first_guess(places: DataFrame, wanted: int, radius_km: float) -> DataFrame:
@@ -116,25 +120,36 @@ def _visit(searches: DataFrame, cells: DataFrame, wanted: int, radius_km: float)
     diameter = f"{2 * EARTH_RADIUS_KM}D"
     least_km = f"greatest({diameter} * asin(least(sqrt({gap}) / {diameter}, 1)) - 1e-9, 0)"
 
-    def may_win(other: str) -> str:
-        return f"{other}.km <= {radius_km}D AND coalesce({other} < get(best, {wanted - 1}), true)"
+    def may_win(km: str, name: str) -> str:
+        """Whether such a place is in reach, and beats the ``worst`` of a full list."""
+        metres = _metres(km)
+        wins = f"{metres} < worst.metres OR {metres} = worst.metres AND {name} < worst.name"
+        return f"({km} <= {radius_km}D AND (worst IS NULL OR {wins}))"
 
+    worst = F.get("best", wanted - 1)
     # No place in or below a cell is nearer than its box, or earlier by name than those above it.
-    is_promising = may_win(_standing("least_km", "kept[0].location"))
+    promising = f"if({may_win('least_km', 'kept[0].location')}, kept, NULL)"
     is_last = f"pos = {PLACES_PER_CELL - 1} AND places > {PLACES_PER_CELL}"
-    below = f"if({is_last}, ({_standing('least_km', 'to.location')} AS bound, cell), NULL)"
-    best = f"slice(sort_array(array_union(first(best), collect_list(met))), 1, {wanted})"
+    is_better = may_win("km", "to.location")
+    found = {
+        "met": F.expr(f"if({is_better}, {_standing('km', 'to.location')}, NULL)"),
+        "below": F.expr(f"if({is_last}, (least_km, to.location, cell), NULL)"),
+    }
+    # A union of structs compares each with each, so it is given only the best of the new ones.
+    new = f"slice(sort_array(collect_list(met)), 1, {wanted})"
+    best = f"slice(sort_array(array_union(first(best), {new})), 1, {wanted})"
+    still_open = f"filter(below, it -> {may_win('it.least_km', 'it.location')}).cell"
     return (
-        searches.withColumn("parent", F.explode("open"))
+        searches.withColumn("worst", worst)
+        .withColumn("parent", F.explode("open"))
         .join(cells, "parent")
         .withColumn("least_km", F.expr(least_km))
-        .selectExpr("*", f"posexplode_outer(if({is_promising}, kept, NULL)) AS (pos, to)")
-        .withColumn("km", F.expr(distance_sql("lat", "lon", "to.lat", "to.lon")))
-        .withColumn("met", F.expr(_standing("km", "to.location")))
-        .withColumns({"met": F.expr(f"if({may_win('met')}, met, NULL)"), "below": F.expr(below)})
-        .where("met IS NOT NULL OR below IS NOT NULL OR coalesce(pos, 0) = 0")
+        .selectExpr("*", f"posexplode_outer({promising}) AS (pos, to)")
+        .withColumn("km", evaluated_once(F.expr(distance_sql("lat", "lon", "to.lat", "to.lon"))))
+        .where(f"{is_better} OR {is_last} OR coalesce(pos, 0) = 0")
+        .withColumns(found)
         .groupBy(*POINT, *AXES)
         .agg(F.expr(best).alias("best"), F.collect_list("below").alias("below"))
-        .withColumn("open", F.expr(f"filter(below, it -> {may_win('it.bound')}).cell"))
-        .drop("below")
+        .withColumn("worst", worst)
+        .select(*POINT, *AXES, "best", F.expr(still_open).alias("open"))
     )
