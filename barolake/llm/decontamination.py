@@ -2,15 +2,17 @@
 
 For every length that an item has, every window of that many words gets a SimHash of its word
 shingles. A Hamming index returns all items of that length within a radius, and an exact weighted
-Jaccard similarity of the shingles decides. Case and punctuation are ignored. Documents are never
-shuffled: the benchmark is sent to them, in blocks of a bounded size.
+Jaccard similarity of the shingles decides. A document that is shorter than an item is one window
+for it. Case and punctuation are ignored. Documents are never shuffled: the benchmark is sent to
+them, in blocks of a bounded size, on which no result depends.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ MATCHES = (
     "similarity double"
 )
 
+# A window's first word, the number of an item in its block, and their distance in bits.
+Candidate = tuple[int, int, int]
+
 # What an item adds to its block besides its text, for its entries in the index.
 _ITEM_OVERHEAD_BYTES = 500
 # So many windows are fingerprinted at a time, which keeps their counts in the processor's cache.
@@ -52,9 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """The best window of each document for each item (``item_id``, ``text``) that it contains.
 
     ``start`` and ``length`` count words without punctuation, and the earliest of equal windows is
-    given. A shingle weighs less the more items of its block have it, as those of a shared prompt
-    do. Null items and those shorter than a shingle match nothing, and nor does a document that is
-    shorter than the item. Repeated items count once, and repeated documents each time.
+    given. A shingle weighs less the more items of the benchmark have it, as those of a shared
+    prompt do. Items and documents that are null or shorter than a shingle match nothing. Repeated
+    items count once, and repeated documents each time.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -64,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         inputs = "doc_id", "text_hash"
         return flat_map(texts, lambda *rows: shared.value.matches(*rows), MATCHES, *inputs)
 
-    passes = map(search, _blocks(benchmark, matching.block_bytes))
+    passes = map(search, _blocks(_weighed_items(benchmark, matching), matching.block_bytes))
     return reduce(DataFrame.union, passes, empty(spark, MATCHES))
 
 
@@ -90,9 +95,31 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The items in blocks of at most ``block_bytes``, or of one larger item."""
+def _weighed_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct items, each with the ``weights`` of those shingles that others have too."""
     items = benchmark.select("item_id", text_bytes().alias("text")).distinct()
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    list_shingles = partial(_distinct_shingles, shingle_words=matching.shingle_words)
+    shingles = set_aside(flat_map(items, list_shingles, "item long, shingle long", "item"))
+    shared = shingles.groupBy("shingle").count().where("count > 1")
+    weight = F.struct("shingle", 1 / (1 + F.log("count")))
+    weights = (
+        attach(shingles, shared, ["shingle"], "inner")
+        .groupBy("item")
+        .agg(F.map_from_entries(F.collect_list(weight)).alias("weights"))
+    )
+    return items.join(weights, "item", "left")
+
+
+def _distinct_shingles(texts: list[bytes], keys: pa.Array, shingle_words: int) -> list:
+    words = Words([fold(text) for text in texts])
+    starts, hashes = words.ngrams(shingle_words)
+    owners, shingles = np.unique([words.text_of[starts], hashes.view(np.int64)], axis=1)
+    return [keys.take(owners), shingles]
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
+    """The items in blocks of at most ``block_bytes``, or of one larger item."""
     block, filled = [], 0
     for item in items.orderBy("item_id", "text").toLocalIterator():
         size = len(item.text) + _ITEM_OVERHEAD_BYTES
@@ -116,9 +143,9 @@ class _Block:
         self._matching = matching
         self._ids = [item.item_id for item, size in zip(items, sizes, strict=True) if size]
         self._sizes = sizes[sizes > 0].tolist()
-        self._bags = [Counter(part.tolist()) for part in shingles]
-        holders = Counter(shingle for bag in self._bags for shingle in bag)
-        self._weights = {key: 1 / (1 + math.log(n)) for key, n in holders.items() if n > 1}
+        self._longest = max(self._sizes, default=0)
+        self._bags = list(map(_bag, shingles))
+        self._weights = dict(pair for item in items for pair in (item.weights or {}).items())
         prints = np.array([fingerprint(part) for part in shingles], np.uint64)
         self._index = HammingIndex(prints, sizes[sizes > 0], matching.radius)
 
@@ -127,10 +154,11 @@ class _Block:
         words, best = Words([fold(text) for text in texts]), {}
         overhang = self._matching.shingle_words - 1
         shingles = words.ngram_hashes(self._matching.shingle_words)
-        for start, item, distance in self._candidates(shingles):
-            size, text = self._sizes[item], words.text_of[start]
-            if size + overhang > words.remaining[start]:
-                continue
+        room = words.remaining - overhang
+        firsts = words.first[:-1][words.counts > overhang]
+        candidates = chain(self._windows(shingles, room), self._short_texts(shingles, room, firsts))
+        for start, item, distance in candidates:
+            size, text = min(self._sizes[item], room[start]), words.text_of[start]
             similarity = self._similarity(shingles[start : start + size], item)
             known = best.get((text, item))
             if similarity > known[-1] if known else similarity >= self._matching.min_similarity:
@@ -140,18 +168,31 @@ class _Block:
         details = ([match[field] for match in best.values()] for field in range(5))
         return [doc_ids.take(rows), text_hashes.take(rows), *details]
 
-    def _candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The close windows in order of their start; some reach over the end of their text."""
-        longest = max(self._sizes, default=0)
+    def _windows(self, shingles: np.ndarray, room: np.ndarray) -> Iterator[Candidate]:
+        """The close windows in order of their start, which fit the ``room`` left in their text."""
         for offset in range(0, len(shingles), _SLAB):
-            found = self._index.search(shingles[offset : offset + _SLAB + longest - 1])
+            found = self._index.search(shingles[offset : offset + _SLAB + self._longest - 1])
             for start, item, distance in sorted(found):
-                if start < _SLAB:
+                if start < _SLAB and self._sizes[item] <= room[offset + start]:
                     yield offset + start, item, distance
 
+    def _short_texts(
+        self, shingles: np.ndarray, room: np.ndarray, firsts: np.ndarray
+    ) -> Iterator[Candidate]:
+        """Those texts, starting at ``firsts``, that as a whole are close to a longer item."""
+        starts = firsts[room[firsts] < self._longest]
+        runs = [shingles[start : start + room[start]] for start in starts]
+        for run, item, distance in self._index.search_whole(runs):
+            yield starts[run], item, distance
+
     def _similarity(self, window: np.ndarray, item: int) -> float:
         def weight(bag: Counter) -> float:
             return math.fsum(self._weights.get(key, 1) * count for key, count in bag.items())
 
-        found, wanted = Counter(window.tolist()), self._bags[item]
+        found, wanted = _bag(window), self._bags[item]
         return weight(found & wanted) / weight(found | wanted)
+
+
+def _bag(shingles: np.ndarray) -> Counter:
+    """How often each shingle occurs, by its hash as Spark's signed integer."""
+    return Counter(shingles.view(np.int64).tolist())

@@ -1,6 +1,6 @@
 """SimHash fingerprints of sliding windows, and an exact search for them by Hamming distance."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -93,8 +93,19 @@ class HammingIndex:
 
     def search(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """The (start, stored fingerprint, distance) of every close window of ``hashes``."""
+        return self._close(window_fingerprints(hashes, self.sizes))
+
+    def search_whole(self, runs: Sequence[np.ndarray]) -> set[tuple[int, int, int]]:
+        """The (run, stored fingerprint, distance) of every run that is close to a larger size."""
+        order = sorted(range(len(runs)), key=lambda run: len(runs[run]))
+        prints = np.array([fingerprint(runs[run]) for run in order], np.uint64)
+        shorter = np.searchsorted([len(runs[run]) for run in order], self.sizes)
+        found = self._close(prints[:count] for count in shorter)
+        return {(order[place], stored, distance) for place, stored, distance in found}
+
+    def _close(self, prints_by_size: Iterable[np.ndarray]) -> set[tuple[int, int, int]]:
         hits = []
-        for size_class, prints in enumerate(window_fingerprints(hashes, self.sizes)):
+        for size_class, prints in enumerate(prints_by_size):
             values = prints.view(np.uint16)
             listed = self._listed[size_class].take(values, mode="wrap").view(np.uint32) & _OWN_BITS
             cells = (listed.view(np.uint8) != 0).nonzero()[0]

@@ -63,6 +63,24 @@ def test_a_light_edit_is_a_leak_but_a_fragment_is_not(spark):
     assert rows(leaks, "doc_id", "item_id", "similarity") == [(1, 6, pytest.approx(291 / 301))]
 
 
+def test_a_document_shorter_than_an_item_is_compared_as_a_whole(spark):
+    words = ITEMS[6][1].split()
+    corpus = [(1, " ".join(words[:290])), (2, " ".join(words[5:-5])), (3, " ".join(words[:200]))]
+    leaks = find_leaks(documents(spark, [*corpus, (4, text(4, 290))], 1), benchmark(spark))
+    assert rows(leaks, "doc_id", "item_id", "start", "length", "similarity") == [
+        (doc_id, 6, 0, 290, pytest.approx(286 / 296)) for doc_id in (1, 2)
+    ]
+
+
+@pytest.mark.parametrize("block_bytes", [2_000_000, 2_000])
+def test_weights_count_the_items_of_all_blocks(spark, block_bytes):
+    items = [(n, f"{text(1, 104)} {text(10 + n, 200)}") for n in range(3)]
+    corpus = documents(spark, [(1, edited(items[2][1], 250))])
+    leaks = find_leaks(corpus, benchmark(spark, items), Matching(block_bytes=block_bytes))
+    whole = 100 / (1 + np.log(3)) + 200
+    assert rows(leaks, "item_id", "similarity") == [(2, pytest.approx((whole - 5) / (whole + 5)))]
+
+
 def test_a_prompt_that_all_items_share_is_no_leak(spark):
     prompt = text(1, 200)
     items = benchmark(spark, [(n, f"{prompt} {text(10 + n, 10)}") for n in range(60)])
