@@ -28,8 +28,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
 
     def cut(texts: list[bytes], doc_ids: pa.Array) -> list:
         pieces = []
-        for doc_id, text in zip(doc_ids.to_pylist(), texts, strict=True):
-            ids = shared.value.encode(text) + pack_ids([end_id])
+        for doc_id, ids in zip(doc_ids.to_pylist(), shared.value.encode_all(texts), strict=True):
+            ids += pack_ids([end_id])
             total = len(ids) // ID_BYTES
             for start in range(0, total, capacity):
                 part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]

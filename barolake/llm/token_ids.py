@@ -2,15 +2,21 @@
 
 import re
 import struct
+from collections.abc import Sequence
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from barolake.llm.vocabulary import LATIN_LETTERS, Memo, byte_spelling
 
 ID_BYTES = 4
 
-_PLAIN_WORD = re.compile(f"([{LATIN_LETTERS}]+)([.,!?]*)")
+_LETTERS = re.compile(f"[{LATIN_LETTERS}]+")
+# The marks are those that can begin neither a contraction nor a special token.
+_PLAIN_WORD = f'^(?P<letters>{_LETTERS.pattern})(?P<marks>[.,;:!?")*#$%&]*)$'
 _PROBE = "Über  the Hill, it's 12\tmiles.\n\nÉté, (naïve) año!? end "
 
 
@@ -23,7 +29,8 @@ class Encoder:
     """Encodes texts exactly as a ``tokenizers`` file does, without adding special tokens.
 
     A tokenizer that drops white space, lowers case and spells bytes treats every word on its own.
-    For such a one, each distinct word is encoded only once, which is several times as fast.
+    For such a one, each distinct word is encoded only once, whatever its case and the punctuation
+    after it, which is several times as fast.
     """
 
     def __init__(self, tokenizer: str, remembered_words: int = 690_000):
@@ -36,32 +43,49 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _words(self) -> Memo:
         return Memo(self._encode_word, self._remembered_words)
 
     @cached_property
     def _word_by_word(self) -> bool:
-        return self._encode_words(_PROBE.encode()) == self._encode_whole(_PROBE)
+        return self._encode_words([_PROBE]) == [self._encode_whole(_PROBE)]
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each of some UTF-8 texts; the more come at once, the less each word costs."""
+        decoded = [text.decode(errors="replace") for text in texts]
         if self._word_by_word:
-            return self._encode_words(text)
-        return self._encode_whole(text.decode(errors="replace"))
+            return self._encode_words(decoded)
+        return list(map(self._encode_whole, decoded))
 
     def _encode_whole(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_words(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            return self._encode_whole(text)
-        letters = plain[1].lower()
-        if letters != text:
-            return self._words[letters.encode()] + self._words[plain[2].encode()]
-        return pack_ids([token.id for token in self._tokenizer.model.tokenize(byte_spelling(text))])
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        parts = pc.coalesce(pc.utf8_lower(letters), words.dictionary), marks.fill_null("")
+        nothing = pa.scalar(b"", pa.large_binary())
+        ids = pc.binary_join_element_wise(*map(self._look_up, parts), nothing).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), nothing).to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        ids = map(self._words.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(list(ids), pa.large_binary()).take(coded.indices)
+
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a word that, if it has only Latin letters, is in lower case."""
+        if not _LETTERS.fullmatch(word):
+            return self._encode_whole(word)
+        spelled = word if word.isascii() else byte_spelling(word)
+        return pack_ids([token.id for token in self._model.tokenize(spelled)])

@@ -48,6 +48,19 @@ def test_ids_are_those_of_the_library(name):
     agree()
 
 
+def test_texts_that_are_encoded_together_keep_their_own_ids():
+    encoder, library = Encoder(WORD_LEVEL, remembered_words=50), Tokenizer.from_str(WORD_LEVEL)
+    fragments = st.sampled_from([*FRAGMENTS, *';:")*#$%&ÞÿÀ\r\v\f', " The", "<|ENDOFTEXT|>"])
+
+    @settings(deadline=None, max_examples=500)
+    @given(st.lists(st.lists(fragments).map("".join), max_size=6))
+    def agree(contents):
+        expected = [pack_ids(library.encode(c, add_special_tokens=False).ids) for c in contents]
+        assert encoder.encode_all([content.encode() for content in contents]) == expected
+
+    agree()
+
+
 def test_the_memory_of_words_is_bounded():
     class Speaker:
         def shout(self, word: str) -> str:
