@@ -36,7 +36,7 @@ Candidate = tuple[int, int, int]
 # What an item adds to its block besides its text, for its entries in the index.
 _ITEM_OVERHEAD_BYTES = 500
 # So many windows are fingerprinted at a time, which keeps their counts in the processor's cache.
-_SLAB = 8_192
+_SLAB = 16_384
 
 
 @dataclass(frozen=True)

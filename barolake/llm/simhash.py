@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-from barolake.llm.arrays import expand, run_offsets
+from barolake.llm.arrays import expand, offsets_of, run_offsets
 
 # The 64 bit counts of every window, sliced by binary digit: bit b of plane p is digit p of the
 # count of bit b. One bitwise operation then serves all 64 counts.
@@ -27,7 +27,7 @@ def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np
         if size > len(hashes):
             return
         more = _bit_counts(hashes[counted:], size - counted)
-        counts, counted = _add(counts, more, size) if counts else more, size
+        counts, counted = _add(counts, more, size), size
         yield _exceeds(counts, size // 2)
 
 
@@ -41,28 +41,32 @@ def _bit_counts(hashes: np.ndarray, size: int) -> Planes:
     if size == 1:
         return [hashes]
     half = _bit_counts(hashes, size // 2)
-    even = _add(half, [plane[size // 2 :] for plane in half], size)
+    even = _add([plane.copy() for plane in half], [plane[size // 2 :] for plane in half], size)
     return _add(even, [hashes[size - 1 :]], size) if size % 2 else even
 
 
-def _add(left: Planes, right: Planes, most: int) -> Planes:
-    """The sums, none above ``most``, for as many windows as ``right`` has."""
-    windows = len(right[0])
-    short, long = sorted((left, right), key=len)
-    total, carry = [], short[0][:windows]
-    for digit, plane in enumerate(long):
-        plane = plane[:windows]
-        plane, carry = plane ^ carry, plane & carry
-        if 0 < digit < len(short):
-            carry |= plane & short[digit][:windows]
-            plane ^= short[digit][:windows]
-        total.append(plane)
-    return [*total, carry][: most.bit_length()]
+def _add(total: Planes, more: Planes, most: int) -> Planes:
+    """The sums, none above ``most``, for as many windows as ``more`` has. Overwrites ``total``."""
+    windows = len(more[0])
+    total = [plane[:windows] for plane in total]
+    total += [np.zeros(windows, np.uint64) for _ in range(most.bit_length() - len(total))]
+    carry, next_carry = total[0] & more[0], np.empty(windows, np.uint64)
+    total[0] ^= more[0]
+    for digit, plane in enumerate(total[1:], start=1):
+        np.bitwise_and(plane, carry, out=next_carry)
+        plane ^= carry
+        if digit < len(more):
+            next_carry |= plane & more[digit]
+            plane ^= more[digit]
+        carry, next_carry = next_carry, carry
+    return total
 
 
 def _exceeds(counts: Planes, limit: int) -> np.ndarray:
-    above = np.zeros_like(counts[0])
-    for digit, plane in enumerate(counts):
+    # No count can be ahead in the digits below the limit's lowest zero.
+    lowest = (~limit & (limit + 1)).bit_length() - 1
+    above = counts[lowest].copy()
+    for digit, plane in enumerate(counts[lowest + 1 :], start=lowest + 1):
         (np.bitwise_and if limit >> digit & 1 else np.bitwise_or)(above, plane, out=above)
     return above
 
@@ -89,7 +93,7 @@ class HammingIndex:
         order = np.argsort(keys, axis=None)
         self._entries = (order // keys.shape[1]).astype(np.int32)
         self._offsets = run_offsets(keys.ravel()[order]).astype(np.int32)
-        self._keys = keys.ravel()[order[self._offsets[:-1]]]
+        self._keys = _RankedSet(keys.ravel()[order[self._offsets[:-1]]])
 
     def search(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """The (start, stored fingerprint, distance) of every close window of ``hashes``."""
@@ -105,17 +109,18 @@ class HammingIndex:
 
     def _close(self, prints_by_size: Iterable[np.ndarray]) -> set[tuple[int, int, int]]:
         hits = []
-        for size_class, prints in enumerate(prints_by_size):
-            values = prints.view(np.uint16)
-            listed = self._listed[size_class].take(values, mode="wrap").view(np.uint32) & _OWN_BITS
-            cells = (listed.view(np.uint8) != 0).nonzero()[0]
-            starts = cells // _BLOCKS
-            blocks = cells - starts * _BLOCKS
-            hits.append((starts, prints[starts], _key(size_class, blocks, values[cells])))
+        for listed, prints in zip(self._listed, prints_by_size, strict=False):
+            flags = listed.take(prints.view(np.uint16), mode="wrap").view(np.uint32) & _OWN_BITS
+            starts = (flags != 0).nonzero()[0]
+            hits.append((starts, prints[starts], flags[starts]))
         if not hits:
             return set()
-        starts, prints, keys = map(np.concatenate, zip(*hits, strict=True))
-        slots = np.searchsorted(self._keys, keys)
+        classes = np.repeat(np.arange(len(hits)), [len(starts) for starts, _, _ in hits])
+        starts, prints, flags = map(np.concatenate, zip(*hits, strict=True))
+        cells = (flags.view(np.uint8) != 0).nonzero()[0]
+        windows = cells // _BLOCKS
+        keys = _key(classes[windows], cells - windows * _BLOCKS, prints.view(np.uint16)[cells])
+        starts, prints, slots = starts[windows], prints[windows], self._keys.ranks(keys)
         hit, entry = expand(self._offsets[slots], self._offsets[slots + 1])
         stored = self._entries[entry]
         distances = np.bitwise_count(prints[hit] ^ self._fingerprints[stored])
@@ -124,5 +129,23 @@ class HammingIndex:
         return set(map(tuple, found.tolist()))
 
 
+class _RankedSet:
+    """Small integers as a bitmap, in which counting bits finds a member's rank without a search."""
+
+    def __init__(self, members: np.ndarray):
+        self._words = np.zeros(members.max(initial=0) // 64 + 1, np.uint64)
+        np.bitwise_or.at(self._words, members >> 6, self._bits(members))
+        self._earlier = offsets_of(np.bitwise_count(self._words))
+
+    def ranks(self, members: np.ndarray) -> np.ndarray:
+        """For each of some members, how many members are smaller."""
+        words, lower = members >> 6, self._bits(members) - 1
+        return self._earlier[words] + np.bitwise_count(self._words[words] & lower)
+
+    @staticmethod
+    def _bits(members: np.ndarray) -> np.ndarray:
+        return 1 << (members & 63).astype(np.uint64)
+
+
 def _key(size_class, block, value) -> np.ndarray:
     return (size_class * _BLOCKS + block) << 16 | value
