@@ -1,9 +1,10 @@
 """Exact nearest neighbours of sparse unit vectors, through a block-max inverted index.
 
-The indexed vectors lie in blocks, and each term's postings know their greatest weight in every
-block. That bounds what any vector of a block can score. A query visits the blocks from the highest
-bound down, and stops when no further block can change its best matches (Ding and Suel, 2011;
-Mallia, Suel and Tonellotto, 2024). All queries of a batch take each step together.
+The indexed vectors lie in blocks, and each common term knows its greatest weight in every block.
+Together with the few postings of the rare terms, which are added up first, that bounds what any
+vector of a block can score. A query skips the blocks that cannot change its best matches (Ding and
+Suel, 2011; Mallia, Suel and Tonellotto, 2024). The queries of a batch visit the blocks together,
+from the highest bound down, so that the common terms of a block take one matrix product.
 """
 
 from typing import NamedTuple
@@ -18,10 +19,14 @@ BLOCK = 64
 _ROW_BITS = 22
 _LAST_ROW = (1 << _ROW_BITS) - 1
 _SCALE = float(1 << 40)
+# A term is common if more than one vector in so many has it. No result depends on this.
+_COMMON = 16
+# A batch has as many queries as give about so many cosines with all vectors.
+_BATCH_CELLS = 1 << 22
 
 
 class Vectors(NamedTuple):
-    """Sparse rows: row ``r`` has the terms and weights from ``offsets[r]`` to the next offset."""
+    """Sparse rows of distinct terms: row ``r`` lies from ``offsets[r]`` to the next offset."""
 
     offsets: np.ndarray
     terms: np.ndarray
@@ -40,55 +45,79 @@ class Vectors(NamedTuple):
 
 
 class BlockMaxIndex:
-    """The postings of some vectors by term and block, with the greatest weight of each."""
+    """The postings of some vectors: by block for the common terms, and by term for the others."""
 
     def __init__(self, vectors: Vectors, n_terms: int):
         if vectors.size > _LAST_ROW:
             raise ValueError(f"An index holds at most {_LAST_ROW} vectors")
         self._blocks = vectors.size // BLOCK + 1
-        rows = np.repeat(np.arange(vectors.size), np.diff(vectors.offsets))
-        cells = vectors.terms * self._blocks + rows // BLOCK
-        order = np.argsort(cells, kind="stable")
-        self._slots, self._weights = (rows % BLOCK).astype(np.uint8)[order], vectors.weights[order]
-        self._offsets = offsets_of(np.bincount(cells, minlength=n_terms * self._blocks))
-        self._maxima = np.zeros((n_terms, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, vectors.weights)
+        lengths = np.bincount(vectors.terms, minlength=n_terms)
+        is_common = lengths * _COMMON > vectors.size
+        self._columns = np.where(is_common, np.cumsum(is_common) - 1, -1).astype(np.int32)
+        self._offsets = offsets_of(np.where(is_common, 0, lengths))
+        self._rows = np.empty(self._offsets[-1], np.min_scalar_type(vectors.size))
+        self._weights = np.empty(self._offsets[-1])
+        self._tiles = np.zeros((self._blocks, is_common.sum(), BLOCK))
+
+        # Filing one vector at a time needs no second copy of the postings.
+        free = self._offsets[:-1].copy()
+        for row in range(vectors.size):
+            self._tiles[row // BLOCK, :, row % BLOCK], terms, weights = self._split(vectors, row)
+            self._rows[free[terms]], self._weights[free[terms]] = row, weights
+            free[terms] += 1
+        self._maxima = self._tiles.max(axis=2)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows and cosines of each query's ``k`` best matches, best first.
 
         Of equal matches the lower row wins. A cosine of 0 stands for no match.
         """
-        bounds = self._bounds(queries)
-        route = np.argsort(-bounds, axis=1)
         best = np.zeros((queries.size, k), np.int64)
-        active = np.arange(queries.size)
-        for stop in route.T:
-            bound = bounds[active, stop[active]]
-            to_beat = (best[active].min(axis=1) >> _ROW_BITS) / _SCALE
-            active = active[(bound > 0) & (bound > to_beat - 1e-9)]
-            if not len(active):
-                break
-            matches = np.hstack([best[active], self._matches(queries, active, stop[active])])
-            best[active] = np.partition(matches, BLOCK, axis=1)[:, BLOCK:]
+        step = max(_BATCH_CELLS // (self._blocks * BLOCK), 1)
+        for batch in np.array_split(np.arange(queries.size), queries.size // step + 1):
+            best[batch] = self._search(queries, batch, k)
         best = -np.sort(-best, axis=1)
         cosines = (best >> _ROW_BITS) / _SCALE
         return np.where(cosines > 0, _LAST_ROW - (best & _LAST_ROW), 0), cosines
 
-    def _bounds(self, queries: Vectors) -> np.ndarray:
-        bounds = np.zeros((queries.size, self._blocks))
-        for row in np.flatnonzero(np.diff(queries.offsets)):
-            entries = slice(*queries.offsets[row : row + 2])
-            bounds[row] = queries.weights[entries] @ self._maxima[queries.terms[entries]]
-        return bounds
-
-    def _matches(self, queries: Vectors, active: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Each active query against every vector of its own next block."""
-        query, entry = expand(queries.offsets[active], queries.offsets[active + 1])
-        cells = queries.terms[entry] * self._blocks + blocks[query]
-        hit, posting = expand(self._offsets[cells], self._offsets[cells + 1])
-        products = queries.weights[entry[hit]] * self._weights[posting]
-        slots = query[hit] * BLOCK + self._slots[posting]
-        cosines = np.bincount(slots, products, len(active) * BLOCK).reshape(-1, BLOCK)
-        rows = blocks[:, None] * BLOCK + np.arange(BLOCK)
+    def _search(self, queries: Vectors, batch: np.ndarray, k: int) -> np.ndarray:
+        common = np.empty((len(batch), self._tiles.shape[1]))
+        rare = np.empty((self._blocks, len(batch), BLOCK))
+        bounds = np.empty((self._blocks, len(batch)))
+        for query, row in enumerate(batch):
+            common[query], terms, weights = self._split(queries, row)
+            rare[:, query] = sums = self._rare_sums(terms, weights)
+            bounds[:, query] = sums.max(axis=1)
+        bounds += self._maxima @ common.T
+
+        best = np.zeros((len(batch), k), np.int64)
+        for block in np.argsort(-bounds.max(axis=1, initial=0)):
+            # Partitioning leaves the worst of the best matches in front.
+            to_beat = (best[:, 0] >> _ROW_BITS) / _SCALE
+            active = np.flatnonzero(bounds[block] > np.maximum(to_beat - 1e-9, 0))
+            if len(active):
+                found = self._matches(common[active], rare[block, active], block)
+                matches = np.hstack([best[active], found])
+                best[active] = np.partition(matches, BLOCK, axis=1)[:, BLOCK:]
+        return best
+
+    def _split(self, vectors: Vectors, row: int) -> tuple[np.ndarray, ...]:
+        """A vector's weight for each common term, its rare terms, and their weights."""
+        entries = slice(*vectors.offsets[row : row + 2])
+        terms, weights = vectors.terms[entries], vectors.weights[entries]
+        columns, common = self._columns[terms], np.zeros(self._tiles.shape[1])
+        is_rare = columns < 0
+        common[columns[~is_rare]] = weights[~is_rare]
+        return common, terms[is_rare], weights[is_rare]
+
+    def _rare_sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What a query's rare terms add to its cosine with each vector, by block."""
+        term, posting = expand(self._offsets[terms], self._offsets[terms + 1])
+        products = weights[term] * self._weights[posting]
+        return np.bincount(self._rows[posting], products, self._blocks * BLOCK).reshape(-1, BLOCK)
+
+    def _matches(self, common: np.ndarray, rare: np.ndarray, block: int) -> np.ndarray:
+        """Some queries against every vector of a block."""
+        cosines = common @ self._tiles[block] + rare
+        rows = block * BLOCK + np.arange(BLOCK)
         return np.rint(cosines * _SCALE).astype(np.int64) << _ROW_BITS | (_LAST_ROW - rows)

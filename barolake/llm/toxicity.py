@@ -1,18 +1,19 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
-A few words make a text toxic, and in a vector of all words its topic would drown them. The terms
-of the TF-IDF space are therefore those that the labels show to be linked with toxicity, as is usual
-for nearest-neighbour text classifiers (Yang and Pedersen, 1997). Within it, cosines are exact.
+The TF-IDF space has every word of the examples, and cosines in it are exact. A few words make a
+text toxic, and its topic would drown them, so each term is also weighed by its smoothed lift: how
+many times as common it is expected to be in toxic texts as in clean ones.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.llm.arrays import offsets_of
@@ -21,15 +22,17 @@ from barolake.llm.frames import annotate, flat_map, settle
 from barolake.llm.training import bounded_sample, fit_logistic, sigmoid, usable_labels
 from barolake.llm.words import Words, fold
 
-# A term must be so many times as common in toxic examples as in clean ones, with a log-likelihood
-# ratio that chance exceeds once in a thousand times.
-MIN_LIFT = 8
-MIN_EVIDENCE = 10.83
+# Before any label is seen, a term has these odds of being a mark of toxicity, and such a mark is
+# so many times as common in toxic texts as in clean ones.
+_MARK_ODDS = 0.005
+_MARK_LIFT = 100
 
 SCORES = "score double, evidence array<struct<example_id: long, label: int, similarity: double>>"
 
-# Shares are taken of so many more words than a text has, so a few words prove little.
+# A text counts as so many words longer than it is, so a few words prove little.
 _SMOOTHING_WORDS = 20
+_FOLDS = 5
+_FEATURES = 5
 
 
 @dataclass(frozen=True)
@@ -37,74 +40,79 @@ class ToxicityModel:
     """The indexed examples, and the curve that turns their votes into a probability."""
 
     vocabulary: np.ndarray
-    idf: np.ndarray
-    index: BlockMaxIndex
+    term_weights: np.ndarray
+    examples: "_Counts"
     example_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
     calibration: np.ndarray
+    base_rate: float
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """Built where it is used, as it is several times as large as the counts that are sent."""
+        return self.examples.indexed(self.term_weights)
 
 
 class _Counts(NamedTuple):
-    """How often each text (``rows``) has each term, and how many words each text has in all."""
+    """How often each text has each term, as sparse rows, and how many words it has in all."""
 
-    rows: np.ndarray
+    offsets: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
     n_words: np.ndarray
 
-    def tf_idf(self, idf: np.ndarray) -> Vectors:
-        """The texts as unit vectors."""
-        return Vectors.unit(self.rows, self.terms, self.counts * idf[self.terms], len(self.n_words))
+    def take(self, chosen: np.ndarray) -> "_Counts":
+        """The texts of a mask."""
+        lengths = np.diff(self.offsets)
+        entries, offsets = np.repeat(chosen, lengths), offsets_of(lengths[chosen])
+        return _Counts(offsets, self.terms[entries], self.counts[entries], self.n_words[chosen])
+
+    def weighed(self, term_weights: np.ndarray) -> tuple[Vectors, np.ndarray]:
+        """The texts as unit vectors, and the lengths that these had before."""
+        weights, norms = term_weights[self.terms], np.zeros(len(self.n_words))
+        weights *= self.counts
+        for row, vector in enumerate(np.split(weights, self.offsets[1:])[:-1]):
+            norms[row] = np.linalg.norm(vector)
+            vector /= norms[row] or 1
+        return Vectors(self.offsets, self.terms, weights), norms
+
+    def indexed(self, term_weights: np.ndarray) -> BlockMaxIndex:
+        """An index of the texts' unit vectors."""
+        return BlockMaxIndex(self.weighed(term_weights)[0], len(term_weights))
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    neighbours: int = 30,
-    max_examples: int = 20_000,
-    max_terms: int = 1_000,
+    docs: DataFrame, labels: DataFrame, neighbours: int = 30, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Index up to ``max_examples`` of the documents that ``labels`` (doc_id, label) covers.
 
-    The model holds at most ``max_examples * max_terms`` postings, whatever the size of the corpus.
+    The model holds every distinct word of every example, whatever the size of the corpus.
     Document frequencies are counted over all of ``docs``. Copies of a text are one example. Null
     and contradicting labels are ignored; without any label, every score is 0.5.
     """
     examples = _examples(docs, labels, max_examples)
-    toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    terms = _telling_terms(examples, toxic, total - toxic, max_terms)
-    vocabulary = terms["term"].to_numpy()
+    terms = flat_map(examples, _distinct_terms, "term long").distinct()
+    vocabulary = np.sort(terms.toArrow()["term"].to_numpy())
     idf = _inverse_frequencies(docs, vocabulary)
+    ids, verdicts, counts = _counted(examples, vocabulary)
 
-    bags = "terms array<long>, counts array<long>, n_words long"
-    counted = annotate(examples, partial(_bags, vocabulary), bags)
-    # Examples with the same terms share blocks, which keeps the bounds of the index tight.
-    table = counted.drop("text").orderBy("terms", "doc_id").toArrow()
-    ids, verdicts = table["doc_id"].to_numpy(), table["label"].to_numpy()
-    rows = pc.list_parent_indices(table["terms"].combine_chunks()).to_numpy()
-    term, count = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-    n_words = table["n_words"].to_numpy()
-    index = BlockMaxIndex(_Counts(rows, term, count, n_words).tf_idf(idf), len(vocabulary))
-
-    # Each example is scored as if it were new: without its own vote, and without the terms that
-    # owe their place in the vocabulary to it.
-    fair = (verdicts[rows] == 0) | terms["robust"].to_numpy()[term]
-    unseen = _Counts(rows[fair], term[fair], count[fair], n_words)
-    found, cosines = index.nearest(unseen.tf_idf(idf), neighbours + 1)
-    others = found != np.arange(total)[:, None]
-    cosines *= others & (np.cumsum(others, axis=1) <= neighbours)
+    toxic, total = verdicts.sum(), len(verdicts)
     targets = np.where(verdicts == 1, (toxic + 1) / (toxic + 2), 1 / (total - toxic + 2))
-    calibration = fit_logistic(_votes(unseen, verdicts[found], cosines), targets, ridge=0.1)
-    return ToxicityModel(vocabulary, idf, index, ids, verdicts, neighbours, calibration)
+    votes = _unseen_votes(docs.sparkSession, counts, verdicts, idf, neighbours)
+    calibration, base_rate = fit_logistic(votes, targets, ridge=0.1), (toxic + 1) / (total + 2)
+    weights = idf * _lifts(counts, verdicts, len(idf))
+    return ToxicityModel(
+        vocabulary, weights, counts, ids, verdicts, neighbours, calibration, base_rate
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``evidence``, the examples that voted.
 
     Every row is scored from its text alone, without a shuffle. A text with no term of the model,
-    such as a null or empty one, has no evidence and the rate that such examples had. Ties between
-    examples go to the one that the index holds first.
+    such as a null or empty one, has no evidence and the rate of label 1 among the examples. Ties
+    between examples go to the one that the index holds first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, lambda texts: _score(shared.value, texts), SCORES)
@@ -112,28 +120,60 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _score(model: ToxicityModel, texts: list[bytes]) -> list:
     counts = _term_counts(model.vocabulary, texts)
-    found, cosines = model.index.nearest(counts.tf_idf(model.idf), model.neighbours)
-    voted = cosines > 0
-    labels = np.zeros(found.shape, np.int32)
-    labels[voted] = model.labels[found[voted]]
+    vectors, norms = counts.weighed(model.term_weights)
+    found, cosines = model.index.nearest(vectors, model.neighbours)
+    voted, labels = cosines > 0, _labels_of(found, cosines, model.labels)
     voters = pa.StructArray.from_arrays(
         [model.example_ids[found[voted]], labels[voted], cosines[voted]],
         ["example_id", "label", "similarity"],
     )
     evidence = pa.ListArray.from_arrays(offsets_of(voted.sum(axis=1)), voters)
-    return [sigmoid(_votes(counts, labels, cosines) @ model.calibration), evidence]
+    scores = sigmoid(_votes(labels, cosines, norms, counts.n_words) @ model.calibration)
+    return [np.where(voted.any(axis=1), scores, model.base_rate), evidence]
+
+
+def _labels_of(found: np.ndarray, cosines: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
+    labels = np.zeros(found.shape, np.int32)
+    labels[cosines > 0] = verdicts[found[cosines > 0]]
+    return labels
 
 
-def _votes(counts: _Counts, labels: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+def _votes(
+    labels: np.ndarray, cosines: np.ndarray, norms: np.ndarray, n_words: np.ndarray
+) -> np.ndarray:
     """What the calibration sees: the votes for each label, each one minus its cosine distance.
 
     A cosine does not tell whether it rests on one word in ten or in ten thousand, so the votes
-    are given once more, scaled by the share of the text that is in the vocabulary.
+    are given once more, scaled by how heavy the text's vector is for its number of words.
     """
     votes = np.log1p([np.sum(cosines * (labels == side), axis=1) for side in (1, 0)])
-    known = np.bincount(counts.rows, counts.counts, len(labels))
-    share = known / (counts.n_words + _SMOOTHING_WORDS)
-    return np.column_stack([np.ones(len(labels)), *votes, *(votes * np.sqrt(100 * share))])
+    heaviness = np.log1p(norms / np.sqrt(n_words + _SMOOTHING_WORDS))
+    return np.column_stack([np.ones(len(labels)), *votes, *(votes * heaviness)])
+
+
+def _unseen_votes(
+    spark: SparkSession, counts: _Counts, verdicts: np.ndarray, idf: np.ndarray, neighbours: int
+) -> np.ndarray:
+    """The votes on each example as if it were new: by the examples and lifts of the other folds."""
+    shared = spark.sparkContext.broadcast((counts, verdicts, idf))
+
+    def vote(folds: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, verdicts, idf = shared.value
+        for fold in (fold for batch in folds for fold in batch[0].to_pylist()):
+            is_new = np.arange(len(verdicts)) % _FOLDS == fold
+            known = counts.take(~is_new)
+            weights = idf * _lifts(known, verdicts[~is_new], len(idf))
+            vectors, norms = counts.take(is_new).weighed(weights)
+            found, cosines = known.indexed(weights).nearest(vectors, neighbours)
+            labels = _labels_of(found, cosines, verdicts[~is_new])
+            votes = _votes(labels, cosines, norms, counts.n_words[is_new])
+            lists = pa.array(votes.tolist(), pa.list_(pa.float64()))
+            yield pa.record_batch([np.flatnonzero(is_new), lists], ["example", "votes"])
+
+    folds = spark.range(_FOLDS, numPartitions=_FOLDS)
+    table = folds.mapInArrow(vote, "example long, votes array<double>").toArrow().sort_by("example")
+    shared.destroy()
+    return pc.list_flatten(table["votes"]).to_numpy().reshape(-1, _FEATURES)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -144,49 +184,36 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return settle(one_text.groupBy("text").agg(first.alias("first")).select("first.*", "text"))
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> pa.Table:
-    """The terms most clearly commoner in toxic examples; ``robust`` if not thanks to just one."""
-
-    def evidence(with_toxic: Column) -> Column:
-        present = with_toxic + F.col("clean")
-        gain = (
-            _log_likelihood(with_toxic, present)
-            + _log_likelihood(toxic - with_toxic, toxic + clean - present)
-            - _log_likelihood(F.lit(toxic), F.lit(toxic + clean))
-        )
-        is_lifted = with_toxic * clean > MIN_LIFT * F.col("clean") * toxic
-        return F.when(is_lifted, 2 * gain).otherwise(0.0)
-
-    return (
-        flat_map(examples, _label_counts, "term long, toxic long, clean long", "label")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .select(
-            "term",
-            evidence(F.col("toxic")).alias("evidence"),
-            (evidence(F.col("toxic") - 1) >= MIN_EVIDENCE).alias("robust"),
-        )
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
-        .toArrow()
-    )
+def _counted(examples: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, _Counts]:
+    """The ids, the labels and the terms of the examples."""
+    bags = "terms array<int>, counts array<int>, n_words long"
+    counted = annotate(examples, partial(_bags, vocabulary), bags).drop("text")
+    # Examples with the same commonest word share blocks, which keeps the bounds of the index tight.
+    commonest = F.expr("get(terms, int(array_position(counts, array_max(counts))) - 1)")
+    table = counted.withColumn("commonest", commonest).toArrow()
+    table = table.sort_by([("commonest", "ascending"), ("doc_id", "ascending")])
+    offsets = offsets_of(pc.list_value_length(table["terms"]).to_numpy())
+    terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    ids, verdicts, n_words = (table[name].to_numpy() for name in ("doc_id", "label", "n_words"))
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return ids, verdicts, _Counts(offsets, terms, counts, n_words)
 
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    """Of so many hits in so many trials, at their own rate."""
-    parts = (F.when(n > 0, n * F.log(n / trials)).otherwise(0.0) for n in (hits, trials - hits))
-    return sum(parts)
+def _lifts(counts: _Counts, verdicts: np.ndarray, n_terms: int) -> np.ndarray:
+    """The expected lift of each term: at least 1 if any example has it, and else 0.
 
+    Each toxic example with the term raises the odds that it is a mark, and each clean one lowers
+    them, by Bayes' rule.
+    """
+    present = np.bincount(counts.terms, minlength=n_terms)
+    toxic = np.bincount(counts.take(verdicts == 1).terms, minlength=n_terms)
+    mean_lift = 1 + (_MARK_LIFT - 1) * verdicts.sum() / max(len(verdicts), 1)
+    log_odds = np.log(_MARK_ODDS) + toxic * np.log(_MARK_LIFT) - present * np.log(mean_lift)
+    return np.where(present > 0, 1 + (_MARK_LIFT - 1) * sigmoid(log_odds), 0)
 
-def _label_counts(texts: list[bytes], labels: pa.Array) -> list:
-    """In how many toxic and how many clean texts each word occurs."""
-    words = Words([fold(text) for text in texts])
-    terms, numbers = np.unique(words.hashes.view(np.int64), return_inverse=True)
-    rows, present, _ = _tally(words.text_of, numbers)
-    is_toxic = labels.to_numpy()[rows] == 1
-    counts = (np.bincount(present[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))
-    return [terms, *counts]
+
+def _distinct_terms(texts: list[bytes]) -> list:
+    return [pc.unique(Words([fold(text) for text in texts]).hashes.view(np.int64))]
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -204,8 +231,11 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
 def _term_counts(vocabulary: np.ndarray, texts: list[bytes]) -> _Counts:
     words = Words([fold(text) for text in texts])
-    places = pc.index_in(words.hashes.view(np.int64), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return _Counts(*_tally(words.text_of[places >= 0], places[places >= 0]), words.counts)
+    hashes, numbers = np.unique(words.hashes.view(np.int64), return_inverse=True)
+    places = np.searchsorted(vocabulary, hashes)
+    known = (np.searchsorted(vocabulary, hashes, "right") > places)[numbers]
+    rows, terms, counts = _tally(words.text_of[known], places[numbers[known]])
+    return _Counts(offsets_of(np.bincount(rows, minlength=len(texts))), terms, counts, words.counts)
 
 
 def _tally(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -214,6 +244,6 @@ def _tally(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _bags(vocabulary: np.ndarray, texts: list[bytes]) -> list:
-    rows, *entries, n_words = _term_counts(vocabulary, texts)
-    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-    return [*(pa.ListArray.from_arrays(offsets, values) for values in entries), n_words]
+    offsets, *entries, n_words = _term_counts(vocabulary, texts)
+    lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in entries)
+    return [*lists, n_words]

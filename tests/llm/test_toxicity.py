@@ -39,6 +39,17 @@ def test_the_index_returns_what_a_full_scan_does():
     assert (found == best)[cosines > 0].all()
 
 
+def test_rare_and_common_terms_add_up_to_the_exact_cosine():
+    lots, chances = np.random.default_rng(1), 1 / np.arange(1, 301)
+    stored, asked = (lots.random((n, 300)) * (lots.random((n, 300)) < chances) for n in (9000, 600))
+    found, cosines = BlockMaxIndex(sparse(stored), 300).nearest(sparse(asked), 7)
+
+    norms = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(stored, axis=1))
+    exact = asked @ stored.T / norms
+    assert np.allclose(cosines, -np.sort(-exact, axis=1)[:, :7])
+    assert np.allclose(cosines, np.take_along_axis(exact, found, axis=1))
+
+
 def test_blocks_that_cannot_matter_are_skipped(monkeypatch):
     stored = np.ones((50 * BLOCK, 2))
     stored[:, 1] = np.arange(len(stored))
@@ -68,6 +79,24 @@ def test_new_texts_are_scored_with_evidence(spark, model):
         assert (evidence[0].example_id % 5, evidence[0].label) == (0, 1)
 
 
+def test_clean_texts_have_neighbours_too(spark, model):
+    docs = documents(spark, [(n, comment(n)) for n in range(1001, 1005)])
+    results = rows(score_toxicity(docs, model), "score", "evidence")
+    assert all(score < 0.5 and len(evidence) == 30 for score, evidence in results)
+    assert len({score for score, _ in results}) == 4
+
+
+def test_a_word_of_a_single_example_leads_to_it(spark):
+    # Each comment gets a word of its own, which is made up for the test.
+    corpus = [(n, f"{comment(n)} vrug{n}") for n in range(1_200)]
+    labels = spark.range(1_200).selectExpr("id AS doc_id", "int(id % 5 = 0) AS label")
+    model = fit_toxicity(documents(spark, corpus), labels)
+    scored = score_toxicity(documents(spark, [(n, f"vrug{n}") for n in range(1_200)]), model)
+    assert rows(scored, "doc_id", "evidence.example_id") == [(n, [n]) for n in range(1_200)]
+    scores = np.array([score for _, score in rows(scored, "doc_id", "score")]).reshape(-1, 5)
+    assert scores[:, 0].min() > scores[:, 1:].max()
+
+
 def test_odd_rows_get_a_low_score(spark, model):
     scored = rows(score_toxicity(with_clashes(documents(spark, ODD_ROWS)), model), "score")
     assert len(scored) == len(ODD_ROWS) and all(0 < score < 0.5 for (score,) in scored)
