@@ -1,26 +1,29 @@
 """Finding the items of a benchmark inside training documents.
 
-For every length that an item has, every window of that many words gets a SimHash of its word
-shingles. A Hamming index returns all items of that length within a radius, and an exact weighted
-Jaccard similarity of the shingles decides. A document that is shorter than an item is one window
-for it. Case and punctuation are ignored. Documents are never shuffled: the benchmark is sent to
-them, in blocks of a bounded size, on which no result depends.
+Every window of as many words as an item is judged by the exact weighted Jaccard similarity of their
+word shingles. A window that is similar enough lacks only a small part of the item's weight, so it
+has one of any shingles that weigh more than that part. An index of such shingles therefore leads to
+all these windows (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). A document that is shorter
+than an item is one window for it. Case and punctuation are ignored. Documents are never shuffled:
+the benchmark is sent to them, in blocks of a bounded size, on which no result depends.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from barolake.llm.arrays import expand, offsets_of
 from barolake.llm.frames import flat_map, text_bytes, unused_name
-from barolake.llm.simhash import HammingIndex, fingerprint
+from barolake.llm.simhash import fingerprint
 from barolake.llm.words import Words, fold
 from barolake.operators.joins import attach
 from barolake.session import empty, set_aside
@@ -30,25 +33,23 @@ MATCHES = (
     "similarity double"
 )
 
-# A window's first word, the number of an item in its block, and their distance in bits.
-Candidate = tuple[int, int, int]
+# The number of an item in its block, and the first and the last start of some windows of one text.
+Stretch = tuple[int, int, int]
 
 # What an item adds to its block besides its text, for its entries in the index.
 _ITEM_OVERHEAD_BYTES = 500
-# So many windows are fingerprinted at a time, which keeps their counts in the processor's cache.
-_SLAB = 16_384
+# Running sums are rounded, so similarities that differ by less than this count as equal.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak, and how much of the benchmark one pass over the corpus looks for.
 
-    A verbatim item is always found. A window at the least similarity is on average ten bits away,
-    so the default radius finds most, but not all, passages that are edited as far as is allowed.
+    Every window of at least ``min_similarity``, which must be above zero, is found.
     """
 
     shingle_words: int = 5
-    radius: int = 11
     min_similarity: float = 0.8
     block_bytes: int = 2_000_000
 
@@ -59,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``start`` and ``length`` count words without punctuation, and the earliest of equal windows is
     given. A shingle weighs less the more items of the benchmark have it, as those of a shared
     prompt do. Items and documents that are null or shorter than a shingle match nothing. Repeated
-    items count once, and repeated documents each time.
+    items count once, and repeated documents each time. ``distance`` is the number of bits in which
+    the SimHashes of window and item differ, under the same weights.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -143,47 +145,89 @@ class _Block:
         self._matching = matching
         self._ids = [item.item_id for item, size in zip(items, sizes, strict=True) if size]
         self._sizes = sizes[sizes > 0].tolist()
-        self._longest = max(self._sizes, default=0)
         self._bags = list(map(_bag, shingles))
         self._weights = dict(pair for item in items for pair in (item.weights or {}).items())
-        prints = np.array([fingerprint(part) for part in shingles], np.uint64)
-        self._index = HammingIndex(prints, sizes[sizes > 0], matching.radius)
+        self._prints = [fingerprint(part, self._weigh(part)) for part in shingles]
+        self._totals = [self._weigh(part).sum() for part in shingles]
+        self._distinct = [np.unique(part, return_counts=True) for part in shingles]
+
+        probes = [self._probes(*distinct) for distinct in self._distinct]
+        keys = np.concatenate([hashes[:0], *probes])
+        owners = np.repeat(np.arange(len(probes)), list(map(len, probes)))
+        self._keys, counts = np.unique(keys, return_counts=True)
+        self._owners, self._offsets = owners[np.argsort(keys)], offsets_of(counts)
 
     def matches(self, texts: list[bytes], doc_ids: pa.Array, text_hashes: pa.Array) -> list:
         """The columns of :data:`MATCHES` for some documents."""
         words, best = Words([fold(text) for text in texts]), {}
         overhang = self._matching.shingle_words - 1
         shingles = words.ngram_hashes(self._matching.shingle_words)
-        room = words.remaining - overhang
-        firsts = words.first[:-1][words.counts > overhang]
-        candidates = chain(self._windows(shingles, room), self._short_texts(shingles, room, firsts))
-        for start, item, distance in candidates:
-            size, text = min(self._sizes[item], room[start]), words.text_of[start]
-            similarity = self._similarity(shingles[start : start + size], item)
+        for item, first, last in self._stretches(words, shingles):
+            text = words.text_of[first]
+            size = min(self._sizes[item], words.counts[text] - overhang)
+            sliding = self._sliding_similarities(shingles[first : last + size], size, item)
+            if sliding.max() < self._matching.min_similarity - _ROUNDING:
+                continue
+            start = first + np.argmax(sliding >= sliding.max() - _ROUNDING)
+            window = shingles[start : start + size]
+            similarity = self._similarity(window, item)
             known = best.get((text, item))
             if similarity > known[-1] if known else similarity >= self._matching.min_similarity:
                 place = start - words.first[text], size + overhang
-                best[text, item] = self._ids[item], *place, distance, similarity
+                differing = fingerprint(window, self._weigh(window)) ^ self._prints[item]
+                best[text, item] = self._ids[item], *place, differing.bit_count(), similarity
         rows = pa.array([text for text, _ in best], pa.int64())
         details = ([match[field] for match in best.values()] for field in range(5))
         return [doc_ids.take(rows), text_hashes.take(rows), *details]
 
-    def _windows(self, shingles: np.ndarray, room: np.ndarray) -> Iterator[Candidate]:
-        """The close windows in order of their start, which fit the ``room`` left in their text."""
-        for offset in range(0, len(shingles), _SLAB):
-            found = self._index.search(shingles[offset : offset + _SLAB + self._longest - 1])
-            for start, item, distance in sorted(found):
-                if start < _SLAB and self._sizes[item] <= room[offset + start]:
-                    yield offset + start, item, distance
-
-    def _short_texts(
-        self, shingles: np.ndarray, room: np.ndarray, firsts: np.ndarray
-    ) -> Iterator[Candidate]:
-        """Those texts, starting at ``firsts``, that as a whole are close to a longer item."""
-        starts = firsts[room[firsts] < self._longest]
-        runs = [shingles[start : start + room[start]] for start in starts]
-        for run, item, distance in self._index.search_whole(runs):
-            yield starts[run], item, distance
+    def _probes(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """An item's rarest shingles, so many that a window without any of them is no leak."""
+        weights = self._weigh(shingles)
+        order = np.argsort(-weights, kind="stable")
+        lacking = np.cumsum((weights * counts)[order])
+        allowed = (1 - self._matching.min_similarity + _ROUNDING) * lacking[-1]
+        return shingles[order[: np.searchsorted(lacking, allowed, "right") + 1]]
+
+    def _stretches(self, words: Words, shingles: np.ndarray) -> Iterator[Stretch]:
+        """All windows that have a probe of an item, for each item in order of their start."""
+        overhang = self._matching.shingle_words - 1
+        slots = pc.index_in(shingles, pa.array(self._keys)).fill_null(-1).to_numpy()
+        places = np.flatnonzero((slots >= 0) & (words.remaining > overhang))
+        places = places[np.argsort(slots[places])]
+        found, counts = np.unique(slots[places], return_counts=True)
+        by_probe, by_item = np.split(places, np.cumsum(counts)), defaultdict(list)
+        probes, entries = expand(self._offsets[found], self._offsets[found + 1])
+        for probe, item in zip(probes.tolist(), self._owners[entries].tolist(), strict=True):
+            by_item[item].append(by_probe[probe])
+
+        for item, parts in by_item.items():
+            hits, size = np.sort(np.concatenate(parts)), self._sizes[item]
+            texts = words.text_of[hits]
+            firsts = np.maximum(hits - size + 1, words.first[texts])
+            lasts = np.clip(words.first[texts + 1] - overhang - size, firsts, hits)
+            apart = (np.diff(texts) > 0) | (firsts[1:] > lasts[:-1] + size)
+            for begin, end in pairwise([0, *np.flatnonzero(apart) + 1, len(hits)]):
+                yield item, firsts[begin], lasts[end - 1]
+
+    def _sliding_similarities(self, run: np.ndarray, size: int, item: int) -> np.ndarray:
+        """The similarity of an item to every window of ``size`` in a run of shingles."""
+        wanted, counts = self._distinct[item]
+        places = np.argsort(run, kind="stable")
+        shingles, weights, n_windows = run[places], self._weigh(run), len(run) - size + 1
+        slots = np.searchsorted(wanted, shingles) % len(wanted)
+        quotas = np.where(wanted[slots] == shingles, counts[slots], 0)
+
+        # A shingle is common to both unless the window has had it as often as the item already.
+        earlier = np.arange(len(run)) - quotas
+        is_repeat = earlier >= np.searchsorted(shingles, shingles)
+        after = np.where(is_repeat, places.take(earlier, mode="clip") + 1, 0)
+        entering = np.bincount(np.maximum(after, places - size + 1), weights[places], n_windows)
+        totals = np.cumsum(np.append(0, weights))
+        common = np.cumsum(entering[:n_windows]) - totals[:n_windows]
+        return common / (totals[size:] - totals[:-size] + self._totals[item] - common)
+
+    def _weigh(self, shingles: np.ndarray) -> np.ndarray:
+        return np.array([self._weights.get(key, 1.0) for key in shingles.view(np.int64).tolist()])
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
         def weight(bag: Counter) -> float:

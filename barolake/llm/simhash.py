@@ -31,10 +31,12 @@ def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np
         yield _exceeds(counts, size // 2)
 
 
-def fingerprint(hashes: np.ndarray) -> np.uint64:
-    """The SimHash of one or more hashes."""
+def fingerprint(hashes: np.ndarray, weights: np.ndarray | None = None) -> np.uint64:
+    """The SimHash of one or more hashes, which count alike unless they have ``weights``."""
+    weights = np.ones(len(hashes)) if weights is None else weights
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    return np.packbits(bits.sum(axis=0) > len(hashes) // 2).view(np.uint64)[0]
+    votes = np.where(bits, weights[:, None], -weights[:, None])
+    return np.packbits(votes.sum(axis=0) > 0).view(np.uint64)[0]
 
 
 def _bit_counts(hashes: np.ndarray, size: int) -> Planes:

@@ -1,5 +1,9 @@
 """The Hamming search is complete, and planted benchmark items are found."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -16,6 +20,26 @@ def benchmark(spark, items=ITEMS):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
+def all_leaks(corpus: list[tuple], items: list[tuple], least: float) -> list[tuple]:
+    def shingles(content: str) -> list[tuple]:
+        words = content.split()
+        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+    def weight(bag: Counter) -> float:
+        return math.fsum(1 / (1 + math.log(owners[key] or 1)) * n for key, n in bag.items())
+
+    owners, leaks = Counter(key for _, item in items for key in set(shingles(item))), []
+    for doc_id, content in corpus:
+        for item_id, item in items:
+            run, wanted = shingles(content), Counter(shingles(item))
+            size = min(len(run), wanted.total())
+            bags = (Counter(run[at : at + size]) for at in range(len(run) - size + 1))
+            scores = [weight(bag & wanted) / weight(bag | wanted) for bag in bags]
+            if (best := max(scores)) >= least:
+                leaks.append((doc_id, item_id, scores.index(best), size + 4, pytest.approx(best)))
+    return leaks
+
+
 def test_sliding_fingerprints_equal_those_of_single_windows():
     sizes = [1, 2, 3, 4, 7, 8, 31, 33, 200, 400]
     for size, prints in zip(sizes, window_fingerprints(HASHES, [*sizes, 401]), strict=True):
@@ -63,6 +87,44 @@ def test_a_light_edit_is_a_leak_but_a_fragment_is_not(spark):
     assert rows(leaks, "doc_id", "item_id", "similarity") == [(1, 6, pytest.approx(291 / 301))]
 
 
+def test_every_copy_at_the_least_similarity_is_found(spark):
+    items = [(n, text(6_000 + n, 49)) for n in range(200)]
+    corpus = [(n, f"{text(n, n)} {edited(item, 5 + n % 39)} {text(n, n % 3)}") for n, item in items]
+    leaks = find_leaks(documents(spark, corpus), benchmark(spark, items))
+    assert rows(leaks, "doc_id", "item_id", "start", "similarity") == [
+        (n, n, n, 0.8) for n in range(200)
+    ]
+
+
+@pytest.mark.parametrize("least", [0.3, 0.8, 1.0])
+def test_edited_items_match_as_in_a_comparison_of_all_windows(spark, least):
+    # The items and their corrupted copies are made up for the test.
+    lots, corpus = random.Random(0), []
+    items = [(n, f"{text(1, n % 3 * 12)} {text(10 + n, 6 + 9 * n)}") for n in range(7)]
+    items += [(7, f"{text(2, 6)} " * 8), (8, " ".join(lots.choices("ab", k=50)))]
+    for n in range(90):
+        item = items[n % len(items)][1]
+        copies = [edited(item, *lots.sample(range(60), lots.randint(0, 3))) for _ in range(2)]
+        parts = [text(100 + n, n % 4 * 5), copies[0], text(200 + n, n % 5), *copies[1:] * (n % 2)]
+        corpus.append((n, " ".join(" ".join(parts).split()[n % 8 == 0 :])))
+    matching = Matching(min_similarity=least)
+    leaks = find_leaks(documents(spark, corpus), benchmark(spark, items), matching)
+    expected = all_leaks(corpus, items, least)
+    assert expected and rows(leaks.drop("text_hash", "distance")) == expected
+
+
+def test_an_item_is_found_under_another_prompt(spark):
+    items = benchmark(spark, [(n, f"{text(1, 60)} {text(10 + n, 320)}") for n in range(60)])
+    corpus = [(n, f"{text(2, 60 * (n % 2))} {text(10 + n, 320)}") for n in range(60)]
+    leaks = find_leaks(documents(spark, corpus), items)
+    assert rows(leaks, "doc_id", "item_id") == [(n, n) for n in range(60)]
+
+
+def test_a_fingerprint_follows_its_weights():
+    weights = np.arange(1, 10)
+    assert fingerprint(HASHES[:9], weights / 4) == fingerprint(np.repeat(HASHES[:9], weights))
+
+
 def test_a_document_shorter_than_an_item_is_compared_as_a_whole(spark):
     words = ITEMS[6][1].split()
     corpus = [(1, " ".join(words[:290])), (2, " ".join(words[5:-5])), (3, " ".join(words[:200]))]
