@@ -1,9 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, by an LSH forest.
 
 1. Exact copies collapse into one text, and each text is filed in the tries of a :class:`Forest`.
-2. Texts that share a whole path are candidates first. The similarities of the links among them
-   tell how many links are still hidden, and the matched prefix is shortened as far as the target
-   recall then needs. A corpus of close copies thus never pays for the loose matches of short ones.
+2. Texts that share a prefix of a path are candidates. The prefix is shortened until a pair at the
+   threshold is found with the target recall, whatever other links the corpus has.
 3. Candidates are verified on their shingle sets. Pairs never become rows: a text travels to the
    hubs of its nodes, a hub's texts are cut into blocks of bounded size, and one task compares two
    blocks. It returns each text's number of links and one edge that keeps its group together.
@@ -13,7 +12,7 @@ link; see :mod:`barolake.llm.crowds`.
 """
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -33,11 +32,9 @@ from barolake.operators.joins import attach
 from barolake.session import set_aside
 
 _VERIFIED = (
-    "digest binary, anchor binary, links long, histogram array<long>, "
+    "digest binary, anchor binary, links long, "
     "partners array<struct<doc_id: long, similarity: double>>"
 )
-# Links are counted in so many ranges of similarity to estimate the recall.
-_RANGES = 20
 # A short text weighs as this many shingles in its block, which bounds the texts of a block too.
 _LEAST_WEIGHT = 1_000
 _SHINGLES_PER_PRODUCT = 4_096
@@ -58,23 +55,11 @@ class Search:
     keep_pairs: bool = False
 
     @property
-    def ranges(self) -> np.ndarray:
-        """The borders of the ranges of similarity."""
-        return np.linspace(self.threshold, 1, _RANGES + 1)
-
-    def depth_for(self, found: np.ndarray, depth: int) -> int:
-        """The longest prefix that meets the target, given the links by range found at ``depth``.
-
-        Each link stands for as many as its chance of being found implies. One more is supposed at
-        the threshold, so with no links at all this is the depth that is safe for any corpus.
-        """
-        similarities = self.ranges[:-1]
-        links = found / self.forest.recall(similarities, depth)
-        links[0] += 1
-        for shorter in range(depth, 1, -1):
-            recalls = self.forest.recall(similarities, shorter)
-            if np.average(recalls, weights=links) >= self.target_recall:
-                return shorter
+    def depth(self) -> int:
+        """The longest prefix that meets the target at the threshold, and so at any similarity."""
+        for depth in range(self.forest.height, 1, -1):
+            if self.forest.recall(self.threshold, depth) >= self.target_recall:
+                return depth
         return 1
 
 
@@ -83,8 +68,7 @@ class JaccardJoin:
 
     Words are split at ASCII white space and compared as they are. Equal texts are always linked,
     null and empty ones too; other texts without words are linked to nothing. Every row counts as a
-    document, also if its id is null or repeated. The search runs when the join is created, and
-    ``depths`` lists the prefix lengths that it went through.
+    document, also if its id is null or repeated. The search runs when the join is created.
     """
 
     def __init__(self, docs: DataFrame, search: Search = Search()):
@@ -92,13 +76,12 @@ class JaccardJoin:
         rows = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
         signed = annotate(rows, search.forest.sign, "shingles long, signature binary")
         self._rows = set_aside(signed.drop("text"))
-        self.depths: list[int] = []
         contenders = settle(self._contenders(rows))
         if search.keep_pairs or contenders.where("crowded").isEmpty():
-            self._verified = self._ascend(contenders)
+            self._verified = settle(self._verify(contenders))
         else:
             crowds = Crowds(contenders, search.forest, search.threshold)
-            self._verified = crowds.with_all_members(self._ascend(crowds.thinned()))
+            self._verified = crowds.with_all_members(settle(self._verify(crowds.thinned())))
 
     def classes(self) -> DataFrame:
         """For each input row: ``doc_id``, ``class_id``, ``n_links`` and ``copy_of``.
@@ -153,14 +136,13 @@ class JaccardJoin:
         )
 
     def _contenders(self, rows: DataFrame) -> DataFrame:
-        """The distinct texts that share a node at the least depth that the search may come to."""
+        """The distinct texts that share a node at the depth of the search."""
         texts = (
             self._rows.where("shingles > 0")
             .groupBy("digest", "shingles", "signature")
             .agg(*_copies())
         )
-        safe_depth = self._search.depth_for(np.zeros(_RANGES), self._search.forest.height)
-        leaves = self._leaves(texts, safe_depth).select("node", "copy_of")
+        leaves = self._leaves(texts).select("node", "copy_of")
         shared = leaves.groupBy("node").count().where("count > 1")
         crowded = (F.max("count") * _LEAST_WEIGHT > self._search.block_shingles).alias("crowded")
         ids = attach(leaves, shared, ["node"], "inner").groupBy("copy_of").agg(crowded)
@@ -168,34 +150,20 @@ class JaccardJoin:
         contents = rows.select("digest", *named(copy_of="doc_id", text=text_bytes()))
         return attach(contents, chosen, ["digest", "copy_of"], "inner").dropDuplicates(["digest"])
 
-    def _ascend(self, contenders: DataFrame) -> DataFrame:
-        """Verify the matches of ever shorter prefixes, until the target recall is reached."""
-        search, passes, found = self._search, [], np.zeros(_RANGES)
-        depth = search.forest.height
-        while depth not in self.depths:
-            searched = min(self.depths, default=search.forest.height + 1)
-            passes.append(settle(self._verify(contenders, depth, searched)))
-            self.depths.append(depth)
-            by_range = passes[-1].select(F.posexplode("histogram")).groupBy("pos").sum("col")
-            for place, links in by_range.collect():
-                found[place] += links
-            depth = search.depth_for(found, depth)
-        return reduce(DataFrame.union, passes)
-
-    def _leaves(self, texts: DataFrame, depth: int) -> DataFrame:
+    def _leaves(self, texts: DataFrame) -> DataFrame:
         forest = self._search.forest
         trees = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))
-        node = forest.node_key("signature", "tree", depth)
+        node = forest.node_key("signature", "tree", self._search.depth)
         return texts.withColumn("tree", trees).withColumn("node", node)
 
-    def _verify(self, texts: DataFrame, depth: int, searched: int) -> DataFrame:
-        """Verify the pairs whose longest shared prefix is ``depth`` or more, but not ``searched``.
+    def _verify(self, texts: DataFrame) -> DataFrame:
+        """Verify the pairs that share a node at the depth of the search.
 
         A node's hub is its least text. The nodes of a group of near copies have few hubs among
         them, so a text is sent to a few places, and not once for each tree.
         """
         search, schema = self._search, StructType.fromDDL(_VERIFIED)
-        leaves = self._leaves(texts, depth).select("node", "tree", "digest", "shingles")
+        leaves = self._leaves(texts).select("node", "tree", "digest", "shingles")
         hubs = leaves.groupBy("node").agg(*named(hub=F.min(F.xxhash64("digest")), n=F.count("*")))
         members = (
             attach(leaves, hubs.where("n > 1"), ["node"], "inner")
@@ -213,7 +181,7 @@ class JaccardJoin:
         )
         layout = to_arrow_schema(schema)
         return tiles.groupBy("hub", "low", "high").applyInArrow(
-            lambda tile: pa.table(_compare(tile, search, depth, searched), schema=layout), schema
+            lambda tile: pa.table(_compare(tile, search), schema=layout), schema
         )
 
 
@@ -225,11 +193,11 @@ def _copies() -> tuple[Column, Column]:
     return F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")
 
 
-def _compare(tile: pa.Table, search: Search, depth: int, searched: int) -> list:
+def _compare(tile: pa.Table, search: Search) -> list:
     """The columns of :data:`_VERIFIED` for the texts of two blocks, or of one with itself."""
-    left, right = _candidates(tile, search.forest, depth, searched)
+    left, right = _candidates(tile, search.forest, search.depth)
     if not len(left):
-        return [[]] * 5
+        return [[]] * 4
     similarities = _similarities(tile["text"].to_pylist(), search.forest, left, right)
     linked = similarities >= search.threshold
     left, right, similarities = left[linked], right[linked], similarities[linked]
@@ -237,7 +205,6 @@ def _compare(tile: pa.Table, search: Search, depth: int, searched: int) -> list:
     copies, size = tile["copies"].to_numpy(), len(tile)
     links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
     rows = np.flatnonzero(links)
-    histograms = [np.histogram(similarities, search.ranges)[0], *[None] * size][: len(rows)]
     partners = [None] * len(rows)
     if search.keep_pairs:
         ids = tile["copy_of"].combine_chunks().take(right)
@@ -245,12 +212,10 @@ def _compare(tile: pa.Table, search: Search, depth: int, searched: int) -> list:
         partners = pa.ListArray.from_arrays(np.searchsorted(left, np.append(rows, size)), entries)
     digests, anchors = tile["digest"], _least_connected(left, right, size)[rows]
     counts = links[rows].astype(np.int64)
-    return [digests.take(rows), digests.take(anchors), counts, histograms, partners]
+    return [digests.take(rows), digests.take(anchors), counts, partners]
 
 
-def _candidates(
-    tile: pa.Table, forest: Forest, depth: int, searched: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(tile: pa.Table, forest: Forest, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The new pairs that belong to this hub: it holds their node in the first tree they share."""
     tries = Tries(forest, tile["signature"].to_pylist())
     blocks = tile["block"].to_numpy()
@@ -261,9 +226,7 @@ def _candidates(
     owned = tile["trees"].to_numpy()[rows, None] >> together.argmax(axis=2) & 1
     chosen = together.any(axis=2) & (owned == 1)
     row, column = np.nonzero(np.triu(chosen, 1) if low == high else chosen)
-    left, right, deeper = rows[row], columns[column], tries.nodes(searched)
-    new = (deeper[left] != deeper[right]).all(axis=1)
-    return left[new], right[new]
+    return rows[row], columns[column]
 
 
 def _similarities(

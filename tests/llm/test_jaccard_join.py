@@ -46,10 +46,23 @@ def test_a_node_holds_the_paths_with_its_prefix():
         assert ((nodes[:, None] == nodes) == (prefixes[:, None] == prefixes).all(axis=3)).all()
 
 
-def test_prefixes_are_shortened_only_as_far_as_the_links_found_demand():
-    search, close, marginal = Search(target_recall=0.9999), np.zeros(20), np.zeros(20)
-    close[-1] = marginal[0] = 10_000
-    assert (search.depth_for(close, 8), search.depth_for(marginal, 8)) == (8, 6)
+def test_prefixes_are_shortened_as_far_as_a_link_at_the_threshold_demands():
+    depths = [Search(target_recall=target).depth for target in (0.99, 0.9999, 0.99999)]
+    assert depths == [8, 6, 5]
+
+
+def test_a_group_of_close_copies_hides_no_link_at_the_threshold(spark):
+    def share_a_path(pair: tuple[str, str]) -> bool:
+        _, signatures = forest.sign([content.encode() for content in pair])
+        first, second = Tries(forest, list(signatures)).nodes(forest.height)
+        return (first == second).any()
+
+    forest, pairs = Forest(), ((text(n, 14), text(n, 12)) for n in range(10, 10_000))
+    corpus = list(enumerate(next(pair for pair in pairs if not share_a_path(pair))))
+    corpus += [(10 + n, f"{text(1, 400)} stamp{n}") for n in range(40)]
+    links = all_links(corpus)
+    assert (0, 1, 0.8) in links
+    assert rows(JaccardJoin(documents(spark, corpus)).classes()) == expected_classes(corpus, links)
 
 
 def test_links_and_classes_of_a_crowd_a_chain_and_loners(spark):
@@ -62,7 +75,7 @@ def test_links_and_classes_of_a_crowd_a_chain_and_loners(spark):
     assert (400, 401, 0.8) in links
 
     join = JaccardJoin(documents(spark, corpus), Search(block_shingles=16_000, keep_pairs=True))
-    assert rows(join.pairs()) == links and join.depths == sorted(join.depths, reverse=True)
+    assert rows(join.pairs()) == links
     assert rows(join.classes()) == expected_classes(corpus, links)
 
 
