@@ -191,7 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "per day of a new store"},
         "--run-id": {"help": "stamped on what is written"},
         "--feeds": {"nargs": "+", "default": FEEDS},
-        "--compression": {"help": "codec for new raw files, such as gzip"},
+        "--compression": {"help": "codec for new raw files: gzip by default, or none"},
         "--quarantine": {"help": "folder for rejected files; default: _quarantine in the output"},
         "--strict": {**flag, "help": "fail on bad data instead of setting it aside"},
         "--preview": {**flag, "help": "show rows and write nothing"},
