@@ -10,6 +10,7 @@ from barolake.plans.ingest import Ingestion, IngestReport
 from barolake.plans.stage import Staging
 from barolake.plans.transform import transform
 from barolake.runs import Run
+from barolake.session import release_shuffles
 from barolake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ def run_daily(
             log.info("Run %s has already finished the %s stage", run.id, name)
             continue
         outcome = stage()
+        release_shuffles(spark)
         if isinstance(outcome, IngestReport):
             complete = outcome.failed_calls.isEmpty()
         if complete:

@@ -1,14 +1,18 @@
 """How much the jobs store and shuffle. All places and readings are made up for the tests."""
 
 import json
+import time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barolake.plans.daily_run import run_daily
 from barolake.plans.deliveries import export_store
+from barolake.plans.ingest import Ingestion
 from barolake.session import set_aside
 from barolake.sources.raw_layer import RawLayer, as_raw_records
-from tests.samples import at, frame, weather
+from barolake.sources.services import Endpoint, RecordedHistory
+from tests.samples import at, december, frame, page, weather
 
 PLACES = [f"p{number}" for number in range(40)]
 DAYS = (1, 2, 3)
@@ -31,6 +35,19 @@ def stored_share(store: RawLayer) -> float:
     return stored / store.records().selectExpr("sum(octet_length(record))").first()[0]
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def shuffles_left(spark: SparkSession, earlier: set[Path]) -> set[Path]:
+    """The shuffle files besides ``earlier`` ones, after Spark has had a moment to drop them."""
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files(spark) - earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return left
+
+
 def test_a_store_is_compressed_unless_told_otherwise(spark, tmp_path):
     assert stored_share(filled_store(spark, tmp_path / "packed")) < 0.2
     assert stored_share(filled_store(spark, tmp_path / "plain", compression="none")) > 1
@@ -48,3 +65,14 @@ def test_an_export_in_several_passes_writes_every_batch_whole(spark, tmp_path):
         for name in PLACES
         for day in DAYS
     }
+
+
+def test_the_daily_run_leaves_a_small_store_and_no_shuffles(spark, tmp_path):
+    store = filled_store(spark, tmp_path / "raw")
+    places = frame(spark, "locations", [("A", "A", "XA", 1.0, 2.0)])
+    service = RecordedHistory(frame(spark, "history_pages", [page(1, at(4), [at(4)])]))
+    ingestion = Ingestion(places, [Endpoint("weather")], service, [store])
+    earlier = shuffle_files(spark)
+    run_daily(spark, ingestion, str(tmp_path), december(5))
+    assert not shuffles_left(spark, earlier)
+    assert stored_share(store) < 0.2
