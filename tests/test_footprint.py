@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barolake.plans.daily_run import run_daily
 from barolake.plans.deliveries import export_store
 from barolake.plans.ingest import Ingestion
+from barolake.plans.restage import stage_changes
+from barolake.plans.stage import Staging
 from barolake.session import set_aside
 from barolake.sources.raw_layer import RawLayer, as_raw_records
 from barolake.sources.services import Endpoint, RecordedHistory
@@ -76,3 +78,10 @@ def test_the_daily_run_leaves_a_small_store_and_no_shuffles(spark, tmp_path):
     run_daily(spark, ingestion, str(tmp_path), december(5))
     assert not shuffles_left(spark, earlier)
     assert stored_share(store) < 0.2
+
+
+def test_restaging_leaves_no_shuffles(spark, tmp_path):
+    store = filled_store(spark, tmp_path / "raw")
+    earlier = shuffle_files(spark)
+    assert len(stage_changes(spark, store.path, Staging(f"{tmp_path}/bronze"))) == len(DAYS)
+    assert not shuffles_left(spark, earlier)
