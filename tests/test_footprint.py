@@ -2,10 +2,14 @@
 
 import json
 import time
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from barolake.operators.joins import sift
 from barolake.plans.daily_run import run_daily
 from barolake.plans.deliveries import export_store
 from barolake.plans.ingest import Ingestion
@@ -15,11 +19,20 @@ from barolake.session import set_aside
 from barolake.sources.raw_layer import RawLayer, as_raw_records
 from barolake.sources.services import Endpoint, RecordedHistory
 from tests.samples import at, december, frame, page, weather
+from tests.support import rows
 
 PLACES = [f"p{number}" for number in range(40)]
 DAYS = (1, 2, 3)
 
 
+@pytest.fixture
+def shuffling(spark):
+    """A session in which no table is small enough to be broadcast unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def history(spark: SparkSession) -> DataFrame:
     hours = [weather(name, at(day, hour)) for name in PLACES for day in DAYS for hour in range(24)]
     return set_aside(frame(spark, "weather_records", hours))
@@ -50,6 +63,21 @@ def shuffles_left(spark: SparkSession, earlier: set[Path]) -> set[Path]:
     return left
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    context.setJobGroup(group, "counted", False)
+    try:
+        action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def test_a_store_is_compressed_unless_told_otherwise(spark, tmp_path):
     assert stored_share(filled_store(spark, tmp_path / "packed")) < 0.2
     assert stored_share(filled_store(spark, tmp_path / "plain", compression="none")) > 1
@@ -85,3 +113,20 @@ def test_restaging_leaves_no_shuffles(spark, tmp_path):
     earlier = shuffle_files(spark)
     assert len(stage_changes(spark, store.path, Staging(f"{tmp_path}/bronze"))) == len(DAYS)
     assert not shuffles_left(spark, earlier)
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_catches_every_sought_key_and_loses_no_row(spark, words):
+    keys = spark.range(2000).selectExpr("nullif(id DIV 2, 0) AS key")
+    is_sought = "key IS NULL OR key % 10 = 0"
+    caught, passed = sift(keys, keys.where(is_sought), ["key"], words)
+    assert passed.where(is_sought).isEmpty() and not passed.isEmpty()
+    assert rows(caught.union(passed)) == rows(keys)
+
+
+def test_a_reload_shuffles_the_neighbours_of_its_batches_once(shuffling, tmp_path):
+    store = filled_store(shuffling, tmp_path, buckets=1)
+    before = rows(store.records())
+    again = as_raw_records(history(shuffling).where("path LIKE '%/p7.json'"), "weather")
+    assert 1 <= shuffled_rows(shuffling, lambda: store.replace_batches(again)) / len(before) < 1.2
+    assert rows(store.records()) == before
