@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.operators.flatten import flat_columns
+from barolake.operators.joins import combine_gathered
 from barolake.operators.silver import observations
+from barolake.operators.tables import union_by_name
 from barolake.schemas import AIR_POLLUTION, POLLUTANTS, WEATHER
 
 DAY_KEY = ["location", "recorded_day"]
 
-_SECOND = ["recorded_at", "location"]
+_SECOND = [*DAY_KEY, "recorded_at"]
 
 # For each statistic, what is kept of one second's records, and how a day is made of its seconds.
 # There, a second counts once for every record that the other feed has in it.
@@ -44,20 +46,16 @@ def daily_report(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     The measures are those of the left join of weather to pollution on place and second, so a
     repeated pollution record counts that second's rain twice. The pairs are never formed, though.
     Each feed is summed up per second, and the two sums are weighted by each other's number of
-    records, so a hot key collapses before the shuffle. Records without a time match nothing.
+    records. Records without a time match nothing.
+
+    Records are shuffled once, by location and day, while they are still narrow. Only a day that
+    has too many for one task is summed up per second first, so that it collapses before a shuffle.
 
     Nulls are skipped, so a day without rain values has null rain. ``degrees`` is a plain mean.
     """
-    seconds = _per_second(weather, _WEATHER, "weather_records").join(
-        _per_second(pollution, _POLLUTION, "pollution_records"), _SECOND, "left"
-    )
-    weights = (_WEATHER, "coalesce(pollution_records, 1)"), (_POLLUTION, "weather_records")
-    columns = [
-        F.expr(f"{_STATISTICS[statistic][1].format(source, weight)} AS {name}")
-        for measures, weight in weights
-        for name, (statistic, source) in measures.items()
-    ]
-    return seconds.groupBy("location", F.expr("date(recorded_at) AS recorded_day")).agg(*columns)
+    timed = pollution.dropna(subset=["location", "recorded_at"])
+    records = union_by_name([_narrow(weather, _WEATHER, True), _narrow(timed, _POLLUTION, False)])
+    return combine_gathered(records, DAY_KEY, _days)
 
 
 def report_of_records(weather: DataFrame, pollution: DataFrame) -> DataFrame:
@@ -68,10 +66,27 @@ def report_of_records(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     )
 
 
-def _per_second(feed: DataFrame, measures: dict[str, tuple[str, str]], records: str) -> DataFrame:
+def _narrow(feed: DataFrame, measures: dict[str, tuple[str, str]], is_weather: bool) -> DataFrame:
+    sources = dict.fromkeys(source for _, source in measures.values())
+    dated = feed.withColumn("recorded_day", F.expr("date(recorded_at)"))
+    return dated.select(*_SECOND, F.lit(is_weather).alias("is_weather"), *sources)
+
+
+def _days(records: DataFrame) -> DataFrame:
     totals = [
         F.expr(f"{total}({source}) AS {total}_{source}")
-        for statistic, source in measures.values()
+        for statistic, source in (_WEATHER | _POLLUTION).values()
         for total in _STATISTICS[statistic][0]
     ]
-    return feed.groupBy(*_SECOND).agg(F.expr(f"double(count(*)) AS {records}"), *totals)
+    seconds = records.groupBy(*_SECOND).agg(
+        F.expr("double(count_if(is_weather)) AS weather_records"),
+        F.expr("double(count_if(NOT is_weather)) AS pollution_records"),
+        *totals,
+    )
+    weights = (_WEATHER, "greatest(pollution_records, 1)"), (_POLLUTION, "weather_records")
+    columns = [
+        F.expr(f"{_STATISTICS[statistic][1].format(source, weight)} AS {name}")
+        for measures, weight in weights
+        for name, (statistic, source) in measures.items()
+    ]
+    return seconds.where("weather_records > 0").groupBy(*DAY_KEY).agg(*columns)

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from barolake.functions.keys import location_of
 from barolake.operators.daily_report import DAY_KEY, daily_report
 from barolake.operators.flatten import declared_fields, flat_columns
-from barolake.operators.joins import attach
+from barolake.operators.joins import attach, sift
 from barolake.operators.rain_labels import LABEL, label_days
 from barolake.operators.raw_files import SOUND, check_files, file_entries, of_feeds
 from barolake.operators.records import with_location
 from barolake.operators.silver import MEASURES, observations
 from barolake.schemas import FEED_READINGS, FEEDS
-from barolake.session import cached
+from barolake.session import cached, set_aside
 from barolake.sources.layers import read_table, write_table
 
 RESTATEMENTS = "report_restatements"
@@ -28,17 +28,19 @@ def find_restatements(
 
     ``saved`` holds each feed's records, from which the tables in ``gold`` and ``ml`` were built.
     Only locations that received a sound file are recomputed; nothing can change for the others.
+    Their records are sifted out without a shuffle, and strangers are dropped as whole days.
     """
     spark = files.sparkSession
     sound = check_files(of_feeds(files, FEEDS)).where(F.col("status") == SOUND)
     with cached(file_entries(sound, numbers_as_text=True)) as delivered:
-        paths = delivered.select("feed", "path").distinct()
+        paths = set_aside(delivered.select("feed", "path").distinct())
         touched = paths.select(location_of("path").alias("location")).distinct()
 
         def hours(feed: str) -> DataFrame:
             is_feed = F.col("feed") == feed
-            kept = attach(with_location(saved[feed]), touched, ["location"], "left_semi")
-            kept = attach(kept, paths.where(is_feed), ["path"], "left_anti")
+            affected, _ = sift(with_location(saved[feed]), touched, ["location"])
+            at_stake, others = sift(affected, paths.where(is_feed), ["path"])
+            kept = attach(at_stake, paths.where(is_feed), ["path"], "left_anti").union(others)
             new = delivered.where(is_feed & F.isnotnull("record"))
             typed = "location", "recorded_at", *MEASURES[feed]
             old_hours, new_hours = (
@@ -50,7 +52,7 @@ def find_restatements(
         report = read_table(spark, gold, "daily_general_report")
         labels = read_table(spark, ml, "rain_prediction").select(*DAY_KEY, LABEL)
         old = report.join(touched, "location", "left_semi").join(labels, DAY_KEY, "left")
-        new = label_days(daily_report(*map(hours, FEEDS)))
+        new = label_days(daily_report(*map(hours, FEEDS)).join(touched, "location", "left_semi"))
         changes = _compare(old, new, report.drop(*DAY_KEY).columns)
         return write_table(changes, target, RESTATEMENTS)
 

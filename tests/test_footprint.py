@@ -9,16 +9,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from barolake.operators.daily_report import report_of_records
 from barolake.operators.joins import sift
+from barolake.operators.rain_labels import training_table
 from barolake.plans.daily_run import run_daily
 from barolake.plans.deliveries import export_store
 from barolake.plans.ingest import Ingestion
 from barolake.plans.restage import stage_changes
+from barolake.plans.restatements import find_restatements
 from barolake.plans.stage import Staging
 from barolake.session import set_aside
+from barolake.sources.layers import read_table, write_table
 from barolake.sources.raw_layer import RawLayer, as_raw_records
 from barolake.sources.services import Endpoint, RecordedHistory
-from tests.samples import at, december, frame, page, weather
+from tests.samples import at, december, files, frame, page, pollution, weather
 from tests.support import rows
 
 PLACES = [f"p{number}" for number in range(40)]
@@ -130,3 +134,25 @@ def test_a_reload_shuffles_the_neighbours_of_its_batches_once(shuffling, tmp_pat
     again = as_raw_records(history(shuffling).where("path LIKE '%/p7.json'"), "weather")
     assert 1 <= shuffled_rows(shuffling, lambda: store.replace_batches(again)) / len(before) < 1.2
     assert rows(store.records()) == before
+
+
+def test_restatements_shuffle_the_saved_records_once(shuffling, tmp_path):
+    lake = str(tmp_path)
+    air = frame(shuffling, "pollution_records", [pollution("p0", at(1))])
+    saved = {"weather": history(shuffling), "air_pollution": air}
+    report = write_table(report_of_records(*saved.values()), lake, "daily_general_report")
+    write_table(training_table(report), lake, "rain_prediction")
+    batches = ["2025-12-01/p1", *(f"2025-12-04/{name}" for name in PLACES[1:])]
+    emptied = files(shuffling, {f"raw/weather/{batch}.json": [] for batch in batches})
+    moved = shuffled_rows(shuffling, lambda: find_restatements(saved, emptied, lake, lake, lake))
+    assert 0.5 < moved / saved["weather"].count() < 1.5
+    changes = rows(read_table(shuffling, lake, "report_restatements"), "location", "change_kind")
+    assert changes == [("p1", "removed")]
+
+
+def test_hot_and_ordinary_days_are_reported_alike(spark):
+    records = frame(spark, "weather_records", [weather(name, at(1), mm=1) for name in "ab"])
+    copies = "explode(sequence(1, if(path LIKE '%/a.json', 300000, 3)))"
+    air = frame(spark, "pollution_records", [pollution(name, at(1), aqi=2) for name in "aabbc"])
+    report = report_of_records(records.selectExpr("*", copies), air)
+    assert rows(report, "location", "rain", "air_quality_index") == [("a", 600_000, 2), ("b", 6, 2)]

@@ -109,7 +109,7 @@ def test_the_report_weighs_ten_billion_pairs_without_forming_them(spark):
 def test_the_report_scans_each_feed_once(strained, small_data, plan_of):
     plan = plan_of(modelling.daily_general_report(strained, small_data))
     nodes = Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
-    assert (nodes["Scan"], nodes["Exchange"]) == (2, 3)
+    assert (nodes["Scan"], nodes["Exchange"]) == (2, 1)
 
 
 def test_neighbours_are_found_among_places_within_one_metre(spark):
