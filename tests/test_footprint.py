@@ -20,7 +20,7 @@ from barolake.plans.restatements import find_restatements
 from barolake.plans.stage import Staging
 from barolake.session import set_aside
 from barolake.sources.layers import read_table, write_table
-from barolake.sources.raw_layer import RawLayer, as_raw_records
+from barolake.sources.raw_layer import RawLayer, as_raw_records, save_to_all
 from barolake.sources.services import Endpoint, RecordedHistory
 from tests.samples import at, december, files, frame, page, pollution, weather
 from tests.support import rows
@@ -156,3 +156,12 @@ def test_hot_and_ordinary_days_are_reported_alike(spark):
     air = frame(spark, "pollution_records", [pollution(name, at(1), aqi=2) for name in "aabbc"])
     report = report_of_records(records.selectExpr("*", copies), air)
     assert rows(report, "location", "rain", "air_quality_index") == [("a", 600_000, 2), ("b", 6, 2)]
+
+
+def test_every_destination_is_compressed(spark, tmp_path):
+    stores = [RawLayer(spark, f"{tmp_path}/{name}") for name in ("cloud", "local")]
+    records = as_raw_records(history(spark), "weather")
+    save_to_all(records, stores)
+    for store in stores:
+        assert stored_share(store) < 0.2
+        assert rows(store.records(), *records.columns) == rows(records)
