@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.times import DAY, utc_day
 from barolake.operators.daily_report import DAY_KEY, report_of_records
-from barolake.operators.joins import attach
+from barolake.operators.joins import attach, combine_gathered
 from barolake.operators.records import (
     OBSERVATION_KEY,
     REVISION_ORDER,
@@ -36,8 +36,14 @@ class CurrentObservations:
 
         The winner depends on the records alone, so loads may come in any order, and more than once.
         """
-        key = [*OBSERVATION_KEY, "recorded_day"]
-        self.table.merge(_by_day(records), lambda rows: greatest_per_key(rows, key, REVISION_ORDER))
+        self.table.merge(_by_day(records), _current_by_day, gathered=True)
+
+
+def _current_by_day(records: DataFrame) -> DataFrame:
+    def current(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, [*OBSERVATION_KEY, "recorded_day"], REVISION_ORDER)
+
+    return combine_gathered(records, ["recorded_day", *OBSERVATION_KEY], current, by_range=True)
 
 
 class StoredReport:

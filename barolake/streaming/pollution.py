@@ -7,7 +7,7 @@ from barolake.functions.columns import named
 from barolake.functions.keys import location_of
 from barolake.functions.measures import MODERATE_AIR_INDEX, in_range_sql
 from barolake.functions.times import utc_day, utc_time
-from barolake.operators.joins import attach, left_join_repeats
+from barolake.operators.joins import attach, combine_gathered, left_join_repeats
 from barolake.operators.tables import union_by_name
 from barolake.session import cached
 from barolake.streaming.job import StreamJob, lacks_batch
@@ -39,11 +39,20 @@ class PollutionDeliveries(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(self.deliveries, batch_id):
             return
-        unseen = batch.dropDuplicates(self._DELIVERY)
+        key = ["day", *self._DELIVERY]
+        known = batch.withColumn("seen", F.lit(False))
         if self.deliveries.exists:
             seen = self.deliveries.read(self.deliveries.partitions_of(batch))
-            unseen = unseen.join(seen, self._DELIVERY, "left_anti").select(*batch.columns)
-        self.deliveries.append(unseen, batch_id)
+            seen = seen.dropna(subset=self._DELIVERY).selectExpr(*key, "true AS seen")
+            known = union_by_name([known, seen])
+
+        def unseen(rows: DataFrame) -> DataFrame:
+            values = (F.first(name).alias(name) for name in batch.drop(*key).columns)
+            once = rows.groupBy(*key).agg(F.max("seen").alias("seen"), *values)
+            return once.where("NOT seen").select(*batch.columns)
+
+        news = combine_gathered(known, key, unseen, by_range=True)
+        self.deliveries.append(news, batch_id, gathered=True)
 
     def result(self) -> DataFrame:
         return self.deliveries.read().drop("day")

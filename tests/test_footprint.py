@@ -15,6 +15,7 @@ from barolake.operators.rain_labels import training_table
 from barolake.plans.daily_run import run_daily
 from barolake.plans.deliveries import export_store
 from barolake.plans.ingest import Ingestion
+from barolake.plans.merges import CurrentObservations
 from barolake.plans.restage import stage_changes
 from barolake.plans.restatements import find_restatements
 from barolake.plans.stage import Staging
@@ -22,6 +23,7 @@ from barolake.session import set_aside
 from barolake.sources.layers import read_table, write_table
 from barolake.sources.raw_layer import RawLayer, as_raw_records, save_to_all
 from barolake.sources.services import Endpoint, RecordedHistory
+from barolake.streaming.pollution import PollutionDeliveries
 from tests.samples import at, december, files, frame, page, pollution, weather
 from tests.support import rows
 
@@ -165,3 +167,19 @@ def test_every_destination_is_compressed(spark, tmp_path):
     for store in stores:
         assert stored_share(store) < 0.2
         assert rows(store.records(), *records.columns) == rows(records)
+
+
+def test_an_upsert_shuffles_each_record_once(shuffling, tmp_path):
+    current, load = CurrentObservations(shuffling, str(tmp_path)), history(shuffling)
+    assert 1 <= shuffled_rows(shuffling, lambda: current.upsert(load)) / load.count() < 1.1
+    assert rows(current.table.read(), "path", "dt") == rows(load, "path", "dt")
+    assert len(current.table.read().inputFiles()) == len(DAYS)
+
+
+def test_deliveries_are_shuffled_once_and_passed_on_once(shuffling, tmp_path):
+    job = PollutionDeliveries(shuffling, str(tmp_path))
+    records = [pollution(name, at(day)) for name in PLACES for day in DAYS]
+    batch = job.prepare(frame(shuffling, "pollution_records", records))
+    assert 1 <= shuffled_rows(shuffling, lambda: job.apply(batch, 0)) / len(records) < 1.1
+    job.apply(batch, 1)
+    assert rows(job.result()) == rows(batch.drop("day"))
