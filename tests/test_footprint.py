@@ -183,3 +183,12 @@ def test_deliveries_are_shuffled_once_and_passed_on_once(shuffling, tmp_path):
     assert 1 <= shuffled_rows(shuffling, lambda: job.apply(batch, 0)) / len(records) < 1.1
     job.apply(batch, 1)
     assert rows(job.result()) == rows(batch.drop("day"))
+
+
+def test_batches_added_to_a_plain_store_are_compressed_and_both_are_read(spark, tmp_path):
+    records = as_raw_records(history(spark), "weather")
+    RawLayer(spark, str(tmp_path), "none").replace_batches(records.where(f"dt < {at(2)}"))
+    store = RawLayer(spark, str(tmp_path))
+    store.replace_batches(records.where(f"dt >= {at(2)}"))
+    assert {Path(file).suffix for file in store.records().inputFiles()} == {".txt", ".gz"}
+    assert rows(store.records(), *records.columns) == rows(records)
