@@ -22,7 +22,8 @@ from barolake.functions.json_text import (
 )
 from barolake.functions.keys import batch_path
 from barolake.functions.times import zoned_day
-from barolake.operators.joins import attach
+from barolake.operators.joins import attach, combine_gathered
+from barolake.operators.progress import SERIES
 from barolake.operators.raw_files import TIMED_RECORDS, times_if_complete
 from barolake.operators.records import greatest_per_key
 from barolake.runs import DEFAULT_SOURCE, Run
@@ -31,6 +32,9 @@ from barolake.schemas import FEED_READINGS, WEATHER
 PLACE = ["endpoint", "lat", "lon"]
 CALL = [*PLACE, "start_dt"]
 
+# A page holds dozens of records, so a series with this many is too much for one task.
+HOT_SERIES_PAGES = 2_000
+
 
 def is_sound() -> Column:
     """Whether a checked page is sound."""
@@ -163,18 +167,23 @@ def stamped_batches(
 
     A ``dt`` that was received more than once is taken from the latest call, then the last position.
     Measures that came as strings become null, since staged text no longer tells them from numbers.
+    Pages are shuffled whole, by series, so joining the records on their series needs no shuffle.
     """
-    received = (
-        page_records(checked)
-        .where("dt BETWEEN from_dt AND end_dt")
-        .select("dt", "endpoint", "location", "page_id", "position", "record")
-    )
+
+    def latest_of(pages: DataFrame) -> DataFrame:
+        received = (
+            page_records(pages)
+            .where("dt BETWEEN from_dt AND end_dt")
+            .select(*SERIES, "dt", "page_id", "position", "record")
+        )
+        return greatest_per_key(received, [*SERIES, "dt"], ["page_id", "position"])
+
     lineage = named(
         source=F.lit(source),
         ingestion_id=F.lit(run.id),
         ingested_at=F.lit(run.started_at.isoformat()),
     )
-    latest = greatest_per_key(received, ["dt", "endpoint", "location"], ["page_id", "position"])
+    latest = combine_gathered(checked, SERIES, latest_of, HOT_SERIES_PAGES)
     return latest.select(
         F.col("endpoint").alias("feed"),
         batch_path("endpoint", zoned_day("dt", zone), "location").alias("path"),

@@ -4,6 +4,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -192,3 +193,16 @@ def test_batches_added_to_a_plain_store_are_compressed_and_both_are_read(spark,
     store.replace_batches(records.where(f"dt >= {at(2)}"))
     assert {Path(file).suffix for file in store.records().inputFiles()} == {".txt", ".gz"}
     assert rows(store.records(), *records.columns) == rows(records)
+
+
+def test_ingestion_shuffles_each_fetched_record_once(shuffling, tmp_path):
+    hours = [at(1, hour) for hour in range(72)]
+    places = [(name, name, "XA", float(number), 2.0) for number, name in enumerate(PLACES)]
+    pages = [page(number, at(1), hours, lat=float(number)) for number in range(len(PLACES))]
+    store = RawLayer(shuffling, str(tmp_path))
+    service = RecordedHistory(frame(shuffling, "history_pages", pages))
+    job = Ingestion(frame(shuffling, "locations", places), [Endpoint("weather")], service, [store])
+    period = datetime(2025, 12, 1), datetime(2025, 12, 4)
+    moved = shuffled_rows(shuffling, lambda: job.backfill(*period))
+    assert store.records().count() == len(PLACES) * len(hours)
+    assert 1 <= moved / store.records().count() < 1.5
