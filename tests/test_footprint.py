@@ -5,10 +5,12 @@ import time
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barolake.operators.daily_report import report_of_records
 from barolake.operators.joins import sift
@@ -170,6 +172,22 @@ def test_every_destination_is_compressed(spark, tmp_path):
         assert rows(store.records(), *records.columns) == rows(records)
 
 
+def test_new_days_are_computed_and_shuffled_once_for_all_destinations(shuffling, tmp_path):
+    stores = [RawLayer(shuffling, f"{tmp_path}/{name}") for name in "abc"]
+    records = as_raw_records(history(shuffling), "weather")
+    computed = shuffling.sparkContext.accumulator(0)
+    counted = F.udf(lambda path: computed.add(1) or path).asNondeterministic()
+    for days in (f"dt < {at(3)}", f"dt >= {at(3)}"):
+        load = records.where(days)
+        save = partial(save_to_all, load.withColumn("path", counted("path")), stores)
+        assert 1 <= shuffled_rows(shuffling, save) / load.count() < 1.5
+    assert computed.value == records.count()
+    for store in stores:
+        assert rows(store.records(), *records.columns) == rows(records)
+        assert len(store.records().inputFiles()) == len(DAYS) * store.buckets
+        assert rows(store.progress(), "last_day") == [(december(3),)] * len(PLACES)
+
+
 def test_an_upsert_shuffles_each_record_once(shuffling, tmp_path):
     current, load = CurrentObservations(shuffling, str(tmp_path)), history(shuffling)
     assert 1 <= shuffled_rows(shuffling, lambda: current.upsert(load)) / load.count() < 1.1

@@ -23,7 +23,7 @@ from barolake.queries.staging_sql import COMPACTED_FOLDERS
 from barolake.schemas import POLLUTION_RECORD
 from barolake.sources.batch_files import list_files, read_files, write_files
 from barolake.sources.layers import read_table
-from barolake.sources.raw_layer import RawLayer, as_raw_records
+from barolake.sources.raw_layer import RawLayer, as_raw_records, save_to_all
 from tests.samples import at, december, files, frame, weather, write_folder
 from tests.support import assert_matches_sql, rows
 
@@ -169,6 +169,49 @@ def test_a_delivery_replaces_only_its_own_batches(spark, tmp_path):
     assert store.lines([("weather", "2025-12-02")]).inputFiles() == untouched
 
 
+def test_a_mirror_holds_what_a_store_of_its_own_would(spark, tmp_path):
+    # Made up for the test: odd numbers and paths, a repeated record and an empty batch.
+    record = '{"dt":1,"é":"ü \\" \\n","n":[1.50,-0,1e999],"z":null}'
+    paths = [None, "a", "raw/t/007/a.json", "raw/t/a%20=b/é.json", *["raw/t/2025-12-01/a.json"] * 2]
+    lines = [("t", path, 1, record) for path in paths] + [("t", "raw/t/d/e.json", None, None)]
+    records = spark.createDataFrame(lines, "feed string, path string, dt bigint, record string")
+    alone, first = (RawLayer(spark, f"{tmp_path}/{name}") for name in ("alone", "first"))
+    mirror = RawLayer(spark, f"{tmp_path}/mirror", "none")
+    alone.replace_batches(records)
+    save_to_all(records.limit(0), [first, mirror])
+    save_to_all(records, [first, mirror])
+    for store in (first, mirror):
+        assert rows(store.lines(store.folders()), *records.columns) == rows(records)
+        assert rows(store.table.read()) == rows(alone.table.read())
+        assert rows(store.progress()) == rows(alone.progress())
+    assert all(file.endswith(".txt") for file in mirror.records().inputFiles())
+
+
+def test_the_files_of_every_destination_are_sorted_by_batch_and_time(spark, tmp_path):
+    saved = spark.range(100, 0, -1).selectExpr("concat('raw/t/d/', id % 3) AS path", "id AS dt")
+    stores = [RawLayer(spark, f"{tmp_path}/{name}", "none", buckets=1) for name in "ab"]
+    save_to_all(as_raw_records(saved, "t"), stores)
+    for name in "ab":
+        (file,) = tmp_path.glob(f"{name}/version=*/**/part-*")
+        lines = map(json.loads, file.read_text().splitlines())
+        assert [(line["path"], line["dt"]) for line in lines] == sorted(map(tuple, saved.collect()))
+
+
+@pytest.mark.parametrize("buckets", [1, 2])
+def test_destinations_keep_their_own_batches_and_buckets(spark, tmp_path, buckets):
+    def batches(names, dt):
+        lines = [("t", f"raw/t/d/{name}.json", dt, "{}") for name in names]
+        return spark.createDataFrame(lines, "feed string, path string, dt bigint, record string")
+
+    new = RawLayer(spark, f"{tmp_path}/new", buckets=buckets)
+    old = RawLayer(spark, f"{tmp_path}/old", buckets=1)
+    old.replace_batches(batches("ab", 1))
+    save_to_all(batches("b", 2), [new, old])
+    assert rows(new.batches(), "location", "first_dt") == [("b", 2)]
+    assert rows(old.batches(), "location", "first_dt") == [("a", 1), ("b", 2)]
+    assert (new.buckets, old.buckets) == (buckets, 1)
+
+
 def test_an_exported_store_reads_back_record_for_record(spark, tmp_path):
     saved = [weather(name, at(1, hour)) for name in ("a", "él") for hour in (0, 1, 1, 30)]
     store = RawLayer(spark, str(tmp_path / "raw"))
