@@ -1,5 +1,6 @@
 """How much the jobs store and shuffle. All places and readings are made up for the tests."""
 
+import gc
 import json
 import time
 import uuid
@@ -22,7 +23,7 @@ from barolake.plans.merges import CurrentObservations
 from barolake.plans.restage import stage_changes
 from barolake.plans.restatements import find_restatements
 from barolake.plans.stage import Staging
-from barolake.session import set_aside
+from barolake.session import release_shuffles, set_aside, small_splits
 from barolake.sources.layers import read_table, write_table
 from barolake.sources.raw_layer import RawLayer, as_raw_records, save_to_all
 from barolake.sources.services import Endpoint, RecordedHistory
@@ -117,6 +118,17 @@ def test_the_daily_run_leaves_a_small_store_and_no_shuffles(spark, tmp_path):
     assert stored_share(store) < 0.2
 
 
+def test_the_shuffles_of_a_plan_dropped_in_a_reference_cycle_are_released(spark):
+    earlier = shuffle_files(spark)
+    cycle = [spark.range(100).repartition(2)]
+    cycle.append(cycle)
+    assert len(cycle[0].collect()) == 100 and shuffle_files(spark) - earlier
+    gc.collect()
+    del cycle
+    release_shuffles(spark)
+    assert not shuffles_left(spark, earlier)
+
+
 def test_restaging_leaves_no_shuffles(spark, tmp_path):
     store = filled_store(spark, tmp_path / "raw")
     earlier = shuffle_files(spark)
@@ -213,6 +225,38 @@ def test_batches_added_to_a_plain_store_are_compressed_and_both_are_read(spark,
     assert rows(store.records(), *records.columns) == rows(records)
 
 
+@pytest.mark.parametrize(
+    "save",
+    [RawLayer.replace_batches, RawLayer.replace_all, lambda to, load: save_to_all(load, [to])],
+    ids=["replace_batches", "replace_all", "save_to_all"],
+)
+def test_a_large_file_is_saved_in_splits_that_fit_a_task(shuffling, tmp_path, save):
+    shuffling.conf.set("spark.sql.files.minPartitionNum", 1)
+    shuffling.conf.set("spark.sql.files.maxPartitionBytes", "100m")
+    wide = shuffling.range(0, 24_000, 1, 1).selectExpr("id AS dt", "rpad(id, 1000, 'x') AS remark")
+    wide.write.option("parquet.block.size", 2**20).parquet(f"{tmp_path}/in", compression="none")
+    scan = shuffling.read.parquet(f"{tmp_path}/in")
+    saved = scan.selectExpr("*", "'raw/t/d/a.json' AS path", "spark_partition_id() AS task")
+    store = filled_store(shuffling, tmp_path / "raw")
+    save(store, as_raw_records(saved, "t"))
+    tasks = store.records(["t"]).groupBy(F.get_json_object("record", "$.task")).count()
+    sizes = [size for (size,) in rows(tasks, "count")]
+    assert sum(sizes) == 24_000 and max(sizes) < 10_000
+    assert shuffling.conf.get("spark.sql.files.maxPartitionBytes") == "100m"
+
+
+@pytest.mark.parametrize(("own", "held"), [("1g", str(8 * 2**20)), ("1m", "1m")])
+def test_splits_are_never_enlarged_and_are_restored_after_a_failure(shuffling, own, held):
+    name = "spark.sql.files.maxPartitionBytes"
+    shuffling.conf.set(name, own)
+    with pytest.raises(OSError, match="full"), small_splits(shuffling):
+        with small_splits(shuffling):
+            pass
+        assert shuffling.conf.get(name) == held
+        raise OSError("The disk is full")
+    assert shuffling.conf.get(name) == own
+
+
 def test_ingestion_shuffles_each_fetched_record_once(shuffling, tmp_path):
     hours = [at(1, hour) for hour in range(72)]
     places = [(name, name, "XA", float(number), 2.0) for number, name in enumerate(PLACES)]
