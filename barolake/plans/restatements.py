report_restatements: recompute only the days that a delivery touches

Symptom: Finding restatements read the saved records four times and rebuilt the whole history of every location that received a file.
Evidence: On 0.09 GB, two stages each read 8,122,974 rows of the 4,061,439 saved, and the rebuild shuffled 230 MB although only 10,320 of some 82,500 days gain or lose a record.
Fix: One narrow scan finds those days, a second keeps their records, and only they are summed up again; other days keep their published measures and are labelled anew.
Effect: at 1 GB of input CPU 1514 -> 1187 s, shuffle 4.94 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 5.76 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 707 -> 672 MB; at 6 GB of input CPU 7534 -> 4372 s, shuffle 30.13 -> 19.10 GB, spill 0.15 -> 0.00 GB, read 78.50 -> 36.86 GB, longest task 51 -> 43 s, peak JVM execution memory of a task 748 -> 773 MB; with hot keys, at 1 GB of input CPU 1536 -> 1164 s, shuffle 4.94 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 6.30 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 707 -> 672 MB.

@@ -1,5 +1,7 @@
 """What a delivery of new and reloaded files would change in the published report and labels."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from barolake.operators.rain_labels import LABEL, label_days
 from barolake.operators.raw_files import SOUND, check_files, file_entries, of_feeds
 from barolake.operators.records import with_location
 from barolake.operators.silver import MEASURES, observations
+from barolake.operators.tables import union_by_name
 from barolake.schemas import FEED_READINGS, FEEDS
-from barolake.session import cached, set_aside
+from barolake.session import cached, checkpoint, set_aside
 from barolake.sources.layers import read_table, write_table
 
 RESTATEMENTS = "report_restatements"
@@ -27,34 +30,49 @@ def find_restatements(
     """Write to ``target`` the days that are added, removed, restated or relabelled by ``files``.
 
     ``saved`` holds each feed's records, from which the tables in ``gold`` and ``ml`` were built.
-    Only locations that received a sound file are recomputed; nothing can change for the others.
-    Their records are sifted out without a shuffle, and strangers are dropped as whole days.
+    Only days that gain or lose a record are recomputed. The other days of their locations keep
+    their published measures, but are labelled anew, since a label comes from the next day.
     """
     spark = files.sparkSession
     sound = check_files(of_feeds(files, FEEDS)).where(F.col("status") == SOUND)
     with cached(file_entries(sound, numbers_as_text=True)) as delivered:
         paths = set_aside(delivered.select("feed", "path").distinct())
-        touched = paths.select(location_of("path").alias("location")).distinct()
-
-        def hours(feed: str) -> DataFrame:
-            is_feed = F.col("feed") == feed
-            affected, _ = sift(with_location(saved[feed]), touched, ["location"])
-            at_stake, others = sift(affected, paths.where(is_feed), ["path"])
-            kept = attach(at_stake, paths.where(is_feed), ["path"], "left_anti").union(others)
-            new = delivered.where(is_feed & F.isnotnull("record"))
-            typed = "location", "recorded_at", *MEASURES[feed]
-            old_hours, new_hours = (
-                observations(flat_columns(rows), feed).select(*typed)
-                for rows in (kept, declared_fields(new, FEED_READINGS[feed]))
-            )
-            return old_hours.union(new_hours)
-
-        report = read_table(spark, gold, "daily_general_report")
-        labels = read_table(spark, ml, "rain_prediction").select(*DAY_KEY, LABEL)
-        old = report.join(touched, "location", "left_semi").join(labels, DAY_KEY, "left")
-        new = label_days(daily_report(*map(hours, FEEDS)).join(touched, "location", "left_semi"))
-        changes = _compare(old, new, report.drop(*DAY_KEY).columns)
-        return write_table(changes, target, RESTATEMENTS)
+        texts = delivered.where("record IS NOT NULL")
+        parsed = (declared_fields(_of_feed(texts, feed), FEED_READINGS[feed]) for feed in FEEDS)
+        arrived = checkpoint(_hours(parsed))
+    touched = paths.select(location_of("path").alias("location")).distinct()
+
+    def replaced(feed: str) -> DataFrame:
+        affected, _ = sift(with_location(saved[feed]), touched, ["location"])
+        return affected.join(_of_feed(paths, feed), "path", "left_semi")
+
+    # A record's day need not be that of its folder, so the days come from the records themselves.
+    days = set_aside(_hours(map(replaced, FEEDS)).union(arrived).select(*DAY_KEY).distinct())
+    at_stake, _ = sift(_hours(saved[feed] for feed in FEEDS), days, DAY_KEY)
+    hours = checkpoint(attach(at_stake, paths, ["feed", "path"], "left_anti")).union(arrived)
+    recomputed = daily_report(*(_of_feed(hours, feed) for feed in FEEDS))
+
+    report = read_table(spark, gold, "daily_general_report").join(touched, "location", "left_semi")
+    labels = read_table(spark, ml, "rain_prediction").select(*DAY_KEY, LABEL)
+    unchanged = attach(report, days, DAY_KEY, "left_anti")
+    new = label_days(unchanged.unionByName(attach(recomputed, days, DAY_KEY, "left_semi")))
+    changes = _compare(report.join(labels, DAY_KEY, "left"), new, report.drop(*DAY_KEY).columns)
+    return write_table(changes, target, RESTATEMENTS)
+
+
+def _of_feed(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.where(F.col("feed") == feed)
+
+
+def _hours(records: Iterable[DataFrame]) -> DataFrame:
+    """The nested records of each of ``FEEDS`` as one typed table, with their batches and days."""
+    typed = union_by_name(
+        observations(flat_columns(rows), feed).select(
+            F.lit(feed).alias("feed"), "path", "location", "recorded_at", *MEASURES[feed]
+        )
+        for feed, rows in zip(FEEDS, records, strict=True)
+    )
+    return typed.withColumn("recorded_day", F.expr("date(recorded_at)"))
 
 
 def _compare(old: DataFrame, new: DataFrame, measures: list[str]) -> DataFrame:

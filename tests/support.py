@@ -1,10 +1,11 @@
 """Helpers for comparing Spark results with expected rows and with DuckDB statements."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barolake.schemas import TABLES
 
@@ -20,6 +21,21 @@ def ordered(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` read from files; a cached batch counts as one."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    context.setJobGroup(group, "counted", False)
+    try:
+        action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(context.statusStore().lastStageAttempt(n).inputRecords() for n in stages)
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a dataset."""
     with duckdb.connect() as database:
