@@ -172,7 +172,8 @@ class Ingestion:
         )
 
         with cached(check_pages(self.history.pages(requests))) as pages:
-            failed = unrecovered_calls(pages).where("start_dt <= end_dt")
+            # The report is read several times, also after the pages have left the cache.
+            failed = checkpoint(unrecovered_calls(pages).where("start_dt <= end_dt"))
             report = IngestReport(run, entries.where(~has_coordinates()), unplaced(entries), failed)
             if self.strict:
                 fail_on_any(report.skipped_locations, "A location has no coordinates")

@@ -14,6 +14,7 @@ from barolake.operators.pages import follow_cursors
 from barolake.plans.geocoding import refresh_locations
 from barolake.plans.history import scan_history
 from barolake.plans.ingest import IncompleteRunError, Ingestion
+from barolake.session import set_aside
 from barolake.sources.http import Connection, HttpGeocoder, HttpHistory
 from barolake.sources.layers import read_table
 from barolake.sources.location_list import LocationList
@@ -190,6 +191,38 @@ def test_a_fetched_measure_that_is_a_string_is_saved_as_null(spark, ingestion, s
     assert saved.items() >= (given | {"rain": {"1h": None}}).items()
 
 
+def test_reading_a_report_does_not_go_through_the_pages_again(spark, ingestion):
+    pages = [page(1, at(1), [at(1)]), page(2, at(1) + 1, [], http_status=500)]
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: seen.add(1) or body).asNondeterministic()
+    recorded = set_aside(frame(spark, "history_pages", pages)).withColumn("body", counted("body"))
+    job = replace(ingestion, history=RecordedHistory(recorded))
+    report = job.backfill(datetime(2025, 12, 1), end_of(1))
+    assert rows(report.failed_calls, "page_id") == [(2,)] and not report.is_complete()
+    assert seen.value == len(pages)
+
+
+def test_repeated_and_unanswered_calls_are_all_reported(spark, ingestion, store):
+    # Made up for the test: calls recorded twice, without an answer or a place, and a cut-off body.
+    pages = [
+        *[page(1, at(1), [at(1), at(1)])] * 2,
+        *[page(2, at(1) + 1, [], http_status=None, body=None)] * 2,
+        page(3, at(1, 5), [], body='{"list": ['),
+        page(4, at(1, 5), []),
+        page(5, at(1), [], lat=None, http_status=500),
+    ]
+    history = RecordedHistory(frame(spark, "history_pages", pages))
+    job = replace(ingestion, history=history, must_complete=True)
+    with pytest.raises(IncompleteRunError, match="2 calls failed") as raised:
+        job.backfill(datetime(2025, 12, 1), end_of(1))
+    assert rows(raised.value.report.failed_calls, "page_id", "outcome") == [(2, "no_response")] * 2
+    assert rows(store.progress(), "failed_dt") == [(at(1) + 1,)]
+
+    silent = RecordedHistory(frame(spark, "history_pages", []))
+    assert replace(job, history=silent).retry().is_complete()
+    assert rows(store.records(), "dt") == [(at(1),)]
+
+
 def test_a_chain_of_very_many_calls_is_followed_in_one_pass(spark):
     calls = spark.range(400_000).selectExpr(
         *("'weather' endpoint", "1D lat", "2D lon", "0L from_dt", "500000L end_dt"),

@@ -24,8 +24,9 @@ from barolake.schemas import POLLUTION_RECORD
 from barolake.sources.batch_files import list_files, read_files, write_files
 from barolake.sources.layers import read_table
 from barolake.sources.raw_layer import RawLayer, as_raw_records, save_to_all
+from barolake.sources.versioned import MAX_PIECES
 from tests.samples import at, december, files, frame, weather, write_folder
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, rows, rows_read
 
 CONTENTS_BY_STATUS = {
     "sound": ["[]", ' [ {"dt": -1} ]\n', '[{"dt": 1, "a": 1, "a": 2}]', '[{"x": [[]], "dt": 0}]'],
@@ -169,6 +170,47 @@ def test_a_delivery_replaces_only_its_own_batches(spark, tmp_path):
     assert store.lines([("weather", "2025-12-02")]).inputFiles() == untouched
 
 
+def test_completing_a_day_reads_its_bucket_once_and_keeps_its_files(spark, tmp_path):
+    def records(*seconds):
+        saved = spark.range(*seconds).selectExpr("concat('raw/t/d/', id % 9) AS path", "id AS dt")
+        return as_raw_records(saved, "t")
+
+    store = RawLayer(spark, str(tmp_path), buckets=1)
+    store.replace_all(records(1000))
+    before = set(store.records().inputFiles())
+    first, *later = (
+        records(dt, dt + 1).selectExpr("*", "true AS partial")
+        for dt in range(1000, 1000 + MAX_PIECES - 1)
+    )
+    assert 1000 <= rows_read(spark, lambda: store.replace_batches(first)) < 1100
+    assert before < set(store.records().inputFiles())
+
+    for addition in later:
+        store.replace_batches(addition)
+    everything = records(1000 + MAX_PIECES - 1)
+    assert len(store.records().inputFiles()) == 1
+    assert rows(store.records(), *everything.columns) == rows(everything)
+    assert store.progress().count() == 9
+
+
+def test_repeats_and_null_keys_outlast_additions_and_revisions(spark, tmp_path):
+    def save(*lines):
+        load = frame(spark, "path string, dt bigint, record string, partial boolean", lines)
+        store.replace_batches(load.selectExpr("'t' AS feed", "*"))
+        return rows(store.lines(store.folders()), "path", "dt", "record")
+
+    # Made up for the test: records without a path or a time, repeats and an empty batch.
+    a, e, old, new = "raw/t/d/a.json", "raw/t/d/e.json", '{"v":1.50}', '{"v":2}'
+    store = RawLayer(spark, str(tmp_path), buckets=1)
+    save((None, 1, old, False), (e, None, None, False), *((a, t, old, False) for t in (None, 1, 1)))
+    keyless = [(None, 1, old), (None, 1, new), (a, None, old), (a, None, new)]
+    added = save((None, 1, new, False), *((a, t, new, True) for t in (None, 2, 2)))
+    assert added == [*keyless, *[(a, 1, old)] * 2, *[(a, 2, new)] * 2, (e, None, None)]
+    assert save() == added
+    revised = save(*[(a, 1, new, True)] * 3, (e, 5, new, False))
+    assert revised == [*keyless, *[(a, 1, new)] * 3, *[(a, 2, new)] * 2, (e, 5, new)]
+
+
 def test_a_mirror_holds_what_a_store_of_its_own_would(spark, tmp_path):
     # Made up for the test: odd numbers and paths, a repeated record and an empty batch.
     record = '{"dt":1,"é":"ü \\" \\n","n":[1.50,-0,1e999],"z":null}'
