@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barolake.operators.daily_report import daily_report
 from barolake.operators.rain_labels import training_table
@@ -23,6 +25,8 @@ log = logging.getLogger(__name__)
 
 UNDATED_RECORDS = "undated_records"
 
+_IS_UNDATED = "recorded_at IS NULL"
+
 
 def standard_models(silver: str, gold: str, ml: str, strict: bool = True) -> list[Model]:
     """The six models of the lake, in the order in which they depend on each other."""
@@ -60,21 +64,29 @@ def transform(
     does not convert fails a ``strict`` run, and otherwise becomes null. Records whose ``dt`` is no
     time of the calendar are then listed in the table ``undated_records`` of ``silver/_reports``.
     """
-    models = [*standard_models(silver, gold, ml, strict), *extra_models]
-    tables = run_models(spark, models, preview, import_tables(spark, bronze))
-    if not (strict or preview):
-        _report_undated(tables, f"{silver}/_reports")
+    models = standard_models(silver, gold, ml, strict)
+    counts = {} if strict or preview else {f"{feed}_parsed": Observation() for feed in FEEDS}
+    models = [_counting_undated(m, counts[m.name]) if m.name in counts else m for m in models]
+    tables = run_models(spark, [*models, *extra_models], preview, import_tables(spark, bronze))
+    if counts:
+        found = any(count.get["undated"] for count in counts.values())
+        _report_undated(tables, f"{silver}/_reports", found)
     return tables
 
 
-def _report_undated(tables: dict[str, DataFrame], reports: str) -> None:
+def _counting_undated(model: Model, count: Observation) -> Model:
+    """A model that counts its undated records as it is written, which spares a scan for them."""
+    undated = F.expr(f"count_if({_IS_UNDATED}) AS undated")
+    return replace(model, build=lambda *inputs: model.build(*inputs).observe(count, undated))
+
+
+def _report_undated(tables: dict[str, DataFrame], reports: str, found: bool) -> None:
     undated = union_by_name(
         tables[f"{feed}_parsed"]
-        .where("recorded_at IS NULL")
+        .where(F.expr(_IS_UNDATED) & F.lit(found))
         .selectExpr("file_path", f"{feed}_id AS observation")
         for feed in FEEDS
     )
-    found = not undated.isEmpty()
     if found:
         log.warning("Some records have a dt outside the calendar; see %s", reports)
     if found or UNDATED_RECORDS in table_names(undated.sparkSession, reports):

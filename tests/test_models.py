@@ -13,6 +13,7 @@ from barolake.operators.rain_labels import training_table
 from barolake.plans.daily_run import run_daily
 from barolake.plans.ingest import IncompleteRunError, Ingestion
 from barolake.plans.models import Model, run_models, run_over_layers
+from barolake.plans.restage import stage_changes
 from barolake.plans.stage import Staging
 from barolake.plans.transform import transform
 from barolake.sources.http import HttpHistory
@@ -22,7 +23,7 @@ from barolake.sources.services import Endpoint
 from barolake.sources.versioned import VersionedTable
 from tests.fake_service import FakeService
 from tests.samples import at, december, frame, pollution, weather, write_folder
-from tests.support import rows
+from tests.support import rows, rows_read
 
 
 def report(spark, weather_rows, pollution_rows=()):
@@ -104,6 +105,38 @@ def test_times_outside_the_calendar_are_reported_and_match_nothing(spark, tmp_pa
     assert read_table(spark, f"{layers[1]}/_reports", "undated_records").count() == 3
 
 
+def test_looking_for_undated_records_costs_no_scan_if_there_are_none(spark, tmp_path):
+    layers = [str(tmp_path / name) for name in ("bronze", "silver", "gold", "ml")]
+    feeds = {
+        "weather": frame(spark, "weather_records", [weather("a", at(1))]),
+        "air_pollution": frame(spark, "pollution_records", [pollution("a", at(1))]),
+    }
+    Staging(layers[0]).from_tables(feeds)
+    lenient = rows_read(spark, lambda: transform(spark, *layers, strict=False))
+    assert 0 < lenient == rows_read(spark, lambda: transform(spark, *layers))
+
+
+def test_the_list_of_undated_records_is_emptied_once_they_are_gone(spark, tmp_path):
+    layers = [str(tmp_path / name) for name in ("bronze", "silver", "gold", "ml")]
+    timeless = pollution("a", at(1)) | {"dt": None}
+    for records, listed in (([timeless, timeless, pollution("a", at(1))], 2), ([], 0)):
+        feeds = {
+            "weather": frame(spark, "weather_records", []),
+            "air_pollution": frame(spark, "pollution_records", records),
+        }
+        Staging(layers[0]).from_tables(feeds)
+        transform(spark, *layers, strict=False)
+        assert read_table(spark, f"{layers[1]}/_reports", "undated_records").count() == listed
+
+
+def test_incrementally_staged_tables_without_files_are_transformed(spark, tmp_path):
+    layers = [str(tmp_path / name) for name in ("bronze", "silver", "gold", "ml")]
+    raw = write_folder(tmp_path / "raw", {"air_pollution/2025-12-01/a.json": [{"dt": 2**50}]})
+    stage_changes(spark, raw, Staging(layers[0]))
+    assert transform(spark, *layers, strict=False)["daily_general_report"].isEmpty()
+    assert read_table(spark, f"{layers[1]}/_reports", "undated_records").count() == 1
+
+
 def test_models_see_the_current_rows_of_changing_tables_and_nothing_else(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/layer/kept")
     folder = write_folder(tmp_path, {"size.sql": "SELECT count(*) AS n FROM kept"})
